@@ -6,11 +6,23 @@ turns numbers and objects into strings.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from floodpulse.functions import ColumnOrName
-from floodpulse.functions.text import empty_to_null, strip
+from floodpulse.functions.text import empty_to_null
+
+# The stripped text after an opening fence, if there is one.
+_AFTER_OPENING_FENCE = r"(?sU)\A\s*+(?:```(?:json)?+)?+\s*+(.*\S)"
+# The stripped text before a closing fence.
+_BEFORE_CLOSING_FENCE = r"(?sU)\A(.*\S)\s*+```\z"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def parse_strict(text: ColumnOrName) -> Column:
@@ -22,8 +34,12 @@ def parse_strict(text: ColumnOrName) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    whole = F.filter(F.array(sealed), lambda it: F.try_variant_get(it, "$[1]", "string") == seal)
-    return F.try_variant_get(F.get(whole, 0), "$[0]", "variant")
+
+    def first_if_sealed(pair: Column) -> Column:
+        is_sealed = F.try_variant_get(pair, "$[1]", "string") == seal
+        return F.when(is_sealed, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _let(sealed, first_if_sealed)
 
 
 def _typed(value: Column, kind: str) -> Column:
@@ -48,11 +64,32 @@ def text_list_member(document: ColumnOrName, path: str) -> Column:
 
 def strip_fences(reply: ColumnOrName) -> Column:
     """Remove the Markdown code fence, plain or tagged ``json``, and white space around a reply."""
-    return F.regexp_replace(
-        strip(reply), r"(?U)\A```(?:json)?\s*+(?:```\z)?|(?<!\s)\s*+```\z", ""
-    )
+
+    def without_closing(text: Column) -> Column:
+        inner = F.regexp_extract(text, _BEFORE_CLOSING_FENCE, 1)
+        return F.when(text.endswith("```"), inner).otherwise(text)
+
+    return _let(F.regexp_extract(reply, _AFTER_OPENING_FENCE, 1), without_closing)
 
 
 def outer_braces(text: ColumnOrName) -> Column:
     """Return the text from the first ``{`` to the last ``}``; null if there is no such span."""
     return empty_to_null(F.regexp_extract(text, r"(?s)\A[^{]*+(\{.*\})", 1))
+
+
+def recover_json(reply: ColumnOrName) -> Column:
+    """Find the JSON in a reply: all of it without its fence, or else between its outer braces.
+
+    Returns a struct of the ``text`` tried last, its ``value`` or null, and ``is_whole``.
+    """
+
+    def attempt(text: Column, is_whole: bool) -> Column:
+        return F.struct(
+            text.alias("text"), parse_strict(text).alias("value"), F.lit(is_whole).alias("is_whole")
+        )
+
+    def or_between_braces(first: Column) -> Column:
+        second = _let(outer_braces(first["text"]), lambda text: attempt(text, False))
+        return F.when(first["value"].isNotNull(), first).otherwise(second)
+
+    return _let(_let(strip_fences(reply), lambda text: attempt(text, True)), or_between_braces)

@@ -35,11 +35,14 @@ def _trim(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def _has_printable_ends(text: Column) -> Column:
+    return text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+
+
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends."""
     text = as_column(text)
-    has_printable_ends = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
-    return F.when(has_printable_ends, text).otherwise(_trim(text))
+    return F.when(_has_printable_ends(text), text).otherwise(_trim(text))
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
@@ -58,7 +61,8 @@ def pad_id(raw: ColumnOrName, width: int = FACILITY_ID_WIDTH) -> Column:
     raw = as_column(raw)
     stripped = _trim(raw)
     padded = F.lpad(stripped, F.greatest(F.length(stripped), F.lit(width)), "0")
-    return F.when(raw.rlike(rf"\A[0-9]{{{width}}}\z"), raw).when(stripped != "", padded)
+    is_clean = (F.length(raw) >= width) & _has_printable_ends(raw)
+    return F.when(is_clean, raw).when(stripped != "", padded)
 
 
 def state_code(municipality_code: ColumnOrName) -> Column:

@@ -76,7 +76,9 @@ def filter_region(table: DataFrame, column: str, prefix: str) -> DataFrame:
 
 def filter_markers(table: DataFrame, column: str, codes: Sequence[str]) -> DataFrame:
     """Strip a procedure code and keep the rows where it is one of ``codes``."""
-    return table.withColumn(column, strip(column)).where(F.col(column).isin(*codes))
+    code = F.col(column)
+    is_marker = code.isin(*codes)
+    return table.withColumn(column, F.when(is_marker, code).otherwise(strip(code))).where(is_marker)
 
 
 def drop_incomplete(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -91,11 +93,10 @@ def segment(table: DataFrame, **equals) -> DataFrame:
     return table
 
 
-def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are too costly to compute twice, such as parsed JSON.
+def evaluate_once(table: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add or replace a column that is too costly to compute twice, such as parsed JSON.
 
     The optimizer copies a projected expression into every filter that mentions it. It cannot do
-    that with the output of a generator, so the values pass through a one-element array.
+    that with the output of a generator, so the value passes through a one-element array.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return table.select("*", F.inline_outer(F.array(values)))
+    return table.withColumn(name, F.explode_outer(F.array(value)))

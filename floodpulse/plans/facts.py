@@ -13,6 +13,7 @@ from floodpulse.operators.counting import table_summary, top_values
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import (
     drop_incomplete,
+    evaluate_once,
     filter_markers,
     filter_region,
     union_extracts,
@@ -31,19 +32,19 @@ def clean_admissions(
 
     Cleans ids, codes and dates, adds season and length of stay, and keeps all other columns.
     """
-    residents = filter_region(raw, "munic_res", settings.state_prefix).withColumns(
+    residents = filter_region(raw, "munic_res", settings.state_prefix)
+    typed = evaluate_once(residents, "dt_inter", parse_date("dt_inter")).withColumns(
         {
             "cnes": pad_id("cnes"),
             "diag_princ": clean_code("diag_princ", upper=True),
-            "dt_inter": parse_date("dt_inter"),
             "dt_saida": parse_date("dt_saida"),
         }
     )
     if counters:
-        residents = counters.watch(
-            residents, after_state_filter=F.count("*"), after_date_check=F.count("dt_inter")
+        typed = counters.watch(
+            typed, after_state_filter=F.count("*"), after_date_check=F.count("dt_inter")
         )
-    return drop_incomplete(residents, ["dt_inter"]).withColumns(
+    return drop_incomplete(typed, ["dt_inter"]).withColumns(
         {
             "estacao_amazonica": season_of_date("dt_inter", settings.low_water_months),
             "tempo_permanencia": length_of_stay("dt_inter", "dt_saida"),

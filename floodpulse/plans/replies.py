@@ -35,23 +35,16 @@ def with_parsed_reply(replies: DataFrame) -> DataFrame:
     A reply is ``direct`` if, without its code fence, it is one JSON value. It is ``recovered`` if
     the span between its outermost braces is. Otherwise it stays ``raw``, in ``response_raw``.
     """
-    unfenced = evaluate_once(replies, _text=json_values.strip_fences("reply"))
-    tried = evaluate_once(unfenced, _direct=json_values.parse_strict("_text"))
-    is_direct = F.isnotnull("_direct")
-    candidate = F.when(is_direct, F.col("_text")).otherwise(json_values.outer_braces("_text"))
-    parsed = evaluate_once(
-        tried.withColumn("_text", candidate),
-        _response=F.coalesce("_direct", json_values.parse_strict("_text")),
-    )
-    is_parsed = F.isnotnull("_response")
-    return parsed.withColumns(
-        {
-            "parse_status": F.when(is_direct, DIRECT).when(is_parsed, RECOVERED).otherwise(RAW),
-            **_answer_fields("_response"),
-            "response_json": F.when(is_parsed, F.col("_text")),
-            "response_raw": F.when(~is_parsed, F.col("reply")),
-        }
-    ).drop("reply", "_text", "_direct", "_response")
+    is_parsed = F.isnotnull("_json.value")
+    status = F.when(~is_parsed, RAW).when(F.col("_json.is_whole"), DIRECT).otherwise(RECOVERED)
+    outcome = {
+        "parse_status": status,
+        **_answer_fields("_json.value"),
+        "response_json": F.when(is_parsed, F.col("_json.text")),
+        "response_raw": F.when(~is_parsed, F.col("reply")),
+    }
+    parsed = evaluate_once(replies, "_json", json_values.recover_json("reply"))
+    return parsed.withColumns(outcome).drop("reply", "_json")
 
 
 def parse_replies(stored: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ _META_DEFAULTS = {
 def parse_prompt_lines(lines: DataFrame) -> DataFrame:
     """Add the members of each JSON line and its ``status``: runnable, empty or malformed."""
     opens_object = F.col("raw_line").rlike(r"\A\s*\{")
-    parsed = evaluate_once(lines, _record=F.when(opens_object, parse_strict("raw_line")))
+    parsed = evaluate_once(lines, "_record", F.when(opens_object, parse_strict("raw_line")))
     is_object = F.isnotnull("_record")
     meta = {
         name: F.coalesce(text_member("_record", f"meta.{name}"), F.when(is_object, default))

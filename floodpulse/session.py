@@ -13,11 +13,16 @@ _OPTIONS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression triples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share most of their cleaning steps. These let them share the compiled code as well.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # For one machine and files of a few megabytes, which Spark would otherwise leave to one core.
 _LOCAL_OPTIONS = {
     "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.files.openCostInBytes": "256k",
     "spark.ui.showConsoleProgress": "false",
 }

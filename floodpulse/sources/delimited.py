@@ -95,10 +95,9 @@ def open_csv_texts(
     content = F.col(text)
     unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
     lines = F.array_remove(split_lines(unmarked.otherwise(content)), "")
-    split = evaluate_once(files, lines=lines).drop(text)
-    return evaluate_once(split, header=_header(F.get("lines", 0), separator, name_prefix)).withColumn(
-        "lines", F.slice("lines", 2, F.size("lines"))
-    )
+    split = evaluate_once(files, "lines", lines).drop(text)
+    opened = evaluate_once(split, "header", _header(F.get("lines", 0), separator, name_prefix))
+    return opened.withColumn("lines", F.slice("lines", 2, F.size("lines")))
 
 
 def read_csv_folder(
@@ -137,7 +136,7 @@ def csv_records(
     places = F.array(*(_place_in("header", name.upper()) for name in columns))
     lines = files.select(*keep, places.alias("places"), "lines")
     records = lines.select(*keep, "places", F.explode("lines").alias("line"))
-    fields = evaluate_once(records, fields=split_fields("line", separator))
+    fields = evaluate_once(records, "fields", split_fields("line", separator))
     return fields.select(
         *keep,
         *(

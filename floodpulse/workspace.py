@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,6 @@ PRODUCTION = "cleaned/production"
 MONITORING = "final/monitoring"
 PROMPTS = "final/prompts"
 
-_MONITORING_INPUTS = (
-    "admissions", "production", "facility_registry", "facility_names", "beds", "municipalities",
-)
-
 
 class Workspace:
     """The raw tables of a folder, the tables that follow from them, and the place for outputs.
@@ -188,16 +185,14 @@ class Workspace:
 
     def derive_monitoring(self, worded: bool = True, counters: Counters | None = None) -> DataFrame:
         """Plan the monitoring table from the facts and dimensions, stored or not."""
-        if not self.settings.use_stored:
-            self.open(*_MONITORING_INPUTS)
-        return monitoring.monitoring_table(
-            self.admission_months(worded),
-            self.production_months(worded),
-            self.facilities(),
-            self.municipalities(),
-            self.settings,
-            counters,
+        parts = (
+            partial(self.admission_months, worded),
+            partial(self.production_months, worded),
+            self.facilities,
+            self.municipalities,
         )
+        inputs = side_by_side(self.spark, operator.call, parts)
+        return monitoring.monitoring_table(*inputs, self.settings, counters)
 
     def monitoring(self) -> DataFrame:
         """Return the monitoring table."""
