@@ -1,4 +1,13 @@
-"""Bootstrap intervals of group means, without bringing a group together."""
+"""Bootstrap intervals of group means, without bringing a group together.
+
+In the Poisson bootstrap every row enters a resample a Poisson(1) number of times, so the ``c`` rows
+that share a value enter Poisson(``c``) times together. Values can then be drawn independently, on
+any executor, and the work grows with the distinct values rather than the rows.
+
+Two refinements keep the bounds steady when a few huge values dominate a group. A value's draws are
+the exact quantiles of its distribution, shuffled, so chance decides only which resample gets which.
+And a resample that comes out short or long is brought back to the group's size at the group's mean.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +25,28 @@ from floodpulse.storage import materialize
 _DECIMALS = 9
 
 
+def _poisson_quantiles(rate: int, count: int) -> np.ndarray:
+    """Return ``count`` evenly spaced quantiles of a Poisson distribution."""
+    reach = int(10 * np.sqrt(rate)) + 10
+    outcomes = np.arange(max(rate - reach, 0), rate + reach)
+    log_mass = np.cumsum(np.log(rate / np.maximum(outcomes, 1)))
+    mass_through = np.cumsum(np.exp(log_mass - log_mass.max()))
+    levels = (np.arange(count) + 0.5) / count
+    return outcomes[np.searchsorted(mass_through, levels * mass_through[-1])]
+
+
+def _resample_sums(values: pd.DataFrame, resamples: int) -> dict[str, np.ndarray]:
+    """Return how many rows, and what total, some distinct values add to each resample."""
+    sizes, totals = np.zeros(resamples), np.zeros(resamples)
+    for count, alike in values.groupby("count"):
+        quantiles = _poisson_quantiles(count, resamples)
+        for seed, value in zip(alike["seed"].to_numpy().view(np.uint64), alike["value"]):
+            draws = np.random.default_rng(seed).permutation(quantiles)
+            sizes += draws
+            totals += draws * value
+    return {"resample": np.arange(resamples), "size": sizes, "total": totals}
+
+
 def bootstrap_mean_intervals(
     table: DataFrame,
     groups: Sequence[str],
@@ -26,45 +57,41 @@ def bootstrap_mean_intervals(
 ) -> DataFrame:
     """Give each group's ``count``, ``mean`` and the percentile interval ``ci_low`` to ``ci_high``.
 
-    This is the Poisson bootstrap: every row enters a resample a Poisson(1) number of times, so the
-    ``c`` rows that share a value enter Poisson(``c``) times together. The work therefore grows
-    with the distinct values, not the rows. Draws are seeded by the value itself, so they do not
-    depend on partitioning or on retries.
+    Draws are seeded by the value itself, so they do not depend on partitioning or on retries.
     """
     groups = list(groups)
     histogram = materialize(table.groupBy(*groups, F.col(value).alias("value")).count())
+    observed = histogram.groupBy(*groups).agg(
+        F.sum("count").alias("count"),
+        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+    )
 
     def resample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, rows in batch.groupby(groups, dropna=False):
-                sizes, totals = np.zeros(resamples), np.zeros(resamples)
-                seeds = rows["seed"].to_numpy().view(np.uint64)
-                for own_seed, observed, count in zip(seeds, rows["value"], rows["count"]):
-                    draws = np.random.default_rng(own_seed).poisson(count, resamples)
-                    sizes += draws
-                    totals += draws * observed
-                sums = {"resample": np.arange(resamples), "size": sizes, "total": totals}
-                yield pd.DataFrame(dict(zip(groups, key)) | sums)
+            for key, values in batch.groupby(groups):
+                yield pd.DataFrame(dict(zip(groups, key)) | _resample_sums(values, resamples))
 
     partial_sums = T.StructType([histogram.schema[name] for name in groups])
     partial_sums.add("resample", "long").add("size", "double").add("total", "double")
-    tail = (1 - confidence) / 2
-    intervals = (
+    drawn = (
         histogram.withColumn("seed", F.xxhash64(F.lit(seed), *groups, "value"))
         .mapInPandas(resample, partial_sums)
         .groupBy(*groups, "resample")
-        .agg(F.try_divide(F.sum("total"), F.sum("size")).alias("mean"))
-        .groupBy(*groups)
-        .agg(F.percentile("mean", [tail, 1 - tail]).alias("bounds"))
+        .agg(F.sum("size").alias("size"), F.sum("total").alias("total"))
     )
-    observed = histogram.groupBy(*groups).agg(
-        F.sum("count").alias("count"),
-        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
-        F.min("value").alias("lowest"),
-        F.max("value").alias("highest"),
+    shortfall = F.col("count") - F.col("size")
+    resample_mean = (F.col("total") + shortfall * F.col("mean")) / F.col("count")
+
+    def bound(fraction: float) -> Column:
+        percentile = F.round(F.percentile(resample_mean, fraction), _DECIMALS)
+        return F.least(F.greatest(percentile, "lowest"), "highest")
+
+    tail = (1 - confidence) / 2
+    return (
+        drawn.join(observed, groups)
+        .groupBy(*observed.columns)
+        .agg(bound(tail).alias("ci_low"), bound(1 - tail).alias("ci_high"))
+        .drop("lowest", "highest")
     )
-    bounds = [
-        F.least(F.greatest(F.round(F.get("bounds", at), _DECIMALS), "lowest"), "highest").alias(name)
-        for at, name in enumerate(("ci_low", "ci_high"))
-    ]
-    return observed.join(intervals, groups).select(*groups, "count", "mean", *bounds)

@@ -1,18 +1,25 @@
-"""Helpers for comparing Spark results with expected rows and with DuckDB."""
+"""Helpers for building small inputs, and for comparing results with expected rows or DuckDB."""
 
 from __future__ import annotations
 
+import json
 import math
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from floodpulse.jobs.sql import statement
 from floodpulse.schemas import RAW_TABLES
+from floodpulse.settings import PRIMARY_CARE_MARKERS
+
+START = datetime(2026, 1, 5, tzinfo=UTC)
 
 
 def data_dir(scale: str) -> str:
@@ -20,6 +27,91 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def write_rows(path: Path, name: str, rows: list[dict]) -> None:
+    """Write rows of a raw table as one Parquet file. Columns that a row leaves out are null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(RAW_TABLES[name].schema)), path)
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write raw tables into a folder and return its path."""
+    for name, rows in tables.items():
+        write_rows(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """Build a DataFrame from tuples, without starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def assert_cases(spark: SparkSession, expression: Column, columns: str, cases: list[tuple]) -> None:
+    """Check an expression on cases that hold its inputs and, last, the expected value."""
+    inputs = frame(spark, columns, [case[:-1] for case in cases])
+    assert [tuple(row) for row in inputs.select("*", expression).collect()] == cases
+
+
+def admission(**changes) -> dict:
+    """Return a valid raw admission, with some fields changed."""
+    return {
+        "n_aih": "1", "cnes": "0000001", "munic_res": "130260", "diag_princ": "J18",
+        "dt_inter": "20250310", "dt_saida": "20250312",
+        "extract_uf": "AM", "extract_month": date(2025, 3, 1),
+    } | changes
+
+
+def procedure(**changes) -> dict:
+    """Return a valid raw outpatient record, with some fields changed."""
+    return {
+        "coduni": "0000001", "ufmun": "130260", "dt_atend": "202503",
+        "proc_id": PRIMARY_CARE_MARKERS[0], "qt_aprov": "1",
+        "extract_uf": "AM", "extract_month": date(2025, 3, 1),
+    } | changes
+
+
+def one_facility() -> dict[str, list[dict]]:
+    """Return lookup tables that know one made-up facility with ten beds, and a few codes."""
+    diagnoses = ["J18 Pneumonia", "J45 Asma", "A09 Diarreia", "A010Tifo", "B509Malária"]
+    procedures = [PRIMARY_CARE_MARKERS[0] + "PRE-NATAL", PRIMARY_CARE_MARKERS[1] + "PRESSÃO"]
+    return {
+        "facility_registry": [{"cnes": "1", "codufmun": "130260", "tp_unid": "05"}],
+        "facility_names": [{"cnes": "1", "fantasia": "Unidade Um"}],
+        "beds": [{"cnes": "1", "qt_exist": "10", "qt_sus": "10"}],
+        "municipalities": [{"co_municip": "130260", "ds_nome": "Capital"}],
+        "diagnosis_lines": numbered(diagnoses),
+        "procedure_lines": numbered(procedures),
+    }
+
+
+def numbered(lines: list[str]) -> list[dict]:
+    """Number text lines from 1."""
+    return [{"line_no": number, "raw_line": line} for number, line in enumerate(lines, 1)]
+
+
+def prompt_line(line_no: int, prompt_id: str | None, prompt: str = "?", minute: float = 0) -> dict:
+    """Return a made-up prompt line that was queued some minutes after ``START``."""
+    raw_line = json.dumps({"id": prompt_id, "prompt": prompt})
+    return {"line_no": line_no, "raw_line": raw_line, "queued_at": START + timedelta(minutes=minute)}
+
+
+def stored_reply(
+    reply_id: int, prompt_id: str | None, reply: str | None = "{}", minute: float = 0, **meta
+) -> dict:
+    """Return a made-up model reply that was given some minutes after ``START``."""
+    return {
+        "reply_id": reply_id, "prompt_id": prompt_id, "meta": meta, "reply": reply,
+        "replied_at": START + timedelta(minutes=minute),
+    }
+
+
+def json_lines(folder: str) -> list[dict]:
+    """Read the records of a folder of JSON lines, in file order."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:
