@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
-SEED = 20
+_SEED = 20
 
 
 @dataclass(frozen=True)
@@ -28,3 +29,15 @@ class Fit:
 def fit_if_possible(estimator: Estimator, training: DataFrame) -> Model | None:
     """Train an estimator, unless there is not a single row to train it on."""
     return None if training.isEmpty() else estimator.fit(training)
+
+
+def fit_kmeans(points: DataFrame, clusters: int, **options) -> KMeansModel | None:
+    """Cluster ``features`` into at most so many groups; ``None`` without two different points.
+
+    MLlib fails when it finds fewer starting centres than it was asked for. So it is asked for no
+    more than there are different points, and gets enough sampling steps to find them.
+    """
+    clusters = points.select("features").distinct().limit(clusters).count()
+    if clusters < 2:
+        return None
+    return KMeans(k=clusters, initSteps=4, seed=_SEED, **options).fit(points)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse import labels
-from floodpulse.models import SEED, Fit, fit_if_possible
+from floodpulse.models import Fit, fit_if_possible, fit_kmeans
 from floodpulse.operators.counting import share_of_group
 from floodpulse.operators.shaping import segment
 from floodpulse.plans.alerts import UNPLACED, recommended_actions
@@ -47,8 +46,13 @@ _WORDS_IN_THEME_NAME = 2
 def _level_classifier(levels: list[str]) -> Pipeline:
     return Pipeline(
         stages=[
+            # The end of a text counts as a word, so that the vocabulary is never empty.
             RegexTokenizer(
-                inputCol="analise_situacional", outputCol="words", pattern=_WORD, gaps=False
+                inputCol="analise_situacional",
+                outputCol="words",
+                pattern=rf"{_WORD}|\z",
+                gaps=False,
+                minTokenLength=0,
             ),
             CountVectorizer(
                 inputCol="words",
@@ -124,23 +128,27 @@ def recommendation_themes(parsed: DataFrame, themes: int = 8) -> DataFrame:
 
 
 def _with_theme(actions: DataFrame, themes: int) -> DataFrame:
-    clustering = Pipeline(
+    tf_idf = Pipeline(
         stages=[
             CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
-            KMeans(k=themes, weightCol="count", seed=SEED),
         ]
     )
     has_words = F.size("words") > 0
-    needs = actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count"))
-    model = fit_if_possible(clustering, materialize(needs))
-    if model is None:
-        return actions.withColumn("theme", F.lit(NO_THEME))
-    vocabulary = np.array(model.stages[0].vocabulary)
-    names = [
-        " ".join(vocabulary[np.lexsort((vocabulary, -centre))[:_WORDS_IN_THEME_NAME]])
-        for centre in model.stages[-1].clusterCenters()
-    ]
-    theme = F.when(has_words, F.get(F.lit(names), "prediction")).otherwise(NO_THEME)
-    return model.transform(actions).withColumn("theme", theme)
+    needs = materialize(actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count")))
+    vectors = fit_if_possible(tf_idf, needs)
+    clusters = vectors and fit_kmeans(vectors.transform(needs), themes, weightCol="count")
+    if clusters:
+        vocabulary = np.array(vectors.stages[0].vocabulary)
+        names = [_theme_name(vocabulary, centre) for centre in clusters.clusterCenters()]
+        actions = clusters.transform(vectors.transform(actions))
+        name = F.get(F.lit(names), "prediction")
+    else:
+        name = F.array_join(F.slice(F.sort_array("words"), 1, _WORDS_IN_THEME_NAME), " ")
+    return actions.withColumn("theme", F.when(has_words, name).otherwise(NO_THEME))
+
+
+def _theme_name(vocabulary: np.ndarray, centre: np.ndarray) -> str:
+    heaviest = np.lexsort((vocabulary, -centre))[:_WORDS_IN_THEME_NAME]
+    return " ".join(vocabulary[heaviest[centre[heaviest] > 0]])

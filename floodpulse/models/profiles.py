@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodpulse.models import SEED, fit_if_possible
+from floodpulse.models import fit_kmeans
 from floodpulse.storage import materialize
 
 _MONTHS = 12
@@ -35,7 +34,7 @@ def cluster_profiles(monitoring: DataFrame, clusters: int = 4) -> DataFrame:
     """Assign each seasonal profile its ``cluster_no`` by k-means."""
     profiles = materialize(seasonal_profiles(monitoring))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = fit_if_possible(KMeans(k=clusters, predictionCol="cluster_no", seed=SEED), vectors)
+    model = fit_kmeans(vectors, clusters, predictionCol="cluster_no")
     if model is None:
         return profiles.withColumn("cluster_no", F.lit(0))
     return model.transform(vectors).drop("features")

@@ -39,10 +39,10 @@ class Thresholds:
     high_rate: float = 0.8
     history_rows: int = 2
     peak_factor: float = 1.5
-    production_peak_floor: float = 50
-    admission_peak_floor: float = 5
+    production_peak_floor: float = 50.0
+    admission_peak_floor: float = 5.0
     drop_ratio: float = 0.5
-    drop_floor: float = 50
+    drop_floor: float = 50.0
     low_zscore: float = -1.5
 
 
@@ -121,9 +121,23 @@ def _override(section, values: dict):
     changes = {}
     for name, value in values.items():
         current = getattr(section, name)
-        changes[name] = _override(current, value) if is_dataclass(current) else _frozen(value)
+        if is_dataclass(current) and isinstance(value, dict):
+            changes[name] = _override(current, value)
+        elif _is_like(value, current):
+            changes[name] = _frozen(value)
+        else:
+            raise InputError(f"setting {name} cannot be {value!r}; its default is {current!r}")
     return replace(section, **changes)
 
 
+def _is_like(value, default) -> bool:
+    """Tell whether a value has its default's type. A code given as a number would match nothing."""
+    if isinstance(default, tuple):
+        return isinstance(value, list) and all(_is_like(item, default[0]) for item in value)
+    if isinstance(default, float):
+        return isinstance(value, (int, float))
+    return default is None or isinstance(value, type(default))
+
+
 def _frozen(value):
     return tuple(_frozen(item) for item in value) if isinstance(value, list) else value

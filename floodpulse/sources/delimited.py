@@ -5,20 +5,23 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from floodpulse.functions import ColumnOrName
 from floodpulse.functions.csv_fields import split_fields, unquote
 from floodpulse.functions.text import MISSING_TOKENS, empty_to_null, missing_to_null
+from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import evaluate_once, quoted, require_columns
 from floodpulse.sources.lines import UTF_8, scan_lines, split_lines
+from floodpulse.storage import materialize
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Doubled quotes, and no trimming or line-ending detection that would alter a value.
+# Doubled quotes, and no trimming that would alter a value.
 _EXACT_DIALECT = {
     "header": True,
     "escape": '"',
@@ -59,22 +62,17 @@ def read_typed_csv(
 
     Columns are found by name, in any case. Ids stay text, so they keep their leading zeros.
     """
-    text = spark.read.options(**_EXACT_DIALECT).csv(path, multiLine=True, lineSep="\n")
+    text = spark.read.options(**_EXACT_DIALECT).csv(path, multiLine=True)
     text = text.toDF(*(name.lower() for name in text.columns))
     require_columns(text, schema.names, path)
-    return text.select(
-        *(
-            _from_text(missing_to_null(quoted(field.name), missing_tokens), field.dataType).alias(
-                field.name
-            )
-            for field in schema
-        )
-    )
 
+    def typed(field: StructField) -> Column:
+        value = missing_to_null(quoted(field.name), missing_tokens)
+        # Tools that hold counts and flags as floats export them as 3.0 and 1.0.
+        from_float = value.try_cast("double").try_cast(field.dataType)
+        return F.coalesce(value.try_cast(field.dataType), from_float).alias(field.name)
 
-def _from_text(text: Column, kind) -> Column:
-    # Tools that hold counts and flags as floats export them as 3.0 and 1.0.
-    return F.coalesce(text.try_cast(kind), text.try_cast("double").try_cast(kind))
+    return text.select(*map(typed, schema))
 
 
 def _header(line: Column, separator: str, name_prefix: str) -> Column:
@@ -105,23 +103,26 @@ def read_csv_folder(
 ) -> DataFrame:
     """Read a folder of CSV files with different headers, in the shape of :func:`open_csv_texts`.
 
-    Large files are split over tasks, so a file comes as many rows. Each has its ``file_name``, a
-    ``file_id`` made from that, its ``header`` and at most one of its ``lines``.
+    Large files are split over tasks, so a file comes as one row without ``lines`` and one more for
+    each record. All have its ``file_name``, a ``file_id`` made from that, and its ``header``.
     """
     lines = scan_lines(spark, path).where(F.col("raw_line") != "")
+    # An empty file yields no line, so the files themselves come from the scan's listing.
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(lines.inputFiles(), "string")}))
     lines = lines.withColumn("file_name", F.col("position.file"))
-    headers = lines.groupBy("file_name").agg(F.min(F.struct("position", "raw_line")).alias("first"))
-    headers = headers.select(
-        "file_name",
-        F.col("first.position").alias("header_position"),
-        _header(F.col("first.raw_line"), separator, name_prefix).alias("header"),
+    first_lines = dedupe_by_key(lines, ["file_name"], ["position"])
+    files = materialize(
+        listed.join(first_lines, "file_name", "left").select(
+            F.xxhash64("file_name").alias("file_id"),
+            "file_name",
+            _header(F.col("raw_line"), separator, name_prefix).alias("header"),
+            F.col("position").alias("header_position"),
+        )
     )
-    record = F.when(F.col("position") != F.col("header_position"), F.col("raw_line"))
-    return attach(lines, headers, ["file_name"]).select(
-        F.xxhash64("file_name").alias("file_id"),
-        "file_name",
-        "header",
-        F.array_compact(F.array(record)).alias("lines"),
+    records = attach(lines, files, ["file_name"]).where("position != header_position")
+    about_file = ("file_id", "file_name", "header")
+    return records.select(*about_file, F.array("raw_line").alias("lines")).union(
+        files.select(*about_file, F.array())
     )
 
 

@@ -25,12 +25,15 @@ def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     Returns ``raw_line`` and its ``position``: a struct of ``file``, ``block`` and ``row`` that
     sorts in file order, where ``row`` rises by one from line to line within a block.
     """
-    line = F.decode(F.col("value").cast("binary"), encoding)
+    if encoding == UTF_8:
+        line = F.make_valid_utf8("value")
+    else:
+        line = F.decode(F.col("value").cast("binary"), encoding)
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return spark.read.text(path, lineSep="\n").select(
         F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
+            F.input_file_name().alias("file"),
+            F.input_file_block_start().alias("block"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("position"),
         without_return.alias("raw_line"),

@@ -88,7 +88,7 @@ class MonitoringStore:
         unseen = self._extracts.commit(delivered, version)
         # One row per system, state and month.
         extracts = unseen.collect()
-        if any(None in extract for extract in extracts):
+        if any(None in tuple(extract) for extract in extracts):
             raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
         if version and not extracts:
             return False
