@@ -15,6 +15,10 @@ from floodpulse.errors import InputError
 from floodpulse.reporting import log
 from floodpulse.session import get_session
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.delimited import write_csv
+from floodpulse.sources.json_records import write_jsonl
+
+_WRITERS = {"parquet": storage.write_table, "csv": write_csv, "json": write_jsonl}
 
 # How to read the arguments that some jobs take after their settings.
 _JOB_OPTIONS = {
@@ -46,7 +50,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--use-stored", action="store_true", help="start from the tables of an earlier refresh"
     )
-    shared.add_argument("--save-as", help="write the result here as Parquet instead of showing it")
+    shared.add_argument("--save-as", help="write the result to this folder instead of showing it")
+    shared.add_argument("--format", choices=_WRITERS, default="parquet", help="format for --save-as")
     shared.add_argument("--cores", type=int, help="run on this machine, with this many cores")
 
     parser = argparse.ArgumentParser(prog="floodpulse", description="Run a surveillance job.")
@@ -89,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return 2
     if arguments["save_as"]:
-        storage.write_table(result, arguments["save_as"])
+        _WRITERS[arguments["format"]](result, arguments["save_as"])
     else:
         result.show()
     return 0

@@ -11,25 +11,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from floodpulse.functions import ColumnOrName, as_column
-from floodpulse.functions.text import strip
+from floodpulse.functions.text import WHITE_SPACE
 from floodpulse.labels import MONTH_NAMES
 
-# The whole years that a nanosecond timestamp can hold. Others are typing errors or fillers
-# such as 99991231, and would break readers of the exported tables.
-FIRST_YEAR, LAST_YEAR = 1678, 2261
-
+# The years 1678 to 2261, which a nanosecond timestamp can hold. Others are typing errors or
+# fillers such as 99991231, and would break readers of the exported tables.
+_YEAR = "(?:2[01][0-9]{2}|1[7-9][0-9]{2}|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
 _MONTH_NUMBER = "(?:0[1-9]|1[0-2])"
 
 
-def _starts_with_valid_year(digits: Column) -> Column:
-    return digits.between(str(FIRST_YEAR), f"{LAST_YEAR}9")
-
-
 def parse_date(raw: ColumnOrName) -> Column:
     """Read exactly eight digits, ``YYYYMMDD``. Anything but a real day is null."""
     raw = as_column(raw)
     iso = F.concat_ws("-", F.substring(raw, 1, 4), F.substring(raw, 5, 2), F.substring(raw, 7, 2))
-    return F.when(raw.rlike(r"\A[0-9]{8}\z") & _starts_with_valid_year(raw), iso.try_cast("date"))
+    return F.when(raw.rlike(rf"\A{_YEAR}{_MONTH_NUMBER}[0-9]{{2}}\z"), iso.try_cast("date"))
 
 
 def month_of_date(day: ColumnOrName) -> Column:
@@ -39,13 +34,10 @@ def month_of_date(day: ColumnOrName) -> Column:
 
 def month_of_period(period: ColumnOrName) -> Column:
     """Read the month from text that starts, once stripped, with ``YYYYMM``; otherwise null."""
-
-    def read(text: Column) -> Column:
-        is_month = text.rlike(rf"\A[0-9]{{4}}{_MONTH_NUMBER}") & _starts_with_valid_year(text)
-        return F.when(is_month, F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2)))
-
     period = as_column(period)
-    return F.coalesce(read(period), read(strip(period)))
+    digits = F.substring(F.ltrim(period, F.lit(WHITE_SPACE)), 1, 6)
+    is_month = period.rlike(rf"(?U)\A\s*+{_YEAR}{_MONTH_NUMBER}")
+    return F.when(is_month, F.overlay(digits, F.lit("-"), 5, 0))
 
 
 def month_number(month: ColumnOrName) -> Column:

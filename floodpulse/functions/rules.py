@@ -47,7 +47,11 @@ def season_of_period(
     digits = F.coalesce(
         F.substring(strip(care_period), 5, 2), F.right(strip(reporting_period), F.lit(2))
     )
-    return _season(F.when(digits.rlike(r"\A[0-9]{2}\z"), digits.try_cast("int")), low_water_months)
+    return (
+        F.when(digits.isin([f"{number:02d}" for number in low_water_months]), labels.LOW_WATER)
+        .when(digits.rlike(r"\A[0-9]{2}\z"), labels.FLOOD)
+        .otherwise(labels.UNKNOWN_SEASON)
+    )
 
 
 def length_of_stay(admitted: ColumnOrName, discharged: ColumnOrName) -> Column:

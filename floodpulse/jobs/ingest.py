@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from floodpulse import storage
 from floodpulse.operators.shaping import union_extracts
 from floodpulse.plans import deliveries, dictionaries
+from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources import extracts
 from floodpulse.sources.archives import member_lines
@@ -22,8 +23,10 @@ def select_extracts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Land all monthly extracts, then load those of ``settings.extracts`` and count by month."""
     work = Workspace(spark, data_dir, settings)
     landing = work.path("raw/extracts")
-    for group, name in extracts.EXTRACT_GROUPS.items():
-        extracts.land_extracts(work.raw(name), landing, group)
+    delivered = dict(zip(extracts.EXTRACT_GROUPS, work.open(*extracts.EXTRACT_GROUPS.values())))
+    side_by_side(
+        spark, lambda group: extracts.land_extracts(delivered[group], landing, group), delivered
+    )
     selected = extracts.read_extracts(spark, landing, settings.extracts)
     facility = F.coalesce(*(name for name in ("cnes", "coduni") if name in selected.columns))
     return selected.groupBy("extract_group", F.month("extract_month").alias("month_no")).agg(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from floodpulse.plans import dictionaries, quality
 from floodpulse.plans.monitoring import align_facts
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.storage import materialize
 from floodpulse.workspace import Workspace
 
 
@@ -24,9 +25,10 @@ def volume_reconciliation(
     Rows that lack a month, a facility or a name go to ``set_aside/fact_rows``, as delivered.
     """
     work = Workspace(spark, data_dir, settings)
-    fates = quality.row_fates(*work.open("admissions", "production"), _standing(work), settings)
-    work.set_aside(fates.where(F.col("fate").isin(*quality.REPAIRABLE_FATES)), "fact_rows")
-    return quality.fate_totals(fates)
+    admissions, production = work.open("admissions", "production")
+    ledger = materialize(quality.fate_ledger(admissions, production, _standing(work), settings))
+    work.set_aside(quality.repairable_rows(ledger), "fact_rows", records=F.sum("records"))
+    return quality.fate_totals(ledger)
 
 
 def unidentified_facilities(

@@ -118,7 +118,7 @@ def marker_seasonality(
 ) -> DataFrame:
     """Show which primary-care procedures lose most in low water, for river and land units."""
     work = Workspace(spark, data_dir, settings)
-    return seasonal.marker_seasonality(work.production(), work.monitoring_figures())
+    return seasonal.marker_seasonality(work.marker_months(), work.monitoring_figures())
 
 
 def waterborne_seasonality(

@@ -145,10 +145,11 @@ def _with_theme(actions: DataFrame, themes: int) -> DataFrame:
         actions = clusters.transform(vectors.transform(actions))
         name = F.get(F.lit(names), "prediction")
     else:
-        name = F.array_join(F.slice(F.sort_array("words"), 1, _WORDS_IN_THEME_NAME), " ")
+        name = F.array_join(F.slice(F.sort_array("words"), 1, _WORDS_IN_THEME_NAME), ", ")
     return actions.withColumn("theme", F.when(has_words, name).otherwise(NO_THEME))
 
 
 def _theme_name(vocabulary: np.ndarray, centre: np.ndarray) -> str:
+    """List a cluster's heaviest words, with equal weights in alphabetical order."""
     heaviest = np.lexsort((vocabulary, -centre))[:_WORDS_IN_THEME_NAME]
-    return " ".join(vocabulary[heaviest[centre[heaviest] > 0]])
+    return ", ".join(vocabulary[heaviest[centre[heaviest] > 0]])

@@ -64,6 +64,8 @@ def _solve(patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passe
         gap = np.linalg.norm(fitted / targets - 1)
         if gap >= accepted_gap:
             step = step / 2
+            if np.abs(step).max() < tolerance:
+                break
             continue
         accepted, accepted_gap = accepted + step, gap
         if gap <= tolerance:
@@ -81,24 +83,25 @@ def _solve(patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passe
 def _fitted_totals(patterns: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In one pass, find the fitted total of each period and its slopes in the log factors."""
     factors = np.exp(log_factors - log_factors.max())
-    size = len(factors)
 
     def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        overlap = np.zeros((size, size))
         for batch in batches:
             rows = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths())
-            places = batch["places"].flatten().to_numpy()
-            shares = np.zeros((batch.num_rows, size))
-            shares[rows, places] = factors[places]
+            seen, columns = np.unique(batch["places"].flatten().to_numpy(), return_inverse=True)
+            shares = np.zeros((batch.num_rows, len(seen)))
+            shares[rows, columns] = factors[seen][columns]
             shares /= shares.sum(axis=1, keepdims=True)
-            overlap += (shares.T * batch["total"].to_numpy()) @ shares
-        cells = np.flatnonzero(overlap)
-        yield pa.record_batch({"cell": cells, "overlap": overlap.flat[cells]})
-
-    parts = patterns.mapInArrow(overlaps, "cell long, overlap double")
-    summed = parts.groupBy("cell").agg(F.sum("overlap").alias("overlap")).toArrow()
-    overlap = np.zeros((size, size))
-    overlap.flat[summed["cell"].to_numpy()] = summed["overlap"].to_numpy()
+            overlap = (shares.T * batch["total"].to_numpy()) @ shares
+            one, other = np.nonzero(overlap)
+            yield pa.record_batch(
+                {"one": seen[one], "other": seen[other], "overlap": overlap[one, other]}
+            )
+
+    parts = patterns.mapInArrow(overlaps, "one int, other int, overlap double")
+    summed = parts.groupBy("one", "other").agg(F.sum("overlap")).toArrow()
+    one, other, values = (column.to_numpy() for column in summed.columns)
+    overlap = np.zeros((len(factors), len(factors)))
+    overlap[one, other] = values
     fitted = overlap.sum(axis=1)
     np.fill_diagonal(overlap, 0)
     return fitted, np.diag(overlap.sum(axis=1)) - overlap

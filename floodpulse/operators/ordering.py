@@ -32,7 +32,7 @@ def with_running_total(
             "_slice", F.struct(*groups, F.spark_partition_id().alias("_number"))
         )
     )
-    group = Window.partitionBy(F.lit(True), *(f"_slice.{column}" for column in groups))
+    group = Window.partitionBy(*(f"_slice.{column}" for column in groups))
     offsets = (
         sliced.groupBy("_slice")
         .agg(F.sum(weight).alias("_weight"))

@@ -9,11 +9,9 @@ from floodpulse import labels
 from floodpulse.functions import rules
 from floodpulse.functions.aggregates import sum_where
 from floodpulse.functions.dates import count_months, month_from_index, month_index, month_of_date
-from floodpulse.functions.text import number_or_zero
 from floodpulse.operators.panel import run_label, timeline
-from floodpulse.operators.shaping import drop_incomplete
 from floodpulse.plans.history import with_drops
-from floodpulse.plans.rollups import KEY
+from floodpulse.plans.rollups import marker_months
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize
 
@@ -76,13 +74,9 @@ def marker_collapses(
     baseline it belongs to, which creates exactly the empty months that could be a collapse.
     """
     limits = settings.thresholds
-    by_facility = (
-        drop_incomplete(production, KEY)
-        .groupBy(*KEY, "proc_id")
-        .agg(F.sum(number_or_zero("qt_aprov")).alias("quantity"))
-    )
     by_municipality = (
-        by_facility.join(facilities.select("cnes", "codufmun"), "cnes")
+        marker_months(production)
+        .join(facilities.select("cnes", "codufmun"), "cnes")
         .groupBy("codufmun", "proc_id", "competencia")
         .agg(F.sum("quantity").alias("quantity"))
     )

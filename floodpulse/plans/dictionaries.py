@@ -13,6 +13,7 @@ from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import drop_incomplete, segment, union_extracts
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.lines import cut_fixed_width
 from floodpulse.storage import materialize
 
 
@@ -39,15 +40,10 @@ CODE_FILES = (DIAGNOSIS_FILE, PROCEDURE_FILE)
 
 def code_entries(lines: DataFrame, layout: CodeFile, *keep: str) -> DataFrame:
     """Cut each line that has a code into ``code`` and ``description``, null if blank."""
-    code = F.substring("raw_line", 1, layout.code_width)
-    description = F.substring("raw_line", layout.code_width + 1, layout.description_width)
-    entries = lines.select(
-        *keep,
-        "line_no",
-        clean_code(code, upper=layout.ignore_case).alias("code"),
-        clean_code(F.rtrim(description)).alias("description"),
-    )
-    return drop_incomplete(entries, ["code"])
+    widths = {"code": layout.code_width, "description": layout.description_width}
+    entries = cut_fixed_width(lines.select(*keep, "line_no", "raw_line"), widths)
+    coded = drop_incomplete(entries, ["code"])
+    return coded.withColumn("code", F.upper("code")) if layout.ignore_case else coded
 
 
 def _dictionary(lines: DataFrame, layout: CodeFile, *within: str) -> DataFrame:

@@ -9,7 +9,7 @@ from floodpulse.functions.dates import month_index, month_of_date, parse_date
 from floodpulse.functions.rules import is_waterborne
 from floodpulse.functions.text import as_flag, clean_code, number_or_zero, pad_id, strip
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import drop_incomplete, union_extracts
+from floodpulse.operators.shaping import drop_incomplete, quoted, union_extracts
 from floodpulse.plans import dimensions
 from floodpulse.plans.dictionaries import DIAGNOSIS_FILE, PROCEDURE_FILE, code_entries
 from floodpulse.plans.facts import ADMISSIONS, PRODUCTION, month_of_care
@@ -18,7 +18,7 @@ from floodpulse.settings import DEFAULTS, Settings
 IDENTIFIED = "identified"
 
 # Fates of rows that belong in the monitoring table but cannot be placed in it.
-REPAIRABLE_FATES = ("no_month", "no_facility_id", "unknown_facility", "unnamed")
+_REPAIRABLE_FATES = ("no_month", "no_facility_id", "unknown_facility", "unnamed")
 
 
 def facility_standing(
@@ -43,30 +43,31 @@ def facility_standing(
     )
 
 
-def row_fates(
-    raw_admissions: DataFrame,
-    raw_production: DataFrame,
-    standing: DataFrame,
-    settings: Settings = DEFAULTS,
+def _row_fates(
+    raw_admissions: DataFrame, raw_production: DataFrame, standing: DataFrame, settings: Settings
 ) -> DataFrame:
     """Append both raw facts unchanged, each row with its ``source``, ``volume`` and ``fate``."""
 
-    def screened(raw: DataFrame, source: str, facility: str, **figures: Column) -> DataFrame:
-        return raw.withColumns({"source": F.lit(source), "facility": pad_id(facility), **figures})
-
     def own_fate(in_scope: Column, out_of_scope: str, month: Column) -> Column:
         return F.when(~as_flag(in_scope), out_of_scope).when(month.isNull(), "no_month")
 
     is_resident = strip("munic_res").startswith(settings.state_prefix)
-    admissions = screened(
-        raw_admissions, ADMISSIONS, "cnes",
-        volume=F.isnotnull("n_aih").cast("double"),
-        fate=own_fate(is_resident, "other_state", parse_date("dt_inter")),
+    admissions = raw_admissions.withColumns(
+        {
+            "source": F.lit(ADMISSIONS),
+            "facility": pad_id("cnes"),
+            "volume": F.isnotnull("n_aih").cast("double"),
+            "fate": own_fate(is_resident, "other_state", parse_date("dt_inter")),
+        }
     )
-    production = screened(
-        raw_production, PRODUCTION, "coduni",
-        volume=number_or_zero("qt_aprov"),
-        fate=own_fate(strip("proc_id").isin(*settings.markers), "not_marker", month_of_care()),
+    is_marker = strip("proc_id").isin(*settings.markers)
+    production = raw_production.withColumns(
+        {
+            "source": F.lit(PRODUCTION),
+            "facility": pad_id("coduni"),
+            "volume": number_or_zero("qt_aprov"),
+            "fate": own_fate(is_marker, "not_marker", month_of_care()),
+        }
     )
     fate_by_facility = (
         F.when(F.isnull("facility"), "no_facility_id")
@@ -75,17 +76,42 @@ def row_fates(
         .otherwise("unknown_facility")
     )
     rows = union_extracts([admissions, production])
-    placed = attach(rows, standing.withColumnRenamed("cnes", "facility"), ["facility"])
-    return placed.withColumn("fate", F.coalesce("fate", fate_by_facility)).drop("facility", "standing")
+    return (
+        attach(rows, standing.withColumnRenamed("cnes", "facility"), ["facility"])
+        .withColumn("fate", F.coalesce("fate", fate_by_facility))
+        .drop("facility", "standing")
+    )
 
 
-def fate_totals(fates: DataFrame) -> DataFrame:
-    """Count the rows and sum the volume of each source and fate."""
-    return fates.groupBy("source", "fate").agg(
+def fate_ledger(
+    raw_admissions: DataFrame,
+    raw_production: DataFrame,
+    standing: DataFrame,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Count the ``records`` and ``volume`` of each source and fate, in one pass over the facts.
+
+    Rows that could be repaired are not merged with others: each stays whole, in ``delivered``.
+    """
+    fates = _row_fates(raw_admissions, raw_production, standing, settings)
+    raw_columns = (quoted(name) for name in fates.drop("source", "volume", "fate").columns)
+    delivered = F.when(F.col("fate").isin(*_REPAIRABLE_FATES), F.struct(*raw_columns))
+    return fates.groupBy("source", "fate", delivered.alias("delivered")).agg(
         F.count("*").alias("records"), F.sum("volume").alias("volume")
     )
 
 
+def fate_totals(ledger: DataFrame) -> DataFrame:
+    """Total a ledger by source and fate."""
+    sums = (F.sum(name).alias(name) for name in ("records", "volume"))
+    return ledger.groupBy("source", "fate").agg(*sums)
+
+
+def repairable_rows(ledger: DataFrame) -> DataFrame:
+    """List a ledger's repairable rows as delivered, with their fate and how often each came."""
+    return drop_incomplete(ledger, ["delivered"]).select("source", "fate", "records", "delivered.*")
+
+
 def unidentified_facilities(months: DataFrame, standing: DataFrame) -> DataFrame:
     """List the facilities of the aligned rollups that the monitoring table has to leave out."""
     reported = months.groupBy("cnes").agg(

@@ -42,6 +42,12 @@ def production_measures(production: DataFrame) -> DataFrame:
     return production.withColumns({"records": F.lit(1), "quantity": number_or_zero("qt_aprov")})
 
 
+def marker_months(production: DataFrame) -> DataFrame:
+    """Sum the production measures per facility, month and marker."""
+    sums = (F.sum(name).alias(name) for name in ("records", "quantity"))
+    return production_measures(drop_incomplete(production, KEY)).groupBy(*KEY, "proc_id").agg(*sums)
+
+
 def monthly_admissions(
     measures: DataFrame, settings: Settings = DEFAULTS, key: Sequence[str] = KEY
 ) -> DataFrame:
@@ -62,19 +68,17 @@ def monthly_admissions(
         )
         .withColumn("place", place_by_count(key, "desc_diag", "records"))
     )
-    leading_waterborne = F.coalesce(predominant("desc_diag", "waterborne"), F.lit(labels.NO_DISEASE))
-    signal = rules.weak_signal(
-        rules.watchlist_disease(F.min("watched"), settings.watchlist),
-        F.min(F.when(F.col("place") == 2, F.col("desc_diag"))),
-    )
+    leader, runner_up = (F.min(F.when(F.col("place") == at, F.col("desc_diag"))) for at in (1, 2))
+    waterborne_leader = F.coalesce(predominant("desc_diag", "waterborne"), F.lit(labels.NO_DISEASE))
+    most_urgent = rules.watchlist_disease(F.min("watched"), settings.watchlist)
     return by_description.groupBy(*key).agg(
         rules.season_of_month("competencia", settings.low_water_months).alias("estacao_amazonica"),
         F.sum("numbered").alias("total_internacoes"),
         F.sum("waterborne").alias("internacoes_hidricas"),
         (F.sum("stay_days") / F.sum("records")).alias("permanencia_media"),
-        predominant("desc_diag", "records").alias("diagnostico_predominante"),
-        leading_waterborne.alias("doenca_hidrica_predominante"),
-        signal.alias("sinais_fracos"),
+        leader.alias("diagnostico_predominante"),
+        waterborne_leader.alias("doenca_hidrica_predominante"),
+        rules.weak_signal(most_urgent, runner_up).alias("sinais_fracos"),
     )
 
 

@@ -9,7 +9,7 @@ from floodpulse import labels
 from floodpulse.functions import rules
 from floodpulse.functions.aggregates import sum_where
 from floodpulse.functions.dates import month_band
-from floodpulse.functions.text import missing_to_null, number_or_zero
+from floodpulse.functions.text import missing_to_null
 from floodpulse.operators import counting, statistics
 from floodpulse.operators.bootstrap import bootstrap_mean_intervals
 from floodpulse.operators.joins import attach
@@ -97,17 +97,14 @@ def low_water_leaders(monitoring: DataFrame) -> DataFrame:
     )
 
 
-def marker_seasonality(production: DataFrame, monitoring: DataFrame) -> DataFrame:
+def marker_seasonality(marker_months: DataFrame, monitoring: DataFrame) -> DataFrame:
     """Give each marker's mean quantity per facility-month in each season, for river and land units.
 
     Means are over all facility-months of the unit type, so a service that stops counts as 0.
     """
     months = materialize(monitoring.select(*KEY, *SEGMENT))
-    quantities = production.groupBy(*KEY, "proc_id").agg(
-        F.sum(number_or_zero("qt_aprov")).alias("quantity")
-    )
     totals = (
-        quantities.join(months, list(KEY))
+        marker_months.join(months, list(KEY))
         .groupBy("proc_id", "is_ubs_fluvial")
         .agg(
             sum_where(_in_season(labels.FLOOD), "quantity").alias("flood_total"),

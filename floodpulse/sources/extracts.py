@@ -18,15 +18,17 @@ EXTRACT_GROUPS = {"RD": "admissions", "BI": "production"}
 
 
 def land_extracts(rows: DataFrame, root: str, group: str) -> None:
-    """Write each extract to its own folder, replacing only an earlier delivery of the same one."""
+    """Write each extract to its own folder, replacing only an earlier delivery of the same one.
+
+    Rebalancing gathers an extract's rows into few files, and splits those too large for one task.
+    """
     folders = {
         "landed_state": F.col("extract_uf"),
         "landed_year": F.year("extract_month"),
         "landed_month": F.month("extract_month"),
     }
-    storage.write_table(
-        rows.withColumns(folders), f"{root}/{group}", list(folders), keep_other_partitions=True
-    )
+    gathered = rows.withColumns(folders).hint("rebalance", *folders)
+    storage.write_table(gathered, f"{root}/{group}", list(folders), keep_other_partitions=True)
 
 
 def read_extracts(spark: SparkSession, root: str, selection: ExtractSelection) -> DataFrame:

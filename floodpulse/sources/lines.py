@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodpulse.functions import ColumnOrName, as_column
+from floodpulse.functions.text import clean_code
 from floodpulse.operators.joins import attach
 
 UTF_8 = "UTF-8"
@@ -44,7 +48,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     """Read text files as ``line_no`` and ``raw_line``, counting on through files in name order."""
     lines = scan_lines(spark, path, encoding).select("position.*", "raw_line")
     # One row per file split, which is as many as the scan itself has to list.
-    in_file_order = Window.partitionBy(F.lit(True)).orderBy("file", "block")
+    in_file_order = Window.orderBy("file", "block")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
     shifts = (
         lines.groupBy("file", "block")
@@ -54,3 +58,20 @@ def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     return attach(lines, shifts, ["file", "block"]).select(
         (F.col("row") + F.col("shift")).alias("line_no"), "raw_line"
     )
+
+
+def cut_fixed_width(lines: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Replace ``raw_line`` by its leading fields, stripped. Blank and absent fields are null."""
+    starts = accumulate(widths.values(), initial=1)
+    fields = {
+        name: clean_code(F.rtrim(F.substring("raw_line", start, width)))
+        for (name, width), start in zip(widths.items(), starts)
+    }
+    return lines.withColumns(fields).drop("raw_line")
+
+
+def read_fixed_width(
+    spark: SparkSession, path: str, widths: Mapping[str, int], encoding: str = LATIN_1
+) -> DataFrame:
+    """Read headerless fixed-width files as ``line_no`` and one text column per field."""
+    return cut_fixed_width(read_lines(spark, path, encoding), widths)

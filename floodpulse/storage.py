@@ -75,13 +75,10 @@ def write_table(
 ) -> None:
     """Overwrite a Parquet table.
 
-    A partitioned write first gathers each partition's rows, so that it makes few files. Spark
-    splits partitions that are too large for one task. With ``keep_other_partitions``, only the
-    partitions that ``table`` has rows for are replaced.
+    With ``keep_other_partitions``, only the partitions that ``table`` has rows for are replaced.
     """
-    arranged = table.hint("rebalance", *partition_by) if partition_by else table
     (
-        arranged.write.mode("overwrite")
+        table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by)

@@ -42,6 +42,7 @@ class Workspace:
         self.data_dir = data_dir
         self.settings = settings
         self._opened: dict[str, DataFrame] = {}
+        self._marker_months: DataFrame | None = None
 
     def raw(self, name: str) -> DataFrame:
         """Return a raw table, or raise an :class:`InputError` that says what is missing."""
@@ -172,6 +173,15 @@ class Workspace:
             PRODUCTION, lambda: facts.clean_production(self.raw("production"), self.settings)
         )
 
+    def marker_months(self) -> DataFrame:
+        """Return production by facility, month and marker.
+
+        It is computed now, and later rollups start from it instead of scanning the fact again.
+        """
+        if self._marker_months is None:
+            self._marker_months = storage.materialize(rollups.marker_months(self.production()))
+        return self._marker_months
+
     def admission_months(self, worded: bool = True) -> DataFrame:
         """Return admissions by facility and month. Without ``worded``, only the figures count."""
         measures = rollups.admission_measures(self.admissions(described=worded))
@@ -179,7 +189,7 @@ class Workspace:
 
     def production_months(self, worded: bool = True, counters: Counters | None = None) -> DataFrame:
         """Return production by facility and month. Without ``worded``, only the figures count."""
-        measures = rollups.production_measures(self.production())
+        measures = self._marker_months or rollups.production_measures(self.production())
         procedures = self.procedures() if worded else None
         return rollups.monthly_production(measures, procedures, self.settings, counters)
 

@@ -68,7 +68,8 @@ def test_kept_and_set_aside_rows_account_for_the_whole_input(tables):
 
     set_aside = tables.spark.read.parquet(f"{tables.settings.output_dir}/set_aside/fact_rows")
     lost = fates.where("fate NOT IN ('kept', 'other_state', 'not_marker')")
-    assert rows_of(set_aside.groupBy("source", "fate").count()) == rows_of(lost.drop("volume"))
+    counted = set_aside.groupBy("source", "fate").sum("records")
+    assert rows_of(counted) == rows_of(lost.drop("volume"))
 
 
 def test_one_state_can_be_replaced_alone(spark, awkward_folder, settings):

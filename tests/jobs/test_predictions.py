@@ -164,8 +164,8 @@ def test_actions_about_one_need_share_a_theme(spark, raw_folder):
     replies = made_up_replies({"recomendacoes_prioritarias": [*actions, "", None]})
     themes = predictions.recommendation_themes(spark, raw_folder(model_replies=replies))
     assert rows_of(themes, "municipality", "theme", "actions", "share") == [
-        ("Unknown", "cloro líquido", 4, 4 / 13), ("Unknown", "motor reserva", 4, 4 / 13),
-        ("Unknown", "sem tema", 1, 1 / 13), ("Unknown", "vacinas infantis", 4, 4 / 13),
+        ("Unknown", "cloro, líquido", 4, 4 / 13), ("Unknown", "infantis, vacinas", 4, 4 / 13),
+        ("Unknown", "motor, reserva", 4, 4 / 13), ("Unknown", "sem tema", 1, 1 / 13),
     ]
 
 

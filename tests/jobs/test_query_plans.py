@@ -5,20 +5,21 @@ import re
 import pytest
 
 from floodpulse.jobs import alerts, briefing, quality, seasonal, surveillance, territory
-from floodpulse.plans import facts, prompts
+from floodpulse.plans import facts, prompts, rollups
 from floodpulse.workspace import Workspace
 from tests.support import data_dir
 
+# The JVM only interprets a method with more bytecodes than this, at a third of the speed.
+JIT_METHOD_LIMIT = 8000
+
 
 @pytest.fixture(scope="module")
 def work(spark) -> Workspace:
     return Workspace(spark, data_dir("sf0.001"))
 
 
-def plan_of(table) -> str:
-    return table.sparkSession._jvm.PythonSQLUtils.explainString(
-        table._jdf.queryExecution(), "formatted"
-    )
+def plan_of(table, mode: str = "formatted") -> str:
+    return table.sparkSession._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), mode)
 
 
 def shuffles(table) -> int:
@@ -39,6 +40,18 @@ def test_production_is_read_narrowly_and_combined_before_its_only_shuffle(work):
     assert f"ReadSchema: struct<{read}>" in plan_of(months)
 
 
+def test_generated_code_for_the_facts_is_short_enough_to_be_compiled(work, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    scans = (
+        facts.production_fact(work.raw("production"), work.procedures()),
+        rollups.marker_months(work.production()),
+        work.monitoring(),
+    )
+    for table in scans:
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(table, "codegen"))
+        assert max(map(int, sizes)) < JIT_METHOD_LIMIT
+
+
 def test_monitoring_scans_no_input_twice(work):
     scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(work.monitoring()))
     assert {"admissions", "production"} <= set(scanned)
