@@ -51,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         "--use-stored", action="store_true", help="start from the tables of an earlier refresh"
     )
     shared.add_argument("--save-as", help="write the result to this folder instead of showing it")
-    shared.add_argument("--format", choices=_WRITERS, default="parquet", help="format for --save-as")
+    shared.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save-as")
     shared.add_argument("--cores", type=int, help="run on this machine, with this many cores")
 
     parser = argparse.ArgumentParser(prog="floodpulse", description="Run a surveillance job.")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Model
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.util import MLReadable
 from pyspark.sql import DataFrame, SparkSession
 
+from floodpulse import storage
 from floodpulse.models import Fit, advice_text, outlook, profiles
 from floodpulse.reporting import log, report
 from floodpulse.settings import DEFAULTS, Settings
@@ -46,6 +51,27 @@ def predict_pressure(
     return _save_and_report(work, "pressure", fit)
 
 
+def next_month_outlook(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Predict each facility's production, drop and pressure for the month that is still to come.
+
+    It uses the models that the three training jobs saved, and trains any that is missing.
+    """
+    work = Workspace(spark, data_dir, settings)
+
+    def load(kind: type[MLReadable], name: str) -> Model | None:
+        path = work.path(f"models/{name}")
+        return kind.load(path) if storage.is_complete(spark, f"{path}/data") else None
+
+    saved = outlook.SavedModels(
+        load(LinearRegressionModel, "production_forecast"),
+        load(LogisticRegressionModel, "abrupt_drop"),
+        load(LogisticRegressionModel, "pressure"),
+    )
+    return outlook.next_month_outlook(work.monitoring_figures(), saved, settings)
+
+
 def seasonal_profile_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -69,3 +69,8 @@ def reporting_delay(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Measure how late records arrive, to tell when a month is complete enough to trust."""
     work = Workspace(spark, data_dir, settings)
     return quality.reporting_delay(work.admissions(), work.production())
+
+
+def nowcast_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Scale up recent months by their usual delay, so that late records do not look like a drop."""
+    return quality.nowcast_records(reporting_delay(spark, data_dir, settings))

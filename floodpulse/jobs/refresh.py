@@ -24,13 +24,21 @@ from floodpulse.workspace import Workspace
 
 @dataclass(frozen=True)
 class Stage:
-    """A job, where it stores its output, and the raw tables and stored outputs that it reads."""
+    """A job, where it stores its output, and what that output depends on.
+
+    Attributes:
+        required: Raw tables that it cannot do without.
+        optional: Raw tables that it reads if they are there.
+        stored: Outputs of earlier stages.
+        settings: Names of the settings that shape its rows.
+    """
 
     job: Callable[[SparkSession, str, Settings], DataFrame]
     output: str
     required: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     stored: tuple[str, ...] = ()
+    settings: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -45,20 +53,28 @@ STAGES = (
         workspace.FACILITIES,
         required=("facility_registry", "beds"),
         optional=("facility_names",),
+        settings=("state_prefix", "river_unit_types"),
     ),
     Stage(cleaning.diagnosis_dictionary, workspace.DIAGNOSES, required=("diagnosis_lines",)),
-    Stage(cleaning.procedure_dictionary, workspace.PROCEDURES, required=("procedure_lines",)),
+    Stage(
+        cleaning.procedure_dictionary,
+        workspace.PROCEDURES,
+        required=("procedure_lines",),
+        settings=("markers",),
+    ),
     Stage(
         cleaning.build_admissions,
         workspace.ADMISSIONS,
         required=("admissions",),
         stored=(workspace.DIAGNOSES,),
+        settings=("state_prefix", "low_water_months"),
     ),
     Stage(
         cleaning.build_production,
         workspace.PRODUCTION,
         required=("production",),
         stored=(workspace.PROCEDURES,),
+        settings=("markers", "low_water_months"),
     ),
     Stage(
         monitoring.build_monitoring,
@@ -71,8 +87,14 @@ STAGES = (
             workspace.ADMISSIONS,
             workspace.PRODUCTION,
         ),
+        settings=("waterborne_prefix", "watchlist", "watchlist_column", "thresholds"),
+    ),
+    Stage(
+        briefing.build_prompts,
+        workspace.PROMPTS,
+        stored=(workspace.MONITORING,),
+        settings=("thresholds", "generation"),
     ),
-    Stage(briefing.build_prompts, workspace.PROMPTS, stored=(workspace.MONITORING,)),
 )
 
 
@@ -137,8 +159,8 @@ def _receipt(work: Workspace, location: str) -> dict | None:
 
 def _fingerprint(work: Workspace, stage: Stage) -> str:
     sources = (
-        replace(work.settings, input_dir=None, output_dir=None),
-        [storage.file_stamps(work.spark, work.find(name)) for name in _raw_inputs(work, stage)],
+        [getattr(work.settings, name) for name in stage.settings],
+        storage.files_digest(work.spark, [work.find(name) for name in _raw_inputs(work, stage)]),
         [_receipt(work, location)["fingerprint"] for location in stage.stored],
     )
     return hashlib.sha256(repr(sources).encode()).hexdigest()

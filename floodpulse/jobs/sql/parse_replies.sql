@@ -4,7 +4,7 @@ WITH texts AS (
         $stripped(unfenced) AS whole,
         regexp_extract(whole, '(?s)\{.*\}') AS braced
     FROM model_replies
-), judged AS (
+), classed AS (
     SELECT *,
         CASE
             WHEN $is_json(whole) THEN 'direct'
@@ -24,4 +24,4 @@ SELECT reply_id, prompt_id, replied_at, meta.*, parse_status,
     $json_text(response -> 'estrategia_logistica') AS estrategia_logistica,
     response AS response_json,
     CASE WHEN parse_status = 'raw' THEN reply END AS response_raw
-FROM judged
+FROM classed

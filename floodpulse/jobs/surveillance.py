@@ -57,6 +57,14 @@ def marker_collapses(
     return continuity.marker_collapses(work.production(), work.registered_facilities(), settings)
 
 
+def low_water_follow_up(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the chronic patients of each municipality who go without checks through low water."""
+    production = Workspace(spark, data_dir, settings).production_with_patients()
+    return continuity.low_water_follow_up(production, settings)
+
+
 def admissions_after_drops(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodpulse.plans import estimates, facts, territory
+from floodpulse.plans import estimates, territory
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.workspace import Workspace
 
@@ -40,9 +40,6 @@ def nearest_referral_facility(
 def approx_patients_reached(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate how many different patients primary care reached per municipality and season.
-
-    It starts from the raw records, because the stored fact leaves the patients' pseudonyms out.
-    """
-    work = Workspace(spark, data_dir, settings)
-    return estimates.patients_reached(facts.clean_production(work.raw("production"), settings))
+    """Estimate how many different patients primary care reached per municipality and season."""
+    production = Workspace(spark, data_dir, settings).production_with_patients()
+    return estimates.patients_reached(production)

@@ -136,7 +136,9 @@ def _with_theme(actions: DataFrame, themes: int) -> DataFrame:
         ]
     )
     has_words = F.size("words") > 0
-    needs = materialize(actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count")))
+    needs = materialize(
+        actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count"))
+    )
     vectors = fit_if_possible(tf_idf, needs)
     clusters = vectors and fit_kmeans(vectors.transform(needs), themes, weightCol="count")
     if clusters:

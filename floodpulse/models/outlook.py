@@ -1,22 +1,27 @@
 """One-month-ahead predictions per facility: production, abrupt drops and bed pressure.
 
 Features come only from a facility's attributes, the calendar and its earlier rows. Models learn
-from the months before ``settings.holdout_from`` and predict the months from then on.
+from the months before ``settings.holdout_from`` and predict the months from then on. Given a
+``model`` from an earlier run, each function predicts with that instead of training.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from floodpulse import labels
-from floodpulse.functions.rules import is_pressured
+from floodpulse.functions.dates import month_from_index, month_index
+from floodpulse.functions.rules import is_pressured, season_of_month
 from floodpulse.models import Fit, fit_if_possible
 from floodpulse.operators.panel import trailing_mean
+from floodpulse.operators.shaping import union_extracts
 from floodpulse.plans.history import facility_timeline, with_drops
 from floodpulse.plans.rollups import KEY
 from floodpulse.settings import DEFAULTS, Settings
@@ -30,8 +35,23 @@ _RECENT_ROWS = 6
 # The largest log volume whose exponential is still a finite double.
 _MAX_LOG_VOLUME = 700.0
 
+_ATTRIBUTES = ("cnes", "is_ubs_fluvial", "capacidade_real_sus")
+_OBSERVATIONS = (
+    "competencia", "estacao_amazonica", "total_producao_ap", "taxa_ocupacao_estimada",
+    "status_pressao",
+)
+
+
+@dataclass(frozen=True)
+class SavedModels:
+    """Models from earlier runs. One that is ``None`` is trained afresh."""
+
+    production_forecast: LinearRegressionModel | None = None
+    abrupt_drop: LogisticRegressionModel | None = None
+    pressure: LogisticRegressionModel | None = None
 
-def log_volume(volume: Column | str) -> Column:
+
+def _log_volume(volume: Column | str) -> Column:
     """Put a volume on the log scale on which errors are measured. Negative volumes count as 0."""
     return F.log1p(F.greatest(volume, F.lit(0.0)))
 
@@ -71,11 +91,10 @@ def _split_examples(
         F.array(*features, *_season_and_type()).alias("inputs"),
         F.row_number().over(facility_timeline()).alias("row_no"),
     )
-    examples = materialize(described.where(F.col("row_no") > 1)).withColumn(
-        "features", array_to_vector(F.col("inputs"))
-    )
+    examples = materialize(described.where(F.col("row_no") > 1))
     is_held_out = F.col("competencia") >= settings.holdout_from
-    return examples.where(~is_held_out), examples.where(is_held_out)
+    training = examples.where(~is_held_out).withColumn("features", array_to_vector(F.col("inputs")))
+    return training, examples.where(is_held_out)
 
 
 def _linear_score(model: Model) -> Column:
@@ -84,22 +103,22 @@ def _linear_score(model: Model) -> Column:
     return sum(terms, F.lit(model.intercept))
 
 
-def _classify(
-    training: DataFrame, held_out: DataFrame, fallback: Column
-) -> tuple[Model | None, DataFrame]:
-    """Add the ``probability`` of label 1, which is ``fallback`` if nothing can be learnt."""
+def _fit_classifier(training: DataFrame) -> Model | None:
     estimator = LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=50, tol=1e-4)
-    model = fit_if_possible(estimator, training)
-    if model is None:
-        return None, held_out.withColumn("probability", fallback)
-    return model, held_out.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
+    return fit_if_possible(estimator, training)
+
 
+def _chance(model: Model) -> Column:
+    return 1 / (1 + F.exp(-_linear_score(model)))
 
-def _brier(chance: Column, outcome: str) -> Column:
-    return F.avg(F.pow(chance.cast("double") - F.col(outcome).cast("double"), 2))
 
+def _brier(chance: str, outcome: str) -> Column:
+    return F.avg(F.pow(F.col(chance).cast("double") - F.col(outcome).cast("double"), 2))
 
-def forecast_production(monitoring: DataFrame, settings: Settings = DEFAULTS) -> Fit:
+
+def forecast_production(
+    monitoring: DataFrame, settings: Settings = DEFAULTS, model: Model | None = None
+) -> Fit:
     """Forecast production by linear regression on the log scale.
 
     The scores are the mean absolute log errors of the forecast and of the previous value.
@@ -107,24 +126,26 @@ def forecast_production(monitoring: DataFrame, settings: Settings = DEFAULTS) ->
     volume = F.col("total_producao_ap")
     training, held_out = _split_examples(
         monitoring,
-        _past_levels(log_volume(volume)),
+        _past_levels(_log_volume(volume)),
         settings,
         actual=volume,
         previous=F.lag(volume).over(facility_timeline()),
-        label=log_volume(volume),
+        label=_log_volume(volume),
     )
-    model = fit_if_possible(LinearRegression(solver="normal", regParam=_RIDGE), training)
-    score = _linear_score(model) if model else log_volume("previous")
+    model = model or fit_if_possible(LinearRegression(solver="normal", regParam=_RIDGE), training)
+    score = _linear_score(model) if model else _log_volume("previous")
     forecast = F.expm1(F.least(F.greatest(score, F.lit(0.0)), F.lit(_MAX_LOG_VOLUME)))
     rows = held_out.select(*KEY, "actual", "previous", forecast.alias("forecast"))
     errors = (
-        F.avg(F.abs(log_volume(name) - log_volume("actual"))).alias(f"{name}_error")
+        F.avg(F.abs(_log_volume(name) - _log_volume("actual"))).alias(f"{name}_error")
         for name in ("forecast", "previous")
     )
     return Fit(model, rows, rows.agg(*errors))
 
 
-def predict_abrupt_drop(monitoring: DataFrame, settings: Settings = DEFAULTS) -> Fit:
+def predict_abrupt_drop(
+    monitoring: DataFrame, settings: Settings = DEFAULTS, model: Model | None = None
+) -> Fit:
     """Give the chance of an abrupt drop by logistic regression.
 
     The volume below which a month counts as a drop is known in advance. The model weighs how far
@@ -132,8 +153,8 @@ def predict_abrupt_drop(monitoring: DataFrame, settings: Settings = DEFAULTS) ->
     The scores are the Brier scores of the model and of the training share of drops.
     """
     limits = settings.thresholds
-    bar = log_volume(F.col("mean_production") * limits.drop_ratio)
-    margins = [level - bar for level in _past_levels(log_volume("total_producao_ap"))]
+    bar = _log_volume(F.col("mean_production") * limits.drop_ratio)
+    margins = [level - bar for level in _past_levels(_log_volume("total_producao_ap"))]
     training, held_out = _split_examples(
         with_drops(monitoring, settings),
         [*margins, bar],
@@ -142,17 +163,19 @@ def predict_abrupt_drop(monitoring: DataFrame, settings: Settings = DEFAULTS) ->
         can_drop=F.col("mean_production") > limits.drop_floor,
         label=F.col("abrupt_drop").cast("double"),
     )
-    model, predicted = _classify(training.where("can_drop"), held_out, fallback=F.lit(0.0))
-    chance = F.when(F.col("can_drop"), F.col("probability")).otherwise(0.0)
-    rows = predicted.select(*KEY, "abrupt_drop", chance.alias("probability"))
+    model = model or _fit_classifier(training.where("can_drop"))
+    chance = F.when(F.col("can_drop"), _chance(model) if model else 0.0).otherwise(0.0)
+    rows = held_out.select(*KEY, "abrupt_drop", chance.alias("probability"))
     errors = rows.withColumn("constant", training.agg(F.avg("label")).scalar()).agg(
-        _brier(F.col("probability"), "abrupt_drop").alias("model_error"),
-        _brier(F.col("constant"), "abrupt_drop").alias("constant_error"),
+        _brier("probability", "abrupt_drop").alias("model_error"),
+        _brier("constant", "abrupt_drop").alias("constant_error"),
     )
     return Fit(model, rows, errors)
 
 
-def predict_pressure(monitoring: DataFrame, settings: Settings = DEFAULTS) -> Fit:
+def predict_pressure(
+    monitoring: DataFrame, settings: Settings = DEFAULTS, model: Model | None = None
+) -> Fit:
     """Give the chance of high or critical pressure, for facilities with beds.
 
     The scores are the Brier scores of the model and of repeating the previous status.
@@ -168,10 +191,37 @@ def predict_pressure(monitoring: DataFrame, settings: Settings = DEFAULTS) -> Fi
         was_pressured=F.lag(pressured).over(facility_timeline()),
         label=pressured.cast("double"),
     )
-    model, predicted = _classify(training, held_out, fallback=F.col("was_pressured").cast("double"))
-    rows = predicted.select(*KEY, "pressured", "was_pressured", "probability")
+    model = model or _fit_classifier(training)
+    chance = _chance(model) if model else F.col("was_pressured").cast("double")
+    rows = held_out.select(*KEY, "pressured", "was_pressured", chance.alias("probability"))
     errors = rows.agg(
-        _brier(F.col("probability"), "pressured").alias("model_error"),
-        _brier(F.col("was_pressured"), "pressured").alias("previous_status_error"),
+        _brier("probability", "pressured").alias("model_error"),
+        _brier("was_pressured", "pressured").alias("previous_status_error"),
     )
     return Fit(model, rows, errors)
+
+
+def next_month_outlook(
+    monitoring: DataFrame, saved: SavedModels, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give every facility all three predictions for the month after the table's last.
+
+    ``pressure_probability`` is null for a facility without beds.
+    """
+    past = materialize(monitoring.select(*_ATTRIBUTES, *_OBSERVATIONS))
+    next_month = past.agg(month_from_index(F.max(month_index("competencia")) + 1)).first()[0]
+    coming = (
+        past.select(*_ATTRIBUTES)
+        .distinct()
+        .withColumn("competencia", F.lit(next_month))
+        .withColumn("estacao_amazonica", season_of_month("competencia", settings.low_water_months))
+    )
+    months, ahead = union_extracts([past, coming]), replace(settings, holdout_from=next_month)
+    forecasts = forecast_production(months, ahead, saved.production_forecast).rows
+    drops = predict_abrupt_drop(months, ahead, saved.abrupt_drop).rows
+    pressures = predict_pressure(months, ahead, saved.pressure).rows
+    return (
+        forecasts.drop("actual")
+        .join(drops.selectExpr("cnes", "probability AS drop_probability"), "cnes")
+        .join(pressures.selectExpr("cnes", "probability AS pressure_probability"), "cnes", "left")
+    )

@@ -18,7 +18,7 @@ def dedupe_by_key(
     order: Sequence[str],
     keep: Literal["first", "last"] = "first",
 ) -> DataFrame:
-    """Keep one row per key: the first or last by ``order``. Other columns break what ties remain."""
+    """Keep one row per key: the first or last by ``order``. Other columns break any ties."""
     others = [name for name in table.columns if name not in (*keys, *order)]
     choose = F.min if keep == "first" else F.max
     chosen = table.groupBy(*keys).agg(choose(F.struct(*order, *others)).alias("row"))

@@ -42,8 +42,8 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join, spreading each key with more than one partition's share over several.
 
-    Only the lookup rows of those keys are replicated. A fact's salt comes from its content and its
-    input partition, not from its position, so a task that is run again routes every row as before.
+    Only the lookup rows of those keys are replicated. A fact's salt comes from its input partition.
+    That also spreads identical rows, and a task that is run again routes every row as before.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
@@ -63,7 +63,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         marked = table.withColumn("_slot", slot).join(hot_slots, "_slot", "left")
         return marked.withColumn("_salt", salt).drop("_slot", "_ways")
 
-    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), facts["*"]), ways))
+    spread = salted(facts, F.spark_partition_id() % ways)
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -93,7 +93,7 @@ def _chord_to_box(point: Column, cell: Column) -> Column:
 
 
 def _cell_of(level: int, extent: dict) -> Column:
-    """Name a position's cell. Level 0 is one cell, and past the finest each position has its own."""
+    """Name a position's cell. Level 0 is one cell; past the finest, each has its own."""
 
     def index(name: str) -> Column:
         if level > _FINEST_LEVEL:

@@ -65,7 +65,8 @@ def first_n(table: DataFrame, order: str, limit: int | None, name: str) -> DataF
     """
     if limit and limit <= _SINGLE_TASK_ROWS:
         row = F.struct(order, *(column for column in table.columns if column != order))
-        rows = table.orderBy(order).limit(limit).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+        first = table.orderBy(order).limit(limit)
+        rows = first.agg(F.sort_array(F.collect_list(row)).alias("rows"))
         return rows.select(F.posexplode("rows")).select(
             *(f"col.{column}" for column in table.columns),
             (F.col("pos") + 1).cast("long").alias(name),

@@ -73,7 +73,9 @@ def mean_intervals(table: DataFrame, groups: Sequence[str], value: str) -> DataF
         F.count("*").alias("count"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd")
     )
     margin = NORMAL_95 * F.col("sd") / F.sqrt("count")
-    return moments.withColumns({"ci_low": F.col("mean") - margin, "ci_high": F.col("mean") + margin})
+    return moments.withColumns(
+        {"ci_low": F.col("mean") - margin, "ci_high": F.col("mean") + margin}
+    )
 
 
 def _baselines(table: DataFrame, group: str, value: str) -> DataFrame:

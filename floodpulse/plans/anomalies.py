@@ -34,7 +34,7 @@ def trimmed_zscores(monitoring: DataFrame, settings: Settings = DEFAULTS) -> Dat
 
 
 def facility_month_effects(monitoring: DataFrame) -> DataFrame:
-    """Compare each productive facility-month with facility size times the state-wide month effect."""
+    """Compare each productive facility-month with its size times the state-wide month effect."""
     productive = monitoring.where(F.col("total_producao_ap") > 0).select(*KEY, "total_producao_ap")
     fitted = with_expected(productive, *KEY, "total_producao_ap")
     return fitted.withColumn("ratio", F.try_divide("total_producao_ap", "expected"))

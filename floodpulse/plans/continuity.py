@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 from floodpulse import labels
 from floodpulse.functions import rules
 from floodpulse.functions.aggregates import sum_where
-from floodpulse.functions.dates import count_months, month_from_index, month_index, month_of_date
+from floodpulse.functions.dates import (
+    count_months,
+    month_from_index,
+    month_index,
+    month_number,
+    month_of_date,
+)
+from floodpulse.functions.text import clean_code
 from floodpulse.operators.panel import run_label, timeline
+from floodpulse.operators.shaping import drop_incomplete
 from floodpulse.plans.history import with_drops
 from floodpulse.plans.rollups import marker_months
 from floodpulse.settings import DEFAULTS, Settings
@@ -27,6 +35,7 @@ def pressure_spells(monitoring: DataFrame) -> DataFrame:
     months, latest = _on_calendar(
         monitoring, "cnes", "status_pressao", "total_internacoes", "taxa_ocupacao_estimada"
     )
+    is_critical = F.col("status_pressao") == labels.CRITICAL
     spells = (
         months.where(rules.is_pressured("status_pressao"))
         .withColumn("spell", run_label("month", timeline("cnes", "month")))
@@ -35,7 +44,7 @@ def pressure_spells(monitoring: DataFrame) -> DataFrame:
             month_from_index(F.min("month")).alias("first_month"),
             month_from_index(F.max("month")).alias("last_month"),
             F.count("*").cast("int").alias("months"),
-            F.count_if(F.col("status_pressao") == labels.CRITICAL).cast("int").alias("critical_months"),
+            F.count_if(is_critical).cast("int").alias("critical_months"),
             F.sum("total_internacoes").alias("total_internacoes"),
             F.max("taxa_ocupacao_estimada").alias("peak_rate"),
         )
@@ -49,7 +58,8 @@ def silent_spells(monitoring: DataFrame, settings: Settings = DEFAULTS) -> DataF
     A run is the gap after a row, so no calendar has to be laid out.
     """
     months, latest = _on_calendar(monitoring, "cnes", "total_producao_ap", "is_ubs_fluvial")
-    gaps = months.withColumn("resumed", F.lead("month").over(timeline("cnes", "month"))).withColumns(
+    next_row = F.lead("month").over(timeline("cnes", "month"))
+    gaps = months.withColumn("resumed", next_row).withColumns(
         {"first": F.col("month") + 1, "last": F.coalesce(F.col("resumed") - 1, latest)}
     )
     first, last = F.col("first"), F.col("last")
@@ -97,6 +107,32 @@ def marker_collapses(
     )
 
 
+def low_water_follow_up(production: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count, per municipality and year, the chronic patients whom low water cuts off from care.
+
+    A patient counts where they last had a chronic-care check before that year's low water, and is
+    lost if they had none, anywhere, during it.
+    """
+    month, town = month_number("competencia"), clean_code("ufmun")
+    before = (month < min(settings.low_water_months)) & town.isNotNull()
+    last_visit_before = F.max(F.when(before, F.struct("competencia", town.alias("ufmun"))))
+    patients = (
+        drop_incomplete(production, ["cns_pac", "competencia"])
+        .where(F.col("proc_id").isin(*settings.chronic_markers))
+        .groupBy("cns_pac", F.substring("competencia", 1, 4).cast("int").alias("year"))
+        .agg(
+            last_visit_before["ufmun"].alias("ufmun"),
+            F.bool_or(month.isin(*settings.low_water_months)).alias("returned"),
+        )
+    )
+    return (
+        drop_incomplete(patients, ["ufmun"])
+        .groupBy("ufmun", "year")
+        .agg(F.count("*").alias("patients"), F.count_if("returned").alias("seen_in_low_water"))
+        .withColumn("lost_share", 1 - F.col("seen_in_low_water") / F.col("patients"))
+    )
+
+
 def admissions_after_drops(
     monitoring: DataFrame, admissions: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -124,11 +160,12 @@ def admissions_after_drops(
         )
     )
     counts = ["admissions_same", "admissions_next", "waterborne_next"]
+    totals = (F.sum(name).alias(name) for name in counts)
     return (
         months.where(F.col("month") < latest)
         .join(outcomes, ["codufmun", "month"], "left")
         .fillna(0, counts)
         .groupBy("estacao_amazonica", "had_drop")
-        .agg(F.count("*").alias("municipality_months"), *(F.sum(name).alias(name) for name in counts))
+        .agg(F.count("*").alias("municipality_months"), *totals)
         .withColumn("growth", F.try_divide("admissions_next", "admissions_same"))
     )

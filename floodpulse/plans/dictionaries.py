@@ -8,7 +8,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodpulse.functions.text import clean_code
 from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import drop_incomplete, segment, union_extracts

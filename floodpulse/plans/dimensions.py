@@ -102,7 +102,9 @@ def attach_beds(facilities: DataFrame, beds: DataFrame) -> DataFrame:
     )
 
 
-def facility_dimension(registered: DataFrame, names: DataFrame | None, beds: DataFrame) -> DataFrame:
+def facility_dimension(
+    registered: DataFrame, names: DataFrame | None, beds: DataFrame
+) -> DataFrame:
     """Complete registered facilities with their names and beds."""
     others = [name for name in registered.columns if name not in FACILITY_COLUMNS]
     return attach_beds(attach_names(registered, names), beds).select(*others, *FACILITY_COLUMNS)

@@ -23,7 +23,9 @@ _REGISTER_BITS = 13
 _TRACKED_CODES = 3000
 
 
-def production_quantiles(monitoring: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+def production_quantiles(
+    monitoring: DataFrame, percentiles: Sequence[int] = PERCENTILES
+) -> DataFrame:
     """Estimate percentiles of monthly facility production in each season."""
     fractions = [percentile / 100 for percentile in percentiles]
     seasons = monitoring.groupBy("estacao_amazonica").agg(

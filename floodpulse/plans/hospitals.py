@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from floodpulse.functions import rules
 from floodpulse.functions.dates import month_of_date, week_start
 from floodpulse.operators.panel import timeline
-from floodpulse.operators.shaping import drop_incomplete
 from floodpulse.settings import DEFAULTS, Settings
 
 
@@ -36,11 +35,12 @@ def bed_day_occupancy(admissions: DataFrame, facilities: DataFrame) -> DataFrame
     months_of_span = F.sequence(
         F.trunc("day", "month"), F.date_sub("until", 1), F.make_ym_interval(months=F.lit(1))
     )
-    days_in_span = F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("day", "month"))
+    start, end = F.greatest("day", "month"), F.least("until", F.add_months("month", 1))
+    bed_days = F.col("beds") * F.datediff(end, start)
     used = (
         steady_spans.withColumn("month", F.explode(months_of_span))
         .groupBy("cnes", "month")
-        .agg(F.sum(F.col("beds") * days_in_span).alias("bed_days"), F.max("beds").alias("peak_beds"))
+        .agg(F.sum(bed_days).alias("bed_days"), F.max("beds").alias("peak_beds"))
     )
     available = F.col("capacidade_real_sus") * F.dayofmonth(F.last_day("month"))
     return used.join(facilities.select("cnes", "capacidade_real_sus"), "cnes").select(

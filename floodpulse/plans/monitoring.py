@@ -91,7 +91,7 @@ def monitoring_table(
     settings: Settings = DEFAULTS,
     counters: Counters | None = None,
 ) -> DataFrame:
-    """Join the rollups to their facility, drop those that cannot be named, and class the pressure."""
+    """Join the rollups to their facility, drop those without a name, and class the pressure."""
     months = align_facts(admission_months, production_months)
     table = _identify_and_class(months, facilities, municipalities, settings, counters)
     return table.select(*MONITORING.names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodpulse.functions.aggregates import sum_where
 from floodpulse.functions.dates import month_index, month_of_date, parse_date
 from floodpulse.functions.rules import is_waterborne
 from floodpulse.functions.text import as_flag, clean_code, number_or_zero, pad_id, strip
@@ -212,3 +213,31 @@ def reporting_delay(admissions: DataFrame, production: DataFrame) -> DataFrame:
     month = Window.partitionBy("source", "competencia")
     arrived = F.sum("records").over(month.orderBy("delay_months"))
     return by_delay.withColumn("cumulative_share", arrived / F.sum("records").over(month))
+
+
+def nowcast_records(delays: DataFrame, closing_months: int = 12) -> DataFrame:
+    """Estimate the final record count of the months that still receive late records.
+
+    A month is closed ``closing_months`` after it ended. An open month's ``completeness`` is the
+    share of the closed months' records that had arrived at the same age. ``delays`` comes from
+    :func:`reporting_delay`, so the calendar bounds its size.
+    """
+    month, source = month_index("competencia"), Window.partitionBy("source")
+    age = F.col("age_months")
+    newest_extract = F.max(month + F.col("delay_months")).over(source)
+    aged = delays.withColumn("age_months", newest_extract - month)
+    closed = F.when(age >= closing_months, F.col("records"))
+    arrived_by_age = F.array(
+        *(
+            sum_where(F.col("delay_months") <= months, closed).over(source)
+            for months in range(closing_months)
+        )
+    )
+    completeness = F.try_divide(F.get(arrived_by_age, age), F.sum(closed).over(source))
+    return (
+        aged.withColumn("completeness", completeness)
+        .where(age.between(0, closing_months - 1))
+        .groupBy("source", "competencia", "age_months")
+        .agg(F.sum("records").alias("records"), F.min("completeness").alias("completeness"))
+        .withColumn("expected_records", F.try_divide("records", "completeness"))
+    )

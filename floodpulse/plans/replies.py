@@ -49,7 +49,8 @@ def with_parsed_reply(replies: DataFrame) -> DataFrame:
 
 def parse_replies(stored: DataFrame) -> DataFrame:
     """Parse a table or a stream of stored replies and flatten their ``meta``."""
-    return with_parsed_reply(stored.select("reply_id", "prompt_id", "replied_at", "meta.*", "reply"))
+    flat = stored.select("reply_id", "prompt_id", "replied_at", "meta.*", "reply")
+    return with_parsed_reply(flat)
 
 
 def flatten_results(records: DataFrame) -> DataFrame:

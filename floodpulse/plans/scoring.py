@@ -110,7 +110,7 @@ def complete_replies(
 def turnaround(queued: DataFrame, replies: DataFrame, patience: timedelta) -> DataFrame:
     """Match each queued line with the first reply to its id that came within ``patience``.
 
-    ``queued`` holds ``line_no``, ``id`` and ``at``; ``replies`` holds ``reply_id``, ``id`` and ``at``.
+    Both tables hold ``id`` and the time ``at``, beside their own ``line_no`` or ``reply_id``.
     """
     matched = attach_next_event(queued, replies, "id", "at", "reply_id")
     wait = F.unix_micros("next_event.at") - F.unix_micros("at")

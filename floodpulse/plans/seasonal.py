@@ -41,11 +41,12 @@ def production_box_stats(monitoring: DataFrame) -> DataFrame:
 
 
 def production_outliers(monitoring: DataFrame) -> DataFrame:
-    """List the facility-months outside their season's box-plot fences, with the fence they cross."""
+    """List the facility-months outside their season's box-plot fences, and the fence crossed."""
     months = materialize(monitoring.select(*KEY, SEASON, PRODUCTION))
     fences = statistics.box_fences(months.groupBy(SEASON, PRODUCTION).count(), SEASON, PRODUCTION)
     is_high = F.col(PRODUCTION) > F.col("high_fence")
-    outside = attach(months, fences, [SEASON]).where(is_high | (F.col(PRODUCTION) < F.col("low_fence")))
+    is_low = F.col(PRODUCTION) < F.col("low_fence")
+    outside = attach(months, fences, [SEASON]).where(is_high | is_low)
     return outside.select(
         *months.columns,
         is_high.alias("is_high"),

@@ -21,6 +21,9 @@ PRIMARY_CARE_MARKERS = (
     "0202020452",  # malaria test
 )
 
+# The markers that patients with hypertension or diabetes need all year: pressure and glucose.
+CHRONIC_CARE_MARKERS = ("0301100039", "0214010015")
+
 # ICD-10 prefixes of which a single case deserves an alert, most urgent first.
 WATCHLIST = (
     ("A00", "Cólera"),
@@ -80,6 +83,8 @@ class Settings:
             instead of deriving them from the raw tables again.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
+        stream_partitions: Partitions of a new stream's state, which are fixed at its first start;
+            by default the session's shuffle partitions.
         state_prefix: First digits of the municipality codes of the monitored state.
         capital_code: Municipality whose row is logged when the dimension is built.
         watchlist_column: Admission column that the watch list is matched against.
@@ -91,11 +96,13 @@ class Settings:
     use_stored: bool = False
     inbox_dir: str | None = None
     files_per_batch: int | None = None
+    stream_partitions: int | None = None
     state_prefix: str = "13"
     capital_code: str = "130260"
     low_water_months: tuple[int, ...] = (7, 8, 9, 10, 11)
     river_unit_types: tuple[str, ...] = ("73",)
     markers: tuple[str, ...] = PRIMARY_CARE_MARKERS
+    chronic_markers: tuple[str, ...] = CHRONIC_CARE_MARKERS
     waterborne_prefix: str = "A0"
     watchlist: tuple[tuple[str, str], ...] = WATCHLIST
     watchlist_column: str = "diag_princ"

@@ -66,7 +66,7 @@ class AppendTable:
         return self._compact(self.log()).drop("version")
 
     def matching(self, keys: DataFrame, version: int) -> DataFrame:
-        """Return, as of a version, the rows that agree with a row of ``keys`` on all its columns."""
+        """Return, as of a version, the rows that equal a row of ``keys`` in all its columns."""
         rows = self.log(version)
         found = attach(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
         return self._compact(found)

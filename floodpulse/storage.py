@@ -1,17 +1,19 @@
-"""Paths on any file system that Spark can reach, and scratch tables in the cluster's shared folder."""
+"""Paths on any file system that Spark can reach, and scratch tables in the shared folder."""
 
 from __future__ import annotations
 
-import functools
 import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from floodpulse.errors import InputError
 
+_SCRATCH_NAME = f"floodpulse-{uuid.uuid4().hex}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,14 +32,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
-def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """List name, size and modification time of every file at or below a path, in order."""
-    file_system, location = _locate(spark, path)
-    files, stamps = file_system.listFiles(location, True), []
-    while files.hasNext():
-        file = files.next()
-        stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return sorted(stamps)
+def files_digest(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """Hash the name, size and modification time of every file at or below some paths."""
+    if not paths:
+        return None
+    files = spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
@@ -113,18 +113,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _scratch_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark).rstrip('/')}/floodpulse-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in a folder that this application makes, and removes when it ends."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """Return an unused path in a folder that this process makes, and removes when it ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{_SCRATCH_NAME}"
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame) -> DataFrame:

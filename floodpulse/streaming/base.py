@@ -12,6 +12,8 @@ from floodpulse.settings import DEFAULTS, Settings
 # Process everything that has arrived, then stop.
 CATCH_UP = {"availableNow": True}
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob:
     """A streaming job that keeps its state in one folder, and carries on from it when restarted.
@@ -40,14 +42,22 @@ class StreamJob:
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's number, to ``handle``."""
-        return self._writer(stream, name).outputMode("update").foreachBatch(handle).start()
+        writer = self._writer(stream, name).outputMode("update").foreachBatch(handle)
+        # A query copies the session's options as it starts, and has no option of its own for this.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.settings.stream_partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails, stop the others and raise its error."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

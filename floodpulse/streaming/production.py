@@ -30,7 +30,7 @@ class ProductionFactStream(StreamJob):
 
 
 class DropAlertStream(StreamJob):
-    """Keeps a live list of abrupt production drops, withdrawing those that late records disprove."""
+    """Keeps a live list of abrupt drops, withdrawing those that late records disprove."""
 
     @cached_property
     def _totals(self) -> UpsertTable:
@@ -42,12 +42,13 @@ class DropAlertStream(StreamJob):
 
     def start(self, raw_production: DataFrame) -> StreamingQuery:
         """Start summing a stream of raw records per facility and month."""
-        measures = rollups.production_measures(facts.clean_production(raw_production, self.settings))
-        totals = rollups.monthly_production(measures, None, self.settings)
-        return self._for_each_batch(totals.select(*KEY, "total_producao_ap"), "totals", self._judge)
+        fact = facts.clean_production(raw_production, self.settings)
+        months = rollups.monthly_production(rollups.production_measures(fact), None, self.settings)
+        totals = months.select(*KEY, "total_producao_ap")
+        return self._for_each_batch(totals, "totals", self._retest)
 
-    def _judge(self, changed_totals: DataFrame, version: int) -> None:
-        """Judge again each changed month, and the later months whose history it is part of."""
+    def _retest(self, changed_totals: DataFrame, version: int) -> None:
+        """Test again each changed month, and the later months whose history it is part of."""
         changed = self._totals.commit(changed_totals, version)
         months = self._totals.matching(changed.select("cnes"), version)
         depth = self.settings.thresholds.history_rows

@@ -121,7 +121,7 @@ class TurnaroundStream(StreamJob):
         return self._outcomes.read()
 
     def overdue_lines(self, now: datetime) -> DataFrame:
-        """Return ``line_no`` and ``raw_line`` of the unanswered lines whose time is up at ``now``."""
+        """Return ``line_no`` and ``raw_line`` of unanswered lines whose time is up at ``now``."""
         expired = self._events.read().where(F.col("at") < now - self.patience)
         unanswered = self.read().where("timed_out")
         lines = drop_incomplete(expired, ["line_no"]).select("line_no", "raw_line")

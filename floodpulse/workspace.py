@@ -169,9 +169,11 @@ class Workspace:
 
     def production(self) -> DataFrame:
         """Return the production fact, for jobs that do not need its procedure names."""
-        return self._stored_or(
-            PRODUCTION, lambda: facts.clean_production(self.raw("production"), self.settings)
-        )
+        return self._stored_or(PRODUCTION, self.production_with_patients)
+
+    def production_with_patients(self) -> DataFrame:
+        """Return the cleaned raw records, since the stored fact leaves out patients' pseudonyms."""
+        return facts.clean_production(self.raw("production"), self.settings)
 
     def marker_months(self) -> DataFrame:
         """Return production by facility, month and marker.

@@ -204,6 +204,7 @@ def _facts(random: Random) -> dict[str, list[dict]]:
             }
         )
     admissions.append(admissions[0] | {"munic_res": "13", "dt_inter": "16780101", "dt_saida": None})
+    odd_procedures = (f" {MARKERS[0]}\t", "301010110", None)
     for day in (some_day() for _ in range(1500)):
         odd_periods = (f"{day:%Y%m%d}", f"{WIDE}{day:%Y%m} ", "202513", "2025xx", "20257", "", None)
         production.append(
@@ -212,7 +213,7 @@ def _facts(random: Random) -> dict[str, list[dict]]:
                 "ufmun": random.choice([*PLACES, " "]),
                 "dt_atend": rarely(f"{day:%Y%m}", None, None, None, "226201", *odd_periods),
                 "cmp": random.choice([f"{day:%Y%m}", *odd_periods]),
-                "proc_id": rarely(random.choice(MARKERS[:5]), f" {MARKERS[0]}\t", "301010110", None),
+                "proc_id": rarely(random.choice(MARKERS[:5]), *odd_procedures),
                 "cidpri": random.choice(DIAGNOSES),
                 "qt_aprov": random.choice(QUANTITIES),
                 "cns_pac": rarely(f"c{random.randrange(150)}", None, ""),

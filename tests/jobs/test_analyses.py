@@ -55,7 +55,8 @@ def test_iterated_low_outliers(tables):
 
 def test_facility_month_effects(tables):
     fitted = rows_of(tables.run(surveillance.facility_month_effects))
-    productive = "SELECT cnes, competencia, total_producao_ap AS v FROM $build_monitoring WHERE v > 0"
+    productive = """SELECT cnes, competencia, total_producao_ap
+        FROM $build_monitoring WHERE total_producao_ap > 0"""
     assert_same_rows([row[:3] for row in fitted], sql_tuples(tables.folder, productive))
     assert_is_margin_fit([row[:4] for row in fitted])
     assert [row[4] for row in fitted] == pytest.approx([row[2] / row[3] for row in fitted])
@@ -124,7 +125,8 @@ def test_patients_reached_are_within_five_percent(spark, folder):
         GROUP BY town, ROLLUP (season)""",
     )
     estimated = rows_of(territory.approx_patients_reached(spark, folder))
-    assert estimated == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sorted(exact)]
+    close = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in sorted(exact)]
+    assert estimated == close
 
 
 def test_frequent_diagnoses_include_all_above_one_percent(spark, folder):
@@ -134,7 +136,8 @@ def test_frequent_diagnoses_include_all_above_one_percent(spark, folder):
             (sum(count(*)) OVER (PARTITION BY extract_month))::BIGINT
         FROM production WHERE code IS NOT NULL GROUP BY extract_month, code""",
     )
-    found = {row[:2]: row[2:] for row in rows_of(surveillance.approx_frequent_diagnoses(spark, folder))}
+    estimated = rows_of(surveillance.approx_frequent_diagnoses(spark, folder))
+    found = {row[:2]: row[2:] for row in estimated}
     assert found.keys() <= {row[:2] for row in exact}
     for month, code, records, coded in exact:
         if (month, code) in found:

@@ -43,7 +43,9 @@ def test_history_spans_gaps_and_thresholds_are_strict(spark):
 
 def test_peaks_and_drops_are_found_and_quoted(tables):
     findings = tables.run(briefing.peaks_and_drops)
-    assert_matches_sql(findings.drop("alert_text"), tables.folder, statement("peak_and_drop_figures"))
+    assert_matches_sql(
+        findings.drop("alert_text"), tables.folder, statement("peak_and_drop_figures")
+    )
 
     months = by_key(stated_rows(tables.folder, "monitoring_with_history"))
     for key, row in by_key(findings.collect()).items():
@@ -52,7 +54,9 @@ def test_peaks_and_drops_are_found_and_quoted(tables):
             if when:
                 quoted.append([when, str(int(amount)), label])
         if row.abrupt_drop:
-            quoted.append([str(int(month["total_producao_ap"])), str(int(month["mean_production"]))])
+            quoted.append(
+                [str(int(month["total_producao_ap"])), str(int(month["mean_production"]))]
+            )
         fixed = [[wording.NO_FINDING if month["history"] else wording.NO_HISTORY]]
         for message, values in zip(row.alert_text.split(" | "), quoted or fixed, strict=True):
             assert_in_order(message, values)
@@ -129,8 +133,8 @@ def test_prompt_files_are_nested_and_ordered(sample):
 def test_prompts_stay_ordered_and_keep_their_ids_over_several_files(sample, settings, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert len(briefing.build_prompts(sample.spark, sample.folder, settings).inputFiles()) > 1
-    first, second = (json_lines(f"{s.output_dir}/final/prompts") for s in (sample.settings, settings))
-    assert first == second
+    earlier = json_lines(f"{sample.settings.output_dir}/final/prompts")
+    assert json_lines(f"{settings.output_dir}/final/prompts") == earlier
 
 
 def test_prompts_need_the_stored_monitoring_table(spark, awkward_folder, settings):
@@ -146,7 +150,9 @@ def test_only_low_months_are_queued_lowest_first(sample):
     prompts = by_key(sample.run(briefing.build_prompts).collect(), "competence")
     drops = by_key(stated_rows(sample.folder, "peak_and_drop_figures"))
     expected = [
-        (*key, town, pytest.approx(row["z_prod"]), drops[key]["abrupt_drop"], place, prompts[key].prompt)
+        (
+            *key, town, pytest.approx(row["z_prod"]), drops[key]["abrupt_drop"], place, prompts[key].prompt
+        )
         for town, rows in groupby(low, lambda row: row["no_municipio"])
         for place, (key, row) in enumerate(by_key(rows).items(), 1)
     ]

@@ -7,7 +7,7 @@ import pytest
 
 from floodpulse.errors import MissingColumnError
 from floodpulse.jobs import cleaning
-from tests.support import admission, frame, one_facility, procedure, rows_of
+from tests.support import admission, frame, procedure, rows_of
 
 
 def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, settings):
@@ -17,8 +17,10 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, sett
     assert not (tmp_path / "out").exists()
 
 
-def test_facilities_go_on_without_names_and_follow_the_settings(spark, raw_folder, settings, caplog):
-    registry = [{"cnes": "1", "codufmun": "130260"}, {"cnes": "2", "codufmun": "15", "tp_unid": "32"}]
+def test_facilities_need_no_names_and_follow_the_settings(spark, raw_folder, settings, caplog):
+    registry = [
+        {"cnes": "1", "codufmun": "130260"}, {"cnes": "2", "codufmun": "15", "tp_unid": "32"}
+    ]
     folder = raw_folder(facility_registry=registry, beds=[])
     elsewhere = replace(settings, state_prefix="15", river_unit_types=("32", "73"))
     built = cleaning.build_facilities(spark, folder, elsewhere)

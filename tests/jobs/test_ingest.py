@@ -143,7 +143,9 @@ def test_only_selected_extracts_are_read_and_a_redelivery_replaces_its_own(
 
     landing = f"{settings.output_dir}/raw/extracts"
     march = read_extracts(spark, landing, ExtractSelection(months=(3,)))
-    assert rows_of(march, "extract_group", "cnes", "coduni") == [("BI", None, ""), ("RD", " 1", None)]
+    assert rows_of(march, "extract_group", "cnes", "coduni") == [
+        ("BI", None, ""), ("RD", " 1", None)
+    ]
     assert all("=AM/landed_year=2025/landed_month=3/" in file for file in march.inputFiles())
     assert read_extracts(spark, landing, replace(settings.extracts, states=("RR",))).isEmpty()
 

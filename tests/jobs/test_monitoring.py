@@ -24,7 +24,8 @@ def test_rollups_count_rows_rather_than_numbers_or_quantities(spark, raw_folder)
     row = monitoring.build_monitoring(spark, folder).first()
     assert (row.total_internacoes, row.internacoes_hidricas) == (2, 1)
     assert row.permanencia_media == pytest.approx(4 / 3)
-    assert (row.diagnostico_predominante, row.sinais_fracos) == ("Pneumonia", "Emergentes: Diarreia")
+    assert row.diagnostico_predominante == "Pneumonia"
+    assert row.sinais_fracos == "Emergentes: Diarreia"
     assert (row.total_producao_ap, row.procedimento_ap_predominante) == (102, "PRE-NATAL")
 
 
@@ -39,7 +40,8 @@ def test_rollups_count_rows_rather_than_numbers_or_quantities(spark, raw_folder)
 def test_watchlist_order_beats_case_counts(spark, raw_folder, changes, signal):
     cases = [admission(diag_princ="A010")] * 5 + [admission(diag_princ="B509")]
     folder = raw_folder(**one_facility(), admissions=cases)
-    assert monitoring.weak_signals(spark, folder, Settings(**changes)).first().sinais_fracos == signal
+    signals = monitoring.weak_signals(spark, folder, Settings(**changes))
+    assert signals.first().sinais_fracos == signal
 
 
 def test_monitoring_needs_facility_names(spark, raw_folder):
@@ -91,14 +93,18 @@ def test_a_stopped_merge_keeps_the_old_table_and_a_redelivery_changes_nothing(
 ):
     def merge() -> list[tuple]:
         merged = monitoring.monitoring_upsert(spark, folder, settings)
-        return rows_of(merged, "competencia", "total_internacoes", "diagnostico_predominante", "change")
+        return rows_of(
+            merged, "competencia", "total_internacoes", "diagnostico_predominante", "change"
+        )
 
     def stop(*_):
         raise KeyboardInterrupt
 
     first = [admission(), admission(dt_inter="20250210")]
     folder = raw_folder(**one_facility(), admissions=first, production=[])
-    assert merge() == [("2025-02", 1, "Pneumonia", "inserted"), ("2025-03", 1, "Pneumonia", "inserted")]
+    assert merge() == [
+        ("2025-02", 1, "Pneumonia", "inserted"), ("2025-03", 1, "Pneumonia", "inserted")
+    ]
 
     late = [admission(diag_princ="J45", **APRIL)] * 2
     raw_folder(admissions=first + late, production=[procedure(dt_atend="202504", **APRIL)])

@@ -54,7 +54,8 @@ def test_drop_model_beats_a_constant_chance(sample, months):
     assert_covers_held_out_months(rows, months, "abrupt_drop")
     constant = months.query("competencia < '2025-07'")["abrupt_drop"].mean()
     assert rows["probability"].between(0, 1).all()
-    assert brier(rows["probability"], rows["abrupt_drop"]) < 0.95 * brier(constant, rows["abrupt_drop"])
+    outcome = rows["abrupt_drop"]
+    assert brier(rows["probability"], outcome) < 0.95 * brier(constant, outcome)
 
 
 def test_pressure_model_beats_the_previous_status(sample, months):
@@ -83,6 +84,33 @@ def test_a_prediction_ignores_its_own_and_later_months(sample, predict):
     assert_same_rows(august(altered), august(table))
 
 
+def test_the_outlook_equals_what_is_predicted_once_the_month_is_known(sample):
+    table = sample.spark.read.parquet(f"{sample.settings.output_dir}/final/monitoring")
+    ahead = outlook.next_month_outlook(
+        table.where("competencia < '2025-07'"), outlook.SavedModels()
+    )
+    for predict, column in (
+        (outlook.forecast_production, "forecast"),
+        (outlook.predict_abrupt_drop, "drop_probability"),
+        (outlook.predict_pressure, "pressure_probability"),
+    ):
+        july = predict(table).rows.where("competencia = '2025-07'")
+        reported = ahead.join(july, KEY, "semi")
+        assert_same_rows(rows_of(reported, *KEY, column), rows_of(july, *KEY, july.columns[-1]))
+
+
+def test_the_outlook_predicts_with_a_saved_model(spark, awkward_folder, settings):
+    def run(job, chosen=settings) -> pd.DataFrame:
+        return job(spark, awkward_folder, chosen).toPandas().set_index("cnes").sort_index()
+
+    fresh = run(predictions.next_month_outlook)
+    run(predictions.forecast_production, replace(settings, holdout_from="2024-09"))
+    with_saved = run(predictions.next_month_outlook)
+    assert set(fresh["competencia"]) == {"2026-01"}
+    assert not np.allclose(with_saved["forecast"], fresh["forecast"])
+    np.testing.assert_allclose(with_saved["drop_probability"], fresh["drop_probability"])
+
+
 @pytest.mark.parametrize("holdout_from", ["1600-01", "2024-02", "2025-07"])
 def test_models_cope_with_odd_rows_and_little_or_no_training(awkward, holdout_from):
     settings = replace(awkward.settings, holdout_from=holdout_from)

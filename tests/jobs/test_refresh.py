@@ -37,12 +37,13 @@ def test_a_failed_run_is_carried_on_and_changed_inputs_are_redone(
 
 def test_a_stage_is_redone_for_other_settings_or_a_torn_receipt(spark, folder, settings):
     def refresh(chosen) -> list[int]:
-        return runs(full_refresh(spark, folder, chosen, ["build_municipalities"]))
+        return runs(full_refresh(spark, folder, chosen, ["build_facilities"]))
 
     elsewhere = replace(settings, state_prefix="15")
-    assert [refresh(settings), refresh(settings), refresh(elsewhere)] == [[1], [1], [3]]
+    unrelated = replace(settings, waterborne_prefix="A")
+    assert [refresh(settings), refresh(unrelated), refresh(elsewhere)] == [[1], [1], [3]]
 
-    output = Path(settings.output_dir, "cleaned", "municipalities")
+    output = Path(settings.output_dir, "cleaned", "facilities")
     (output / "_receipt.json").write_text('{"fingerprint": ')
     (output / "._receipt.json.crc").unlink()
     assert refresh(elsewhere) == [4]

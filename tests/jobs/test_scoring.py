@@ -36,7 +36,9 @@ def test_every_runnable_line_gets_one_result(spark, raw_folder, settings, caplog
 
 
 def test_a_trial_takes_the_first_runnable_lines(spark, raw_folder):
-    folder = raw_folder(prompt_lines=[prompt_line(n, "a", "x" * (n % 2)) for n in range(140, 0, -1)])
+    folder = raw_folder(
+        prompt_lines=[prompt_line(n, "a", "x" * (n % 2)) for n in range(140, 0, -1)]
+    )
     trial = scoring.generate_model_advice(spark, folder, load_model=echo_model(), limit=2)
     assert rows_of(trial, "line_no") == [(1,), (3,)]
     assert scoring.trial_chat_requests(spark, folder).count() == 50
@@ -44,7 +46,7 @@ def test_a_trial_takes_the_first_runnable_lines(spark, raw_folder):
     assert rows_of(everything, "case_no", "line_no") == [(n + 1, 2 * n + 1) for n in range(70)]
 
 
-def test_resuming_asks_only_for_unanswered_prompts_and_then_for_nothing(spark, raw_folder, settings):
+def test_resuming_asks_for_unanswered_prompts_and_then_for_nothing(spark, raw_folder, settings):
     folder = raw_folder(
         prompt_lines=[
             prompt_line(1, "answered"), prompt_line(2, "empty"), prompt_line(3, "null", "primeira"),

@@ -21,7 +21,9 @@ def test_running_total_over_slices_equals_one_window(spark):
     order = [F.desc("value")]
     sliced = ordering.with_running_total(table, ["kind"], order, "weight", "so_far")
     group = Window.partitionBy("kind")
-    plain = table.select("*", F.sum("weight").over(group.orderBy(*order)), F.sum("weight").over(group))
+    plain = table.select(
+        "*", F.sum("weight").over(group.orderBy(*order)), F.sum("weight").over(group)
+    )
     assert rows_of(sliced) == rows_of(plain)
 
 

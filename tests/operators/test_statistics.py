@@ -63,7 +63,9 @@ def test_within_unit_effect_equals_least_squares_with_dummies(spark):
     units, treated = random.integers(0, 8, 90), random.random(90) < 0.4
     outcomes = units - 0.7 * treated + random.normal(size=90)
     rows = [("mixed", *row) for row in zip(units.tolist(), treated.tolist(), outcomes.tolist())]
-    rows += [("one_season", 1, True, 1.0), ("one_season", 1, True, 2.0), ("one_season", 2, False, 0)]
+    rows += [
+        ("one_season", 1, True, 1.0), ("one_season", 1, True, 2.0), ("one_season", 2, False, 0)
+    ]
     rows += [("exact", 1, True, 1.0), ("exact", 1, False, 3.0)]
     table = frame(spark, "kind string, unit int, treated boolean, outcome double", rows)
     fit = statistics.within_unit_effect(table, "kind", "unit", F.col("outcome"), F.col("treated"))
@@ -87,7 +89,9 @@ def test_bootstrap_is_close_to_endless_resampling_and_repeatable(spark):
         "one_giant": np.append(random.integers(0, 50, 199), 90_000),
     }
     table = grouped(spark, equal=[0.1] * 3, single=[7], pair=[1, 2], **samples)
-    intervals = rows_of(bootstrap_mean_intervals(table, ["kind"], "value"), "kind", "ci_low", "ci_high")
+    intervals = rows_of(
+        bootstrap_mean_intervals(table, ["kind"], "value"), "kind", "ci_low", "ci_high"
+    )
     bounds = {name: (low, high) for name, low, high in intervals}
 
     assert (bounds["equal"], bounds["single"], bounds["pair"]) == ((0.1, 0.1), (7, 7), (1, 2))

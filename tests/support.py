@@ -93,7 +93,8 @@ def numbered(lines: list[str]) -> list[dict]:
 def prompt_line(line_no: int, prompt_id: str | None, prompt: str = "?", minute: float = 0) -> dict:
     """Return a made-up prompt line that was queued some minutes after ``START``."""
     raw_line = json.dumps({"id": prompt_id, "prompt": prompt})
-    return {"line_no": line_no, "raw_line": raw_line, "queued_at": START + timedelta(minutes=minute)}
+    queued_at = START + timedelta(minutes=minute)
+    return {"line_no": line_no, "raw_line": raw_line, "queued_at": queued_at}
 
 
 def stored_reply(
