@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--use-stored", action="store_true", help="start from the tables of an earlier refresh"
     )
-    shared.add_argument("--save-as", help="write the result to this folder instead of showing it")
+    shared.add_argument("--save-as", help="write the result to a new folder instead of showing it")
     shared.add_argument("--format", choices=_WRITERS, default="parquet", help="for --save-as")
     shared.add_argument("--cores", type=int, help="run on this machine, with this many cores")
 
@@ -89,6 +89,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         settings = _settings(arguments)
         options = {name: arguments[name] for name in _JOB_OPTIONS if name in arguments}
         spark = get_session(arguments["cores"])
+        if arguments["save_as"] and storage.exists(spark, arguments["save_as"]):
+            raise InputError(f"{arguments['save_as']} exists; --save-as needs a new folder")
         result = arguments["job"](spark, settings.input_dir, settings, **options)
     except InputError as error:
         log.error("%s", error)

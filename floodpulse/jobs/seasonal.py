@@ -10,14 +10,14 @@ from floodpulse.operators.shaping import union_extracts
 from floodpulse.plans import anomalies, estimates, seasonal
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.storage import materialize
+from floodpulse.storage import materialize, save_table
 from floodpulse.workspace import Workspace
 
 
 def seasonal_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the whole seasonal analysis, from one version of the monitoring table, and list it."""
     work = Workspace(spark, data_dir, settings)
-    monitoring = materialize(work.monitoring())
+    folder, monitoring = work.path("final/seasonal_report"), materialize(work.monitoring())
     analyses = {
         "monitoring_null_profile": null_profile,
         "production_box_stats": seasonal.production_box_stats,
@@ -30,7 +30,7 @@ def seasonal_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
     }
 
     def store(name: str) -> DataFrame:
-        stored = work.save(analyses[name](monitoring), f"final/seasonal_report/{name}")
+        stored = save_table(analyses[name](monitoring), f"{folder}/{name}")
         return stored.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
 
     contents = union_extracts(side_by_side(spark, store, analyses))

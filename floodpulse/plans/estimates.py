@@ -53,13 +53,17 @@ def patients_reached(production: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("cns_pac"), _REGISTER_BITS).alias("sketch"),
         )
     )
+    # A sketch that was never merged estimates from the order in which its values came. Merging it
+    # with itself leaves only the registers, so the same patients always give the same figure.
+    merged = F.hll_union_agg("sketch")
+    patients = F.hll_sketch_estimate(F.hll_union(merged, merged))
     scopes = F.explode(F.array("estacao_amazonica", F.lit(labels.ALL)))
     return (
         seasons.withColumn("estacao_amazonica", scopes)
         .groupBy("ufmun", "estacao_amazonica")
         .agg(
             F.sum("records").alias("records"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("patients"),
+            patients.alias("patients"),
         )
     )
 

@@ -51,7 +51,12 @@ class Thresholds:
 
 @dataclass(frozen=True)
 class Generation:
-    """The language model and how it samples. Prompt records and scoring both read this."""
+    """The language model and how it samples. Prompt records and scoring both read this.
+
+    Attributes:
+        batch_size: Prompts that the model answers in one call.
+        prompts_per_task: Prompts in one Spark task, and so the most that a lost task can cost.
+    """
 
     model: str = "medical-chat-model"
     max_new_tokens: int = 1024
@@ -59,6 +64,7 @@ class Generation:
     top_p: float = 0.95
     do_sample: bool = True
     batch_size: int = 16
+    prompts_per_task: int = 5000
 
 
 @dataclass(frozen=True)

@@ -59,8 +59,13 @@ class MonitoringStore:
         version again replaces whatever a stopped attempt left.
         """
         sums = (F.sum(name).alias(name) for name in _MEASURES)
-        added = self._tallies.commit(measures.groupBy(*_TALLY_KEY).agg(*sums), version)
-        touched = self._tallies.matching(added.select(*KEY), version) if version else added
+        tallies = measures.groupBy(*_TALLY_KEY).agg(*sums).sortWithinPartitions("competencia")
+        touched = added = self._tallies.commit(tallies, version)
+        if version:
+            # Tallies are stored in month order, so naming the months lets the scan skip the rest.
+            months = added.agg(F.collect_set("competencia")).first()[0]
+            same_key = self._tallies.matching(added.select(*KEY), version)
+            touched = same_key.where(F.col("competencia").isin(months))
         admissions = facts.attach_diagnoses(segment(touched, source=ADMISSIONS), lookups.diagnoses)
         production = segment(touched, source=PRODUCTION)
         rows = monitoring_table(

@@ -50,8 +50,8 @@ def test_known_reply_shapes(spark):
 
 def test_long_replies_are_read_whole(spark):
     long_answer = json.dumps({"texto": 'a "b" {c} ' * 100_000})
-    replies = [f"```json\n{long_answer}\n```", f"Segue: {long_answer}", "{
-        " * 200_000, " " * 200_000
+    replies = [
+        f"```json\n{long_answer}\n```", f"Segue: {long_answer}", "{" * 200_000, " " * 200_000,
     ]
     assert_recovers_like_python(spark, replies)
 

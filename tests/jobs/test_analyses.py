@@ -7,6 +7,8 @@ import pytest
 
 from floodpulse.jobs import seasonal, surveillance, territory
 from floodpulse.jobs.sql import compose, statement
+from floodpulse.plans import estimates
+from floodpulse.workspace import Workspace
 from tests.brute_force import assert_is_margin_fit, nearest_site, trimmed_scores
 from tests.support import (
     assert_matches_sql,
@@ -82,9 +84,9 @@ def test_nearest_referral_facility(tables):
 
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(tables):
     seasons = monitoring_by(tables.folder, "estacao_amazonica")
-    estimates = rows_of(tables.run(seasonal.approx_production_quantiles))
-    assert len(estimates) == 5 * len(seasons)
-    for season, percentile, count, estimate in estimates:
+    quantiles = rows_of(tables.run(seasonal.approx_production_quantiles))
+    assert len(quantiles) == 5 * len(seasons)
+    for season, percentile, count, estimate in quantiles:
         values = np.sort(volumes(seasons[season,]))
         ranks = np.flatnonzero(values == estimate) + 1
         assert count == len(values)
@@ -129,6 +131,15 @@ def test_patients_reached_are_within_five_percent(spark, folder):
     assert estimated == close
 
 
+def test_patients_reached_ignore_repeats_and_partitioning(spark):
+    production = Workspace(spark, data_dir("sf0.1")).production_with_patients()
+    once, twice = (
+        rows_of(estimates.patients_reached(rows).drop("records"))
+        for rows in (production.coalesce(1), production.union(production).repartition(7))
+    )
+    assert once == twice
+
+
 def test_frequent_diagnoses_include_all_above_one_percent(spark, folder):
     exact = sql_tuples(
         folder,

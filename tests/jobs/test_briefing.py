@@ -151,7 +151,8 @@ def test_only_low_months_are_queued_lowest_first(sample):
     drops = by_key(stated_rows(sample.folder, "peak_and_drop_figures"))
     expected = [
         (
-            *key, town, pytest.approx(row["z_prod"]), drops[key]["abrupt_drop"], place, prompts[key].prompt
+            *key, town, pytest.approx(row["z_prod"]), drops[key]["abrupt_drop"], place,
+            prompts[key].prompt,
         )
         for town, rows in groupby(low, lambda row: row["no_municipio"])
         for place, (key, row) in enumerate(by_key(rows).items(), 1)
