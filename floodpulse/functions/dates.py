@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from floodpulse.functions import ColumnOrName, as_column
-from floodpulse.functions.text import WHITE_SPACE
+from floodpulse.functions.text import strip
 from floodpulse.labels import MONTH_NAMES
 
 # The years 1678 to 2261, which a nanosecond timestamp can hold. Others are typing errors or
@@ -35,7 +35,7 @@ def month_of_date(day: ColumnOrName) -> Column:
 def month_of_period(period: ColumnOrName) -> Column:
     """Read the month from text that starts, once stripped, with ``YYYYMM``; otherwise null."""
     period = as_column(period)
-    digits = F.substring(F.ltrim(period, F.lit(WHITE_SPACE)), 1, 6)
+    digits = F.substring(strip(period), 1, 6)
     is_month = period.rlike(rf"(?U)\A\s*+{_YEAR}{_MONTH_NUMBER}")
     return F.when(is_month, F.overlay(digits, F.lit("-"), 5, 0))
 

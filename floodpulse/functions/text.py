@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 from floodpulse.functions import ColumnOrName, as_column
 from floodpulse.labels import NOT_AVAILABLE
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
-    "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Texts that spreadsheets and pandas read as a missing value.
 MISSING_TOKENS = (
     "", "N/A", "n/a", "NA", "<NA>", "None", "NULL", "null", "NaN", "nan", "-NaN", "-nan",
@@ -25,14 +19,15 @@ MISSING_TOKENS = (
 
 FACILITY_ID_WIDTH = 7
 
+_WITHOUT_OUTER_SPACE = r"(?sU)\A\s*+(.*\S)"
 _PLAIN_INTEGER = r"\A[0-9]{1,15}\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def _trim(text: Column) -> Column:
-    # Trimming a set of characters costs several times more than a test for clean text, and most
-    # values are clean. The functions below therefore test first and trim the remainder.
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # A regular expression costs several times more than a test for clean text, and most values
+    # are clean. The functions below therefore test first and trim only the remainder.
+    return F.regexp_extract(text, _WITHOUT_OUTER_SPACE, 1)
 
 
 def _has_printable_ends(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodpulse.operators.counting import null_profile
 from floodpulse.operators.shaping import union_extracts
-from floodpulse.plans import anomalies, estimates, seasonal
+from floodpulse.plans import anomalies, estimates, rollups, seasonal
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize, save_table
@@ -118,7 +118,8 @@ def marker_seasonality(
 ) -> DataFrame:
     """Show which primary-care procedures lose most in low water, for river and land units."""
     work = Workspace(spark, data_dir, settings)
-    return seasonal.marker_seasonality(work.marker_months(), work.monitoring_figures())
+    by_marker = materialize(rollups.marker_months(work.production()))
+    return seasonal.marker_seasonality(by_marker, work.monitoring_figures(by_marker))
 
 
 def waterborne_seasonality(

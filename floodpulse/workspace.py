@@ -42,7 +42,6 @@ class Workspace:
         self.data_dir = data_dir
         self.settings = settings
         self._opened: dict[str, DataFrame] = {}
-        self._marker_months: DataFrame | None = None
 
     def raw(self, name: str) -> DataFrame:
         """Return a raw table, or raise an :class:`InputError` that says what is missing."""
@@ -175,31 +174,35 @@ class Workspace:
         """Return the cleaned raw records, since the stored fact leaves out patients' pseudonyms."""
         return facts.clean_production(self.raw("production"), self.settings)
 
-    def marker_months(self) -> DataFrame:
-        """Return production by facility, month and marker.
-
-        It is computed now, and later rollups start from it instead of scanning the fact again.
-        """
-        if self._marker_months is None:
-            self._marker_months = storage.materialize(rollups.marker_months(self.production()))
-        return self._marker_months
-
     def admission_months(self, worded: bool = True) -> DataFrame:
         """Return admissions by facility and month. Without ``worded``, only the figures count."""
         measures = rollups.admission_measures(self.admissions(described=worded))
         return rollups.monthly_admissions(measures, self.settings)
 
-    def production_months(self, worded: bool = True, counters: Counters | None = None) -> DataFrame:
-        """Return production by facility and month. Without ``worded``, only the figures count."""
-        measures = self._marker_months or rollups.production_measures(self.production())
+    def production_months(
+        self,
+        worded: bool = True,
+        measures: DataFrame | None = None,
+        counters: Counters | None = None,
+    ) -> DataFrame:
+        """Return production by facility and month. Without ``worded``, only the figures count.
+
+        A job that has summed the fact's ``measures`` already passes them, to save a second scan.
+        """
+        measures = measures or rollups.production_measures(self.production())
         procedures = self.procedures() if worded else None
         return rollups.monthly_production(measures, procedures, self.settings, counters)
 
-    def derive_monitoring(self, worded: bool = True, counters: Counters | None = None) -> DataFrame:
+    def derive_monitoring(
+        self,
+        worded: bool = True,
+        production_measures: DataFrame | None = None,
+        counters: Counters | None = None,
+    ) -> DataFrame:
         """Plan the monitoring table from the facts and dimensions, stored or not."""
         parts = (
             partial(self.admission_months, worded),
-            partial(self.production_months, worded),
+            partial(self.production_months, worded, production_measures),
             self.facilities,
             self.municipalities,
         )
@@ -210,13 +213,15 @@ class Workspace:
         """Return the monitoring table."""
         return self._stored_or(MONITORING, self.derive_monitoring)
 
-    def monitoring_figures(self) -> DataFrame:
+    def monitoring_figures(self, production_measures: DataFrame | None = None) -> DataFrame:
         """Return the monitoring table without the columns that name diagnoses and procedures.
 
         Deriving it needs no dictionary, and one shuffle less.
         """
-        table = self._stored_or(MONITORING, lambda: self.derive_monitoring(worded=False))
-        return table.drop(*monitoring.WORDED_COLUMNS)
+        derive = partial(
+            self.derive_monitoring, worded=False, production_measures=production_measures
+        )
+        return self._stored_or(MONITORING, derive).drop(*monitoring.WORDED_COLUMNS)
 
     def prompts(self) -> DataFrame:
         """Return the queued prompt lines, parsed."""

@@ -15,10 +15,13 @@ from floodpulse.session import get_session
 from tests.awkward_tables import awkward_tables
 from tests.support import data_dir, write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = get_session(local_cores=4)
+    # The tests are many and tiny, so the JVM's quick compiler serves them best.
+    session = get_session(4, {"spark.driver.extraJavaOptions": _QUICK_JVM})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

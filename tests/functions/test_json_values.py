@@ -6,9 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodpulse.functions.json_values import recover_json
-from floodpulse.functions.text import WHITE_SPACE
 from tests.awkward_tables import reply_texts
-from tests.support import frame
+from tests.support import WHITE_SPACE, frame
 
 FRAGMENTS = [
     "{", "}", "[", "]", ",", ":", '"', "'", "\\", '"a"', '{"a":1}', "1", "-", ".5", "e2", "0",

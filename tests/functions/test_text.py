@@ -1,20 +1,12 @@
-import sys
-
 from pyspark.sql import functions as F
 
 from floodpulse.functions import text
-from tests.support import assert_cases
-
-
-def test_white_space_is_that_of_unicode():
-    separators = "\x1c\x1d\x1e\x1f"
-    spaces = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()}
-    assert set(text.WHITE_SPACE) == spaces - set(separators)
+from tests.support import WHITE_SPACE, assert_cases
 
 
 def test_strip_removes_unicode_space_only_at_the_ends(spark):
     cases = [
-        (f"{text.WHITE_SPACE}a b{text.WHITE_SPACE}", "a b"), ("a\xa0", "a"), ("\ta", "a"),
+        (f"{WHITE_SPACE}a b{WHITE_SPACE}", "a b"), ("a\xa0", "a"), ("\ta", "a"),
         ("é", "é"), ("~~", "~~"), ("\x01a\x01", "\x01a\x01"), (" ", ""), ("", ""), (None, None),
     ]
     assert_cases(spark, text.strip("raw"), "raw string", cases)

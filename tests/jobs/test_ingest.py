@@ -5,14 +5,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from floodpulse.functions.text import WHITE_SPACE
 from floodpulse.jobs import ingest
 from floodpulse.schemas import PRODUCTION_FIELDS
 from floodpulse.settings import ExtractSelection
 from floodpulse.sources.extracts import read_extracts
 from tests.awkward_tables import csv_texts
 from tests.brute_force import csv_rows, field, member_text, text_lines
-from tests.support import admission, assert_same_rows, one_facility, procedure, rows_of
+from tests.support import WHITE_SPACE, admission, assert_same_rows, one_facility, procedure, rows_of
 
 FIELD_NAMES = [name.upper() for name in PRODUCTION_FIELDS]
 

@@ -19,6 +19,11 @@ from floodpulse.jobs.sql import statement
 from floodpulse.schemas import RAW_TABLES
 from floodpulse.settings import PRIMARY_CARE_MARKERS
 
+# Every character with the Unicode White_Space property: Python's, less four separator controls.
+WHITE_SPACE = "".join(
+    char for char in map(chr, range(0x3001)) if char.isspace() and char not in "\x1c\x1d\x1e\x1f"
+)
+
 START = datetime(2026, 1, 5, tzinfo=UTC)
 
 
