@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodpulse import storage
+from floodpulse import storage, workspace
 from floodpulse.operators.shaping import union_extracts
 from floodpulse.plans import deliveries, dictionaries
 from floodpulse.session import side_by_side
@@ -20,13 +21,14 @@ from floodpulse.workspace import Workspace
 
 
 def select_extracts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Land all monthly extracts, then load those of ``settings.extracts`` and count by month."""
-    work = Workspace(spark, data_dir, settings)
-    landing = work.path("raw/extracts")
-    delivered = dict(zip(extracts.EXTRACT_GROUPS, work.open(*extracts.EXTRACT_GROUPS.values())))
-    side_by_side(
-        spark, lambda group: extracts.land_extracts(delivered[group], landing, group), delivered
-    )
+    """Land all monthly extracts, then load those of ``settings.extracts`` and count by month.
+
+    With ``settings.use_landed``, other jobs read the same selection in place of the raw facts.
+    """
+    work = Workspace(spark, data_dir, replace(settings, use_landed=False))
+    landing, names = work.path(workspace.LANDED_EXTRACTS), list(extracts.GROUP_OF_TABLE)
+    work.open(*names)
+    side_by_side(spark, lambda name: extracts.land_extracts(work.raw(name), landing, name), names)
     selected = extracts.read_extracts(spark, landing, settings.extracts)
     facility = F.coalesce(*(name for name in ("cnes", "coduni") if name in selected.columns))
     return selected.groupBy("extract_group", F.month("extract_month").alias("month_no")).agg(

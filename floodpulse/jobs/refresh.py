@@ -67,14 +67,14 @@ STAGES = (
         workspace.ADMISSIONS,
         required=("admissions",),
         stored=(workspace.DIAGNOSES,),
-        settings=("state_prefix", "low_water_months"),
+        settings=("state_prefix", "low_water_months", "extracts"),
     ),
     Stage(
         cleaning.build_production,
         workspace.PRODUCTION,
         required=("production",),
         stored=(workspace.PROCEDURES,),
-        settings=("markers", "low_water_months"),
+        settings=("markers", "low_water_months", "extracts"),
     ),
     Stage(
         monitoring.build_monitoring,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodpulse import workspace
 from floodpulse.models.chat import load_transformers_model
 from floodpulse.operators.generation import ModelLoader
 from floodpulse.operators.shaping import segment
@@ -52,6 +53,14 @@ def _checked_prompts(work: Workspace) -> DataFrame:
     return prompts
 
 
+def _publish(work: Workspace, answered: DataFrame) -> DataFrame:
+    """Store the replies for the alert jobs, and their parsed results as JSON."""
+    work.save(scoring.as_stored_replies(answered), workspace.REPLIES)
+    results = with_parsed_reply(answered)
+    write_results(results, work.path("final/results"))
+    return results
+
+
 def generate_model_advice(
     spark: SparkSession,
     data_dir: str,
@@ -64,9 +73,7 @@ def generate_model_advice(
     ``limit`` stops after that many prompts, for a trial.
     """
     work = Workspace(spark, data_dir, settings)
-    results = scoring.score(_checked_prompts(work), load_model, settings, limit)
-    write_results(results, work.path("final/results"))
-    return results
+    return _publish(work, scoring.ask_model(_checked_prompts(work), load_model, settings, limit))
 
 
 def resume_scoring(
@@ -82,9 +89,9 @@ def resume_scoring(
     work = Workspace(spark, data_dir, settings)
     stored_replies = work.raw("model_replies")
     wanted = scoring.first_line_per_id(_checked_prompts(work))
-    store = AppendTable(spark, work.path("final/replies"))
+    store = AppendTable(spark, work.path("final/resumed_replies"))
     version = store.next_version()
     if version:
         wanted = wanted.join(store.read(), "id", "anti")
     store.commit(scoring.complete_replies(wanted, stored_replies, load_model, settings), version)
-    return with_parsed_reply(store.read())
+    return _publish(work, store.read())

@@ -15,8 +15,6 @@ _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 # Keys are counted in this many hash slots, which bounds the search for hot ones.
 _KEY_SLOTS = 1 << 16
 
-_MINUTE_MICROS = 60_000_000
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the planner's size for a table is within the broadcast limit."""
@@ -69,16 +67,16 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def attach_next_event(
-    requests: DataFrame, events: DataFrame, key: str, time: str, event_id: str
+    requests: DataFrame, events: DataFrame, key: str, time: str, event_id: str, slice_width: int
 ) -> DataFrame:
     """Give each request the first event of its key at or after its time: a forward as-of join.
 
-    Both tables hold ``key`` and the timestamp ``time``. Events at one instant are ranked by
+    Both tables hold ``key`` and the number ``time``. Events at one instant are ranked by
     ``event_id``. Adds the struct ``next_event`` with ``time`` and ``event_id``, null if none.
 
     Requests and events are never paired. They are merged into one timeline per key, which is cut
-    into minutes so that a busy key spreads over many tasks. A request that finds no event in its
-    own minute takes the first event of a later one.
+    into slices of ``slice_width`` so that a busy key spreads over many tasks. A request that finds
+    no event in its own slice takes the first event of a later one.
     """
     instants = (
         events.select(key, time, event_id)
@@ -89,22 +87,22 @@ def attach_next_event(
         .select(
             key,
             time,
-            F.floor(F.unix_micros(time) / _MINUTE_MICROS).alias("minute"),
+            F.floor(F.col(time) / slice_width).alias("slice"),
             F.when(F.col(event_id).isNotNull(), F.struct(time, event_id)).alias("event"),
         )
     )
-    later_minutes = (
-        Window.partitionBy(key).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = (
+        Window.partitionBy(key).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        instants.groupBy(key, "minute")
+        instants.groupBy(key, "slice")
         .agg(F.min("event").alias("event"))
-        .select(key, "minute", F.min("event").over(later_minutes).alias("carried"))
+        .select(key, "slice", F.min("event").over(later_slices).alias("carried"))
     )
-    rest_of_minute = Window.partitionBy(key, "minute").orderBy(F.desc(time))
+    rest_of_slice = Window.partitionBy(key, "slice").orderBy(F.desc(time))
     answers = (
-        instants.withColumn("event", F.min("event").over(rest_of_minute))
-        .join(carried, [key, "minute"])
+        instants.withColumn("event", F.min("event").over(rest_of_slice))
+        .join(carried, [key, "slice"])
         .select(key, time, F.coalesce("event", "carried").alias("next_event"))
     )
     return attach(requests, answers, [key, time])

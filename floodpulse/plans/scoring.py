@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from floodpulse.operators.generation import ModelLoader, batch_generate, chat_me
 from floodpulse.operators.joins import attach_next_event
 from floodpulse.operators.ordering import first_n
 from floodpulse.operators.shaping import drop_incomplete, evaluate_once, segment
-from floodpulse.plans.replies import with_parsed_reply
 from floodpulse.schemas import META
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize
@@ -26,6 +23,8 @@ PROMPT_COLUMNS = ("line_no", "id", *META.names, "prompt")
 
 TRIAL_SIZE = 50
 
+MINUTE_MICROS = 60_000_000
+
 _META_DEFAULTS = {
     "cnes": None,
     "municipality": labels.UNKNOWN_MUNICIPALITY,
@@ -68,17 +67,28 @@ def chat_requests(prompts: DataFrame, limit: int | None = TRIAL_SIZE) -> DataFra
     )
 
 
-def score(
+def ask_model(
     prompts: DataFrame,
     load_model: ModelLoader,
     settings: Settings = DEFAULTS,
     limit: int | None = None,
 ) -> DataFrame:
-    """Ask the model about every runnable line, or the first ``limit``, and parse its replies."""
+    """Get a ``reply`` and its ``replied_at`` for every runnable line, or the first ``limit``."""
     runnable = filter_runnable(prompts).select(*PROMPT_COLUMNS)
     if limit:
         runnable = first_n(runnable, "line_no", limit, "case_no").drop("case_no")
-    return with_parsed_reply(batch_generate(runnable, "line_no", load_model, settings.generation))
+    return batch_generate(runnable, "line_no", load_model, settings.generation)
+
+
+def as_stored_replies(answered: DataFrame) -> DataFrame:
+    """Give answered lines the columns of ``model_replies``, which the alert jobs read."""
+    return answered.select(
+        F.col("line_no").alias("reply_id"),
+        F.col("id").alias("prompt_id"),
+        F.struct(*META.names).alias("meta"),
+        "reply",
+        "replied_at",
+    )
 
 
 def first_line_per_id(prompts: DataFrame) -> DataFrame:
@@ -98,8 +108,8 @@ def complete_replies(
         F.col("prompt_id").alias("id"), "replied_at", "reply_id", "reply"
     )
     latest = dedupe_by_key(answered, ["id"], ["replied_at", "reply_id"], keep="last")
-    matched = materialize(wanted.join(latest.drop("replied_at"), "id", "left"))
-    unanswered = matched.where(F.isnull("reply")).drop("reply")
+    matched = materialize(wanted.join(latest, "id", "left"))
+    unanswered = matched.where(F.isnull("reply")).drop("reply", "replied_at")
     fresh = batch_generate(unanswered, "line_no", load_model, settings.generation)
     kept = drop_incomplete(matched, ["reply"]).drop("prompt")
     return kept.withColumn("origin", F.lit(STORED)).unionByName(
@@ -107,14 +117,14 @@ def complete_replies(
     )
 
 
-def turnaround(queued: DataFrame, replies: DataFrame, patience: timedelta) -> DataFrame:
-    """Match each queued line with the first reply to its id that came within ``patience``.
+def turnaround(queued: DataFrame, replies: DataFrame, patience_micros: int) -> DataFrame:
+    """Match each queued line with the first reply to its id that came in time.
 
-    Both tables hold ``id`` and the time ``at``, beside their own ``line_no`` or ``reply_id``.
+    Both tables hold ``id`` and the time ``micros``, beside their own ``line_no`` or ``reply_id``.
     """
-    matched = attach_next_event(queued, replies, "id", "at", "reply_id")
-    wait = F.unix_micros("next_event.at") - F.unix_micros("at")
-    in_time = F.coalesce(wait <= patience // timedelta(microseconds=1), F.lit(False))
+    matched = attach_next_event(queued, replies, "id", "micros", "reply_id", MINUTE_MICROS)
+    wait = F.col("next_event.micros") - F.col("micros")
+    in_time = F.coalesce(wait <= patience_micros, F.lit(False))
     return matched.select(
         "line_no",
         "id",

@@ -87,6 +87,8 @@ class Settings:
             that lasts as long as the Spark application.
         use_stored: Read dimensions, facts and the monitoring table from ``output_dir``
             instead of deriving them from the raw tables again.
+        use_landed: Read admissions and production from the extracts landed in ``output_dir``,
+            limited to those that ``extracts`` selects.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
         stream_partitions: Partitions of a new stream's state, which are fixed at its first start;
@@ -100,6 +102,7 @@ class Settings:
     input_dir: str | None = None
     output_dir: str | None = None
     use_stored: bool = False
+    use_landed: bool = False
     inbox_dir: str | None = None
     files_per_batch: int | None = None
     stream_partitions: int | None = None

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse import storage
+from floodpulse.errors import MissingInputError
 from floodpulse.operators.shaping import union_extracts
 from floodpulse.schemas import RAW_TABLES
 from floodpulse.settings import ExtractSelection
 from floodpulse.sources.tables import as_raw_table, read_parquet
 
-# The raw table that each group of extracts feeds.
-EXTRACT_GROUPS = {"RD": "admissions", "BI": "production"}
+# The group under which each fact's extracts are published.
+GROUP_OF_TABLE = {"admissions": "RD", "production": "BI"}
 
 
-def land_extracts(rows: DataFrame, root: str, group: str) -> None:
+def land_extracts(rows: DataFrame, root: str, name: str) -> None:
     """Write each extract to its own folder, replacing only an earlier delivery of the same one.
 
     Rebalancing gathers an extract's rows into few files, and splits those too large for one task.
@@ -28,32 +29,43 @@ def land_extracts(rows: DataFrame, root: str, group: str) -> None:
         "landed_month": F.month("extract_month"),
     }
     gathered = rows.withColumns(folders).hint("rebalance", *folders)
-    storage.write_table(gathered, f"{root}/{group}", list(folders), keep_other_partitions=True)
+    group = f"{root}/{GROUP_OF_TABLE[name]}"
+    storage.write_table(gathered, group, list(folders), keep_other_partitions=True)
 
 
-def read_extracts(spark: SparkSession, root: str, selection: ExtractSelection) -> DataFrame:
-    """Append the selected extracts by column name, with their ``extract_group``.
+def read_landed(
+    spark: SparkSession, root: str, name: str, selection: ExtractSelection
+) -> DataFrame:
+    """Append one fact's extracts of the selected states, years and months, by column name.
 
-    Folders outside the selection are neither listed nor opened.
+    Files outside the selection are neither listed nor opened.
     """
 
     def any_of(values: Iterable) -> str:
         return "{" + ",".join(map(str, values)) + "}"
 
-    def read_group(group: str) -> DataFrame:
-        name = EXTRACT_GROUPS[group]
-        folders = storage.glob(
-            spark,
-            f"{root}/{group}/landed_state={any_of(selection.states)}"
-            f"/landed_year={any_of(selection.years)}/landed_month={any_of(selection.months)}",
-        )
-        if folders:
-            rows = as_raw_table(read_parquet(spark, *folders), name)
-        else:
-            rows = spark.createDataFrame([], RAW_TABLES[name].schema)
-        return rows.withColumn("extract_group", F.lit(group))
-
-    return union_extracts([read_group(group) for group in selection.groups])
+    group = f"{root}/{GROUP_OF_TABLE[name]}"
+    if not storage.exists(spark, group):
+        raise MissingInputError(f"no {name} extracts have landed at {group}")
+    folders = storage.glob(
+        spark,
+        f"{group}/landed_state={any_of(selection.states)}"
+        f"/landed_year={any_of(selection.years)}/landed_month={any_of(selection.months)}",
+    )
+    if not folders:
+        return spark.createDataFrame([], RAW_TABLES[name].schema)
+    return as_raw_table(read_parquet(spark, *folders), name)
+
+
+def read_extracts(spark: SparkSession, root: str, selection: ExtractSelection) -> DataFrame:
+    """Append the selected extracts of all selected groups, each with its ``extract_group``."""
+    return union_extracts(
+        [
+            read_landed(spark, root, name, selection).withColumn("extract_group", F.lit(group))
+            for name, group in GROUP_OF_TABLE.items()
+            if group in selection.groups
+        ]
+    )
 
 
 def load_or_materialize(

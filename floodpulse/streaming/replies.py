@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -82,10 +82,11 @@ class TurnaroundStream(StreamJob):
     """Matches queued prompts with their replies, whichever of the two streams runs ahead.
 
     A stream-to-stream outer join would need a watermark and pair every prompt with every reply of
-    its id. Instead both streams are logged, and each batch matches anew the ids that it touches.
+    its id. Instead both streams are logged, and each batch matches anew the lines it could affect:
+    those with one of its ids that were queued within its time span, or in the hour before.
     """
 
-    patience = timedelta(hours=1)
+    patience_micros = 60 * scoring.MINUTE_MICROS
 
     @cached_property
     def _events(self) -> AppendTable:
@@ -98,21 +99,24 @@ class TurnaroundStream(StreamJob):
     def start(self, prompt_lines: DataFrame, replies: DataFrame) -> StreamingQuery:
         """Start matching a stream of prompt lines with a stream of stored replies."""
         queued = scoring.filter_runnable(scoring.parse_prompt_lines(prompt_lines)).select(
-            "id", F.col("queued_at").alias("at"), "line_no", "raw_line"
+            "id", F.unix_micros("queued_at").alias("micros"), "line_no", "raw_line"
         )
         answered = drop_incomplete(replies, ["prompt_id"]).select(
-            F.col("prompt_id").alias("id"), F.col("replied_at").alias("at"), "reply_id"
+            F.col("prompt_id").alias("id"), F.unix_micros("replied_at").alias("micros"), "reply_id"
         )
         return self._for_each_batch(union_extracts([queued, answered]), "events", self._match)
 
     def _match(self, events: DataFrame, version: int) -> None:
         added = self._events.commit(events, version)
+        first, last = added.agg(F.min("micros"), F.max("micros")).fillna(0).first()
+        time, patience = F.col("micros"), self.patience_micros
         same_id = self._events.matching(added.select("id"), version).drop("version")
-        touched = same_id.unionByName(added.where(F.isnull("id")))
+        nearby = same_id.where(time.between(first - patience, last + patience))
+        lines = nearby.where(time <= last).unionByName(added.where(F.isnull("id")))
         outcomes = scoring.turnaround(
-            drop_incomplete(touched, ["line_no"]).select("line_no", "id", "at"),
-            drop_incomplete(touched, ["reply_id"]),
-            self.patience,
+            drop_incomplete(lines, ["line_no"]).select("line_no", "id", "micros"),
+            drop_incomplete(nearby, ["reply_id"]),
+            patience,
         )
         self._outcomes.commit(outcomes, version)
 
@@ -122,7 +126,8 @@ class TurnaroundStream(StreamJob):
 
     def overdue_lines(self, now: datetime) -> DataFrame:
         """Return ``line_no`` and ``raw_line`` of unanswered lines whose time is up at ``now``."""
-        expired = self._events.read().where(F.col("at") < now - self.patience)
+        waited = F.unix_micros(F.lit(now)) - F.col("micros")
+        expired = self._events.read().where(waited > self.patience_micros)
         unanswered = self.read().where("timed_out")
         lines = drop_incomplete(expired, ["line_no"]).select("line_no", "raw_line")
         return lines.join(unanswered, "line_no", "semi")

@@ -15,9 +15,12 @@ from floodpulse.plans import dictionaries, dimensions, facts, monitoring, replie
 from floodpulse.reporting import Counters, log
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.extracts import GROUP_OF_TABLE, read_landed
+from floodpulse.sources.lines import read_lines
 from floodpulse.sources.tables import find_table, read_table, stream_table
 
 # Where the tables that later jobs build on are stored, below the output folder.
+LANDED_EXTRACTS = "raw/extracts"
 MUNICIPALITIES = "cleaned/municipalities"
 FACILITIES = "cleaned/facilities"
 DIAGNOSES = "cleaned/diagnoses"
@@ -26,6 +29,7 @@ ADMISSIONS = "cleaned/admissions"
 PRODUCTION = "cleaned/production"
 MONITORING = "final/monitoring"
 PROMPTS = "final/prompts"
+REPLIES = "final/model_replies"
 
 
 class Workspace:
@@ -36,8 +40,8 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
-        if settings.use_stored and not settings.output_dir:
-            raise InputError("use_stored needs an output_dir to read from")
+        if (settings.use_stored or settings.use_landed) and not settings.output_dir:
+            raise InputError("use_stored and use_landed need an output_dir to read from")
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
@@ -46,15 +50,31 @@ class Workspace:
     def raw(self, name: str) -> DataFrame:
         """Return a raw table, or raise an :class:`InputError` that says what is missing."""
         if name not in self._opened:
-            self._opened[name] = read_table(self.spark, self.data_dir, name)
+            self._opened[name] = self._read_raw(name)
         return self._opened[name]
 
+    def _read_raw(self, name: str) -> DataFrame:
+        if self._is_landed(name):
+            return read_landed(self.spark, self.path(LANDED_EXTRACTS), name, self.settings.extracts)
+        # Prompts and replies that no other system delivered are those of the earlier jobs.
+        if self.settings.use_stored and not self.has(name):
+            if name == "prompt_lines":
+                return read_lines(self.spark, self._complete_path(PROMPTS))
+            if name == "model_replies":
+                return self.stored(REPLIES)
+        return read_table(self.spark, self.data_dir, name)
+
+    def _is_landed(self, name: str) -> bool:
+        return self.settings.use_landed and name in GROUP_OF_TABLE
+
     def open(self, *names: str) -> list[DataFrame]:
         """Return several raw tables. Their files are listed and inspected side by side."""
         return side_by_side(self.spark, self.raw, names)
 
     def find(self, name: str) -> str | None:
         """Return the path of a raw table; ``None`` if it was not delivered."""
+        if self._is_landed(name):
+            return self.path(f"{LANDED_EXTRACTS}/{GROUP_OF_TABLE[name]}")
         return find_table(self.spark, self.data_dir, name)
 
     def has(self, name: str) -> bool:
@@ -92,9 +112,12 @@ class Workspace:
 
     def stored(self, location: str) -> DataFrame:
         """Read a table that an earlier job wrote to its end."""
+        return self.spark.read.parquet(self._complete_path(location))
+
+    def _complete_path(self, location: str) -> str:
         if not storage.is_complete(self.spark, self.path(location)):
             raise MissingInputError(f"no complete table at {self.path(location)}; build it first")
-        return self.spark.read.parquet(self.path(location))
+        return self.path(location)
 
     @cached_property
     def _output_dir(self) -> str:

@@ -10,6 +10,7 @@ from floodpulse.jobs import monitoring, quality
 from floodpulse.settings import PRIMARY_CARE_MARKERS as MARKERS
 from floodpulse.sources.versioned import UpsertTable
 from floodpulse.streaming.monitoring import MonitoringStore
+from tests.awkward_tables import awkward_tables
 from tests.support import admission, one_facility, procedure, rows_of
 
 APRIL = {"extract_month": date(2025, 4, 1)}
@@ -44,6 +45,13 @@ def test_watchlist_order_beats_case_counts(spark, raw_folder, changes, signal):
     assert signals.first().sinais_fracos == signal
 
 
+def test_the_order_of_input_rows_does_not_matter(spark, awkward_folder, raw_folder):
+    backwards = raw_folder(**{name: rows[::-1] for name, rows in awkward_tables().items()})
+    table = monitoring.build_monitoring(spark, backwards)
+    assert rows_of(table) == rows_of(monitoring.build_monitoring(spark, awkward_folder))
+    assert table.dropDuplicates(["cnes", "competencia"]).count() == table.count()
+
+
 def test_monitoring_needs_facility_names(spark, raw_folder):
     lookups = {name: rows for name, rows in one_facility().items() if name != "facility_names"}
     folder = raw_folder(**lookups, admissions=[admission()], production=[procedure()])

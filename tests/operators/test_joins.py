@@ -1,11 +1,10 @@
-from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from floodpulse.operators import joins
-from tests.support import START, frame, rows_of
+from tests.support import frame, rows_of
 
 
 def final_plan(table) -> str:
@@ -60,16 +59,17 @@ def test_next_event_equals_a_search_over_all_events(spark):
 
     def some_rows(count: int) -> list[tuple]:
         keys = random.choices(["hot", "hot", "a", "b", None], k=count)
-        times = [START + timedelta(seconds=20 * random.randrange(90)) for _ in keys]
+        times = [random.randrange(-20, 70) for _ in keys]
         return list(zip(range(count), keys, times))
 
-    requests, events = [*some_rows(300), (300, "alone", START)], some_rows(120)
+    requests, events = [*some_rows(300), (300, "alone", 0)], some_rows(120)
     matched = joins.attach_next_event(
-        frame(spark, "request long, key string, at timestamp", requests),
-        frame(spark, "event long, key string, at timestamp", events),
+        frame(spark, "request long, key string, at long", requests),
+        frame(spark, "event long, key string, at long", events),
         key="key",
         time="at",
         event_id="event",
+        slice_width=3,
     )
 
     def search(key, time):
