@@ -77,6 +77,8 @@ def _settings(arguments: dict) -> Settings:
     settings = replace(configured, **{name: arguments[name] for name in given})
     if not settings.input_dir:
         raise InputError("name the raw tables with --input, or with input_dir in --config")
+    if not settings.output_dir:
+        log.warning("no output folder is set; whatever the job stores is discarded when it ends")
     return settings
 
 

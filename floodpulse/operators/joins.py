@@ -23,15 +23,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= int(limit)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Write out a lookup that seems too large to broadcast, so that its real size is known.
+
+    The planner overrates aggregates and joins, often by orders of magnitude.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be very unevenly spread, to a lookup with few rows per key.
 
-    A lookup that is known to be small is broadcast. The planner overrates aggregates and joins,
-    so any other is written out first to learn its real size. If it is still too large, both sides
-    are shuffled and the hot keys are salted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    A lookup within the size limit is broadcast. Otherwise both sides are shuffled and the hot keys
+    are salted. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+    lookup = measured(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)

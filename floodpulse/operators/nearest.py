@@ -8,14 +8,15 @@ measured in three dimensions, so poles and the date line need no special care.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.operators.counting import dedupe_by_key
-from floodpulse.operators.joins import attach
+from floodpulse.operators.joins import attach, measured
 from floodpulse.operators.shaping import drop_incomplete
 from floodpulse.reporting import Counters
 from floodpulse.storage import materialize
@@ -48,21 +49,22 @@ def attach_nearest(origins: DataFrame, sites: DataFrame, site_id: str) -> DataFr
             **{f"max_{name}": F.max(name) for name in POSITION},
         )
     )
+    bounds = extent.values()
     frontier = (
         drop_incomplete(origins, POSITION)
         .select(*POSITION)
         .distinct()
-        .withColumns({"origin": _unit_vector(), "parent": _cell_of(0, extent.values())})
+        .withColumns({"origin": _unit_vector(), "parent": _cell_of(0, bounds)})
     )
     finalists = []
     for level in range(1, _FINEST_LEVEL + 2):
-        counters, is_open = Counters(), F.col("cell.sites") > 1
-        refined = _refine(frontier, _cells_by_parent(points, level, extent.values()))
+        counters, is_open = Counters(), F.col("sites") > 1
+        refined = _refine(frontier, measured(_cells(points, level, bounds)))
         kept = materialize(counters.watch(refined, open_cells=F.count_if(is_open)))
         finalists.append(kept.where(~is_open))
         if not counters.values()["open_cells"]:
             break
-        frontier = kept.where(is_open).select(*POSITION, "origin", F.col("cell.id").alias("parent"))
+        frontier = kept.where(is_open).select(*POSITION, "origin", F.col("cell").alias("parent"))
     return attach(origins, _closest(reduce(DataFrame.union, finalists)), POSITION)
 
 
@@ -83,22 +85,18 @@ def _chord(start: Column, end: Column) -> Column:
     return _length([start[axis] - end[axis] for axis in _AXES])
 
 
-def _chord_to_box(point: Column, cell: Column) -> Column:
-    return _length(
-        [
-            F.greatest(cell["low"][axis] - point[axis], point[axis] - cell["high"][axis], F.lit(0))
-            for axis in _AXES
-        ]
-    )
+def _chord_to_box(point: Column, low: Column, high: Column) -> Column:
+    gaps = [F.greatest(low[axis] - point[axis], point[axis] - high[axis]) for axis in _AXES]
+    return _length([F.greatest(gap, F.lit(0)) for gap in gaps])
 
 
-def _cell_of(level: int, extent: dict) -> Column:
+def _cell_of(level: int, bounds: dict) -> Column:
     """Name a position's cell. Level 0 is one cell; past the finest, each has its own."""
 
     def index(name: str) -> Column:
         if level > _FINEST_LEVEL:
             return F.col(name)
-        low, high = extent[f"min_{name}"], extent[f"max_{name}"]
+        low, high = bounds[f"min_{name}"], bounds[f"max_{name}"]
         if level == 0 or low == high:
             return F.lit(0.0)
         cuts = _CUTS**level
@@ -108,46 +106,51 @@ def _cell_of(level: int, extent: dict) -> Column:
     return F.struct(*(index(name).alias(name) for name in POSITION))
 
 
-def _cells_by_parent(points: DataFrame, level: int, extent: dict) -> DataFrame:
-    """Describe the occupied cells of a level, as one list of at most 16 by 16 for each parent."""
+def _cells(points: DataFrame, level: int, bounds: dict) -> DataFrame:
+    """Give each occupied cell of a level its number of sites, their box and one of them."""
 
-    def corner(pick) -> Column:
+    def corner(pick: Callable[[str], Column]) -> Column:
         return F.struct(*(pick(f"point.{axis}").alias(axis) for axis in _AXES))
 
-    cells = points.groupBy(
-        _cell_of(level - 1, extent).alias("parent"), _cell_of(level, extent).alias("id")
+    return points.groupBy(
+        _cell_of(level - 1, bounds).alias("parent"), _cell_of(level, bounds).alias("cell")
     ).agg(
         F.count("*").alias("sites"),
         corner(F.min).alias("low"),
         corner(F.max).alias("high"),
         F.min(F.struct("site", "point")).alias("member"),
     )
-    cell = F.struct("id", "sites", "low", "high", "member")
-    return cells.groupBy("parent").agg(F.collect_list(cell).alias("cells"))
 
 
-def _refine(frontier: DataFrame, cells_by_parent: DataFrame) -> DataFrame:
-    """Replace each open cell by those of its parts that come as close as some known site."""
-    origin = F.col("origin")
-    known = F.transform("cells", lambda cell: _chord(origin, cell["member"]["point"]))
-    in_reach = F.filter("cells", lambda cell: _chord_to_box(origin, cell) <= F.col("reach"))
+def _refine(frontier: DataFrame, cells: DataFrame) -> DataFrame:
+    """Replace each open cell by those of its parts that come as close as some known site.
+
+    A cell has at most 16 by 16 parts. They are looked at twice rather than shuffled once: first to
+    find how near a site is sure to be, then to keep the parts within that reach.
+    """
+    # Left to itself, Spark would size the tasks by the frontier's few bytes, not by their work.
+    cores = frontier.sparkSession.sparkContext.defaultParallelism
+    frontier, origin = frontier.repartition(cores, *POSITION), F.col("origin")
+    reach = (
+        attach(frontier, cells, ["parent"], "inner")
+        .groupBy(*POSITION)
+        .agg((F.min(_chord(origin, F.col("member.point"))) + _TIE_SLACK).alias("reach"))
+    )
     return (
-        attach(frontier, cells_by_parent, ["parent"], "inner")
-        .withColumn("reach", F.array_min(known) + _TIE_SLACK)
-        .select(*POSITION, "origin", "reach", F.explode(in_reach).alias("cell"))
-        .withColumn("reach", F.min("reach").over(Window.partitionBy(*POSITION)))
-        .where(_chord_to_box(origin, F.col("cell")) <= F.col("reach"))
+        attach(frontier.join(reach, list(POSITION)), cells, ["parent"], "inner")
+        .where(_chord_to_box(origin, F.col("low"), F.col("high")) <= F.col("reach"))
+        .select(*POSITION, "origin", "cell", "sites", "member")
     )
 
 
 def _closest(finalists: DataFrame) -> DataFrame:
-    origin, point = F.col("origin"), F.col("cell.member.point")
+    origin, point = F.col("origin"), F.col("member.point")
     across = _length([origin[axis] + point[axis] for axis in _AXES])
     distance = 2 * EARTH_RADIUS_KM * F.atan2(_chord(origin, point), across)
-    measured = finalists.select(
+    ranked = finalists.select(
         *POSITION,
         F.round(distance, _KM_DECIMALS).alias("rounded"),
-        "cell.member.site",
+        "member.site",
         distance.alias("distance_km"),
     )
-    return dedupe_by_key(measured, POSITION, ["rounded", "site"]).drop("rounded")
+    return dedupe_by_key(ranked, POSITION, ["rounded", "site"]).drop("rounded")

@@ -15,7 +15,7 @@ from floodpulse.functions.csv_fields import split_fields, unquote
 from floodpulse.functions.text import MISSING_TOKENS, empty_to_null, missing_to_null
 from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import evaluate_once, quoted, require_columns
+from floodpulse.operators.shaping import evaluate_once, normalize_columns, quoted, require_columns
 from floodpulse.sources.lines import UTF_8, scan_lines, split_lines
 from floodpulse.storage import materialize
 
@@ -60,11 +60,16 @@ def read_typed_csv(
 ) -> DataFrame:
     """Read an exported table with the types of ``schema``, turning missing-value texts into null.
 
-    Columns are found by name, in any case. Ids stay text, so they keep their leading zeros.
+    Columns are found by name, in any case, and ids declared as text keep their leading zeros.
+    Undeclared columns follow with inferred types, which costs one more pass.
     """
-    text = spark.read.options(**_EXACT_DIALECT).csv(path, multiLine=True)
-    text = text.toDF(*(name.lower() for name in text.columns))
+    reader = spark.read.options(**_EXACT_DIALECT, multiLine=True)
+    text = normalize_columns(reader.csv(path))
     require_columns(text, schema.names, path)
+    fields = list(schema)
+    if len(text.columns) > len(fields):
+        inferred = normalize_columns(reader.csv(path, inferSchema=True)).schema
+        fields += [field for field in inferred if field.name not in schema.names]
 
     def typed(field: StructField) -> Column:
         value = missing_to_null(quoted(field.name), missing_tokens)
@@ -72,7 +77,7 @@ def read_typed_csv(
         from_float = value.try_cast("double").try_cast(field.dataType)
         return F.coalesce(value.try_cast(field.dataType), from_float).alias(field.name)
 
-    return text.select(*map(typed, schema))
+    return text.select(*map(typed, fields))
 
 
 def _header(line: Column, separator: str, name_prefix: str) -> Column:

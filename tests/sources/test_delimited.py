@@ -31,11 +31,11 @@ def test_an_empty_table_survives_a_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_a_spreadsheet_style_export_is_read_by_column_name(spark, tmp_path, ending):
-    lines = ["FLAG,EXTRA,CNES,TOTAL,NAME", "1.0,x,0000123,3.0,N/A", "0,x,7,NaN, N/A", ""]
+    lines = ["FLAG,EXTRA,CNES,TOTAL,NAME", "1.0,2.5,0000123,3.0,N/A", "0,,7,NaN, N/A", ""]
     (tmp_path / "export.csv").write_bytes(ending.join(lines).encode())
     schema = StructType.fromDDL("cnes string, name string, total long, flag boolean")
     assert rows_of(read_typed_csv(spark, str(tmp_path), schema)) == [
-        ("0000123", None, 3, True), ("7", " N/A", None, False),
+        ("0000123", None, 3, True, 2.5), ("7", " N/A", None, False, None),
     ]
     with pytest.raises(MissingColumnError, match="season"):
         read_typed_csv(spark, str(tmp_path), schema.add("season", "string"))
