@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodpulse.reporting import log
 from floodpulse.storage import materialize
 
 # The largest change of a log factor in one step.
 _MAX_STEP = 2.0
 
+# A fit that stops improving with a relative gap below this has only rounding error left.
+_ROUNDING_GAP = 1e-7
+
 
 def with_expected(
     panel: DataFrame,
@@ -54,7 +56,9 @@ def with_expected(
     return panel.withColumn("expected", unit_factor * factor)
 
 
-def _solve(patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passes: int):
+def _solve(
+    patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passes: int
+) -> np.ndarray:
     """Return the log period factors at which the fitted period totals meet their targets."""
     # Proportional fitting's first step, from equal factors, is a good place to start.
     fitted, _ = _fitted_totals(patterns, np.zeros(len(targets)))
@@ -76,7 +80,8 @@ def _solve(patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passe
         system = slopes * np.outer(scale, scale)
         step = scale * np.linalg.lstsq(system, (targets - fitted) * scale, rcond=1e-13)[0]
         step *= _MAX_STEP / max(np.abs(step).max(), _MAX_STEP)
-    log.warning("period totals still miss their targets by %.1e", accepted_gap)
+    if accepted_gap > _ROUNDING_GAP:
+        raise ArithmeticError(f"period totals still miss their targets by {accepted_gap:.1e}")
     return accepted
 
 

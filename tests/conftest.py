@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pytest
@@ -43,6 +44,29 @@ def set_option(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="session")
+def finished_cases() -> dict[str, Future]:
+    return {}
+
+
+@pytest.fixture
+def check_concurrently(request, finished_cases) -> Callable[[Callable], None]:
+    """Run a check for all selected cases of a parametrized test at once; each reports its own.
+
+    A tiny Spark job spends most of its time waiting, so independent cases overlap well.
+    """
+
+    def run(check: Callable) -> None:
+        if request.node.nodeid not in finished_cases:
+            with ThreadPoolExecutor(max_workers=5) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case.nodeid] = pool.submit(check, **case.callspec.params)
+        finished_cases[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture
 def no_broadcasts(set_option) -> None:
     """Treat every lookup as too large to broadcast, as on a cluster-sized input."""

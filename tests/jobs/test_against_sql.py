@@ -1,41 +1,74 @@
 """Every job that has an SQL statement returns that statement's columns, types and rows."""
 
+from functools import partial
 from importlib import resources
 
 import pytest
 
 from floodpulse.cli import available_jobs
 from floodpulse.jobs import sql
+from floodpulse.jobs.refresh import STAGES
 from tests.support import assert_matches_sql
 
 JOBS = available_jobs()
 STATED = [name for name in JOBS if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 
+# A stage replaces a stored table that other jobs read, so it cannot run beside them.
+BUILDERS = [stage.name for stage in STAGES if stage.name in STATED]
+READERS = [name for name in STATED if name not in BUILDERS]
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(tables, name):
+
+def check_from_stored(tables, name: str) -> None:
     assert_matches_sql(tables.run(JOBS[name]), tables.folder, sql.statement(name))
 
 
+def check_from_raw(spark, folder: str, name: str) -> None:
+    assert_matches_sql(JOBS[name](spark, folder), folder, sql.statement(name))
+
+
+@pytest.mark.parametrize("name", BUILDERS)
+def test_stage(tables, name):
+    check_from_stored(tables, name)
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_on_sample_tables(sample, check_concurrently, name):
+    check_concurrently(partial(check_from_stored, sample))
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_on_awkward_tables(awkward, check_concurrently, name):
+    check_concurrently(partial(check_from_stored, awkward))
+
+
 @pytest.mark.parametrize(
-    "name", ["build_monitoring", "territory_rollup", "marker_collapses", "bed_day_occupancy"]
+    "name",
+    [
+        "build_monitoring",
+        "territory_rollup",
+        "marker_seasonality",
+        "marker_collapses",
+        "bed_day_occupancy",
+    ],
 )
-def test_job_matches_its_statement_without_stored_tables(spark, awkward_folder, name):
-    assert_matches_sql(JOBS[name](spark, awkward_folder), awkward_folder, sql.statement(name))
+def test_without_stored_tables(spark, awkward_folder, check_concurrently, name):
+    check_concurrently(partial(check_from_raw, spark, awkward_folder))
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize(
     "name", ["build_admissions", "build_monitoring", "volume_reconciliation", "escalation_audit"]
 )
-def test_job_matches_its_statement_without_broadcasts(spark, awkward_folder, name):
-    assert_matches_sql(JOBS[name](spark, awkward_folder), awkward_folder, sql.statement(name))
+def test_without_broadcasts(spark, awkward_folder, check_concurrently, name):
+    check_concurrently(partial(check_from_raw, spark, awkward_folder))
 
 
 @pytest.mark.parametrize(
     "name", ["build_admissions", "bed_day_occupancy", "watchlist_cases", "reply_shape_check"]
 )
-def test_job_ignores_time_zone_and_ansi_mode(spark, awkward_folder, set_option, name):
+def test_in_another_time_zone_without_ansi_mode(
+    spark, awkward_folder, set_option, check_concurrently, name
+):
     set_option("spark.sql.session.timeZone", "America/Asuncion")
     set_option("spark.sql.ansi.enabled", False)
-    assert_matches_sql(JOBS[name](spark, awkward_folder), awkward_folder, sql.statement(name))
+    check_concurrently(partial(check_from_raw, spark, awkward_folder))

@@ -6,6 +6,8 @@ from floodpulse.cli import available_jobs
 from floodpulse.schemas import RAW_TABLES
 from tests.support import write_tables
 
+JOBS = available_jobs()
+
 
 @pytest.fixture(scope="module")
 def empty_folder(tmp_path_factory) -> str:
@@ -27,10 +29,13 @@ def empty_folder(tmp_path_factory) -> str:
         "results_store_reload",
     ],
 )
-def test_no_rows_in_give_no_rows_out(spark, empty_folder, name):
-    assert available_jobs()[name](spark, empty_folder).isEmpty()
+def test_no_rows_in_give_no_rows_out(spark, empty_folder, check_concurrently, name):
+    def check(name: str) -> None:
+        assert JOBS[name](spark, empty_folder).isEmpty()
+
+    check_concurrently(check)
 
 
 def test_the_report_stores_its_empty_tables_too(spark, empty_folder):
-    contents = available_jobs()["seasonal_report"](spark, empty_folder).collect()
+    contents = JOBS["seasonal_report"](spark, empty_folder).collect()
     assert sorted(row.row_count for row in contents) == [0, 0, 0, 0, 0, 0, 1, 25]

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
+from floodpulse import Settings
 from floodpulse.jobs import predictions
 from floodpulse.models import outlook
 from tests.support import assert_same_rows, rows_of, stated_rows, stored_reply
@@ -69,7 +71,7 @@ def test_pressure_model_beats_the_previous_status(sample, months):
 @pytest.mark.parametrize(
     "predict", [outlook.forecast_production, outlook.predict_abrupt_drop, outlook.predict_pressure]
 )
-def test_a_prediction_ignores_its_own_and_later_months(sample, predict):
+def test_a_prediction_ignores_its_own_and_later_months(sample, check_concurrently, predict):
     table = sample.spark.read.parquet(f"{sample.settings.output_dir}/final/monitoring")
     changes = {"total_producao_ap": 1e6, "taxa_ocupacao_estimada": 9.0, "status_pressao": "High"}
     is_later = F.col("competencia") >= "2025-08"
@@ -77,11 +79,13 @@ def test_a_prediction_ignores_its_own_and_later_months(sample, predict):
         {name: F.when(is_later, value).otherwise(F.col(name)) for name, value in changes.items()}
     )
 
-    def august(monitoring) -> list[tuple]:
-        rows = predict(monitoring).rows.where("competencia = '2025-08'")
+    def august(fit) -> list[tuple]:
+        rows = fit.rows.where("competencia = '2025-08'")
         return rows_of(rows, "cnes", rows.columns[-1])
 
-    assert_same_rows(august(altered), august(table))
+    check_concurrently(
+        lambda predict: assert_same_rows(august(predict(altered)), august(predict(table)))
+    )
 
 
 def test_the_outlook_equals_what_is_predicted_once_the_month_is_known(sample):
@@ -112,15 +116,26 @@ def test_the_outlook_predicts_with_a_saved_model(spark, awkward_folder, settings
 
 
 @pytest.mark.parametrize("holdout_from", ["1600-01", "2024-02", "2025-07"])
-def test_models_cope_with_odd_rows_and_little_or_no_training(awkward, holdout_from):
-    settings = replace(awkward.settings, holdout_from=holdout_from)
-    for job in (
-        predictions.forecast_production,
-        predictions.predict_abrupt_drop,
-        predictions.predict_pressure,
-    ):
-        predicted = job(awkward.spark, awkward.folder, settings).toPandas().iloc[:, -1]
+@pytest.mark.parametrize(
+    "predict", [outlook.forecast_production, outlook.predict_abrupt_drop, outlook.predict_pressure]
+)
+def test_models_cope_with_odd_rows_and_little_or_no_training(
+    awkward, check_concurrently, predict, holdout_from
+):
+    def check(predict, holdout_from: str) -> None:
+        table = awkward.spark.read.parquet(f"{awkward.settings.output_dir}/final/monitoring")
+        fit = predict(table, Settings(holdout_from=holdout_from))
+        predicted = fit.rows.toPandas().iloc[:, -1]
         assert len(predicted) and np.isfinite(predicted).all() and (predicted >= 0).all()
+        assert fit.scores.first()[0] is not None
+
+    check_concurrently(check)
+
+
+def test_no_model_is_saved_without_anything_to_learn_from(spark, awkward_folder, settings, caplog):
+    predictions.predict_pressure(spark, awkward_folder, replace(settings, holdout_from="1600-01"))
+    assert "nothing to learn from" in caplog.text
+    assert not Path(settings.output_dir).exists()
 
 
 def test_profile_clusters_are_as_tight_as_quartiles_of_the_low_water_share(sample):
@@ -164,6 +179,7 @@ def test_alert_level_is_learnt_from_the_analysis_alone(sample):
 
 
 def made_up_replies(*answers: dict) -> list[dict]:
+    """Wrap answers, which are made up for the tests, as stored replies."""
     return [stored_reply(n, None, json.dumps(answer)) for n, answer in enumerate(answers)]
 
 
