@@ -87,6 +87,14 @@ def watchlist_cases(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return hospitals.weekly_watchlist_cases(admissions, settings)
 
 
+def waterborne_outbreaks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the months whose waterborne admissions far exceed the same month of earlier years."""
+    admissions = Workspace(spark, data_dir, settings).admissions()
+    return hospitals.waterborne_outbreaks(admissions, settings)
+
+
 def approx_frequent_diagnoses(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

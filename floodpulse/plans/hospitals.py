@@ -1,4 +1,4 @@
-"""Admissions seen day by day and week by week: beds in use and watch-list cases."""
+"""Admissions over time: beds in use, watch-list cases and waterborne outbreaks."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodpulse.functions import rules
-from floodpulse.functions.dates import month_of_date, week_start
+from floodpulse.functions.dates import month_index, month_of_date, week_start
 from floodpulse.operators.panel import timeline
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.storage import materialize
 
 
 def bed_day_occupancy(admissions: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -76,3 +77,33 @@ def weekly_watchlist_cases(admissions: DataFrame, settings: Settings = DEFAULTS)
     )
     gap = (F.datediff("week_start", previous) / 7).cast("int")
     return weeks.withColumn("weeks_since_previous", gap)
+
+
+def waterborne_outbreaks(
+    admissions: DataFrame, settings: Settings = DEFAULTS, years: int = 5, min_cases: int = 5
+) -> DataFrame:
+    """List home municipalities and months with far more waterborne cases than the season explains.
+
+    A month is set against the mean of the same calendar month in up to ``years`` earlier years that
+    the extracts cover. It is an outbreak if it lies three Poisson deviations above that mean.
+    """
+    is_waterborne = rules.is_waterborne("diag_princ", settings.waterborne_prefix)
+    counts = materialize(
+        admissions.groupBy("munic_res", month_of_date("dt_inter").alias("competencia")).agg(
+            F.count_if(is_waterborne).alias("cases"), F.min("extract_month").alias("first_extract")
+        )
+    )
+    covered_from = counts.agg(month_index(month_of_date(F.min("first_extract")))).scalar()
+    age, cases, expected = F.col("age"), F.col("cases"), F.col("expected_cases")
+    same_month_earlier = (
+        Window.partitionBy("munic_res", age % 12).orderBy(age).rangeBetween(-12 * years, -12)
+    )
+    earlier_cases = F.coalesce(F.sum(cases).over(same_month_earlier), F.lit(0))
+    return (
+        counts.withColumn("age", month_index("competencia") - covered_from)
+        .where(age >= 0)
+        .withColumn("history_years", F.least(F.floor(age / 12), F.lit(years)).cast("int"))
+        .withColumn("expected_cases", F.try_divide(earlier_cases, "history_years"))
+        .where((cases >= min_cases) & (cases > expected + 3 * F.sqrt(expected)))
+        .drop("first_extract", "age")
+    )

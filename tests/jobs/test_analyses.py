@@ -1,6 +1,7 @@
 """Analyses without an SQL statement, against brute force or against their error bounds."""
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from floodpulse.plans import estimates
 from floodpulse.workspace import Workspace
 from tests.brute_force import assert_is_margin_fit, nearest_site, trimmed_scores
 from tests.support import (
+    admission,
     assert_matches_sql,
     assert_same_rows,
     data_dir,
@@ -46,6 +48,17 @@ def test_the_report_stores_each_table_as_its_own_job_gives_it(tables):
         assert_matches_sql(stored, tables.folder, statement(name))
 
 
+def test_an_outbreak_is_set_against_its_own_calendar_month(spark, raw_folder):
+    cases = {"20230801": 6, "20240801": 8, "20250801": 9, "20230301": 1, "20250301": 5}
+    rows = [
+        admission(diag_princ="A09", dt_inter=day, extract_month=date.fromisoformat(day))
+        for day, count in cases.items()
+        for _ in range(count)
+    ]
+    outbreaks = surveillance.waterborne_outbreaks(spark, raw_folder(admissions=rows))
+    assert rows_of(outbreaks) == [("130260", "2025-03", 5, 2, 0.5)]
+
+
 def test_iterated_low_outliers(tables):
     expected = [
         (row["cnes"], row["competencia"], town, stayed, score, round(score, 9) < -1.5)
