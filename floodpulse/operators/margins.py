@@ -29,8 +29,8 @@ def with_expected(
     """Add ``expected``: a product of factors whose sums match ``value`` per unit and per period.
 
     Values must be positive, with one row per unit and period. Periods come from a calendar, so they
-    are few, and only their factors are collected. Given those, each unit's factor follows from its own
-    rows. The period factors are found by Newton's method, which needs a handful of passes even
+    are few, and only their factors are collected. Given those, each unit's factor follows from its
+    own rows. The period factors are found by Newton's method, which needs a handful of passes even
     where units overlap so little that proportional fitting would need thousands.
     """
     panel = materialize(panel)
