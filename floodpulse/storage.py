@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from floodpulse.errors import InputError
 
 _SCRATCH_NAME = f"floodpulse-{uuid.uuid4().hex}"
+_BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -72,15 +73,19 @@ def write_table(
     path: str,
     partition_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
+    bulky: bool = False,
 ) -> None:
     """Overwrite a Parquet table.
 
     With ``keep_other_partitions``, only the partitions that ``table`` has rows for are replaced.
+    A ``bulky`` table, one of long texts for instance, is compressed harder and gets row groups
+    that small tasks can read.
     """
     (
         table.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .options(**(_BULKY_OPTIONS if bulky else {}))
         .partitionBy(*partition_by)
         .parquet(path)
     )
@@ -91,9 +96,10 @@ def save_table(
     path: str,
     partition_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
+    bulky: bool = False,
 ) -> DataFrame:
     """Do :func:`write_table`, and return a scan of what is stored, with the same columns."""
-    write_table(table, path, partition_by, keep_other_partitions)
+    write_table(table, path, partition_by, keep_other_partitions, bulky)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     return stored.select(*table.columns) if partition_by else stored
 
@@ -123,10 +129,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, bulky: bool = False) -> DataFrame:
     """Compute a table once into the shared folder and return a scan of it.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage of iterative jobs and gives
     the planner a measured size.
     """
-    return save_table(table, scratch_path(table.sparkSession, "table"))
+    return save_table(table, scratch_path(table.sparkSession, "table"), bulky=bulky)
