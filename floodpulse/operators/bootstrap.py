@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floodpulse.operators.hashing import scramble
 from floodpulse.storage import materialize
 
 # Bounds are rounded to this many decimals, which hides the order in which partial sums arrive.
 _DECIMALS = 9
 
+_DRAWS_AT_ONCE = 1 << 20
+
 
 def _poisson_quantiles(rate: int, count: int) -> np.ndarray:
     """Return ``count`` evenly spaced quantiles of a Poisson distribution."""
@@ -38,12 +41,15 @@ def _poisson_quantiles(rate: int, count: int) -> np.ndarray:
 def _resample_sums(values: pd.DataFrame, resamples: int) -> dict[str, np.ndarray]:
     """Return how many rows, and what total, some distinct values add to each resample."""
     sizes, totals = np.zeros(resamples), np.zeros(resamples)
-    for count, alike in values.groupby("count"):
-        quantiles = _poisson_quantiles(count, resamples)
-        for seed, value in zip(alike["seed"].to_numpy().view(np.uint64), alike["value"]):
-            draws = np.random.default_rng(seed).permutation(quantiles)
-            sizes += draws
-            totals += draws * value
+    salts, step = scramble(np.arange(resamples)), max(1, _DRAWS_AT_ONCE // resamples)
+    for start in range(0, len(values), step):
+        block = values[start : start + step]
+        counts, alike = np.unique(block["count"], return_inverse=True)
+        quantiles = np.stack([_poisson_quantiles(count, resamples) for count in counts])
+        shuffles = scramble(block["seed"].to_numpy().view(np.uint64)[:, None] ^ salts).argsort()
+        draws = quantiles[alike[:, None], shuffles]
+        sizes += draws.sum(axis=0)
+        totals += block["value"].to_numpy() @ draws
     return {"resample": np.arange(resamples), "size": sizes, "total": totals}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.operators.joins import attach
-from floodpulse.storage import materialize
+from floodpulse.storage import advance, materialize
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
         .distinct()
     )
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = advance(links, lambda own: _small_star(materialize(_large_star(own))))
     return links.withColumnRenamed("neighbour", "root")
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodpulse.operators.shaping import quoted
 from floodpulse.storage import materialize
 
 BROADCAST_LIMIT_OPTION = "spark.floodpulse.broadcastLimitBytes"
@@ -15,6 +17,8 @@ _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 # Keys are counted in this many hash slots, which bounds the search for hot ones.
 _KEY_SLOTS = 1 << 16
 
+_UNHASHABLE = re.compile("map<|variant")
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the planner's size for a table is within the broadcast limit."""
@@ -46,8 +50,9 @@ def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "l
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join, spreading each key with more than one partition's share over several.
 
-    Only the lookup rows of those keys are replicated. A fact's salt comes from its input partition.
-    That also spreads identical rows, and a task that is run again routes every row as before.
+    Only the lookup rows of those keys are replicated. A fact's salt comes from its values and its
+    input partition. That spreads a key that sits in few partitions as well as identical rows, and a
+    task that is run again routes every row as before.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slot = F.pmod(F.xxhash64(*on), F.lit(_KEY_SLOTS))
@@ -67,7 +72,8 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         marked = table.withColumn("_slot", slot).join(hot_slots, "_slot", "left")
         return marked.withColumn("_salt", salt).drop("_slot", "_ways")
 
-    spread = salted(facts, F.spark_partition_id() % ways)
+    hashable = (quoted(name) for name, kind in facts.dtypes if not _UNHASHABLE.search(kind))
+    spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), ways))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 

@@ -56,13 +56,11 @@ def attach_nearest(origins: DataFrame, sites: DataFrame, site_id: str) -> DataFr
         .distinct()
         .withColumns({"origin": _unit_vector(), "parent": _cell_of(0, bounds)})
     )
-    finalists = []
+    finalists, is_open = [], F.col("sites") > 1
     for level in range(1, _FINEST_LEVEL + 2):
-        counters, is_open = Counters(), F.col("sites") > 1
-        refined = _refine(frontier, measured(_cells(points, level, bounds)))
-        kept = materialize(counters.watch(refined, open_cells=F.count_if(is_open)))
+        kept = materialize(_refine(frontier, measured(_cells(points, level, bounds))))
         finalists.append(kept.where(~is_open))
-        if not counters.values()["open_cells"]:
+        if kept.where(is_open).isEmpty():
             break
         frontier = kept.where(is_open).select(*POSITION, "origin", F.col("cell").alias("parent"))
     return attach(origins, _closest(reduce(DataFrame.union, finalists)), POSITION)

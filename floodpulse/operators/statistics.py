@@ -11,8 +11,7 @@ from floodpulse.functions import ColumnOrName, as_column
 from floodpulse.functions.aggregates import sum_where
 from floodpulse.operators.joins import attach
 from floodpulse.operators.ordering import with_running_total
-from floodpulse.reporting import Counters
-from floodpulse.storage import materialize
+from floodpulse.storage import advance, materialize
 
 NORMAL_95 = 1.96
 
@@ -124,16 +123,17 @@ def with_trimmed_zscore(
 
     in_baseline = F.col(value).between(F.col("baseline.lowest"), F.col("baseline.highest"))
     stays = in_baseline & ~is_extreme(value)
-    unsettled = F.count_if(is_extreme("baseline.lowest") | is_extreme("baseline.highest"))
+    is_unsettled = is_extreme("baseline.lowest") | is_extreme("baseline.highest")
 
-    baselines = _baselines(table, group, value)
+    def trimmed(baselines: DataFrame) -> DataFrame:
+        kept = attach(table.select(group, value), baselines, [group], "inner").where(stays)
+        return _baselines(kept, group, value)
+
+    baselines = materialize(_baselines(table, group, value))
     for _ in range(max_passes):
-        counters = Counters()
-        baselines = materialize(counters.watch(baselines, unsettled=unsettled))
-        if not counters.values()["unsettled"]:
+        if baselines.where(is_unsettled).isEmpty():
             break
-        kept = attach(table.select(group, value), baselines, [group], "inner").where(stays)
-        baselines = _baselines(kept, group, value)
+        baselines = advance(baselines, trimmed)
     return attach(table, baselines, [group]).select(
         *table.columns, in_baseline.alias("in_baseline"), _score(value).alias(name)
     )

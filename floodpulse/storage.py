@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +19,10 @@ from floodpulse.errors import InputError
 _SCRATCH_NAME = f"floodpulse-{uuid.uuid4().hex}"
 _BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
+# The scratch paths handed out in the innermost scope, and the path of each materialized table.
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,6 +71,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """Read a small JSON file; ``None`` if there is none, or a stop left it unfinished."""
+    try:
+        return json.loads(read_note(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Tell whether the job that wrote a table ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -126,7 +142,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if not file_system.exists(location):
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-    return f"{folder}/{label}-{uuid.uuid4().hex}"
+    path = f"{folder}/{label}-{uuid.uuid4().hex}"
+    if (scoped := _scoped_paths.get()) is not None:
+        scoped.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, when the block ends, the scratch tables that this thread makes inside it."""
+    paths: list[str] = []
+    token = _scoped_paths.set(paths)
+    try:
+        yield
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            _free_scratch(spark, path)
+
+
+def _free_scratch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def materialize(table: DataFrame, bulky: bool = False) -> DataFrame:
@@ -135,4 +172,23 @@ def materialize(table: DataFrame, bulky: bool = False) -> DataFrame:
     Unlike a cache, the copy outlives lost executors, cuts the lineage of iterative jobs and gives
     the planner a measured size.
     """
-    return save_table(table, scratch_path(table.sparkSession, "table"), bulky=bulky)
+    path = scratch_path(table.sparkSession, "table")
+    stored = save_table(table, path, bulky=bulky)
+    _table_paths[stored] = path
+    return stored
+
+
+def advance(
+    table: DataFrame, step: Callable[[DataFrame], DataFrame], bulky: bool = False
+) -> DataFrame:
+    """Materialize the next table of a loop, then free the materialized one that it replaces.
+
+    Scratch tables that the step makes on its way are freed too, so a long loop piles nothing up.
+    """
+    spark = table.sparkSession
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        stored = save_table(step(table), path, bulky=bulky)
+    _table_paths[stored] = path
+    _free_scratch(spark, _table_paths.pop(table))
+    return stored

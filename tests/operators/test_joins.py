@@ -54,6 +54,15 @@ def test_salting_spreads_copies_of_a_hot_key(facts, lookup, set_option):
     assert max(size for _, size, _ in sizes) < 24_000 / 6
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_salting_spreads_a_hot_key_that_sits_in_one_partition(spark, lookup, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    set_option("spark.sql.shuffle.partitions", 24)
+    facts = spark.range(0, 9000, numPartitions=1).selectExpr("7L AS key", "id", "map(id, id) AS m")
+    sizes = joins.attach(facts, lookup, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 9000 / 6
+
+
 def test_next_event_equals_a_search_over_all_events(spark):
     random = Random(5)
 

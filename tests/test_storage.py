@@ -37,3 +37,20 @@ def test_counters_of_a_plan_that_turns_out_empty_are_zero(spark):
     nothing = counters.watch(spark.range(9).where("id % 10 = 9"), rows=F.count("*"))
     storage.materialize(nothing.groupBy(F.col("id") % 2).count())
     assert counters.values() == {"rows": 0}
+
+
+def test_a_scope_frees_only_the_scratch_tables_made_inside_it(spark):
+    outside = storage.materialize(spark.range(3))
+    with storage.scratch_scope(spark):
+        files = storage.materialize(outside).inputFiles()
+    assert not any(storage.exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    table = storage.materialize(spark.range(3))
+    scratch = table.inputFiles()[0].rsplit("/", 2)[0] + "/*"
+    before = len(storage.glob(spark, scratch))
+    for _ in range(3):
+        table = storage.advance(table, lambda own: storage.materialize(own).union(own))
+    assert (table.count(), len(storage.glob(spark, scratch))) == (24, before)
