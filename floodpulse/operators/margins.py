@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,25 @@ _MAX_STEP = 2.0
 # A fit that stops improving with a relative gap below this has only rounding error left.
 _ROUNDING_GAP = 1e-7
 
+# Factors are fixed only up to a constant for each connected set of periods. This settles it.
+_RIDGE = 1e-12
+
+# The preconditioner links a period to this many that follow it within a unit, and keeps this many
+# links per period.
+_LINKS = 8
+
+_Operator = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The cells of some units: each one's unit, period, share of its unit and fitted value."""
+
+    unit: np.ndarray
+    period: np.ndarray
+    share: np.ndarray
+    fitted: np.ndarray
+
 
 def with_expected(
     panel: DataFrame,
@@ -24,89 +44,161 @@ def with_expected(
     period: str,
     value: str,
     tolerance: float = 1e-10,
-    max_passes: int = 200,
+    max_steps: int = 200,
 ) -> DataFrame:
     """Add ``expected``: a product of factors whose sums match ``value`` per unit and per period.
 
-    Values must be positive, with one row per unit and period. Periods come from a calendar, so they
-    are few, and only their factors are collected. Given those, each unit's factor follows from its
-    own rows. The period factors are found by Newton's method, which needs a handful of passes even
-    where units overlap so little that proportional fitting would need thousands.
+    Values must be positive, with one row per unit and period. Periods come from a calendar, and
+    only a few numbers for each of them are ever collected. Given their factors, each unit's factor
+    follows from its own rows. The period factors are found by Newton's method, which needs few
+    steps even where units overlap so little that proportional fitting would need thousands.
     """
     panel = materialize(panel)
-    totals = dict(panel.groupBy(period).agg(F.sum(value)).collect())
-    if not totals:
+    periods = panel.groupBy(period).agg(F.sum(value).alias("total")).toArrow().sort_by(period)
+    if not periods.num_rows:
         return panel.withColumn("expected", F.col(value))
-    periods = sorted(totals)
-    place = F.array_position(F.lit(periods), F.col(period)).cast("int") - 1
+
+    def with_period_values(name: str, values: np.ndarray) -> DataFrame:
+        lookup = pa.table({period: periods[period], name: values})
+        return panel.join(F.broadcast(panel.sparkSession.createDataFrame(lookup)), period)
 
     # Units that are seen in the same periods act as one.
     patterns = materialize(
-        panel.groupBy(unit)
-        .agg(F.sort_array(F.collect_list(place)).alias("places"), F.sum(value).alias("total"))
+        with_period_values("place", np.arange(periods.num_rows))
+        .groupBy(unit)
+        .agg(F.sort_array(F.collect_list("place")).alias("places"), F.sum(value).alias("total"))
         .groupBy("places")
         .agg(F.sum("total").alias("total"))
     )
-    targets = np.array([totals[name] for name in periods])
-    factors = np.exp(_solve(patterns, targets, tolerance, max_passes))
+    factors = np.exp(_solve(patterns, periods["total"].to_numpy(), tolerance, max_steps))
 
     own_rows = Window.partitionBy(unit)
-    factor = F.get(F.lit(factors.tolist()), place)
-    unit_factor = F.sum(value).over(own_rows) / F.sum(factor).over(own_rows)
-    return panel.withColumn("expected", unit_factor * factor)
+    expected = F.col("factor") * F.sum(value).over(own_rows) / F.sum("factor").over(own_rows)
+    return with_period_values("factor", factors).select(*panel.columns, expected.alias("expected"))
 
 
 def _solve(
-    patterns: DataFrame, targets: np.ndarray, tolerance: float, max_passes: int
+    patterns: DataFrame, targets: np.ndarray, tolerance: float, max_steps: int
 ) -> np.ndarray:
     """Return the log period factors at which the fitted period totals meet their targets."""
     # Proportional fitting's first step, from equal factors, is a good place to start.
     fitted, _ = _fitted_totals(patterns, np.zeros(len(targets)))
     accepted, step, accepted_gap = np.log(targets / fitted), 0.0, np.inf
-    for _ in range(max_passes):
-        fitted, slopes = _fitted_totals(patterns, accepted + step)
+    for _ in range(max_steps):
+        fitted, own_slopes = _fitted_totals(patterns, accepted + step)
         gap = np.linalg.norm(fitted / targets - 1)
         if gap >= accepted_gap:
             step = step / 2
-            if np.abs(step).max() < tolerance:
+            if accepted_gap <= _ROUNDING_GAP or np.abs(step).max() < tolerance:
                 break
             continue
         accepted, accepted_gap = accepted + step, gap
         if gap <= tolerance:
             return accepted
-        # Factors are fixed only up to a constant for each connected set of periods, so the system
-        # is singular and least squares picks the shortest step.
-        scale = 1 / np.sqrt(fitted)
-        system = slopes * np.outer(scale, scale)
-        step = scale * np.linalg.lstsq(system, (targets - fitted) * scale, rcond=1e-13)[0]
+        step = _newton_step(patterns, accepted, own_slopes, targets - fitted, targets)
         step *= _MAX_STEP / max(np.abs(step).max(), _MAX_STEP)
     if accepted_gap > _ROUNDING_GAP:
         raise ArithmeticError(f"period totals still miss their targets by {accepted_gap:.1e}")
     return accepted
 
 
-def _fitted_totals(patterns: DataFrame, log_factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """In one pass, find the fitted total of each period and its slopes in the log factors."""
+def _fitted_totals(patterns: DataFrame, log_factors: np.ndarray) -> list[np.ndarray]:
+    """In one pass, find each period's fitted total and its slope in the period's own log factor."""
+    size = len(log_factors)
+
+    def terms(cells: _Cells) -> Iterator[tuple]:
+        yield cells.period, cells.fitted
+        yield cells.period + size, cells.fitted * (1 - cells.share)
+
+    return np.split(np.bincount(*_collect(_sums(patterns, log_factors, terms))), 2)
+
+
+def _newton_step(
+    patterns: DataFrame,
+    log_factors: np.ndarray,
+    own_slopes: np.ndarray,
+    shortfall: np.ndarray,
+    targets: np.ndarray,
+) -> np.ndarray:
+    """Solve for the change of the log factors that would make up the shortfall.
+
+    The matrix of slopes is never formed: each product with it is one pass. Its strongest entries,
+    a few per period, precondition the solve, so that few passes are needed.
+    """
+    size, scale = len(targets), np.sqrt(targets)
+
+    def product(direction: np.ndarray) -> np.ndarray:
+        def terms(cells: _Cells) -> Iterator[tuple]:
+            moves = direction[cells.period]
+            mean_move = np.bincount(cells.unit, cells.share * moves)[cells.unit]
+            yield cells.period, cells.fitted * (moves - mean_move)
+
+        change = np.bincount(*_collect(_sums(patterns, log_factors, terms)))
+        return change + _RIDGE * targets * direction
+
+    def links(cells: _Cells) -> Iterator[tuple]:
+        for distance in range(1, _LINKS + 1):
+            near = np.flatnonzero(cells.unit[distance:] == cells.unit[:-distance])
+            one, other = cells.period[near], cells.period[near + distance]
+            overlap = cells.fitted[near] * cells.share[near + distance]
+            yield one * size + other, overlap / (scale[one] * scale[other])
+
+    strongest = _sums(patterns, log_factors, links).orderBy(F.desc("sum")).limit(_LINKS * size)
+    pairs, strengths = _collect(strongest)
+    one, other = np.divmod(pairs, size)
+    overlaps, diagonal = strengths * scale[one] * scale[other], own_slopes + _RIDGE * targets
+
+    def rough_product(direction: np.ndarray) -> np.ndarray:
+        pulls = np.bincount(one, overlaps * direction[other], size)
+        return diagonal * direction - pulls - np.bincount(other, overlaps * direction[one], size)
+
+    def rough_solve(wanted: np.ndarray) -> np.ndarray:
+        return _conjugate_gradients(rough_product, wanted, lambda r: r / diagonal, targets, 1e-4)
+
+    return _conjugate_gradients(product, shortfall, rough_solve, targets, 1e-2)
+
+
+def _conjugate_gradients(
+    product: _Operator, wanted: np.ndarray, guess: _Operator, sizes: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve ``product(x) = wanted`` until the residual, relative to ``sizes``, shrinks enough."""
+    solution, residual = np.zeros(len(wanted)), wanted.copy()
+    enough = tolerance * np.linalg.norm(wanted / sizes)
+    direction = guess(residual)
+    for _ in range(10 * len(wanted)):
+        image = product(direction)
+        curvature = direction @ image
+        if curvature <= 0:
+            break
+        length = (direction @ residual) / curvature
+        solution += length * direction
+        residual -= length * image
+        if np.linalg.norm(residual / sizes) <= enough:
+            break
+        guessed = guess(residual)
+        direction = guessed - (guessed @ image) / curvature * direction
+    return solution
+
+
+def _sums(
+    patterns: DataFrame, log_factors: np.ndarray, terms: Callable[[_Cells], Iterator[tuple]]
+) -> DataFrame:
+    """In one pass, add up by ``key`` the arrays of keys and values that ``terms`` yields."""
     factors = np.exp(log_factors - log_factors.max())
 
-    def overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths())
-            seen, columns = np.unique(batch["places"].flatten().to_numpy(), return_inverse=True)
-            shares = np.zeros((batch.num_rows, len(seen)))
-            shares[rows, columns] = factors[seen][columns]
-            shares /= shares.sum(axis=1, keepdims=True)
-            overlap = (shares.T * batch["total"].to_numpy()) @ shares
-            one, other = np.nonzero(overlap)
-            yield pa.record_batch(
-                {"one": seen[one], "other": seen[other], "overlap": overlap[one, other]}
-            )
-
-    parts = patterns.mapInArrow(overlaps, "one int, other int, overlap double")
-    summed = parts.groupBy("one", "other").agg(F.sum("overlap")).toArrow()
-    one, other, values = (column.to_numpy() for column in summed.columns)
-    overlap = np.zeros((len(factors), len(factors)))
-    overlap[one, other] = values
-    fitted = overlap.sum(axis=1)
-    np.fill_diagonal(overlap, 0)
-    return fitted, np.diag(overlap.sum(axis=1)) - overlap
+            unit = np.repeat(np.arange(batch.num_rows), batch["places"].value_lengths())
+            period = batch["places"].flatten().to_numpy()
+            share = factors[period] / np.bincount(unit, factors[period])[unit]
+            cells = _Cells(unit, period, share, share * batch["total"].to_numpy()[unit])
+            keys, values = map(np.concatenate, zip(*terms(cells)))
+            distinct, same = np.unique(keys, return_inverse=True)
+            yield pa.record_batch({"key": distinct, "sum": np.bincount(same, values).astype(float)})
+
+    parts = patterns.mapInArrow(partial_sums, "key long, sum double")
+    return parts.groupBy("key").agg(F.sum("sum").alias("sum"))
+
+
+def _collect(sums: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in sums.toArrow().columns]

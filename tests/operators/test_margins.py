@@ -1,5 +1,7 @@
+import tracemalloc
 from random import Random
 
+import pandas as pd
 import pytest
 
 from floodpulse.operators.margins import with_expected
@@ -36,3 +38,24 @@ def test_a_long_chain_of_barely_overlapping_units_is_fitted_exactly(spark):
 
 def test_an_empty_panel_stays_empty(spark):
     assert fitted(spark, []) == []
+
+
+def test_a_full_calendar_is_fitted_without_a_square_matrix(spark):
+    random, months = Random(3), 7008
+    rows = [
+        (unit, period, random.uniform(1, 200))
+        for unit in range(months // 4)
+        for period in {*range(4 * unit, 4 * unit + 4), *random.sample(range(months), 8)}
+    ]
+    tracemalloc.start()
+    try:
+        result = fitted(spark, rows)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < months * months
+
+    cells = pd.DataFrame(result, columns=["unit", "period", "value", "expected"])
+    for margin in ("unit", "period"):
+        totals = cells.groupby(margin).sum()
+        assert totals["expected"].tolist() == pytest.approx(totals["value"].tolist())
