@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -111,13 +110,11 @@ def read_csv_folder(
     Large files are split over tasks, so a file comes as one row without ``lines`` and one more for
     each record. All have its ``file_name``, a ``file_id`` made from that, and its ``header``.
     """
-    lines = scan_lines(spark, path).where(F.col("raw_line") != "")
-    # An empty file yields no line, so the files themselves come from the scan's listing.
-    listed = spark.createDataFrame(pa.table({"file_name": pa.array(lines.inputFiles(), "string")}))
-    lines = lines.withColumn("file_name", F.col("position.file"))
+    scan = scan_lines(spark, path).where(F.col("raw_line") != "")
+    lines = materialize(scan).withColumn("file_name", F.col("position.file"))
     first_lines = dedupe_by_key(lines, ["file_name"], ["position"])
     files = materialize(
-        listed.join(first_lines, "file_name", "left").select(
+        _listed_files(scan).join(first_lines, "file_name", "left").select(
             F.xxhash64("file_name").alias("file_id"),
             "file_name",
             _header(F.col("raw_line"), separator, name_prefix).alias("header"),
@@ -131,6 +128,15 @@ def read_csv_folder(
     )
 
 
+def _listed_files(scan: DataFrame) -> DataFrame:
+    """Turn the listing that Spark holds for a scan into a table. It has the empty files too."""
+    spark = scan.sparkSession
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(names, as_text).toDF()
+    return DataFrame(listed, spark).toDF("file_name")
+
+
 def csv_records(
     files: DataFrame, keep: Sequence[str], columns: Sequence[str], separator: str = ","
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from floodpulse.functions import ColumnOrName, as_column
 from floodpulse.functions.text import clean_code
 from floodpulse.operators.joins import attach
+from floodpulse.storage import materialize
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
@@ -27,7 +28,8 @@ def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
     """Read text files split by split, so that no task has to hold a whole file.
 
     Returns ``raw_line`` and its ``position``: a struct of ``file``, ``block`` and ``row`` that
-    sorts in file order, where ``row`` rises by one from line to line within a block.
+    sorts in file order, where ``row`` rises by one from line to line within a block. Blocks change
+    with the number of executors, so materialize the scan before using its positions twice.
     """
     if encoding == UTF_8:
         line = F.make_valid_utf8("value")
@@ -46,7 +48,7 @@ def scan_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFra
 
 def read_lines(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
     """Read text files as ``line_no`` and ``raw_line``, counting on through files in name order."""
-    lines = scan_lines(spark, path, encoding).select("position.*", "raw_line")
+    lines = materialize(scan_lines(spark, path, encoding).select("position.*", "raw_line"))
     # One row per file split, which is as many as the scan itself has to list.
     in_file_order = Window.orderBy("file", "block")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from floodpulse.errors import MissingColumnError
-from floodpulse.sources.delimited import read_typed_csv, write_csv
+from floodpulse.sources.delimited import read_csv_folder, read_typed_csv, write_csv
 from tests.support import frame, rows_of
 
 
@@ -39,3 +39,12 @@ def test_a_spreadsheet_style_export_is_read_by_column_name(spark, tmp_path, endi
     ]
     with pytest.raises(MissingColumnError, match="season"):
         read_typed_csv(spark, str(tmp_path), schema.add("season", "string"))
+
+
+def test_no_header_becomes_a_record_when_the_splits_change(spark, tmp_path, set_option):
+    for number in range(6):
+        (tmp_path / f"{number}.csv").write_text("NAME\n" + "value\n" * 1000)
+    set_option("spark.sql.files.maxPartitionBytes", 2048)
+    files = read_csv_folder(spark, str(tmp_path))
+    set_option("spark.sql.files.maxPartitionBytes", "128m")
+    assert rows_of(files.selectExpr("explode(lines)")) == [("value",)] * 6000
