@@ -173,30 +173,34 @@ def fit_network(
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training = Training()) -> ByteNetwork:
-    """Fit a network by Adam with decoupled weight decay and a rate that falls to zero."""
+    """Fit a network by Adam with decoupled weight decay and a rate that falls to zero.
+
+    Both labels are drawn equally often, so a score does not depend on how rare either one is.
+    """
     random = np.random.default_rng(training.seed)
-    prior = (labels.sum() + 1) / (len(labels) + 2)
     network = ByteNetwork(
-        random.normal(0, 0.1, (_FILTER_BYTES, _SYMBOLS, _FILTERS)).astype(np.float32),
+        random.normal(0, 0.02, (_FILTER_BYTES, _SYMBOLS, _FILTERS)).astype(np.float32),
         random.normal(0, 0.1, (_FILTER_BYTES, _FILTERS)).astype(np.float32),
         np.zeros(_FILTERS),
-        np.array([np.log(prior / (1 - prior))]),
+        np.zeros(1),
     )
     if not len(labels):
         return network
 
+    _, kind, sizes = np.unique(labels.round(), return_inverse=True, return_counts=True)
+    chances = 1 / (len(sizes) * sizes[kind])
     parameters = network.filters, network.echo_filters, network.weights, network.bias
     means = [np.zeros(values.shape) for values in parameters]
     squares = [np.zeros(values.shape) for values in parameters]
     for step in range(1, training.steps + 1):
-        batch = random.choice(len(labels), min(training.batch_size, len(labels)), replace=False)
+        batch = random.choice(len(labels), min(training.batch_size, len(labels)), p=chances)
         gradients = network.gradients(texts.take(batch), labels[batch])
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         network.filters[:] *= 1 - rate * training.weight_decay
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-3
+            scale = np.sqrt(square / (1 - 0.99**step)) + 1e-5
             values -= rate * mean / (1 - 0.9**step) / scale
     return network
 
