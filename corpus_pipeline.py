@@ -3,14 +3,22 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return documents with the columns that they were given, extra ones included. An
 empty table passes through every stage and stays empty, and texts of any length are read whole.
+
+To write the padded sequences that a trainer reads::
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from floodpulse.llm import mixing, near_dedup, quality_rules, queries, secret_scan
-from floodpulse.storage import materialize
+from floodpulse.llm import mixing, near_dedup, packing, quality_rules, queries, secret_scan
+from floodpulse.session import get_session
+from floodpulse.storage import advance, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +69,30 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), bulky=True)
+    """Apply all stages to the folder's documents.
+
+    Each result is stored in the shared folder, and freed once the next stage has stored its own.
+    """
+    (_, first), *later = STAGES
+    documents = queries.read_corpus_table(spark, sf_dir, "documents")
+    docs = materialize(first(spark, documents, sf_dir), bulky=True)
+    for _, stage in later:
+        docs = advance(docs, partial(stage, spark, sf_dir=sf_dir), bulky=True)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write its sequences into a new folder."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="id that fills the last sequence")
+    parser.add_argument("--cores", type=int, help="run on this machine, with this many cores")
+    arguments = parser.parse_args()
+    pieces = run(get_session(arguments.cores), arguments.tables)
+    sequences = packing.assemble_sequences(pieces, arguments.pad_id, queries.SEQUENCE_LENGTH)
+    sequences.write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
