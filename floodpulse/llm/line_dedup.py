@@ -7,6 +7,9 @@ least number of words.
 
 Copied passages often sit inside a longer line. The finest unit therefore also ends with a sentence,
 and within a long sentence at words chosen by their hash, which fall alike in every copy.
+
+A task settles the repeats that it sees itself. So digests are shuffled once, and even one that a
+third of the corpus has is sent only a few times by each task.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodpulse.errors import InputError
@@ -27,18 +30,25 @@ from floodpulse.llm.words import (
     hash_runs,
     hash_strings,
     owners,
-    scramble,
     split_words,
     text_blocks,
 )
-from floodpulse.operators.joins import attach
-from floodpulse.storage import materialize
+from floodpulse.operators.hashing import scramble
 
 # The line breaks between two words that end a unit of each kind.
 _BREAKS = {"sentence": 1, "line": 1, "paragraph": 2}
 _SENTENCE_ENDS = list(b".!?")
 _LONGEST_SENTENCE_PART = 12
 
+_ORDER = ("rank", "doc_id", "version")
+
+# A task remembers the digests that occur this often in one block, up to a fixed number of them.
+_HOT_OCCURRENCES = 4
+_HOT_DIGESTS = 20_000
+
+_OCCURRENCES = (
+    "rank long, doc_id long, version int, digest long, is_repeat boolean, start int, size int"
+)
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -55,8 +65,9 @@ def remove_repeats(
     over 50 words is always found, and at most 12 words stay at either end of it. With ``line`` and
     ``min_words=1``, every repeated line goes.
 
-    Earlier means a smaller value in the whole-number column ``rank``, and within one text a smaller
-    offset. Documents of equal rank, such as repeated rows, do not remove from each other.
+    Earlier means a smaller value in the whole-number column ``rank``, then a smaller id, then a
+    smaller offset. Repeated rows count as one document, and different texts under one id as two,
+    in an order fixed by their hash.
 
     Returns per row ``doc_id``, the remaining ``text``, the ``removed`` spans as ``start`` and
     exclusive ``end`` in code points of the original text, and their length ``removed_chars``. A
@@ -75,16 +86,17 @@ def remove_repeats(
     )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hot: dict[int, tuple] = {}
         for block in text_blocks(batches):
-            yield _digests(block, unit, min_words)
+            yield _occurrences(block, unit, min_words, hot)
 
-    occurrences = materialize(
+    is_later = F.rank().over(Window.partitionBy("digest").orderBy(*_ORDER)) > 1
+    spans = (
         rows.dropna(subset=["doc_id", "rank"])
         .withColumn("text", whole_text())
-        .mapInArrow(digest, "doc_id long, version int, rank long, digest long, start int, size int")
-    )
-    spans = (
-        _later_occurrences(occurrences)
+        .mapInArrow(digest, _OCCURRENCES)
+        .withColumn("is_repeat", F.col("is_repeat") | is_later)
+        .where("is_repeat")
         .groupBy("doc_id", "version")
         .agg(F.collect_set(F.struct("start", "size")).alias("spans"))
     )
@@ -97,26 +109,13 @@ def remove_repeats(
     result = cut(F.when(F.col("spans").isNotNull(), whole_text()), "spans")
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, own: n + own.end - own.start)
     return (
-        attach(rows, spans, ["doc_id", "version"])
+        rows.join(spans, ["doc_id", "version"], "left")
         .withColumn("cut", result)
         .select("doc_id", F.coalesce("cut.text", "text").alias("text"), "cut.removed")
         .withColumn("removed_chars", length)
     )
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Keep the repeats within a text, which have no digest, and those of an earlier document."""
-    firsts = occurrences.where(F.col("digest").isNotNull())
-    repeated = (
-        firsts.groupBy("digest")
-        .agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
-        .where(F.col("earliest") < F.col("latest"))
-        .drop("latest")
-    )
-    copied = attach(firsts, repeated, ["digest"], "inner").where(F.col("rank") > F.col("earliest"))
-    return copied.drop("earliest").unionByName(occurrences.where(F.col("digest").isNull()))
-
-
 def _cut(text: str | None, found: pa.StructArray | None) -> tuple[str | None, list]:
     if found is None:
         return None, []
@@ -125,20 +124,51 @@ def _cut(text: str | None, found: pa.StructArray | None) -> tuple[str | None, li
     return replace_spans(text, spans, ""), spans
 
 
-def _digests(block: pa.RecordBatch, unit: str, min_words: int) -> pa.RecordBatch:
+def _occurrences(
+    block: pa.RecordBatch, unit: str, min_words: int, hot: dict[int, tuple]
+) -> pa.RecordBatch:
+    """List a block's hashed passages, and mark those that this task has seen at an earlier rank."""
+    places = dict(zip(zip(*block.select(_ORDER).to_pydict().values()), range(block.num_rows)))
+    ranks = sorted(places)
+    block = block.take([places[own] for own in ranks])
     words = split_words(block["text"])
     normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
     hashes = hash_strings(normalised)[words.codes]
     owner = owners(words.bounds)
     first, last = _passages(words, owner, hashes, unit, min_words)
-    digests, text = hash_runs(hashes, first, last), owner[first]
+    digests, text = hash_runs(hashes, first, last).view(np.int64), owner[first]
 
-    _, earliest, same = np.unique(digests ^ scramble(text), return_index=True, return_inverse=True)
+    _, earliest, same, counts = np.unique_all(digests)
     original = earliest[same]
     is_repeat = original != np.arange(len(first))
     # A repeat that overlaps its original must leave the original whole.
     first = np.where(is_repeat, np.maximum(first, last[original]), first)
 
+    is_hot = np.isin(digests[earliest], np.fromiter(hot, np.int64))
+    if len(hot) < _HOT_DIGESTS:
+        is_hot |= counts >= _HOT_OCCURRENCES
+    for place, own in zip(earliest[is_hot], digests[earliest[is_hot]].tolist()):
+        rank = ranks[text[place]]
+        hot[own] = min(hot.get(own, rank), rank)
+        is_repeat[place] = hot[own] < rank
+
+    # A known repeat needs no comparison, so it gets a digest of its own that spreads it.
+    spread = scramble(scramble(block["doc_id"].to_numpy())[text] ^ digests.view(np.uint64))
+    start, size = _offsets(words, text, first, last)
+    return (
+        block.select(_ORDER)
+        .take(text)
+        .append_column("digest", pa.array(np.where(is_repeat, spread.view(np.int64), digests)))
+        .append_column("is_repeat", pa.array(is_repeat))
+        .append_column("start", pa.array(start, pa.int32()))
+        .append_column("size", pa.array(size, pa.int32()))
+    )
+
+
+def _offsets(
+    words: Words, text: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give runs of words their start and size in code points, with the white space after them."""
     # Bytes that continue a UTF-8 sequence are no code points.
     continuations = np.flatnonzero(words.data >> 6 == 2)
 
@@ -148,13 +178,7 @@ def _digests(block: pa.RecordBatch, unit: str, min_words: int) -> pa.RecordBatch
     next_word = np.append(words.starts, len(words.data))[last]
     start = code_points(words.starts[first])
     end = code_points(np.minimum(next_word, words.byte_bounds[text + 1]))
-    return (
-        block.drop_columns("text")
-        .take(text)
-        .append_column("digest", pa.array(digests.view(np.int64), mask=is_repeat))
-        .append_column("start", pa.array(start - code_points(words.byte_bounds)[text], pa.int32()))
-        .append_column("size", pa.array(end - start, pa.int32()))
-    )
+    return start - code_points(words.byte_bounds)[text], end - start
 
 
 def _passages(
