@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from floodpulse.llm.near_dedup.linking import BUCKETS, combined_buckets, groups_sharing_buckets
 from floodpulse.llm.near_dedup.shingles import Similarity, shingle_sets
-from floodpulse.llm.words import bounds_of, ranges, scramble, text_blocks
+from floodpulse.llm.words import bounds_of, ranges, text_blocks
+from floodpulse.operators.hashing import scramble
 from floodpulse.operators.joins import attach
 
 _DOCUMENTS_AT_ONCE = 2000

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from floodpulse.errors import InputError
 from floodpulse.llm.frames import whole_text
 from floodpulse.llm.tokenization import TOKEN_ID, shared_text_encoder
-from floodpulse.llm.words import bounds_of, owners, ranges, scramble, text_blocks, utf8_bytes
+from floodpulse.llm.words import bounds_of, owners, ranges, text_blocks, utf8_bytes
+from floodpulse.operators.hashing import scramble
 from floodpulse.operators.joins import attach
 from floodpulse.operators.ordering import with_running_total
 from floodpulse.storage import materialize

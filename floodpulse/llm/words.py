@@ -59,14 +59,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Map 64-bit numbers one to one onto random-looking ones (the SplitMix64 generator's step)."""
-    values = values.astype(np.uint64) + _ODD_FACTOR
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """Hash each string to 64 bits."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
