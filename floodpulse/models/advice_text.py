@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
+    HashingTF,
     IndexToString,
     Normalizer,
     RegexTokenizer,
@@ -18,19 +17,21 @@ from pyspark.sql import functions as F
 
 from floodpulse import labels
 from floodpulse.models import Fit, fit_if_possible, fit_kmeans
-from floodpulse.operators.counting import share_of_group
+from floodpulse.operators.counting import place_by_count, share_of_group
+from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import segment
 from floodpulse.plans.alerts import UNPLACED, recommended_actions
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize
 
 NO_THEME = "sem tema"
+OTHER_THEMES = "outros temas"
 
 _WORD = r"[\p{L}\p{M}]+"
-_VOCABULARY_SIZE = 20_000
 
-# To hint at a level, a word must occur in this share of the analyses. Rarer ones are mostly names.
-_MIN_TEXT_SHARE = 0.02
+# Every word is hashed into one of this many features, so none is ever left out.
+_FEATURES = 1 << 16
+_PENALTY_EXAMPLES = 4
 
 # An action opens with an infinitive and ends with a deadline. Neither says what is needed.
 _OPENING_VERB = r"(?U)\A\W*\w+[aeio]r\b"
@@ -42,32 +43,26 @@ _DEADLINE_WORDS = (
 
 _WORDS_IN_THEME_NAME = 2
 
+# A word is typical of a theme if this share of the theme's actions have it.
+_TYPICAL_SHARE = 0.05
 
-def _level_classifier(levels: list[str]) -> Pipeline:
+
+def _level_classifier(levels: list[str], penalty: float) -> Pipeline:
+    text = "analise_situacional"
     return Pipeline(
         stages=[
-            # The end of a text counts as a word, so that the vocabulary is never empty.
-            RegexTokenizer(
-                inputCol="analise_situacional",
-                outputCol="words",
-                pattern=rf"{_WORD}|\z",
-                gaps=False,
-                minTokenLength=0,
-            ),
-            CountVectorizer(
-                inputCol="words",
-                outputCol="features",
-                vocabSize=_VOCABULARY_SIZE,
-                minDF=_MIN_TEXT_SHARE,
+            RegexTokenizer(inputCol=text, outputCol="words", pattern=_WORD, gaps=False),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
+            LogisticRegression(
+                family="multinomial", regParam=penalty, standardization=False, maxIter=30
             ),
-            NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="predicted_level", labels=levels),
         ]
     )
 
 
 def infer_alert_level(parsed: DataFrame, settings: Settings = DEFAULTS) -> Fit:
-    """Predict each reply's alert level from its written analysis alone, by naive Bayes.
+    """Predict each reply's alert level from its written analysis alone, by logistic regression.
 
     Replies with a valid level form the ``train`` subset, or from ``settings.holdout_from`` on the
     ``test`` subset. The others are ``unlabelled``.
@@ -84,10 +79,15 @@ def infer_alert_level(parsed: DataFrame, settings: Settings = DEFAULTS) -> Fit:
         )
     )
     training = segment(texts, subset="train")
-    levels = sorted(training.agg(F.collect_set("stated_level")).first()[0])
+    seen_levels = F.sort_array(F.collect_set("stated_level"))
+    levels, examples = training.agg(seen_levels, F.count("*")).first()
     if levels:
         label = F.array_position(F.lit(levels), F.col("stated_level")) - 1
-        model = _level_classifier(levels).fit(training.withColumn("label", label))
+        # The penalty weighs as a few examples, however many there are, so rare words still count.
+        classifier = _level_classifier(levels, _PENALTY_EXAMPLES / examples)
+        model = classifier.fit(training.withColumn("label", label))
+        # The training summary holds the session, which cannot be sent to tasks with the model.
+        model.stages[-2]._java_obj.setSummary(texts.sparkSession._jvm.scala.Option.empty())
         predicted = model.transform(texts)
     else:
         model, predicted = None, texts.withColumn("predicted_level", F.lit(labels.LOW_ALERT))
@@ -102,8 +102,9 @@ def infer_alert_level(parsed: DataFrame, settings: Settings = DEFAULTS) -> Fit:
 def recommendation_themes(parsed: DataFrame, themes: int = 8) -> DataFrame:
     """Count recommended actions by municipality, season and theme, with an example of each.
 
-    Themes are k-means clusters of the actions' TF-IDF vectors, named after their heaviest words.
-    An action without any telling word has the theme ``sem tema``.
+    Themes are k-means clusters of the actions' hashed TF-IDF vectors, named after their most
+    typical words. An action that has none of its cluster's typical words goes to ``outros temas``,
+    and one without any telling word to ``sem tema``.
     """
     place = list(UNPLACED)
     ignored = [*StopWordsRemover.loadDefaultStopWords("portuguese"), *_DEADLINE_WORDS]
@@ -128,30 +129,49 @@ def recommendation_themes(parsed: DataFrame, themes: int = 8) -> DataFrame:
 
 
 def _with_theme(actions: DataFrame, themes: int) -> DataFrame:
+    has_words = F.size("words") > 0
+    needs = materialize(
+        actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count"))
+    )
+    clustered = materialize(_with_cluster(needs, themes))
+    typical = materialize(_typical_words(clustered))
+    ranked = typical.withColumn("place", place_by_count(["cluster"], "word", "weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    names = (
+        ranked.where(F.col("place") <= _WORDS_IN_THEME_NAME)
+        .groupBy("cluster")
+        .agg(F.array_join(in_order, ", ").alias("theme"))
+    )
+    each_word = clustered.select("words", "cluster", F.explode("words").alias("word"))
+    fitting = attach(each_word, typical, ["cluster", "word"], "semi").drop("word").distinct()
+    themed = attach(actions, attach(fitting, names, ["cluster"]), ["words"])
+    fallback = F.when(has_words, OTHER_THEMES).otherwise(NO_THEME)
+    return themed.withColumn("theme", F.coalesce("theme", fallback))
+
+
+def _with_cluster(needs: DataFrame, themes: int) -> DataFrame:
     tf_idf = Pipeline(
         stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_VOCABULARY_SIZE),
+            HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES),
             IDF(inputCol="counts", outputCol="weights"),
             Normalizer(inputCol="weights", outputCol="features"),
         ]
     )
-    has_words = F.size("words") > 0
-    needs = materialize(
-        actions.where(has_words).groupBy("words").agg(F.sum("count").alias("count"))
-    )
     vectors = fit_if_possible(tf_idf, needs)
-    clusters = vectors and fit_kmeans(vectors.transform(needs), themes, weightCol="count")
-    if clusters:
-        vocabulary = np.array(vectors.stages[0].vocabulary)
-        names = [_theme_name(vocabulary, centre) for centre in clusters.clusterCenters()]
-        actions = clusters.transform(vectors.transform(actions))
-        name = F.get(F.lit(names), "prediction")
-    else:
-        name = F.array_join(F.slice(F.sort_array("words"), 1, _WORDS_IN_THEME_NAME), ", ")
-    return actions.withColumn("theme", F.when(has_words, name).otherwise(NO_THEME))
-
-
-def _theme_name(vocabulary: np.ndarray, centre: np.ndarray) -> str:
-    """List a cluster's heaviest words, with equal weights in alphabetical order."""
-    heaviest = np.lexsort((vocabulary, -centre))[:_WORDS_IN_THEME_NAME]
-    return ", ".join(vocabulary[heaviest[centre[heaviest] > 0]])
+    points = vectors and vectors.transform(needs)
+    clusters = points and fit_kmeans(points, themes, weightCol="count", predictionCol="cluster")
+    assigned = clusters.transform(points) if clusters else needs.withColumn("cluster", F.lit(0))
+    return assigned.select("words", "count", "cluster")
+
+
+def _typical_words(clustered: DataFrame) -> DataFrame:
+    """Weigh each cluster's typical words by their actions, and by how few are in other clusters."""
+    sizes = clustered.groupBy("cluster").agg(F.sum("count").alias("size"))
+    counts = (
+        clustered.select("cluster", "count", F.explode("words").alias("word"))
+        .groupBy("cluster", "word")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("weight", F.col("count") * share_of_group("count", ["word"]))
+    )
+    is_typical = F.col("count") >= _TYPICAL_SHARE * F.col("size")
+    return attach(counts, sizes, ["cluster"]).where(is_typical).select("cluster", "word", "weight")

@@ -217,3 +217,23 @@ def test_themes_account_for_every_action(tables):
     themes = tables.run(predictions.recommendation_themes).toPandas()
     assert themes["actions"].sum() == len(stated_rows(tables.folder, "recommended_actions"))
     np.testing.assert_allclose(themes.groupby(["municipality", "season"])["share"].sum(), 1)
+
+
+def invented_word(number: int) -> str:
+    return "".join(chr(ord("k") + int(digit)) for digit in f"{number:05d}") + "x"
+
+
+def test_a_rare_word_can_decide_the_alert_level(spark, raw_folder):
+    examples = [("rio calmo", "Baixo")] * 1000 + [("rio calmo cólera", "Alto")] * 15
+    examples.append(("rio calmo com cólera", None))
+    answers = [{"analise_situacional": text, "nivel_alerta": level} for text, level in examples]
+    rows = predictions.infer_alert_level(spark, raw_folder(model_replies=made_up_replies(*answers)))
+    assert rows_of(rows.where("subset = 'unlabelled'"), "predicted_level") == [("Alto",)]
+
+
+def test_a_frequent_action_keeps_its_theme_among_very_many_words(spark, raw_folder):
+    words = [invented_word(number) for number in range(21_000)]
+    scattered = [" ".join(words[start : start + 100]) for start in range(0, len(words), 50)]
+    replies = made_up_replies({"recomendacoes_prioritarias": scattered + ["Repor cloro."] * 1000})
+    themes = predictions.recommendation_themes(spark, raw_folder(model_replies=replies))
+    assert dict(rows_of(themes, "theme", "actions"))["cloro"] == 1000
