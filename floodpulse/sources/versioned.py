@@ -1,15 +1,17 @@
 """Parquet tables that grow in numbered versions, for jobs that must survive a stop.
 
-Each version is a folder of its own and counts only once Spark has marked it complete. A stopped
-write is therefore invisible, and writing a version again has no further effect. Every so often a
-version holds the whole table instead of a change, so readers never open more than a few folders.
-Folders before the newest such snapshot are no longer read and may be archived.
+Each version is a folder of its own, with a subfolder for each partition that it changes. It counts
+only once its manifest is written, which lists the folders that then make up each partition. A
+stopped write is therefore invisible, and writing a version again has no further effect. A partition
+that has gathered many folders is merged into one when it next changes, so neither a reader nor a
+writer pays for partitions that it does not touch. Folders that the newest manifest does not list
+may be archived.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,21 +24,28 @@ from floodpulse.operators.joins import attach
 
 INSERTED, REVISED, UNTOUCHED = "inserted", "revised", "untouched"
 
-_COMPLETE_FOLDER = re.compile(r"(?P<path>.*/(?P<version>\d+)-(?P<kind>changes|snapshot))/_SUCCESS")
+_PART = "table_part"
+_ONLY_PART = "all"
 
 
 class AppendTable:
-    """A table to which each version adds rows. Every row carries the ``version`` that wrote it."""
+    """A table to which each version adds rows. Every row carries the ``version`` that wrote it.
 
-    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = 32) -> None:
+    ``partition`` names a column of months or whole numbers, never null, that has few values.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str | None = None, merge_every: int = 32
+    ) -> None:
         self.spark = spark
         self.path = path
-        self._snapshot_every = snapshot_every
-        self._schema: StructType | None = None
+        self._partition = partition
+        self._merge_every = merge_every
 
     def last_version(self) -> int | None:
         """Return the newest complete version; ``None`` if nothing is stored yet."""
-        return max((int(folder["version"]) for folder in self._folders()), default=None)
+        manifest = self._manifest(None)
+        return manifest and manifest["version"]
 
     def next_version(self) -> int:
         """Return the number of the version to write next."""
@@ -45,77 +54,117 @@ class AppendTable:
 
     def commit(self, rows: DataFrame, version: int) -> DataFrame:
         """Store a version's rows and return a scan of them."""
-        stamped = rows.withColumn("version", F.lit(version).cast("long"))
-        self._schema = stamped.schema
-        kind = "changes"
-        if len(self._live_paths(version - 1)) >= self._snapshot_every:
-            kind, stamped = "snapshot", self._compact(self.log(version - 1).unionByName(stamped))
-        path = f"{self.path}/{version:010d}-{kind}"
-        storage.write_table(stamped, path)
-        return self._scan([path]).where(F.col("version") == version).drop("version")
-
-    def log(self, through: int | None = None) -> DataFrame:
-        """Return the stored rows with their ``version``, up to a version or else all."""
-        paths = self._live_paths(through)
-        if not paths:
+        stamped, name = rows.withColumn("version", F.lit(version).cast("long")), f"{version:010d}"
+        folders = (self._manifest(version - 1) or {}).get("folders", {})
+        changed = self._write(stamped, name)
+        for part, folder in changed.items():
+            folders.setdefault(part, []).append(folder)
+
+        if crowded := [part for part in changed if len(folders[part]) > self._merge_every]:
+            scattered = [folder for part in crowded for folder in folders.pop(part)]
+            merged = self._write(self._compact(self._scan(scattered, stamped.schema)), f"m{name}")
+            folders |= {part: [folder] for part, folder in merged.items()}
+
+        manifest = {"version": version, "schema": stamped.schema.jsonValue(), "folders": folders}
+        storage.write_note(self.spark, f"{self.path}/{name}/_manifest.json", json.dumps(manifest))
+        return self._scan(list(changed.values()), rows.schema)
+
+    def log(self, through: int | None = None, parts: Iterable | None = None) -> DataFrame:
+        """Return the rows with their ``version``, up to one and in some partitions, or else all."""
+        manifest = self._manifest(through)
+        if manifest is None:
             raise MissingInputError(f"nothing is stored at {self.path} yet")
-        return self._scan(paths)
+        folders = manifest["folders"]
+        wanted = folders if parts is None else folders.keys() & map(str, parts)
+        schema = StructType.fromJson(manifest["schema"])
+        return self._scan([folder for part in wanted for folder in folders[part]], schema)
+
+    def read(self, through: int | None = None, parts: Iterable | None = None) -> DataFrame:
+        """Return the table, or some partitions, as of a version or else the newest."""
+        return self._compact(self.log(through, parts)).drop("version", "is_live")
 
-    def read(self) -> DataFrame:
-        """Return the table as of its newest complete version."""
-        return self._compact(self.log()).drop("version")
+    def matching(self, keys: DataFrame, version: int, parts: Iterable | None = None) -> DataFrame:
+        """Return, as of a version, the rows that equal a row of ``keys`` in all its columns.
 
-    def matching(self, keys: DataFrame, version: int) -> DataFrame:
-        """Return, as of a version, the rows that equal a row of ``keys`` in all its columns."""
-        rows = self.log(version)
+        Only the partitions in ``parts`` are opened, or without it those that ``keys`` names.
+        """
+        rows = self.log(version, self._parts_of(keys) if parts is None else parts)
         found = attach(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
-        return self._compact(found)
+        return self._compact(found).drop("is_live")
 
     def _compact(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _folders(self) -> list[re.Match]:
-        markers = storage.glob(self.spark, f"{self.path}/*/_SUCCESS")
-        return [folder for folder in map(_COMPLETE_FOLDER.fullmatch, markers) if folder]
+    def _parts_of(self, rows: DataFrame) -> list | None:
+        return self._partition and rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def _live_paths(self, through: int | None) -> list[str]:
-        paths: list[str] = []
-        for folder in self._folders():
-            if through is not None and int(folder["version"]) > through:
-                break
-            if folder["kind"] == "snapshot":
-                paths.clear()
-            paths.append(folder["path"])
-        return paths
+    def _write(self, rows: DataFrame, name: str) -> dict[str, str]:
+        """Write rows into a folder, and return the subfolder of each partition that has any."""
+        if not self._partition:
+            storage.write_table(rows, f"{self.path}/{name}")
+            return {_ONLY_PART: name}
+        gathered = rows.withColumn(_PART, F.col(self._partition)).hint("rebalance", _PART)
+        storage.write_table(gathered, f"{self.path}/{name}", [_PART])
+        written = storage.glob(self.spark, f"{self.path}/{name}/{_PART}=*")
+        parts = (folder.rpartition("=")[2] for folder in written)
+        return {part: f"{name}/{_PART}={part}" for part in parts}
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*paths)
+    def _manifest(self, through: int | None) -> dict | None:
+        """Return the newest complete manifest, up to a version or else of all."""
+        if through is None:
+            begun = storage.glob(self.spark, f"{self.path}/[0-9]*")
+            through = int(begun[-1].rpartition("/")[2]) if begun else -1
+        paths = (f"{self.path}/{number:010d}/_manifest.json" for number in range(through, -1, -1))
+        return next(filter(None, (storage.read_record(self.spark, path) for path in paths)), None)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{own}" for own in folders))
 
 
 class UpsertTable(AppendTable):
-    """A table in which each version inserts or replaces rows by key."""
+    """A table in which each version inserts, replaces or removes rows by key.
+
+    A key must always fall in the same partition.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition: str | None = None,
+        merge_every: int = 32,
     ) -> None:
-        super().__init__(spark, path, snapshot_every)
+        super().__init__(spark, path, partition, merge_every)
         self.key = tuple(key)
 
+    def commit(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
+        """Store a version's rows and return a scan of them. Other keys in ``removed`` go."""
+        changes = rows.withColumn("is_live", F.lit(True))
+        if removed is not None:
+            gone = removed.select(*self.key, F.lit(False).alias("is_live"))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        return super().commit(changes, version).where("is_live").drop("is_live")
+
     def with_change(self, rows: DataFrame, version: int) -> DataFrame:
         """Add ``change`` to rows that a version wrote: ``inserted`` or ``revised``."""
-        if not self._live_paths(version - 1):
-            return rows.withColumn("change", F.lit(INSERTED))
-        earlier = self.log(version - 1).select(*self.key, F.lit(REVISED).alias("change")).distinct()
-        return rows.join(earlier, list(self.key), "left").select(
-            *rows.columns, F.coalesce("change", F.lit(INSERTED)).alias("change")
-        )
+        return self._with_change(rows, version, self._parts_of(rows))
 
     def read_with_changes(self) -> DataFrame:
         """Return the table, with what its newest version did to each row in ``change``."""
         rows, newest = self._compact(self.log()), self.last_version()
         change = F.when(F.col("version") == newest, F.col("change")).otherwise(UNTOUCHED)
-        return self.with_change(rows, newest).withColumn("change", change).drop("version")
+        changed = self._with_change(rows, newest, None).withColumn("change", change)
+        return changed.drop("version", "is_live")
+
+    def _with_change(self, rows: DataFrame, version: int, parts: list | None) -> DataFrame:
+        if self._manifest(version - 1) is None:
+            return rows.withColumn("change", F.lit(INSERTED))
+        earlier = self.log(version - 1, parts).select(*self.key, "version", "is_live")
+        known = self._compact(earlier).select(*self.key, F.lit(REVISED).alias("change"))
+        return rows.join(known, list(self.key), "left").select(
+            *rows.columns, F.coalesce("change", F.lit(INSERTED)).alias("change")
+        )
 
     def _compact(self, rows: DataFrame) -> DataFrame:
-        return dedupe_by_key(rows, self.key, ["version"], keep="last")
+        return dedupe_by_key(rows, self.key, ["version", "is_live"], keep="last").where("is_live")

@@ -35,8 +35,8 @@ def test_a_failed_version_is_invisible_and_a_repeated_one_counts_once(spark, tmp
     assert rows_of(table.read()) == [("a", 1), ("b", 2)]
 
 
-def test_snapshots_keep_the_rows_and_bound_the_folders_read(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def test_merges_keep_the_rows_and_bound_the_folders_read(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], merge_every=2)
     for version in range(5):
         written = table.commit(entries(spark, latest=version, **{f"k{version}": 0}), version)
         assert rows_of(written) == [(f"k{version}", 0), ("latest", version)]
@@ -45,4 +45,25 @@ def test_snapshots_keep_the_rows_and_bound_the_folders_read(spark, tmp_path):
         ("k4", 0, "inserted"),
         ("latest", 4, "revised"),
     ]
-    assert all("4-snapshot" in file for file in table.log().inputFiles())
+    assert all("m0000000004" in file for file in table.log().inputFiles())
+
+
+def test_a_change_reads_and_merges_only_its_own_partition(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], partition="key", merge_every=1)
+    table.commit(entries(spark, a=1, b=2), 0)
+    # Damaged on purpose: the other partition's files must never be opened.
+    for file in tmp_path.glob("*/*=b/*.parquet"):
+        file.write_bytes(b"unreadable")
+    written = table.commit(entries(spark, a=3), 1)
+    assert rows_of(table.matching(written.select("key"), 1)) == [("a", 3, 1)]
+    assert rows_of(table.with_change(written, 1)) == [("a", 3, "revised")]
+
+
+def test_removed_keys_go_unless_the_same_version_writes_them(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], partition="key", merge_every=1)
+    table.commit(entries(spark), 0)
+    assert rows_of(table.read()) == []
+    table.commit(entries(spark, a=1, b=2, c=3), 1)
+    table.commit(entries(spark, a=4), 2, removed=entries(spark, a=0, b=0))
+    assert rows_of(table.read()) == [("a", 4), ("c", 3)]
+    assert rows_of(table.read(through=1)) == [("a", 1), ("b", 2), ("c", 3)]
