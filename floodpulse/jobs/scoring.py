@@ -10,15 +10,15 @@ from floodpulse.models.chat import load_transformers_model
 from floodpulse.operators.generation import ModelLoader
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import scoring
-from floodpulse.plans.replies import with_parsed_reply
 from floodpulse.reporting import Counters
-from floodpulse.schemas import META
+from floodpulse.schemas import META, RAW_TABLES
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.json_records import write_results
-from floodpulse.sources.versioned import AppendTable
-from floodpulse.storage import materialize
+from floodpulse.storage import is_complete, materialize
 from floodpulse.workspace import Workspace
 
+_COMMITTED_REPLIES = "final/committed_replies"
+
 
 def read_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Read prompt JSON lines, fill in metadata defaults and mark which lines can run."""
@@ -54,9 +54,8 @@ def _checked_prompts(work: Workspace) -> DataFrame:
 
 
 def _publish(work: Workspace, answered: DataFrame) -> DataFrame:
-    """Store the replies for the alert jobs, and their parsed results as JSON."""
-    work.save(scoring.as_stored_replies(answered), workspace.REPLIES)
-    results = with_parsed_reply(answered)
+    """Parse the replies once, store them for the alert jobs, and write the results as JSON."""
+    results = work.save(scoring.as_stored_results(answered), workspace.REPLIES).select("result.*")
     write_results(results, work.path("final/results"))
     return results
 
@@ -70,10 +69,12 @@ def generate_model_advice(
 ) -> DataFrame:
     """Have a chat model answer every runnable prompt, and store the parsed results as JSON.
 
-    ``limit`` stops after that many prompts, for a trial.
+    ``limit`` stops after that many prompts, for a trial. Replies are committed slice by slice, so
+    after a stop neither this job nor :func:`resume_scoring` asks for those again.
     """
     work = Workspace(spark, data_dir, settings)
-    return _publish(work, scoring.ask_model(_checked_prompts(work), load_model, settings, limit))
+    prompts, folder = _checked_prompts(work), work.path(_COMMITTED_REPLIES)
+    return _publish(work, scoring.ask_model(prompts, load_model, settings, limit, folder))
 
 
 def resume_scoring(
@@ -84,14 +85,15 @@ def resume_scoring(
 ) -> DataFrame:
     """Finish a stopped scoring run: keep its replies and ask the model only for the rest.
 
-    Old and new replies go into one store, one per prompt id, so a further restart asks nothing.
+    It keeps the replies in ``model_replies``, if there are any, and those that an earlier run
+    committed. The results hold one reply per prompt id, and a further restart asks nothing.
     """
     work = Workspace(spark, data_dir, settings)
-    stored_replies = work.raw("model_replies")
+    was_published = settings.use_stored and is_complete(spark, work.path(workspace.REPLIES))
+    if work.has("model_replies") or was_published:
+        stored = work.raw("model_replies")
+    else:
+        stored = spark.createDataFrame([], RAW_TABLES["model_replies"].schema)
     wanted = scoring.first_line_per_id(_checked_prompts(work))
-    store = AppendTable(spark, work.path("final/resumed_replies"))
-    version = store.next_version()
-    if version:
-        wanted = wanted.join(store.read(), "id", "anti")
-    store.commit(scoring.complete_replies(wanted, stored_replies, load_model, settings), version)
-    return _publish(work, store.read())
+    folder = work.path(_COMMITTED_REPLIES)
+    return _publish(work, scoring.complete_replies(wanted, stored, load_model, settings, folder))

@@ -12,6 +12,7 @@ from floodpulse.operators.generation import ModelLoader, batch_generate, chat_me
 from floodpulse.operators.joins import attach_next_event
 from floodpulse.operators.ordering import first_n
 from floodpulse.operators.shaping import drop_incomplete, evaluate_once, segment
+from floodpulse.plans.replies import with_parsed_reply
 from floodpulse.schemas import META
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize
@@ -72,22 +73,28 @@ def ask_model(
     load_model: ModelLoader,
     settings: Settings = DEFAULTS,
     limit: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Get a ``reply`` and its ``replied_at`` for every runnable line, or the first ``limit``."""
+    """Get a ``reply`` and its ``replied_at`` for every runnable line, or the first ``limit``.
+
+    Replies are committed to ``folder`` as they come, and those that it holds are reused.
+    """
     runnable = filter_runnable(prompts).select(*PROMPT_COLUMNS)
     if limit:
         runnable = first_n(runnable, "line_no", limit, "case_no").drop("case_no")
-    return batch_generate(runnable, "line_no", load_model, settings.generation)
+    return batch_generate(runnable, "line_no", load_model, settings.generation, folder)
 
 
-def as_stored_replies(answered: DataFrame) -> DataFrame:
-    """Give answered lines the columns of ``model_replies``, which the alert jobs read."""
-    return answered.select(
+def as_stored_results(answered: DataFrame) -> DataFrame:
+    """Parse answered lines into a struct ``result``, beside the columns of ``model_replies``."""
+    parsed = with_parsed_reply(answered.withColumn("text", F.col("reply")))
+    return parsed.select(
         F.col("line_no").alias("reply_id"),
         F.col("id").alias("prompt_id"),
         F.struct(*META.names).alias("meta"),
-        "reply",
+        F.col("text").alias("reply"),
         "replied_at",
+        F.struct(*parsed.drop("text").columns).alias("result"),
     )
 
 
@@ -98,22 +105,27 @@ def first_line_per_id(prompts: DataFrame) -> DataFrame:
 
 
 def complete_replies(
-    wanted: DataFrame, stored: DataFrame, load_model: ModelLoader, settings: Settings = DEFAULTS
+    wanted: DataFrame,
+    stored: DataFrame,
+    load_model: ModelLoader,
+    settings: Settings = DEFAULTS,
+    folder: str | None = None,
 ) -> DataFrame:
-    """Give each wanted prompt a ``reply``: its latest stored one, or else a new one from the model.
+    """Give each wanted prompt a ``reply``: its latest stored one, or else one from the model.
 
-    ``origin`` tells which. A stored null is no reply, but stored empty text is.
+    ``origin`` tells which. A stored null is no reply, but stored empty text is. The model's replies
+    are committed to ``folder`` as they come, and those that it holds are reused.
     """
     answered = drop_incomplete(stored, ["prompt_id", "reply"]).select(
         F.col("prompt_id").alias("id"), "replied_at", "reply_id", "reply"
     )
     latest = dedupe_by_key(answered, ["id"], ["replied_at", "reply_id"], keep="last")
     matched = materialize(wanted.join(latest, "id", "left"))
-    unanswered = matched.where(F.isnull("reply")).drop("reply", "replied_at")
-    fresh = batch_generate(unanswered, "line_no", load_model, settings.generation)
+    unanswered = matched.where(F.isnull("reply")).select(*PROMPT_COLUMNS)
+    fresh = batch_generate(unanswered, "line_no", load_model, settings.generation, folder)
     kept = drop_incomplete(matched, ["reply"]).drop("prompt")
     return kept.withColumn("origin", F.lit(STORED)).unionByName(
-        fresh.withColumn("origin", F.lit(SCORED))
+        fresh.withColumn("origin", F.lit(SCORED)), allowMissingColumns=True
     )
 
 
@@ -126,8 +138,7 @@ def turnaround(queued: DataFrame, replies: DataFrame, patience_micros: int) -> D
     wait = F.col("next_event.micros") - F.col("micros")
     in_time = F.coalesce(wait <= patience_micros, F.lit(False))
     return matched.select(
-        "line_no",
-        "id",
+        *queued.drop("micros").columns,
         F.when(in_time, F.col("next_event.reply_id")).alias("reply_id"),
         F.when(in_time, wait).alias("wait_micros"),
         (~in_time).alias("timed_out"),

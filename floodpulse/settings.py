@@ -56,6 +56,8 @@ class Generation:
     Attributes:
         batch_size: Prompts that the model answers in one call.
         prompts_per_task: Prompts in one Spark task, and so the most that a lost task can cost.
+        concurrent_models: Tasks that answer at a time, each with a loaded model; by default one
+            per core. Their replies are committed together.
     """
 
     model: str = "medical-chat-model"
@@ -65,6 +67,7 @@ class Generation:
     do_sample: bool = True
     batch_size: int = 16
     prompts_per_task: int = 5000
+    concurrent_models: int | None = None
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,10 @@ class Settings:
         use_stored: Read dimensions, facts and the monitoring table from ``output_dir``
             instead of deriving them from the raw tables again.
         use_landed: Read admissions and production from the extracts landed in ``output_dir``,
-            limited to those that ``extracts`` selects.
+            limited to those that ``extracts`` selects, and the registry too if one has landed.
+        registry_snapshot: Month, as ``YYYY-MM``, of the landed registry to use; by default the
+            newest that is complete.
+        overlay_dir: Folder of raw tables that take the place of those in the input folder.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
         stream_partitions: Partitions of a new stream's state, which are fixed at its first start;
@@ -103,6 +109,8 @@ class Settings:
     output_dir: str | None = None
     use_stored: bool = False
     use_landed: bool = False
+    registry_snapshot: str | None = None
+    overlay_dir: str | None = None
     inbox_dir: str | None = None
     files_per_batch: int | None = None
     stream_partitions: int | None = None
