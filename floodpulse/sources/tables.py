@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from floodpulse import storage
 from floodpulse.errors import MissingInputError
@@ -20,6 +23,20 @@ Reader = Callable[[SparkSession, str], DataFrame]
 # Some outpatient deliveries put this before every column name.
 COLUMN_PREFIX = "PA_"
 
+# What a stream's error says between the name of a file and the columns that it lacks.
+LACKS_COLUMNS = " lacks required columns: "
+
+# Spark would skip a file that is dated a week before the newest one, as a moved file often is.
+_ANY_AGE = "36500d"
+
+_STAND_INS = {
+    "string": "'<no such column>'",
+    "bigint": "-9223372036854775807L",
+    "boolean": "false",
+    "date": "DATE'9999-12-30'",
+    "timestamp": "TIMESTAMP'9999-12-30 01:02:03Z'",
+}
+
 # The ending and reader of each table's delivered form.
 _DELIVERED_AS: dict[str, tuple[str, Reader]] = {
     "admissions": (".csv", read_raw_csv),
@@ -70,8 +87,46 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that land in a folder, under a raw table's declared schema."""
-    reader = spark.readStream.schema(RAW_TABLES[name].schema).option("recursiveFileLookup", True)
+    """Follow the Parquet files that land in a folder, under a raw table's declared schema.
+
+    A file is read whatever its date, and its column names may have the ``PA_`` prefix. One that
+    lacks a required column fails its batch by name, and is read again once it has been repaired.
+    """
+    layout = RAW_TABLES[name]
+    # Spark gives a column that a file lacks its "existence default", which tells it from a null.
+    stand_ins = {field.name: _stand_in(field.dataType) for field in layout.schema}
+    spellings = T.StructType(
+        [
+            T.StructField(prefix + field.name, field.dataType, True, {"EXISTS_DEFAULT": stand_in})
+            for field, stand_in in zip(layout.schema, stand_ins.values())
+            for prefix in ("", COLUMN_PREFIX)
+        ]
+    )
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+
+    def spelled(column: str) -> list[tuple[Column, Column]]:
+        values = F.col(column), F.col(COLUMN_PREFIX + column)
+        return [(~value.eqNullSafe(F.expr(stand_ins[column])), value) for value in values]
+
+    needs = [(column,) for column in layout.required] + ([layout.one_of] if layout.one_of else [])
+    lacking = [
+        F.when(~reduce(or_, (has for one in need for has, _ in spelled(one))), " or ".join(need))
+        for need in needs
+    ]
+    complaint = F.concat("_metadata.file_path", F.lit(LACKS_COLUMNS), F.concat_ws(", ", *lacking))
+    is_usable = F.when(F.coalesce(*lacking).isNull(), True).otherwise(F.raise_error(complaint))
+    values = (
+        F.coalesce(*(F.when(has, value) for has, value in spelled(column))).alias(column)
+        for column in layout.schema.names
+    )
+    return reader.schema(spellings).parquet(inbox).where(is_usable).select(*values)
+
+
+def _stand_in(kind: T.DataType) -> str:
+    """Return SQL for a value of a type that no delivery holds."""
+    if isinstance(kind, T.StructType):
+        members = ", ".join(f"'{field.name}', {_stand_in(field.dataType)}" for field in kind)
+        return f"named_struct({members})"
+    return _STAND_INS[kind.simpleString()]

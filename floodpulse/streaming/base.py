@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from floodpulse.errors import MissingColumnError
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.tables import LACKS_COLUMNS
+from floodpulse.storage import scratch_scope
 
 # Process everything that has arrived, then stop.
 CATCH_UP = {"availableNow": True}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_REFUSED_FILE = re.compile(rf"\w+:/\S+{LACKS_COLUMNS}\w+((, | or )\w+)*")
+
 
 class StreamJob:
     """A streaming job that keeps its state in one folder, and carries on from it when restarted.
@@ -42,7 +49,12 @@ class StreamJob:
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Pass each batch's new or changed rows, and the batch's number, to ``handle``."""
-        writer = self._writer(stream, name).outputMode("update").foreachBatch(handle)
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                handle(batch, number)
+
+        writer = self._writer(stream, name).outputMode("update").foreachBatch(handle_and_tidy)
         # A query copies the session's options as it starts, and has no option of its own for this.
         usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
         self.spark.conf.set(_SHUFFLE_PARTITIONS, self.settings.stream_partitions or usual)
@@ -58,6 +70,10 @@ def await_all(*queries: StreamingQuery) -> None:
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
+    except StreamingQueryException as error:
+        if refusal := _REFUSED_FILE.search(str(error)):
+            raise MissingColumnError(refusal[0]) from error
+        raise
     finally:
         for query in running:
             query.stop()

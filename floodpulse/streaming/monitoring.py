@@ -1,30 +1,34 @@
-"""A stored monitoring table that takes in new and late records without a rebuild.
+"""A stored monitoring table that takes in new, late and corrected records without a rebuild.
 
 A late record can change a month's leading diagnosis, which a finished row does not hold enough to
-work out. So the store also keeps tallies: the summed measures of each facility, month and code.
-New records add tallies, and only the facility-months that they touch are rolled up again.
+work out. So the store also keeps tallies: the summed measures of each facility, month and code, by
+the extract or batch that they came from. New records add tallies, a corrected extract replaces its
+own, and only the facility-months that either touches are rolled up again.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from floodpulse import storage
 from floodpulse.errors import InputError
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import segment, union_extracts
-from floodpulse.plans import facts, rollups
+from floodpulse.operators.shaping import drop_incomplete, segment, union_extracts
+from floodpulse.plans import corrections, facts, rollups
+from floodpulse.plans.corrections import EXTRACT
 from floodpulse.plans.facts import ADMISSIONS, PRODUCTION
 from floodpulse.plans.monitoring import Lookups, monitoring_table
 from floodpulse.plans.rollups import KEY
 from floodpulse.schemas import EXTRACT_KEY
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.sources.versioned import AppendTable, UpsertTable
+from floodpulse.sources.versioned import UpsertTable
 from floodpulse.streaming.base import StreamJob
 
-_EXTRACT = ("source", *EXTRACT_KEY)
-_TALLY_KEY = ("source", *KEY, "diag_princ", "proc_id")
+_TALLY_KEY = ("origin", "source", *KEY, "diag_princ", "proc_id")
 _MEASURES = ("records", "numbered", "stay_days", "quantity")
 
 
@@ -34,7 +38,7 @@ def fact_measures(
     """Clean both facts, as tables or streams, into one set of measures with a ``source``."""
     admissions = rollups.admission_measures(facts.clean_admissions(raw_admissions, settings))
     production = rollups.production_measures(facts.clean_production(raw_production, settings))
-    wanted = {*EXTRACT_KEY, *_TALLY_KEY, *_MEASURES} - {"source"}
+    wanted = {*EXTRACT_KEY, *_TALLY_KEY, *_MEASURES} - {"origin", "source"}
     return union_extracts(
         [
             rows.select(F.lit(source).alias("source"), *(c for c in rows.columns if c in wanted))
@@ -44,28 +48,81 @@ def fact_measures(
 
 
 class MonitoringStore:
-    """The monitoring table in a folder, with what it takes to revise it."""
+    """The monitoring table in a folder, with what it takes to revise it.
+
+    Each version writes the table last. Until then readers see the version before, and running the
+    same version again replaces whatever a stopped attempt left.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.table = UpsertTable(spark, f"{folder}/table", KEY)
-        self._tallies = AppendTable(spark, f"{folder}/tallies")
-        self._extracts = AppendTable(spark, f"{folder}/extracts")
+        self.table = UpsertTable(spark, f"{folder}/table", KEY, "competencia")
+        self._tallies = UpsertTable(spark, f"{folder}/tallies", _TALLY_KEY, "competencia")
+        self._extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT)
         self._settings = settings
 
     def add(self, measures: DataFrame, lookups: Lookups, version: int) -> None:
-        """Count rows of :func:`fact_measures` as one version of the table.
+        """Count rows of :func:`fact_measures` as one version of the table."""
+        added = self._tally(measures.withColumn("origin", F.lit(f"batch {version}")), version)
+        self._roll_up(added, lookups, version)
+
+    def merge_extracts(
+        self,
+        raw_admissions: DataFrame,
+        raw_production: DataFrame,
+        lookups: Lookups,
+        revisions: DataFrame | None = None,
+    ) -> bool:
+        """Merge the whole extracts that are new or have changed, and tell whether there were any.
 
-        The table is written last. Until then readers see the version before, and running the same
-        version again replaces whatever a stopped attempt left.
+        ``revisions`` lists corrected extracts, empty ones too, with their ``revision``. Such an
+        extract is displaced only by a higher revision.
         """
+        version = self.table.next_version()
+        delivered = corrections.extract_summaries(raw_admissions, raw_production, revisions)
+        with storage.scratch_scope(self.table.spark):
+            merged = self._extracts.read(version - 1) if version else None
+            due = storage.materialize(corrections.extracts_due(delivered, merged))
+            # One row per system, state and month.
+            extracts = due.collect()
+            if any(extract[name] is None for extract in extracts for name in EXTRACT_KEY):
+                raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
+            if version and not extracts:
+                return False
+
+            origin = F.concat_ws(" ", *EXTRACT).alias("origin")
+            changed = due.where("differs").select(*EXTRACT, origin)
+            differing = [extract for extract in extracts if extract.differs]
+            is_due = F.col("extract_month").isin(list({row.extract_month for row in differing}))
+            measures = fact_measures(
+                raw_admissions.where(is_due), raw_production.where(is_due), self._settings
+            )
+            replaced = None
+            if old_months := {month for extract in differing for month in extract.months or ()}:
+                stale = self._tallies.matching(changed.select("origin"), version - 1, old_months)
+                replaced = storage.materialize(stale)
+            added = self._tally(attach(measures, changed, EXTRACT, "inner"), version, replaced)
+
+            tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("tallied"))
+            months = F.when(F.col("differs"), F.col("tallied")).otherwise(F.col("months"))
+            noted = due.select("*", origin).join(tallied, "origin", "left")
+            self._extracts.commit(noted.select(*delivered.columns, months.alias("months")), version)
+            self._roll_up(added, lookups, version, replaced)
+        return True
+
+    def _tally(
+        self, measures: DataFrame, version: int, replaced: DataFrame | None = None
+    ) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _MEASURES)
-        tallies = measures.groupBy(*_TALLY_KEY).agg(*sums).sortWithinPartitions("competencia")
-        touched = added = self._tallies.commit(tallies, version)
-        if version:
-            # Tallies are stored in month order, so naming the months lets the scan skip the rest.
-            months = added.agg(F.collect_set("competencia")).first()[0]
-            same_key = self._tallies.matching(added.select(*KEY), version)
-            touched = same_key.where(F.col("competencia").isin(months))
+        tallies = drop_incomplete(measures, KEY).groupBy(*_TALLY_KEY).agg(*sums)
+        return self._tallies.commit(tallies, version, replaced)
+
+    def _roll_up(
+        self, added: DataFrame, lookups: Lookups, version: int, replaced: DataFrame | None = None
+    ) -> None:
+        """Store anew the facility-months that gained or lost tallies. Those left without any go."""
+        emptied = replaced and replaced.select(*KEY).distinct()
+        keys = added.select(*KEY).union(emptied) if emptied else added.select(*KEY)
+        touched = storage.materialize(self._tallies.matching(keys, version)) if version else added
         admissions = facts.attach_diagnoses(segment(touched, source=ADMISSIONS), lookups.diagnoses)
         production = segment(touched, source=PRODUCTION)
         rows = monitoring_table(
@@ -75,49 +132,25 @@ class MonitoringStore:
             lookups.municipalities,
             self._settings,
         )
-        self.table.commit(rows, version)
-
-    def merge_extracts(
-        self, raw_admissions: DataFrame, raw_production: DataFrame, lookups: Lookups
-    ) -> bool:
-        """Merge the whole extracts that the store has not seen, and tell whether there were any."""
-        version = self.table.next_version()
-        delivered = union_extracts(
-            [
-                rows.select(F.lit(source).alias("source"), *EXTRACT_KEY)
-                for source, rows in ((ADMISSIONS, raw_admissions), (PRODUCTION, raw_production))
-            ]
-        ).distinct()
-        if version:
-            delivered = delivered.join(self._extracts.log(version - 1), list(_EXTRACT), "anti")
-        unseen = self._extracts.commit(delivered, version)
-        # One row per system, state and month.
-        extracts = unseen.collect()
-        if any(None in tuple(extract) for extract in extracts):
-            raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
-        if version and not extracts:
-            return False
-        in_new_month = F.col("extract_month").isin(list({row.extract_month for row in extracts}))
-        measures = fact_measures(
-            raw_admissions.where(in_new_month), raw_production.where(in_new_month), self._settings
-        )
-        self.add(attach(measures, unseen, _EXTRACT, "semi"), lookups, version)
-        return True
+        self.table.commit(rows, version, emptied)
 
 
 class MonitoringStream(StreamJob):
     """Keeps a :class:`MonitoringStore` up to date from streams of admissions and production."""
 
+    @cached_property
+    def _store(self) -> MonitoringStore:
+        return MonitoringStore(self.spark, self.folder, self.settings)
+
     def start(
         self, raw_admissions: DataFrame, raw_production: DataFrame, lookups: Lookups
     ) -> StreamingQuery:
         """Start revising the table after each batch of either stream."""
-        store = MonitoringStore(self.spark, self.folder, self.settings)
         measures = fact_measures(raw_admissions, raw_production, self.settings)
         return self._for_each_batch(
-            measures, "measures", lambda batch, version: store.add(batch, lookups, version)
+            measures, "measures", lambda batch, version: self._store.add(batch, lookups, version)
         )
 
     def read(self) -> DataFrame:
         """Return the monitoring table over all records read so far."""
-        return MonitoringStore(self.spark, self.folder, self.settings).table.read()
+        return self._store.table.read()

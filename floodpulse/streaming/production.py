@@ -12,6 +12,7 @@ from floodpulse.plans import facts, history, rollups
 from floodpulse.plans.rollups import KEY
 from floodpulse.schemas import PRODUCTION_FACT
 from floodpulse.sources.versioned import UpsertTable
+from floodpulse.storage import materialize
 from floodpulse.streaming.base import StreamJob
 
 
@@ -34,11 +35,16 @@ class DropAlertStream(StreamJob):
 
     @cached_property
     def _totals(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/totals", KEY)
+        return UpsertTable(self.spark, f"{self.folder}/totals", KEY, "competencia")
 
     @cached_property
     def _verdicts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/verdicts", KEY)
+        return UpsertTable(self.spark, f"{self.folder}/verdicts", KEY, "competencia")
+
+    @cached_property
+    def _calendars(self) -> UpsertTable:
+        """The months in which each facility has a total, which tell a month's neighbours."""
+        return UpsertTable(self.spark, f"{self.folder}/calendars", ["cnes"])
 
     def start(self, raw_production: DataFrame) -> StreamingQuery:
         """Start summing a stream of raw records per facility and month."""
@@ -50,15 +56,28 @@ class DropAlertStream(StreamJob):
     def _retest(self, changed_totals: DataFrame, version: int) -> None:
         """Test again each changed month, and the later months whose history it is part of."""
         changed = self._totals.commit(changed_totals, version)
-        months = self._totals.matching(changed.select("cnes"), version)
-        depth = self.settings.thresholds.history_rows
-        newest_input = F.max("version").over(history.facility_timeline().rowsBetween(-depth, 0))
-        verdicts = (
-            history.with_drops(months.withColumn("newest_input", newest_input), self.settings)
-            .where(F.col("newest_input") == version)
-            .select(*KEY, "total_producao_ap", "mean_production", "abrupt_drop")
+        known = changed.select(*KEY)
+        if version:
+            earlier = self._calendars.matching(changed.select("cnes"), version - 1)
+            known = known.union(earlier.select("cnes", F.explode("months")))
+        calendars = known.groupBy("cnes").agg(F.collect_set("competencia").alias("months"))
+
+        depth, timeline = self.settings.thresholds.history_rows, history.facility_timeline()
+        nearby = materialize(
+            self._calendars.commit(calendars, version)
+            .select("cnes", F.explode("months").alias("competencia"))
+            .join(changed.select(*KEY, F.lit(True).alias("changed")), list(KEY), "left")
+            .select(
+                *KEY,
+                F.max("changed").over(timeline.rowsBetween(-depth, 0)).alias("is_affected"),
+                F.max("changed").over(timeline.rowsBetween(-depth, depth)).alias("is_needed"),
+            )
+            .where("is_needed")
         )
-        self._verdicts.commit(verdicts, version)
+        months = self._totals.matching(nearby.select(*KEY), version).join(nearby, list(KEY))
+        verdicts = history.with_drops(months, self.settings).where("is_affected")
+        figures = ("total_producao_ap", "mean_production", "abrupt_drop")
+        self._verdicts.commit(verdicts.select(*KEY, *figures), version)
 
     def read(self) -> DataFrame:
         """Return the facility-months that are drops over all records read so far."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,6 +17,17 @@ from floodpulse.schemas import META
 from floodpulse.sources.versioned import AppendTable, UpsertTable
 from floodpulse.streaming.base import StreamJob
 
+_DAY_SECONDS = 86_400
+
+
+def _day(time: str) -> Column:
+    """Number the day of a timestamp, as the partition that its row is stored in."""
+    return F.coalesce(F.floor(F.unix_seconds(time) / _DAY_SECONDS), F.lit(0)).alias("day")
+
+
+def _moment(time: str) -> tuple[Column, Column]:
+    return F.unix_micros(time).alias("micros"), _day(time)
+
 
 class CurrentAlertStream(StreamJob):
     """Keeps each facility's newest alert, and sets aside the replies that cannot be parsed."""
@@ -27,13 +38,13 @@ class CurrentAlertStream(StreamJob):
 
     @cached_property
     def _unparsed(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/unparsed")
+        return AppendTable(self.spark, f"{self.folder}/unparsed", "day")
 
     def start(self, replies: DataFrame) -> tuple[StreamingQuery, StreamingQuery]:
         """Start one query for the alerts and one for the unparsed replies."""
         parsed = parse_replies(replies)
         unparsed = segment(parsed, parse_status=RAW).select(
-            "reply_id", "prompt_id", "replied_at", *META.names, "response_raw"
+            "reply_id", "prompt_id", "replied_at", *META.names, "response_raw", _day("replied_at")
         )
         return (
             self._for_each_batch(alerts.current_alerts(parsed), "alerts", self._alerts.commit),
@@ -46,7 +57,7 @@ class CurrentAlertStream(StreamJob):
 
     def unparsed(self) -> DataFrame:
         """Return the replies that were set aside, with their raw text."""
-        return self._unparsed.read()
+        return self._unparsed.read().drop("day")
 
 
 class ReplyHealthStream(StreamJob):
@@ -82,27 +93,27 @@ class TurnaroundStream(StreamJob):
     """Matches queued prompts with their replies, whichever of the two streams runs ahead.
 
     A stream-to-stream outer join would need a watermark and pair every prompt with every reply of
-    its id. Instead both streams are logged, and each batch matches anew the lines it could affect:
-    those with one of its ids that were queued within its time span, or in the hour before.
+    its id. Instead both streams are logged by day, and each batch matches anew the lines it could
+    affect: those with one of its ids that were queued within its time span, or in the hour before.
     """
 
     patience_micros = 60 * scoring.MINUTE_MICROS
 
     @cached_property
     def _events(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/events")
+        return AppendTable(self.spark, f"{self.folder}/events", "day")
 
     @cached_property
     def _outcomes(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/outcomes", ["line_no"])
+        return UpsertTable(self.spark, f"{self.folder}/outcomes", ["line_no"], "day")
 
     def start(self, prompt_lines: DataFrame, replies: DataFrame) -> StreamingQuery:
         """Start matching a stream of prompt lines with a stream of stored replies."""
         queued = scoring.filter_runnable(scoring.parse_prompt_lines(prompt_lines)).select(
-            "id", F.unix_micros("queued_at").alias("micros"), "line_no", "raw_line"
+            "id", *_moment("queued_at"), "line_no", "raw_line"
         )
         answered = drop_incomplete(replies, ["prompt_id"]).select(
-            F.col("prompt_id").alias("id"), F.unix_micros("replied_at").alias("micros"), "reply_id"
+            F.col("prompt_id").alias("id"), *_moment("replied_at"), "reply_id"
         )
         return self._for_each_batch(union_extracts([queued, answered]), "events", self._match)
 
@@ -110,11 +121,13 @@ class TurnaroundStream(StreamJob):
         added = self._events.commit(events, version)
         first, last = added.agg(F.min("micros"), F.max("micros")).fillna(0).first()
         time, patience = F.col("micros"), self.patience_micros
-        same_id = self._events.matching(added.select("id"), version).drop("version")
+        day_micros = _DAY_SECONDS * 1_000_000
+        days = range((first - patience) // day_micros, (last + patience) // day_micros + 1)
+        same_id = self._events.matching(added.select("id"), version, days).drop("version")
         nearby = same_id.where(time.between(first - patience, last + patience))
         lines = nearby.where(time <= last).unionByName(added.where(F.isnull("id")))
         outcomes = scoring.turnaround(
-            drop_incomplete(lines, ["line_no"]).select("line_no", "id", "micros"),
+            drop_incomplete(lines, ["line_no"]).select("line_no", "id", "micros", "day"),
             drop_incomplete(nearby, ["reply_id"]),
             patience,
         )
@@ -122,12 +135,11 @@ class TurnaroundStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Return each runnable line's first reply in time. One without any so far is timed out."""
-        return self._outcomes.read()
+        return self._outcomes.read().drop("day")
 
     def overdue_lines(self, now: datetime) -> DataFrame:
         """Return ``line_no`` and ``raw_line`` of unanswered lines whose time is up at ``now``."""
         waited = F.unix_micros(F.lit(now)) - F.col("micros")
-        expired = self._events.read().where(waited > self.patience_micros)
-        unanswered = self.read().where("timed_out")
-        lines = drop_incomplete(expired, ["line_no"]).select("line_no", "raw_line")
-        return lines.join(unanswered, "line_no", "semi")
+        unanswered = self._outcomes.read().where("timed_out").select("day", "line_no")
+        lines = self._events.matching(unanswered, self._outcomes.last_version())
+        return lines.where(waited > self.patience_micros).select("line_no", "raw_line")

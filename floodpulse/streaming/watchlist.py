@@ -16,6 +16,14 @@ from floodpulse.sources.versioned import INSERTED, AppendTable, UpsertTable
 from floodpulse.streaming.base import StreamJob
 
 _ALERT_KEY = ("cnes", "competencia", "prefix")
+_FIRSTS = ("first_admission", "first_extract")
+
+
+def _combine(sightings: DataFrame, *by: str) -> DataFrame:
+    """Sum an alert's cases and keep its first dates. Tasks combine repeats before the shuffle."""
+    return sightings.groupBy(*_ALERT_KEY, "disease", *by).agg(
+        F.sum("cases").alias("cases"), *(F.min(name).alias(name) for name in _FIRSTS)
+    )
 
 
 class WatchlistAlertStream(StreamJob):
@@ -23,11 +31,15 @@ class WatchlistAlertStream(StreamJob):
 
     @cached_property
     def _alerts(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/alerts", _ALERT_KEY)
+        return UpsertTable(self.spark, f"{self.folder}/alerts", _ALERT_KEY, "competencia")
+
+    @cached_property
+    def _sightings(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/sightings", "competencia")
 
     @cached_property
     def _announcements(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/announcements")
+        return AppendTable(self.spark, f"{self.folder}/announcements", "competencia")
 
     def start(self, raw_admissions: DataFrame) -> StreamingQuery:
         """Start counting cases in a stream of raw admissions."""
@@ -35,22 +47,17 @@ class WatchlistAlertStream(StreamJob):
         records = (
             watchlist_admissions(admitted, self.settings)
             .withColumn("competencia", month_of_date("dt_inter"))
-            .select(*_ALERT_KEY, "disease", "n_aih", "dt_inter", "extract_month")
-        )
-        # An admission number is one case however often it comes, but a repeat can still bring an
-        # earlier date. So all records are aggregated, and only first sightings carry a case.
-        first_sightings = drop_incomplete(records, ["n_aih"]).dropDuplicates([*_ALERT_KEY, "n_aih"])
-        weighted = first_sightings.withColumn("cases", F.lit(1)).unionByName(
-            records.withColumn("cases", F.isnull("n_aih").cast("int"))
-        )
-        alerts = weighted.groupBy(*_ALERT_KEY, "disease").agg(
-            F.sum("cases").alias("cases"),
-            F.min("dt_inter").alias("first_admission"),
-            F.min("extract_month").alias("first_extract"),
+            .select(*_ALERT_KEY, "disease", "n_aih", F.lit(1), "dt_inter", "extract_month")
+            .toDF(*_ALERT_KEY, "disease", "n_aih", "cases", *_FIRSTS)
         )
-        return self._for_each_batch(alerts, "alerts", self._store)
+        return self._for_each_batch(records, "alerts", self._store)
 
-    def _store(self, changed: DataFrame, version: int) -> None:
+    def _store(self, records: DataFrame, version: int) -> None:
+        sighted = self._sightings.commit(_combine(records, "n_aih"), version)
+        numbers = _combine(self._sightings.matching(sighted.select(*_ALERT_KEY), version), "n_aih")
+        # An admission number is one case however often it comes.
+        cases = F.when(F.isnull("n_aih"), F.col("cases")).otherwise(1)
+        changed = _combine(numbers.withColumn("cases", cases))
         stored = self._alerts.with_change(self._alerts.commit(changed, version), version)
         self._announcements.commit(segment(stored, change=INSERTED).drop("change"), version)
 

@@ -1,14 +1,16 @@
 """Streaming jobs, stopped and started between deliveries. Prompts and replies are made up."""
 
+import os
 from dataclasses import replace
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
-from floodpulse.errors import MissingInputError
+from floodpulse.errors import MissingColumnError, MissingInputError
 from floodpulse.jobs import streams
 from floodpulse.jobs.sql import statement
 from floodpulse.streaming.replies import CurrentAlertStream, TurnaroundStream
@@ -130,3 +132,66 @@ def test_only_prompts_unanswered_for_an_hour_are_queued_again(spark, deliver, se
 def test_a_missing_inbox_is_named(deliver):
     with pytest.raises(MissingInputError, match="no inbox for model_replies"):
         deliver(streams.stream_reply_health)
+
+
+def test_an_old_dated_file_with_prefixed_columns_is_read(deliver, tmp_path):
+    deliver(streams.stream_production_fact, production=[procedure()] * 3)
+    late = tmp_path / "inbox" / "production" / "late.parquet"
+    write_rows(late, "production", [procedure(cmp="202507", qt_aprov=None)] * 2)
+    table = pq.read_table(late).drop_columns(["dt_atend", "extract_month"])
+    pq.write_table(table.rename_columns([f"PA_{n.upper()}" for n in table.column_names]), late)
+    os.utime(late, (0, late.stat().st_mtime - timedelta(days=365).total_seconds()))
+
+    fact = deliver(streams.stream_production_fact)
+    assert rows_of(fact, "competencia", "qt_aprov", "extract_month") == [
+        *[("2025-03", "1", date(2025, 3, 1))] * 3, *[("2025-07", None, None)] * 2,
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "row", "column"),
+    [
+        (streams.stream_production_fact, "production", procedure(), "proc_id"),
+        (streams.stream_reply_health, "model_replies", stored_reply(1, "a"), "meta"),
+    ],
+)
+def test_a_file_without_a_required_column_is_refused_until_it_is_repaired(
+    deliver, tmp_path, job, name, row, column
+):
+    path = tmp_path / "inbox" / name / "faulty.parquet"
+    write_rows(path, name, [row])
+    pq.write_table(pq.read_table(path).drop_columns(column), path)
+    with pytest.raises(MissingColumnError, match=f"faulty.parquet lacks .*: {column}$"):
+        deliver(job)
+    write_rows(path, name, [row])
+    assert deliver(job).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs"),
+    [
+        (streams.stream_monitoring, ["admissions", "production"]),
+        (streams.stream_watchlist_alerts, ["admissions"]),
+        (streams.stream_drop_alerts, ["production"]),
+        (streams.stream_prompt_turnaround, ["prompt_lines", "model_replies"]),
+    ],
+)
+def test_a_batch_opens_no_file_of_a_distant_month(deliver, settings, job, inputs):
+    def rows_in(*months: int) -> dict[str, list[dict]]:
+        rows = {
+            "admissions": [admission(diag_princ="A00", dt_inter=f"20250{n}01") for n in months],
+            "production": [procedure(dt_atend=f"20250{n}") for n in months],
+            "prompt_lines": [prompt_line(n, "a", minute=(n - 1) * 50_000) for n in months],
+            "model_replies": [stored_reply(n, "a", minute=(n - 1) * 50_000) for n in months],
+        }
+        return {name: rows[name] for name in inputs}
+
+    deliver(job, **rows_in(1, 2, 3))
+    first_day = (START.date() - date(1970, 1, 1)).days
+    live = Path(settings.output_dir, "live")
+    distant = [file for part in ("2025-01", first_day) for file in live.rglob(f"*={part}/part-*")]
+    assert distant
+    # Damaged on purpose, so that opening one of them fails the batch.
+    for file in distant:
+        file.write_bytes(b"unreadable")
+    deliver(job, **rows_in(6))
