@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from floodpulse import workspace
 from floodpulse.plans import history, prompts
 from floodpulse.plans.rollups import KEY
+from floodpulse.schemas import META, PROMPT_CONFIG
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.sources.json_records import read_prompt_records, write_prompt_records
-from floodpulse.storage import materialize
+from floodpulse.sources.json_records import write_prompt_records
 from floodpulse.workspace import Workspace
 
 
@@ -41,9 +41,9 @@ def context_notes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def build_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store one prompt record per monitoring row as JSON lines, ordered by facility and month."""
     work = Workspace(spark, data_dir, settings)
-    folder = work.path(workspace.PROMPTS)
-    write_prompt_records(prompts.all_prompts(work.monitoring(), settings), folder)
-    return read_prompt_records(spark, folder)
+    records = prompts.all_prompts(work.stored_monitoring(), settings)
+    write_prompt_records(records, work.path(workspace.PROMPTS))
+    return records.select("id", *META.names, "prompt", *PROMPT_CONFIG.names)
 
 
 def anomaly_triggered_prompts(
@@ -51,6 +51,6 @@ def anomaly_triggered_prompts(
 ) -> DataFrame:
     """Store prompts only for facility-months whose production is low for their municipality."""
     work = Workspace(spark, data_dir, settings)
-    queue = prompts.anomaly_prompts(materialize(work.monitoring()), settings)
+    queue = prompts.anomaly_prompts(work.stored_monitoring(), settings)
     write_prompt_records(queue.orderBy(*KEY), work.path("final/anomaly_prompts"))
     return queue.select(*KEY, "no_municipio", "z_prod", "abrupt_drop", "priority", "prompt")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from floodpulse.plans import dictionaries, quality
 from floodpulse.plans.monitoring import align_facts
@@ -26,9 +25,9 @@ def volume_reconciliation(
     """
     work = Workspace(spark, data_dir, settings)
     admissions, production = work.open("admissions", "production")
-    ledger = materialize(quality.fate_ledger(admissions, production, _standing(work), settings))
-    work.set_aside(quality.repairable_rows(ledger), "fact_rows", records=F.sum("records"))
-    return quality.fate_totals(ledger)
+    fates = quality.row_fates(admissions, production, materialize(_standing(work)), settings)
+    work.set_aside(quality.repairable_rows(fates), "fact_rows")
+    return quality.fate_totals(fates)
 
 
 def unidentified_facilities(

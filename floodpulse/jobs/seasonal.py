@@ -17,7 +17,7 @@ from floodpulse.workspace import Workspace
 def seasonal_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the whole seasonal analysis, from one version of the monitoring table, and list it."""
     work = Workspace(spark, data_dir, settings)
-    folder, monitoring = work.path("final/seasonal_report"), materialize(work.monitoring())
+    folder, monitoring = work.path("final/seasonal_report"), work.stored_monitoring()
     analyses = {
         "monitoring_null_profile": null_profile,
         "production_box_stats": seasonal.production_box_stats,

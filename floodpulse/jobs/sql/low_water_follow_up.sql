@@ -10,8 +10,15 @@ WITH visits AS (
     QUALIFY row_number() OVER (PARTITION BY cns_pac, year ORDER BY competencia DESC, town DESC) = 1
 ), returned AS (
     SELECT DISTINCT cns_pac, year FROM visits WHERE competencia[6:7] BETWEEN '07' AND '11'
+), observed AS (
+    SELECT year(extract_month) AS year, count(DISTINCT month(extract_month)) AS months
+    FROM production
+    WHERE month(extract_month) BETWEEN 7 AND 11
+    GROUP BY 1
 )
-SELECT town AS ufmun, year, count(*) AS patients, count(returned.cns_pac) AS seen_in_low_water,
-    1 - seen_in_low_water / patients AS lost_share
-FROM followed LEFT JOIN returned USING (cns_pac, year)
-GROUP BY town, year
+SELECT town AS ufmun, cohort.year, count(*) AS patients,
+    count(returned.cns_pac) AS seen_in_low_water,
+    coalesce(min(months), 0)::INTEGER AS months_observed,
+    CASE WHEN months_observed = 5 THEN 1 - seen_in_low_water / patients END AS lost_share
+FROM followed AS cohort LEFT JOIN returned USING (cns_pac, year) LEFT JOIN observed USING (year)
+GROUP BY town, cohort.year

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floodpulse.plans import anomalies, continuity, estimates, hospitals
+from floodpulse.plans import anomalies, continuity, estimates, hospitals, patients
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.storage import materialize
 from floodpulse.workspace import Workspace
@@ -14,6 +14,10 @@ def _volumes_by_municipality(work: Workspace) -> DataFrame:
     return materialize(work.monitoring_figures().select(*anomalies.SCORED_COLUMNS))
 
 
+def _stays(work: Workspace) -> DataFrame:
+    return patients.patient_stays(work.admissions(), work.raw("admission_patients"))
+
+
 def production_zscores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -61,10 +65,25 @@ def low_water_follow_up(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the chronic patients of each municipality who go without checks through low water."""
-    production = Workspace(spark, data_dir, settings).production_with_patients()
+    production = Workspace(spark, data_dir, settings).raw("production")
     return continuity.low_water_follow_up(production, settings)
 
 
+def readmissions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count, by season, the stays that begin within 30 days after their patient's discharge."""
+    return patients.readmissions(_stays(Workspace(spark, data_dir, settings)), settings)
+
+
+def missed_care_admission_risk(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show whether chronic patients without a check in low water are admitted more afterwards."""
+    work = Workspace(spark, data_dir, settings)
+    coverage = patients.shared_coverage(*work.open("admissions", "production"))
+    production = work.production_with_patients()
+    return patients.missed_care_admission_risk(production, _stays(work), coverage, settings)
+
+
 def admissions_after_drops(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from floodpulse.functions.dates import (
 from floodpulse.functions.text import clean_code
 from floodpulse.operators.panel import run_label, timeline
 from floodpulse.operators.shaping import drop_incomplete
+from floodpulse.plans.facts import clean_production
 from floodpulse.plans.history import with_drops
 from floodpulse.plans.rollups import marker_months
 from floodpulse.settings import DEFAULTS, Settings
@@ -107,12 +108,21 @@ def marker_collapses(
     )
 
 
-def low_water_follow_up(production: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def low_water_follow_up(raw_production: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Count, per municipality and year, the chronic patients whom low water cuts off from care.
 
     A patient counts where they last had a chronic-care check before that year's low water, and is
-    lost if they had none, anywhere, during it.
+    lost if they had none, anywhere, during it. ``months_observed`` counts the low-water months
+    whose extract has arrived, and ``lost_share`` is null until all of them have.
     """
+    production = clean_production(raw_production, settings)
+    observed = (
+        raw_production.where(F.month("extract_month").isin(*settings.low_water_months))
+        .groupBy(F.year("extract_month").alias("year"))
+        .agg(F.size(F.collect_set(F.month("extract_month"))).alias("months_observed"))
+    )
+    is_over = F.col("months_observed") == len(set(settings.low_water_months))
+    lost_share = 1 - F.col("seen_in_low_water") / F.col("patients")
     month, town = month_number("competencia"), clean_code("ufmun")
     before = (month < min(settings.low_water_months)) & town.isNotNull()
     last_visit_before = F.max(F.when(before, F.struct("competencia", town.alias("ufmun"))))
@@ -129,7 +139,10 @@ def low_water_follow_up(production: DataFrame, settings: Settings = DEFAULTS) ->
         drop_incomplete(patients, ["ufmun"])
         .groupBy("ufmun", "year")
         .agg(F.count("*").alias("patients"), F.count_if("returned").alias("seen_in_low_water"))
-        .withColumn("lost_share", 1 - F.col("seen_in_low_water") / F.col("patients"))
+        .join(observed, "year", "left")
+        .fillna({"months_observed": 0})
+        .select("ufmun", "year", "patients", "seen_in_low_water", "months_observed")
+        .withColumn("lost_share", F.when(is_over, lost_share))
     )
 
 

@@ -10,7 +10,7 @@ from floodpulse.functions.dates import month_index, month_of_date, parse_date
 from floodpulse.functions.rules import is_waterborne
 from floodpulse.functions.text import as_flag, clean_code, number_or_zero, pad_id, strip
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import drop_incomplete, quoted, union_extracts
+from floodpulse.operators.shaping import drop_incomplete, union_extracts
 from floodpulse.plans import dimensions
 from floodpulse.plans.dictionaries import DIAGNOSIS_FILE, PROCEDURE_FILE, code_entries
 from floodpulse.plans.facts import ADMISSIONS, PRODUCTION, month_of_care
@@ -44,7 +44,7 @@ def facility_standing(
     )
 
 
-def _row_fates(
+def row_fates(
     raw_admissions: DataFrame, raw_production: DataFrame, standing: DataFrame, settings: Settings
 ) -> DataFrame:
     """Append both raw facts unchanged, each row with its ``source``, ``volume`` and ``fate``."""
@@ -84,33 +84,15 @@ def _row_fates(
     )
 
 
-def fate_ledger(
-    raw_admissions: DataFrame,
-    raw_production: DataFrame,
-    standing: DataFrame,
-    settings: Settings = DEFAULTS,
-) -> DataFrame:
-    """Count the ``records`` and ``volume`` of each source and fate, in one pass over the facts.
-
-    Rows that could be repaired are not merged with others: each stays whole, in ``delivered``.
-    """
-    fates = _row_fates(raw_admissions, raw_production, standing, settings)
-    raw_columns = (quoted(name) for name in fates.drop("source", "volume", "fate").columns)
-    delivered = F.when(F.col("fate").isin(*_REPAIRABLE_FATES), F.struct(*raw_columns))
-    return fates.groupBy("source", "fate", delivered.alias("delivered")).agg(
-        F.count("*").alias("records"), F.sum("volume").alias("volume")
-    )
-
+def fate_totals(fates: DataFrame) -> DataFrame:
+    """Count the ``records`` and ``volume`` of each source and fate."""
+    totals = F.count("*").alias("records"), F.sum("volume").alias("volume")
+    return fates.groupBy("source", "fate").agg(*totals)
 
-def fate_totals(ledger: DataFrame) -> DataFrame:
-    """Total a ledger by source and fate."""
-    sums = (F.sum(name).alias(name) for name in ("records", "volume"))
-    return ledger.groupBy("source", "fate").agg(*sums)
 
-
-def repairable_rows(ledger: DataFrame) -> DataFrame:
-    """List a ledger's repairable rows as delivered, with their fate and how often each came."""
-    return drop_incomplete(ledger, ["delivered"]).select("source", "fate", "records", "delivered.*")
+def repairable_rows(fates: DataFrame) -> DataFrame:
+    """Keep, as delivered and with their fate, the rows that a repair could bring into the table."""
+    return fates.where(F.col("fate").isin(*_REPAIRABLE_FATES)).drop("volume")
 
 
 def unidentified_facilities(months: DataFrame, standing: DataFrame) -> DataFrame:
@@ -218,26 +200,33 @@ def reporting_delay(admissions: DataFrame, production: DataFrame) -> DataFrame:
 def nowcast_records(delays: DataFrame, closing_months: int = 12) -> DataFrame:
     """Estimate the final record count of the months that still receive late records.
 
-    A month is closed ``closing_months`` after it ended. An open month's ``completeness`` is the
-    share of the closed months' records that had arrived at the same age. ``delays`` comes from
-    :func:`reporting_delay`, so the calendar bounds its size.
+    A month is closed ``closing_months`` after it ended. By the chain-ladder method, older months
+    tell what share of the records known at each age were known a month earlier, and an open month's
+    ``completeness`` is the product of these shares from its age on. It is null if no month is
+    older. Months before the first extract hold only their late records, and are left out.
+    ``delays`` comes from :func:`reporting_delay`, so the calendar bounds its size.
     """
     month, source = month_index("competencia"), Window.partitionBy("source")
-    age = F.col("age_months")
-    newest_extract = F.max(month + F.col("delay_months")).over(source)
-    aged = delays.withColumn("age_months", newest_extract - month)
-    closed = F.when(age >= closing_months, F.col("records"))
-    arrived_by_age = F.array(
-        *(
-            sum_where(F.col("delay_months") <= months, closed).over(source)
-            for months in range(closing_months)
-        )
+    age, delay = F.col("age_months"), F.col("delay_months")
+    aged = delays.withColumns(
+        {
+            "age_months": F.max(month + delay).over(source) - month,
+            "is_covered": month >= F.min(month + delay).over(source),
+        }
     )
-    completeness = F.try_divide(F.get(arrived_by_age, age), F.sum(closed).over(source))
+
+    def known_share(at: int) -> Column:
+        arrival = F.when(age > at, F.when(delay > closing_months, closing_months).otherwise(delay))
+        then, next_month = (sum_where(arrival <= by, "records").over(source) for by in (at, at + 1))
+        return F.try_divide(then, next_month)
+
+    ahead = F.array_compact(F.slice("shares", age + 1, F.lit(closing_months)))
+    completeness = F.when(F.size(ahead) > 0, F.aggregate(ahead, F.lit(1.0), lambda a, b: a * b))
     return (
-        aged.withColumn("completeness", completeness)
+        aged.where("is_covered")
+        .withColumn("shares", F.array(*map(known_share, range(closing_months))))
         .where(age.between(0, closing_months - 1))
         .groupBy("source", "competencia", "age_months")
-        .agg(F.sum("records").alias("records"), F.min("completeness").alias("completeness"))
+        .agg(F.sum("records").alias("records"), F.min(completeness).alias("completeness"))
         .withColumn("expected_records", F.try_divide("records", "completeness"))
     )

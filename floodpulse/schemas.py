@@ -47,17 +47,29 @@ PRODUCTION_FIELDS = (
     "coduni", "ufmun", "dt_atend", "cmp", "proc_id", "cidpri", "qt_aprov", "vl_aprov",
 )
 
+_ADMISSION_FIELDS = ("n_aih", "cnes", "munic_res", "diag_princ", "dt_inter", "dt_saida")
+_OPTIONAL_IN_PRODUCTION = ("ufmun", "cidpri", "vl_aprov", "cns_pac")
+
 RAW_TABLES = {
     "admissions": RawTable(
-        _struct(
-            "n_aih", "cnes", "munic_res", "diag_princ", "dt_inter", "dt_saida", "extract_uf",
-            extract_month=T.DateType(),
-        ),
-        optional=EXTRACT_KEY,
+        _struct(*_ADMISSION_FIELDS, "extract_uf", extract_month=T.DateType()), optional=EXTRACT_KEY
     ),
     "production": RawTable(
         _struct(*PRODUCTION_FIELDS, "cns_pac", "extract_uf", extract_month=T.DateType()),
-        optional=("ufmun", "cidpri", "vl_aprov", "cns_pac", *EXTRACT_KEY),
+        optional=(*_OPTIONAL_IN_PRODUCTION, *EXTRACT_KEY),
+        one_of=("dt_atend", "cmp"),
+    ),
+    "admission_patients": RawTable(_struct("n_aih", "cns_pac")),
+    "correction_files": RawTable(
+        _struct(
+            correction_id=COUNT, extract_group=TEXT, extract_uf=TEXT, extract_month=T.DateType(),
+            revision=COUNT,
+        )
+    ),
+    "corrected_admissions": RawTable(_struct(*_ADMISSION_FIELDS, correction_id=COUNT)),
+    "corrected_production": RawTable(
+        _struct(*PRODUCTION_FIELDS, "cns_pac", correction_id=COUNT),
+        optional=_OPTIONAL_IN_PRODUCTION,
         one_of=("dt_atend", "cmp"),
     ),
     "facility_registry": RawTable(
@@ -122,5 +134,4 @@ MONITORING = _struct(
 )
 
 PROMPT_CONFIG = _struct(model=TEXT, temperature=NUMBER, max_output_tokens=T.IntegerType())
-PROMPT_RECORD = _struct(id=TEXT, meta=META, prompt=TEXT, config=PROMPT_CONFIG)
 RESULT_RECORD = _struct(id=TEXT, meta=META, response=T.VariantType(), response_raw=TEXT)

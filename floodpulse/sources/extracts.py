@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse import storage
-from floodpulse.errors import MissingInputError
+from floodpulse.errors import InputError, MissingInputError
+from floodpulse.functions.dates import month_start
+from floodpulse.functions.text import pad_id, state_code, strip
+from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import union_extracts
 from floodpulse.schemas import RAW_TABLES
 from floodpulse.settings import ExtractSelection
@@ -17,20 +21,89 @@ from floodpulse.sources.tables import as_raw_table, read_parquet
 # The group under which each fact's extracts are published.
 GROUP_OF_TABLE = {"admissions": "RD", "production": "BI"}
 
+# The groups that together make one monthly snapshot of the facility registry.
+SNAPSHOT_GROUP_OF_TABLE = {"facility_registry": "ST", "beds": "LT"}
 
-def land_extracts(rows: DataFrame, root: str, name: str) -> None:
-    """Write each extract to its own folder, replacing only an earlier delivery of the same one.
+_FOLDER_COLUMNS = ("landed_state", "landed_year", "landed_month")
+_LANDED_SNAPSHOT = re.compile(r"landed_year=(\d+)/landed_month=(\d+)/_SUCCESS\Z")
 
-    Rebalancing gathers an extract's rows into few files, and splits those too large for one task.
-    """
-    folders = {
-        "landed_state": F.col("extract_uf"),
-        "landed_year": F.year("extract_month"),
-        "landed_month": F.month("extract_month"),
-    }
+
+def _check_groups(groups: Iterable[str], known: Mapping[str, str]) -> None:
+    if unknown := sorted(set(groups) - set(known.values())):
+        choices = " or ".join(known.values())
+        raise InputError(f"unknown extract groups: {', '.join(unknown)}; choose {choices}")
+
+
+def _land(rows: DataFrame, group_folder: str, state: Column, month: Column) -> None:
+    """Rebalancing gathers an extract's rows into few files, and splits those too large for one."""
+    folders = dict(zip(_FOLDER_COLUMNS, (state, F.year(month), F.month(month))))
     gathered = rows.withColumns(folders).hint("rebalance", *folders)
-    group = f"{root}/{GROUP_OF_TABLE[name]}"
-    storage.write_table(gathered, group, list(folders), keep_other_partitions=True)
+    storage.write_table(gathered, group_folder, _FOLDER_COLUMNS, keep_other_partitions=True)
+
+
+def land_extracts(rows: DataFrame, root: str, name: str) -> None:
+    """Write each extract to its own folder, replacing only an earlier delivery of the same one."""
+    _land(rows, f"{root}/{GROUP_OF_TABLE[name]}", F.col("extract_uf"), F.col("extract_month"))
+
+
+def land_snapshot(
+    registry: DataFrame,
+    beds: DataFrame,
+    root: str,
+    snapshot: str,
+    home_state: str,
+    groups: Iterable[str] = ("ST", "LT"),
+) -> None:
+    """Write the chosen groups of one month's registry into a folder per two-digit state.
+
+    A bed row goes to each state in which the registry lists its facility. Every state of the
+    registry, and ``home_state``, then counts as landed, even for a group without any row for it.
+    """
+    _check_groups(groups, SNAPSHOT_GROUP_OF_TABLE)
+    _year_and_month(snapshot)
+    spark, state = registry.sparkSession, F.col("landed_state")
+    placed = registry.withColumn("landed_state", state_code(strip("codufmun")))
+    listed = placed.select(pad_id("cnes").alias("padded"), state).distinct()
+    placed_beds = attach(beds.withColumn("padded", pad_id("cnes")), listed, ["padded"], "inner")
+
+    def states_of(rows: DataFrame) -> set[str]:
+        return set(rows.where(state.rlike(r"\A[0-9]{2}\z")).agg(F.collect_set(state)).first()[0])
+
+    states = states_of(placed) | {home_state}
+    for name, rows in (("facility_registry", placed), ("beds", placed_beds.drop("padded"))):
+        if (group := SNAPSHOT_GROUP_OF_TABLE[name]) in groups:
+            _land(rows, f"{root}/{group}", state, month_start(F.lit(snapshot)))
+            with_rows = states_of(rows)
+            for code in states:
+                folder = snapshot_folder(root, name, code, snapshot)
+                if code in with_rows:
+                    storage.write_note(spark, f"{folder}/_SUCCESS", "")
+                else:
+                    storage.write_table(rows.drop(state).limit(0), folder)
+
+
+def snapshot_folder(root: str, name: str, state: str, snapshot: str) -> str:
+    """Return where one state's extract of a registry table lies for a ``YYYY-MM`` snapshot."""
+    year, month = _year_and_month(snapshot)
+    group = f"{root}/{SNAPSHOT_GROUP_OF_TABLE[name]}"
+    return f"{group}/landed_state={state}/landed_year={year}/landed_month={month}"
+
+
+def complete_snapshots(spark: SparkSession, root: str, state: str) -> list[str]:
+    """List, oldest first, the months for which both of a state's registry groups have landed."""
+
+    def landed(group: str) -> set[str]:
+        markers = storage.glob(spark, f"{root}/{group}/landed_state={state}/*/*/_SUCCESS")
+        found = filter(None, map(_LANDED_SNAPSHOT.search, markers))
+        return {f"{int(year):04d}-{int(month):02d}" for year, month in map(re.Match.groups, found)}
+
+    return sorted(set.intersection(*map(landed, SNAPSHOT_GROUP_OF_TABLE.values())))
+
+
+def _year_and_month(snapshot: str) -> tuple[int, int]:
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", snapshot):
+        raise InputError(f"a snapshot is named by its month, as YYYY-MM, not {snapshot!r}")
+    return int(snapshot[:4]), int(snapshot[5:])
 
 
 def read_landed(
@@ -59,6 +132,7 @@ def read_landed(
 
 def read_extracts(spark: SparkSession, root: str, selection: ExtractSelection) -> DataFrame:
     """Append the selected extracts of all selected groups, each with its ``extract_group``."""
+    _check_groups(selection.groups, GROUP_OF_TABLE)
     return union_extracts(
         [
             read_landed(spark, root, name, selection).withColumn("extract_group", F.lit(group))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodpulse.schemas import META, PROMPT_CONFIG, PROMPT_RECORD, RESULT_RECORD
+from floodpulse.schemas import META, PROMPT_CONFIG, RESULT_RECORD
 
 
 def write_jsonl(table: DataFrame, path: str, keep_nulls: bool = True) -> None:
@@ -21,11 +19,6 @@ def write_prompt_records(prompts: DataFrame, path: str) -> None:
     write_jsonl(prompts.select("id", meta.alias("meta"), "prompt", config.alias("config")), path)
 
 
-def read_prompt_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what :func:`write_prompt_records` wrote, as flat rows."""
-    return spark.read.schema(PROMPT_RECORD).json(path).select("id", "meta.*", "prompt", "config.*")
-
-
 def write_results(parsed: DataFrame, path: str) -> None:
     """Write parsed replies as records of ``id``, ``meta`` and ``response`` or ``response_raw``."""
     records = parsed.select(
@@ -37,19 +30,17 @@ def write_results(parsed: DataFrame, path: str) -> None:
     write_jsonl(records, path, keep_nulls=False)
 
 
-def read_results(spark: SparkSession, path: str) -> DataFrame:
+def read_results(spark: SparkSession, path: str, array_files: str | None = None) -> DataFrame:
     """Read result records from JSON lines and from files that hold one JSON array.
 
-    An array cannot be split, so each such file is one task. They are told apart by their content:
-    no line of a JSON-lines file starts with a bracket.
+    ``array_files`` is a regular expression for the names of the latter. An array cannot be split,
+    so each such file is one task. One that spans lines and is not named fails the read.
     """
-    file_path = F.col("_metadata.file_path")
-    bracketed = spark.read.text(path).where(F.col("value").rlike(r"\A\s*\["))
-    array_files = [row.file_path for row in bracketed.select(file_path).distinct().collect()]
-    records = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST")
-    if not array_files:
-        return records
-    arrays = spark.read.schema(RESULT_RECORD).json(
-        [unquote(name) for name in array_files], mode="FAILFAST", multiLine=True
-    )
-    return records.where(~file_path.isin(array_files)).unionByName(arrays)
+    lines = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST")
+    if array_files is None:
+        return lines
+    arrays = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST", multiLine=True)
+    # Spark applies a filter on the name to its listing, so each file is opened by one scan only.
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    is_array = F.url_decode(encoded_name).rlike(array_files)
+    return lines.where(~is_array).unionByName(arrays.where(is_array))

@@ -15,9 +15,18 @@ from floodpulse.plans import dictionaries, dimensions, facts, monitoring, replie
 from floodpulse.reporting import Counters, log
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.sources.extracts import GROUP_OF_TABLE, read_landed
+from floodpulse.sources import extracts
+from floodpulse.sources.delimited import open_csv_texts, read_csv_folder
+from floodpulse.sources.extracts import GROUP_OF_TABLE, SNAPSHOT_GROUP_OF_TABLE
 from floodpulse.sources.lines import read_lines
-from floodpulse.sources.tables import find_table, read_table, stream_table
+from floodpulse.sources.tables import (
+    COLUMN_PREFIX,
+    as_raw_table,
+    find_table,
+    read_parquet,
+    read_table,
+    stream_table,
+)
 
 # Where the tables that later jobs build on are stored, below the output folder.
 LANDED_EXTRACTS = "raw/extracts"
@@ -30,6 +39,8 @@ PRODUCTION = "cleaned/production"
 MONITORING = "final/monitoring"
 PROMPTS = "final/prompts"
 REPLIES = "final/model_replies"
+MONITORING_STORE = "final/monitoring_store"
+ALERT_FEED = "final/alert_feed"
 
 
 class Workspace:
@@ -54,28 +65,53 @@ class Workspace:
         return self._opened[name]
 
     def _read_raw(self, name: str) -> DataFrame:
+        if self._is_landed(name) and name in GROUP_OF_TABLE:
+            root = self.path(LANDED_EXTRACTS)
+            return extracts.read_landed(self.spark, root, name, self.settings.extracts)
         if self._is_landed(name):
-            return read_landed(self.spark, self.path(LANDED_EXTRACTS), name, self.settings.extracts)
+            return as_raw_table(read_parquet(self.spark, self.find(name)), name)
         # Prompts and replies that no other system delivered are those of the earlier jobs.
         if self.settings.use_stored and not self.has(name):
             if name == "prompt_lines":
                 return read_lines(self.spark, self._complete_path(PROMPTS))
             if name == "model_replies":
                 return self.stored(REPLIES)
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self._folder_of(name), name)
 
     def _is_landed(self, name: str) -> bool:
+        if self.settings.use_landed and name in SNAPSHOT_GROUP_OF_TABLE:
+            return bool(self._snapshots)
         return self.settings.use_landed and name in GROUP_OF_TABLE
 
+    def _folder_of(self, name: str) -> str:
+        overlay = self.settings.overlay_dir
+        return overlay if overlay and find_table(self.spark, overlay, name) else self.data_dir
+
+    @cached_property
+    def _snapshots(self) -> list[str]:
+        root = self.path(LANDED_EXTRACTS)
+        return extracts.complete_snapshots(self.spark, root, self.settings.state_prefix)
+
+    def registry_snapshot(self) -> str:
+        """Return the month of the landed registry to use: the one set, or the newest complete."""
+        wanted, state = self.settings.registry_snapshot, self.settings.state_prefix
+        usable = [month for month in self._snapshots if wanted in (None, month)]
+        if not usable:
+            raise MissingInputError(f"no complete registry {wanted or 'snapshot'} of state {state}")
+        return usable[-1]
+
     def open(self, *names: str) -> list[DataFrame]:
         """Return several raw tables. Their files are listed and inspected side by side."""
         return side_by_side(self.spark, self.raw, names)
 
     def find(self, name: str) -> str | None:
         """Return the path of a raw table; ``None`` if it was not delivered."""
-        if self._is_landed(name):
-            return self.path(f"{LANDED_EXTRACTS}/{GROUP_OF_TABLE[name]}")
-        return find_table(self.spark, self.data_dir, name)
+        if not self._is_landed(name):
+            return find_table(self.spark, self._folder_of(name), name)
+        root, state = self.path(LANDED_EXTRACTS), self.settings.state_prefix
+        if name in GROUP_OF_TABLE:
+            return f"{root}/{GROUP_OF_TABLE[name]}"
+        return extracts.snapshot_folder(root, name, state, self.registry_snapshot())
 
     def has(self, name: str) -> bool:
         """Tell whether a raw table was delivered."""
@@ -88,6 +124,13 @@ class Workspace:
         log.warning("no %s in %s; going on without", name, self.data_dir)
         return None
 
+    def production_files(self) -> DataFrame:
+        """Open the outpatient CSV files in the table or the folder ``production_files``."""
+        folder = f"{self.data_dir}/production_files"
+        if not self.has("production_files") and storage.exists(self.spark, folder):
+            return read_csv_folder(self.spark, folder, name_prefix=COLUMN_PREFIX)
+        return open_csv_texts(self.raw("production_files"), "file_text", name_prefix=COLUMN_PREFIX)
+
     def arriving(self, name: str) -> DataFrame:
         """Return a raw table as a stream of the files that land in its folder of the inbox."""
         inbox = self.settings.inbox_dir or f"{self.data_dir}/inbox"
@@ -236,6 +279,10 @@ class Workspace:
         """Return the monitoring table."""
         return self._stored_or(MONITORING, self.derive_monitoring)
 
+    def stored_monitoring(self) -> DataFrame:
+        """Return the monitoring table from files, for a job that reads it more than once."""
+        return self._stored_or(MONITORING, lambda: storage.materialize(self.derive_monitoring()))
+
     def monitoring_figures(self, production_measures: DataFrame | None = None) -> DataFrame:
         """Return the monitoring table without the columns that name diagnoses and procedures.
 

@@ -260,4 +260,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         for number, text in enumerate(csv_texts())
     ]
     deliveries = {"production_files": files, "lookup_archives": _archives()}
-    return _lookups() | _facts(random) | _scoring_run(random) | deliveries
+    tables = _lookups() | _facts(random) | _scoring_run(random) | deliveries
+    pseudonyms = [*(f"c{number}" for number in range(150)), *["c0"] * 75, "", WIDE, None]
+    links = [
+        {"n_aih": row["n_aih"], "cns_pac": random.choice(pseudonyms)}
+        for row in tables["admissions"][::2]
+    ]
+    return tables | {"admission_patients": links + links[:40]}
