@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodpulse import workspace
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import alerts, replies
 from floodpulse.settings import DEFAULTS, Settings
@@ -11,7 +12,7 @@ from floodpulse.sources.json_records import read_results, write_results
 from floodpulse.storage import materialize
 from floodpulse.workspace import Workspace
 
-_FEED = "final/alert_feed"
+_DETAILS = "final/alert_details"
 
 
 def parse_replies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -30,17 +31,24 @@ def results_store_reload(
 
 
 def alert_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the list of alerts that the dashboard shows.
+    """Store the list of alerts that the dashboard shows."""
+    work = Workspace(spark, data_dir, settings)
+    return work.save(alerts.alert_feed(work.replies()), workspace.ALERT_FEED)
+
+
+def alert_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store each alert's analysis and recommended actions, for the dashboard to look up.
 
     Each file is sorted by prompt id, so that :func:`find_alert` can skip nearly all of its pages.
     """
     work = Workspace(spark, data_dir, settings)
-    return work.save(alerts.alert_feed(work.replies()).sortWithinPartitions("prompt_id"), _FEED)
+    details = alerts.alert_details(work.raw("model_replies"))
+    return work.save(details.sortWithinPartitions("prompt_id"), _DETAILS)
 
 
 def find_alert(spark: SparkSession, data_dir: str, settings: Settings, prompt_id: str) -> DataFrame:
-    """Look up one prompt's alerts in the feed that is stored in ``settings.output_dir``."""
-    return segment(Workspace(spark, data_dir, settings).stored(_FEED), prompt_id=prompt_id)
+    """Look up one alert, with its actions, among the details stored in ``settings.output_dir``."""
+    return segment(Workspace(spark, data_dir, settings).stored(_DETAILS), prompt_id=prompt_id)
 
 
 def recommended_actions(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse import labels, workspace
 from floodpulse.operators.shaping import filter_markers
 from floodpulse.plans import dictionaries, dimensions, facts
-from floodpulse.reporting import Counters, log
+from floodpulse.reporting import Counters, log, report
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.extracts import SNAPSHOT_GROUP_OF_TABLE, load_or_materialize
 from floodpulse.workspace import Workspace
 
 
@@ -41,6 +45,25 @@ def build_facilities(
     return stored
 
 
+def registry_snapshot_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rebuild the facility dimension from the state's newest snapshot with both registry and beds.
+
+    ``settings.registry_snapshot`` fixes the month instead. A raw copy of each snapshot is saved
+    once and reused. Returns the stored dimension with the ``snapshot`` that it came from.
+    """
+    work = Workspace(spark, data_dir, replace(settings, use_landed=True))
+    snapshot = work.registry_snapshot()
+    copies = work.path(f"raw/registry/{settings.state_prefix}/{snapshot}")
+    sources = {f"{name}.parquet": partial(work.raw, name) for name in SNAPSHOT_GROUP_OF_TABLE}
+    _, reused = load_or_materialize(spark, copies, sources)
+    report("registry", snapshot=snapshot, reused_copies=reused)
+    from_copies = replace(settings, use_landed=False, overlay_dir=copies)
+    stored = build_facilities(spark, data_dir, from_copies)
+    return stored.select(F.lit(snapshot).alias("snapshot"), "*")
+
+
 def diagnosis_dictionary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -15,8 +16,6 @@ from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources import extracts
 from floodpulse.sources.archives import member_lines
-from floodpulse.sources.delimited import open_csv_texts, read_csv_folder
-from floodpulse.sources.tables import COLUMN_PREFIX
 from floodpulse.workspace import Workspace
 
 
@@ -36,6 +35,22 @@ def select_extracts(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def land_registry(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    snapshot: str,
+    groups: Sequence[str] = ("ST", "LT"),
+) -> DataFrame:
+    """Land the registry (ST) and beds (LT) as one month's snapshot, and list the complete ones."""
+    work = Workspace(spark, data_dir, replace(settings, use_landed=False))
+    landing, state = work.path(workspace.LANDED_EXTRACTS), settings.state_prefix
+    registry, beds = work.open("facility_registry", "beds")
+    extracts.land_snapshot(registry, beds, landing, snapshot, state, groups)
+    complete = extracts.complete_snapshots(spark, landing, state)
+    return spark.createDataFrame([(month,) for month in complete], "snapshot string")
+
+
 def cache_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the raw registry and bed tables unless complete copies exist, and describe them."""
     work = Workspace(spark, data_dir, settings)
@@ -54,13 +69,6 @@ def cache_registry(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
-def _open_production_files(work: Workspace) -> DataFrame:
-    folder = f"{work.data_dir}/production_files"
-    if not work.has("production_files") and storage.exists(work.spark, folder):
-        return read_csv_folder(work.spark, folder, name_prefix=COLUMN_PREFIX)
-    return open_csv_texts(work.raw("production_files"), "file_text", name_prefix=COLUMN_PREFIX)
-
-
 def union_production_files(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -70,7 +78,7 @@ def union_production_files(
     lack a required column are listed in ``set_aside/production_files``.
     """
     work = Workspace(spark, data_dir, settings)
-    files = _open_production_files(work)
+    files = work.production_files()
     work.set_aside(deliveries.rejected_production_files(files), "production_files")
     return work.save(deliveries.production_records(files), "raw/production_records")
 
@@ -79,7 +87,7 @@ def production_file_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check each outpatient CSV file for missing columns, unknown columns and ragged records."""
-    files = _open_production_files(Workspace(spark, data_dir, settings))
+    files = Workspace(spark, data_dir, settings).production_files()
     return deliveries.production_file_check(files)
 
 

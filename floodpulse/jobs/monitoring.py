@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse import labels, schemas, storage, workspace
+from floodpulse.errors import InputError
 from floodpulse.functions.text import state_code
+from floodpulse.operators.joins import attach
+from floodpulse.operators.shaping import segment
 from floodpulse.plans import dimensions, facts, monitoring, rollups
 from floodpulse.plans.rollups import KEY
 from floodpulse.reporting import Counters
@@ -65,8 +69,11 @@ def all_states_monitoring(
 ) -> DataFrame:
     """Store every state's monitoring table from one pass over the facts, in a folder per state.
 
-    With ``states``, only the folders of those two-digit codes are replaced.
+    With ``states``, only the folders of those two-digit codes are computed and replaced, also where
+    a state no longer has any row.
     """
+    if not all(re.fullmatch("[0-9]{2}", state) for state in states):
+        raise InputError(f"states are named by two digits, not as in {list(states)}")
     work = Workspace(spark, data_dir, settings)
     admissions, registry, names, beds = work.open(
         "admissions", "facility_registry", "facility_names", "beds"
@@ -74,19 +81,27 @@ def all_states_monitoring(
     from_anywhere = facts.admission_fact(
         admissions, work.diagnoses(), replace(settings, state_prefix="")
     ).withColumn("coduf", state_code("munic_res"))
-    measures = rollups.admission_measures(from_anywhere)
+    admitted = rollups.admission_measures(from_anywhere)
+    produced = rollups.production_measures(work.production())
     registered = dimensions.registered_facilities_by_state(registry, settings)
+    if states:
+        is_named = F.col("coduf").isin(*states)
+        admitted, registered = admitted.where(is_named), registered.where(is_named)
+        produced = attach(produced, registered.select("cnes"), ["cnes"], "semi")
     table = monitoring.monitoring_by_state(
-        rollups.monthly_admissions(measures, settings, ["coduf", *KEY]),
-        work.production_months(),
+        rollups.monthly_admissions(admitted, settings, ["coduf", *KEY]),
+        work.production_months(measures=produced),
         dimensions.facility_dimension(registered, names, beds),
         work.municipalities(),
         settings,
     )
-    if states:
-        table = table.where(F.col("coduf").isin(*states))
     folder = work.path("final/monitoring_by_state")
-    return storage.save_table(table, folder, ["coduf"], keep_other_partitions=bool(states))
+    if not states:
+        return storage.save_table(table, folder, ["coduf"])
+    computed = storage.materialize(table)
+    for state in states:
+        storage.write_table(segment(computed, coduf=state).drop("coduf"), f"{folder}/coduf={state}")
+    return spark.read.schema(table.schema).parquet(folder).select(*table.columns)
 
 
 def monitoring_upsert(
@@ -95,13 +110,14 @@ def monitoring_upsert(
     """Merge the newest monthly extracts, late rows and all, into a stored monitoring table.
 
     Older extracts that the store lacks are merged first, so ``change`` tells what the newest alone
-    did to each row: ``inserted``, ``revised`` or ``untouched``. No extract is counted twice.
+    did to each row: ``inserted``, ``revised`` or ``untouched``. An extract that comes again
+    changes nothing if its rows are the same, and otherwise replaces its earlier delivery.
     """
     work = Workspace(spark, data_dir, settings)
     admissions, production = work.open("admissions", "production")
     months = admissions.select("extract_month").union(production.select("extract_month"))
     is_newest = F.col("extract_month").eqNullSafe(months.agg(F.max("extract_month")).first()[0])
-    store = MonitoringStore(spark, work.path("final/monitoring_store"), settings)
+    store = MonitoringStore(spark, work.path(workspace.MONITORING_STORE), settings)
     lookups = work.lookups()
     for is_due in (~is_newest, is_newest):
         store.merge_extracts(admissions.where(is_due), production.where(is_due), lookups)

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodpulse import storage, workspace
 from floodpulse.errors import InputError, MissingInputError
-from floodpulse.jobs import briefing, cleaning, monitoring
+from floodpulse.jobs import briefing, cleaning, ingest, monitoring
+from floodpulse.operators.joins import attach
+from floodpulse.plans import deliveries, dictionaries, prompts
 from floodpulse.reporting import report
+from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.workspace import Workspace
 
+_DELIVERED = "raw/delivered"
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -120,6 +125,57 @@ def full_refresh(
     )
 
 
+def refresh_from_deliveries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the whole refresh on ZIP archives and outpatient CSV files as they are delivered.
+
+    The archives update whatever dictionaries and municipalities the folder has, and the files take
+    the place of ``production``. Both are stored under ``raw/delivered``, with copies of registry
+    and beds, and the stages work from there. Returns the monitoring table with each row's prompt.
+    """
+    output_dir = settings.output_dir or storage.scratch_path(spark, "output")
+    work = Workspace(spark, data_dir, replace(settings, output_dir=output_dir, use_landed=False))
+    work.open("lookup_archives", "admissions", "facility_registry", "facility_names", "beds")
+
+    def store(take_in: Callable[[Workspace], dict[str, DataFrame]]) -> None:
+        for name, table in take_in(work).items():
+            work.save(table, f"{_DELIVERED}/{name}.parquet")
+
+    side_by_side(spark, store, (_code_files, _territory, _outpatient_records, _registry))
+    staged = replace(work.settings, overlay_dir=work.path(_DELIVERED))
+    full_refresh(spark, data_dir, staged)
+    table = work.stored(workspace.MONITORING)
+    return prompts.all_prompts(table, settings).select(*table.columns, "prompt")
+
+
+def _code_files(work: Workspace) -> dict[str, DataFrame]:
+    lines = ingest.extract_code_tables(work.spark, work.data_dir, work.settings)
+    releases = work.raw("lookup_archives").select("archive_id", "release_month")
+    dated = attach(lines, releases, ["archive_id"])
+    wordings = storage.materialize(dictionaries.wording_history(dated))
+    return {
+        name: dictionaries.current_lines(wordings, work.optional(name), layout)
+        for name, layout in zip(("diagnosis_lines", "procedure_lines"), dictionaries.CODE_FILES)
+    }
+
+
+def _territory(work: Workspace) -> dict[str, DataFrame]:
+    archived = ingest.municipalities_from_archives(work.spark, work.data_dir, work.settings)
+    archives, earlier = work.raw("lookup_archives"), work.optional("municipalities")
+    return {"municipalities": deliveries.current_municipalities(archived, archives, earlier)}
+
+
+def _outpatient_records(work: Workspace) -> dict[str, DataFrame]:
+    files = work.production_files()
+    work.set_aside(deliveries.rejected_production_files(files), "production_files")
+    return {"production": deliveries.production_records(files)}
+
+
+def _registry(work: Workspace) -> dict[str, DataFrame]:
+    return {name: work.raw(name) for name in ("facility_registry", "beds")}
+
+
 def _choose(names: Sequence[str]) -> list[Stage]:
     unknown = set(names) - {stage.name for stage in STAGES}
     if unknown:
@@ -151,10 +207,7 @@ def _receipt_path(work: Workspace, location: str) -> str:
 
 
 def _receipt(work: Workspace, location: str) -> dict | None:
-    try:
-        return json.loads(storage.read_note(work.spark, _receipt_path(work, location)) or "")
-    except json.JSONDecodeError:
-        return None
+    return storage.read_record(work.spark, _receipt_path(work, location))
 
 
 def _fingerprint(work: Workspace, stage: Stage) -> str:
@@ -172,9 +225,9 @@ def _bring_up_to_date(work: Workspace, stage: Stage, run: int) -> dict:
     if receipt and receipt["fingerprint"] == fingerprint:
         report(stage.name, up_to_date_since_run=receipt["run"])
         return receipt
-    output = stage.job(work.spark, work.data_dir, work.settings)
-    if not output.inputFiles():
-        raise InputError(f"{stage.name} stored nothing, so later stages cannot run")
-    receipt = {"fingerprint": fingerprint, "run": run, "rows": output.count()}
+    rows = stage.job(work.spark, work.data_dir, work.settings).count()
+    if stage.output == workspace.PRODUCTION and not rows:
+        raise MissingInputError(f"{stage.name} stored nothing, so the production fact is missing")
+    receipt = {"fingerprint": fingerprint, "run": run, "rows": rows}
     storage.write_note(work.spark, _receipt_path(work, stage.output), json.dumps(receipt))
     return receipt

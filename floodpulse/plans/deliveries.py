@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.functions.csv_fields import split_fields
-from floodpulse.operators.shaping import segment
+from floodpulse.operators.joins import attach
+from floodpulse.operators.shaping import segment, union_extracts
 from floodpulse.plans.dictionaries import CODE_FILES
 from floodpulse.plans.dimensions import clean_municipalities
 from floodpulse.schemas import PRODUCTION_FIELDS, RAW_TABLES, RawTable
@@ -101,3 +102,17 @@ def archived_municipalities(files: DataFrame) -> DataFrame:
     columns = RAW_TABLES["municipalities"].required
     records = csv_records(files, ["archive_id"], columns, _TERRITORY_SEPARATOR)
     return clean_municipalities(records, "archive_id")
+
+
+def current_municipalities(
+    archived: DataFrame, archives: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
+    """Give each code, as raw rows, its names in the latest archive with any, or earlier ones."""
+    release = F.struct("release_month", "archive_id")
+    releases = archives.select("archive_id", release.alias("release"))
+    named = attach(archived.where(F.col("no_municipio") != ""), releases, ["archive_id"])
+    latest = named.groupBy("codufmun").agg(F.max("release").alias("release"))
+    parts = [attach(named, latest, ["codufmun", "release"], "semi")]
+    if earlier is not None:
+        parts.append(clean_municipalities(earlier).join(latest, "codufmun", "anti"))
+    return union_extracts(parts).select("codufmun", "no_municipio").toDF("co_municip", "ds_nome")

@@ -61,6 +61,16 @@ def procedure_dictionary(lines: DataFrame, settings: Settings = DEFAULTS) -> Dat
     return markers.toDF("proc_id", "no_procedimento")
 
 
+def current_lines(wordings: DataFrame, earlier: DataFrame | None, layout: CodeFile) -> DataFrame:
+    """Write a code file anew: each code's current wording, or else its ``earlier`` entry."""
+    entries = segment(wordings, target=layout.name, is_current=True).select("code", "description")
+    if earlier is not None:
+        entries = entries.unionByName(_dictionary(earlier, layout).join(entries, "code", "anti"))
+    line = F.concat_ws("", F.rpad("code", layout.code_width, " "), "description")
+    # Each code has one line, so their order is of no account.
+    return entries.select(F.lit(1).cast("long").alias("line_no"), line.alias("raw_line"))
+
+
 def wording_history(archive_lines: DataFrame) -> DataFrame:
     """List every wording that a code has had over the releases, and mark the current one."""
     source = ("target", "archive_id", "release_month")

@@ -4,7 +4,9 @@ from dataclasses import replace
 from datetime import date
 
 from floodpulse.jobs import alerts, ingest, refresh, scoring
-from tests.support import admission, one_facility, procedure, rows_of
+from floodpulse.settings import PRIMARY_CARE_MARKERS as MARKERS
+from tests.awkward_tables import zipped
+from tests.support import admission, json_lines, one_facility, procedure, rows_of
 
 
 def test_from_landed_extracts_to_the_alert_feed(spark, raw_folder, settings):
@@ -39,3 +41,56 @@ def test_from_landed_extracts_to_the_alert_feed(spark, raw_folder, settings):
     assert rows_of(audit, "competence", "verdict") == [
         ("2025-06", "not_required"), ("2025-07", "escalated"),
     ]
+
+
+def test_from_zip_and_csv_deliveries_to_prompt_lines(spark, settings, tmp_path):
+    release = "lookup_archives/archive_kind={}/release_month=2025-01-01/{}.zip".format
+    codes = {"TB_CID.TXT": "A00 Cólera", "tb_procedimento.txt": f"{MARKERS[1]}PRESSÃO"}
+    files = {
+        release("codes", "codes"): zipped(codes),
+        # Damaged on purpose, like the outpatient file without its columns below.
+        release("codes", "cut off"): b"PK",
+        release("territory", "towns"): zipped({"tb_municip.csv": "CO_MUNICIP;DS_NOME\n130260;Sé"}),
+        "production_files/a.csv": f"PA_CODUNI,PA_PROC_ID,QT_APROV,CMP\n1,{MARKERS[1]},12,202507",
+        "production_files/b.csv": "CODUNI\n1",
+        "admissions.csv": "N_AIH,CNES,MUNIC_RES,DIAG_PRINC,DT_INTER,DT_SAIDA\n1,1,13,a00,20250730,",
+        "facility_registry.csv": "CNES,CODUFMUN,TP_UNID,TPGESTAO,COD_CEP\n1,130260,73,M,069",
+        "facility_names.csv": "CNES,FANTASIA\n1,Barco",
+        "beds.csv": "CNES,QT_EXIST,QT_SUS\n1,1,0",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content if name.endswith("zip") else content.encode())
+
+    (row,) = refresh.refresh_from_deliveries(spark, str(tmp_path / "in"), settings).collect()
+    assert (row.no_municipio, row.diagnostico_predominante) == ("Sé", "Cólera")
+    assert (row.total_producao_ap, row.procedimento_ap_predominante) == (12, "PRESSÃO")
+    (record,) = json_lines(f"{settings.output_dir}/final/prompts")
+    assert (record["meta"]["competence"], record["prompt"]) == ("2025-07", row.prompt)
+    for name in ("code_archives", "production_files"):
+        assert spark.read.parquet(f"{settings.output_dir}/set_aside/{name}").count() == 1
+
+
+def test_the_newest_archive_updates_the_lookups_and_the_rest_stay(spark, raw_folder):
+    contents = [
+        ("codes", 2, {"tb_cid.txt": "J18 Nova\nJ45"}),
+        ("codes", 1, {"tb_cid.txt": "J18 Velha"}),
+        ("territory", 2, {"tb_municip.csv": "CO_MUNICIP;DS_NOME\n130260;Zona"}),
+        ("territory", 1, {"tb_municip.csv": "CO_MUNICIP;DS_NOME\n130260;Antiga"}),
+        ("territory", 3, {"tb_municip.csv": "CO_MUNICIP;DS_NOME\n130260; "}),
+    ]
+    archives = [
+        {"archive_id": number, "archive_kind": kind, "release_month": date(2025, month, 1),
+         "zip_bytes": zipped(members)}
+        for number, (kind, month, members) in enumerate(contents)
+    ]
+    folder = raw_folder(
+        **one_facility(),
+        lookup_archives=archives,
+        admissions=[admission(), admission(), admission(diag_princ="J45")],
+        production_files=[{"file_text": f"CODUNI,PROC_ID,QT_APROV,CMP\n1,{MARKERS[0]},1,202503"}],
+    )
+    (row,) = refresh.refresh_from_deliveries(spark, folder).collect()
+    assert (row.no_municipio, row.diagnostico_predominante) == ("Zona", "Nova")
+    assert row.sinais_fracos == "Emergentes: Asma"
+    assert row.procedimento_ap_predominante == "PRE-NATAL"

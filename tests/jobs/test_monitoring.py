@@ -78,7 +78,7 @@ def test_kept_and_set_aside_rows_account_for_the_whole_input(tables):
 
     set_aside = tables.spark.read.parquet(f"{tables.settings.output_dir}/set_aside/fact_rows")
     lost = fates.where("fate NOT IN ('kept', 'other_state', 'not_marker')")
-    counted = set_aside.groupBy("source", "fate").sum("records")
+    counted = set_aside.groupBy("source", "fate").count()
     assert rows_of(counted) == rows_of(lost.drop("volume"))
 
 
@@ -96,6 +96,15 @@ def test_one_state_can_be_replaced_alone(spark, awkward_folder, settings):
     assert rows_of(after.where("coduf = '15'").drop("coduf")) == rows_of(alone)
 
 
+def test_a_state_without_rows_is_cleared(spark, raw_folder, settings):
+    folder = raw_folder(**one_facility(), admissions=[admission()], production=[])
+    assert monitoring.all_states_monitoring(spark, folder, settings).count() == 1
+    raw_folder(admissions=[])
+    assert monitoring.all_states_monitoring(spark, folder, settings, states=["13"]).isEmpty()
+    with pytest.raises(InputError, match="two digits"):
+        monitoring.all_states_monitoring(spark, folder, settings, states=["../13"])
+
+
 def test_a_stopped_merge_keeps_the_old_table_and_a_redelivery_changes_nothing(
     spark, raw_folder, settings, monkeypatch
 ):

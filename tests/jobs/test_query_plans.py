@@ -5,9 +5,13 @@ import re
 import pytest
 
 from floodpulse.jobs import alerts, briefing, quality, seasonal, surveillance, territory
+from floodpulse.jobs.monitoring import all_states_monitoring
 from floodpulse.plans import facts, prompts, rollups
+from floodpulse.plans.monitoring import monitoring_by_state
+from floodpulse.plans.quality import repairable_rows, row_fates
+from floodpulse.sources.json_records import read_results
 from floodpulse.workspace import Workspace
-from tests.support import data_dir
+from tests.support import data_dir, frame
 
 # The JVM only interprets a method with more bytecodes than this, at a third of the speed.
 JIT_METHOD_LIMIT = 8000
@@ -63,6 +67,36 @@ def test_prompts_are_ordered_by_the_shuffle_that_their_history_needs(sample):
     assert shuffles(prompts.all_prompts(monitoring)) == 1
 
 
+def test_rows_are_set_aside_without_a_shuffle(work):
+    standing = frame(work.spark, "cnes string, standing string", [("0000001", "identified")])
+    fates = row_fates(work.raw("admissions"), work.raw("production"), standing)
+    assert shuffles(repairable_rows(fates)) == 0
+
+
+def test_opening_a_results_store_runs_no_job(spark, tmp_path):
+    (tmp_path / "part-0.json").write_text("{}\n")
+    spark.sparkContext.setJobGroup("opening", "")
+    try:
+        read_results(spark, str(tmp_path), array_files="array")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("opening") == []
+
+
+def test_one_state_is_chosen_before_the_facts_are_rolled_up(work, monkeypatch):
+    rolled_up = []
+
+    def record(admission_months, production_months, *rest):
+        rolled_up.extend([admission_months, production_months])
+        return monitoring_by_state(admission_months, production_months, *rest)
+
+    monkeypatch.setattr("floodpulse.plans.monitoring.monitoring_by_state", record)
+    all_states_monitoring(work.spark, work.data_dir, states=["13"])
+    admissions, production = rolled_up
+    assert admissions.where("coduf <> '13'").isEmpty()
+    assert production.join(work.registered_facilities(), "cnes", "anti").isEmpty()
+
+
 def test_filters_reach_the_stored_monitoring_table(sample):
     assert "EqualTo(is_ubs_fluvial,true)" in plan_of(sample.run(seasonal.river_seasonal_drop))
 

@@ -62,5 +62,5 @@ def test_inputs_are_checked_before_any_stage_writes(spark, raw_folder, settings)
 
 def test_production_without_markers_ends_the_run(spark, raw_folder, settings):
     folder = raw_folder(**one_facility(), production=[procedure(proc_id="0000000001")])
-    with pytest.raises(InputError, match="build_production stored nothing"):
+    with pytest.raises(InputError, match="stored nothing, so the production fact is missing"):
         full_refresh(spark, folder, settings, ["procedure_dictionary", "build_production"])

@@ -1,7 +1,12 @@
 """Scoring and alert jobs. The prompts, models and replies here are made up for the tests."""
 
 import logging
+from dataclasses import replace
 
+import pytest
+from pyspark.errors import PythonException
+
+from floodpulse import Generation
 from floodpulse.jobs import alerts, scoring
 from tests.support import START, json_lines, prompt_line, rows_of, stored_reply
 
@@ -75,10 +80,40 @@ def test_resuming_asks_for_unanswered_prompts_and_then_for_nothing(spark, raw_fo
         assert rows_of(results, "id", "origin", "reply_id", "response_raw") == expected
 
 
-def test_an_alert_is_found_by_its_prompt_id(spark, raw_folder, settings):
-    folder = raw_folder(model_replies=[stored_reply(n, f"p{n % 2}") for n in range(4)])
-    alerts.alert_feed(spark, folder, settings)
-    assert rows_of(alerts.find_alert(spark, folder, settings, "p1"), "reply_id") == [(1,), (3,)]
+def test_a_run_that_fails_midway_keeps_its_committed_replies(spark, raw_folder, settings, tmp_path):
+    def model_until(limit: int, log):
+        def answer(batch):
+            prompts = [turns[0]["content"] for turns in batch]
+            if len(log.read_text().split()) + len(prompts) > limit:
+                raise RuntimeError("stopped")
+            log.write_text(" ".join([log.read_text(), *prompts]))
+            return prompts
+
+        log.write_text("")
+        return lambda generation: answer
+
+    folder = raw_folder(prompt_lines=[prompt_line(n, f"id{n}", f"p{n}") for n in range(40)])
+    sliced = replace(settings, generation=Generation(prompts_per_task=10, concurrent_models=1))
+    first, second = tmp_path / "first", tmp_path / "second"
+    with pytest.raises(PythonException, match="stopped"):
+        scoring.generate_model_advice(spark, folder, sliced, model_until(34, first))
+    results = scoring.resume_scoring(spark, folder, sliced, model_until(40, second))
+
+    assert rows_of(results, "line_no", "response_raw") == [(n, f"p{n}") for n in range(40)]
+    before, after = first.read_text().split(), second.read_text().split()
+    assert len(before) > 20
+    assert sorted(before + after) == sorted(f"p{n}" for n in range(40))
+
+
+def test_an_alert_is_found_with_the_actions_of_its_first_reply(spark, raw_folder, settings):
+    def found(prompt_id: str) -> list[tuple]:
+        return rows_of(alerts.find_alert(spark, folder, settings, prompt_id), "reply_id", "actions")
+
+    listed = '{"recomendacoes_prioritarias": ["b", null, "", "b"]}'
+    replies = [(1, "a", listed, 9), (2, "a", "{}", 0), (3, "b", "sem JSON", 0), (4, "b", listed, 1)]
+    folder = raw_folder(model_replies=[stored_reply(*reply) for reply in replies])
+    alerts.alert_details(spark, folder, settings)
+    assert [found("a"), found("b"), found("c")] == [[(1, ["b", "", "b"])], [(3, [])], []]
 
 
 def test_invalid_replies_are_set_aside_with_their_text(spark, raw_folder, settings):
