@@ -5,18 +5,20 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
 from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from floodpulse.errors import MissingInputError
-from floodpulse.llm.words import bounds_of, ranges, split_words, sums
+from floodpulse.llm.words import bounds_of, ranges, split_words
 from floodpulse.operators.workers import once_per_worker
 
 TOKEN_ID = np.dtype("<u4")
@@ -29,7 +31,9 @@ _LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN}
 
 _REMEMBERED_WORDS = 650_000
 _WORDS_PER_CALL = 1000
-_PROBE = "  It's a\tProbe:\n\n12 wörds ,\r\nno\x0bmore\x0c! "
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = '.,;:!?)"%*#$&'
+_PROBE = f"  It's a\tProbe:\n\n12 wörds ,\r\nno\x0bmore\x0c! {_LATIN_LETTERS}{_CLOSING_MARKS} "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,26 +47,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes blocks of texts with a ``tokenizers`` definition, adding no special tokens.
 
-    A tokenizer that drops white space treats every word alone. Its words are therefore encoded once
-    and remembered, which is several times faster. Any other tokenizer gets the texts as they are.
+    A tokenizer that drops white space and case, and parts letters from punctuation, treats every
+    word alone. Its words are therefore encoded once and remembered, which is several times faster.
+    Any other tokenizer gets the texts as they are.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        apart = b"".join(self._encode_text(word) for word in _PROBE.split())
-        self._by_word = apart == self._encode_text(_PROBE)
+        self._known = {"": b""}
+        parts = _simple_parts(pa.array(_PROBE.split(), pa.large_string())).to_pylist()
+        self._by_word = b"".join(map(self._encode_text, parts)) == self._encode_text(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and the bounds of each text's."""
         if not self._by_word:
             return _joined([self._encode_text(text) for text in texts.to_pylist()])
         words = split_words(texts)
-        ids, bounds = _joined(self._recall(words.vocabulary.to_numpy(zero_copy_only=False)))
-        lengths = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], lengths)], bounds_of(sums(lengths, words.bounds))
+        parts = _simple_parts(words.vocabulary).dictionary_encode()
+        ids, bounds = _joined(self._recall(parts.dictionary.to_numpy(zero_copy_only=False)))
+        ids, bounds = _gather(ids, bounds, parts.indices.to_numpy())
+        ids, bounds = _gather(ids, bounds[::2], words.codes)
+        return ids, bounds[words.bounds]
 
     def _recall(self, words: np.ndarray) -> list[bytes]:
         encoded = list(map(self._known.get, words))
@@ -133,6 +140,25 @@ def shared_byte_codec(spark: SparkSession, path: str) -> Callable[[], ByteCodec]
     return once_per_worker(spark, lambda: ByteCodec(rank_file))
 
 
+def _simple_parts(words: pa.Array) -> pa.Array:
+    """Give two parts for each word, so that its spellings share their entries in the memory.
+
+    Latin letters with closing punctuation become the letters in lower case and the punctuation.
+    Any other word stays as it is, and its second part is empty.
+    """
+    is_simple = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+    letters = pc.if_else(is_simple, pc.utf8_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), words)
+    marks = pc.if_else(is_simple, pc.utf8_ltrim(words, _LATIN_LETTERS), "")
+    in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+    return pa.concat_arrays([letters, marks]).take(in_turn)
+
+
+def _gather(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Chain the chosen stretches of ids, and return them with their new bounds."""
+    lengths = np.diff(bounds)[chosen]
+    return ids[ranges(bounds[chosen], lengths)], bounds_of(lengths)
+
+
 def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     return np.frombuffer(b"".join(encoded), TOKEN_ID), bounds_of(sizes // TOKEN_ID.itemsize)
