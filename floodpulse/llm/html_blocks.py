@@ -68,6 +68,9 @@ _LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
 # Furniture that pages wrap around their article, or forget to close before it.
 _WRAPPERS = frozenset(["form", "header", "nav"])
 
+# In the search for the densest element, a page's main heading weighs as much as this many words.
+_HEADLINE_WORDS = 20
+
 UNMARKED, MAIN, ARTICLE = range(3)
 
 
@@ -76,6 +79,7 @@ class Block(NamedTuple):
 
     ``level`` tells how firmly the markup calls the place content. An element of page furniture,
     such as a menu or an advert, is one tag of the kind ``furniture`` and has no blocks.
+    ``in_densest`` marks the blocks within the element whose own blocks hold the most words.
     """
 
     text: str
@@ -85,6 +89,7 @@ class Block(NamedTuple):
     link_words: int
     inline_tags: int
     tags_before: list[tuple[int, str]]
+    in_densest: bool = False
 
 
 class _Element(NamedTuple):
@@ -94,6 +99,8 @@ class _Element(NamedTuple):
     level: int = UNMARKED
     furniture: str = ""
     in_link: bool = False
+    blocks_before: int = 0
+    free_words_before: int = 0
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -106,8 +113,7 @@ def page_blocks(page: str) -> list[Block]:
             reader.close(name)
         elif name:
             reader.open(name, attributes)
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 def _scan(page: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -129,12 +135,15 @@ class _Reader:
     """Follows the open elements of a page and gathers its blocks."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
+        self._blocks: list[Block] = []
         self._open = [_Element()]
         self._open_names: Counter[str] = Counter()
         self._tags: list[tuple[int, str]] = []
         self._texts: list[str] = []
         self._link_words = self._inline_tags = 0
+        # Words count for the innermost element with several blocks, and are free until it ends.
+        self._free_words = self._most_words = 0
+        self._densest = range(0)
 
     def add_text(self, text: str) -> None:
         if self._open[-1].furniture:
@@ -149,10 +158,10 @@ class _Reader:
         if name == "br":
             self.add_text(" ")
         if name in _BLOCK_KINDS:
-            self.end_block()
+            self._end_block()
             while (block := self._open[-1].block) == "p" or block in _IMPLIED_ENDS.get(name, ()):
                 self.close(block)
-        element = _enter(self._open[-1], name, attributes)
+        element = _enter(self._open[-1], name, attributes, len(self._blocks), self._free_words)
         self._count(element)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._open.append(element)
@@ -160,34 +169,46 @@ class _Reader:
 
     def close(self, name: str) -> None:
         if name in _BLOCK_KINDS:
-            self.end_block()
-        if not self._open_names[name]:
-            return
-        # The end of an inline element that was left open earlier closes no block.
-        while name in _BLOCK_KINDS or name in _FURNITURE_TAGS or not self._at_block():
-            element = self._open.pop()
-            self._open_names[element.name] -= 1
-            if element.name == name:
-                if not element.furniture:
-                    self._count(element)
+            self._end_block()
+        ends_blocks = name in _BLOCK_KINDS or name in _FURNITURE_TAGS
+        while self._open_names[name]:
+            innermost = self._open[-1]
+            if innermost.name in _BLOCK_KINDS and not ends_blocks:
+                # An inline element that was left open before this block cannot end it.
+                self._open[-1] = innermost._replace(in_link=innermost.in_link and name != "a")
+                return
+            self._leave()
+            if innermost.name == name:
+                if not innermost.furniture:
+                    self._count(innermost)
                 return
-        self._close_around_blocks(name)
 
-    def end_block(self) -> None:
+    def finish(self) -> list[Block]:
+        self._end_block()
+        while self._open:
+            self._leave()
+        for place in self._densest:
+            self._blocks[place] = self._blocks[place]._replace(in_densest=True)
+        return self._blocks
+
+    def _end_block(self) -> None:
         if words := "".join(self._texts).split():
             where, links = self._open[-1], min(self._link_words, len(words))
-            counts = len(words) - links, links, self._inline_tags
-            self.blocks.append(Block(" ".join(words), where.kind, where.level, *counts, self._tags))
+            counts = len(words) - links, links, self._inline_tags, self._tags
+            self._blocks.append(Block(" ".join(words), where.kind, where.level, *counts))
+            self._free_words += len(words) - links + _HEADLINE_WORDS * (where.block == "h1")
             self._tags = []
         self._texts, self._link_words, self._inline_tags = [], 0, 0
 
-    def _at_block(self) -> bool:
-        return self._open[-1].name in _BLOCK_KINDS
-
-    def _close_around_blocks(self, name: str) -> None:
-        """End a link that was opened outside the current block."""
-        if name == "a":
-            self._open[-1] = self._open[-1]._replace(in_link=False)
+    def _leave(self) -> None:
+        element = self._open.pop()
+        self._open_names[element.name] -= 1
+        own_blocks = range(element.blocks_before, len(self._blocks))
+        if len(own_blocks) > 1 or not self._open:
+            own_words = self._free_words - element.free_words_before
+            self._free_words = element.free_words_before
+            if own_words > self._most_words:
+                self._most_words, self._densest = own_words, own_blocks
 
     def _count(self, element: _Element) -> None:
         parent = self._open[-1]
@@ -200,7 +221,7 @@ class _Reader:
             self._tags.append((parent.level, kind))
 
 
-def _enter(parent: _Element, name: str, attributes: str) -> _Element:
+def _enter(parent: _Element, name: str, attributes: str, *counts_before: int) -> _Element:
     """Work out what an element's name and attributes say about the text inside it."""
     level = {"article": ARTICLE, "main": MAIN}.get(name, UNMARKED)
     marked = name if name in _FURNITURE_TAGS or name == "header" else ""
@@ -218,6 +239,7 @@ def _enter(parent: _Element, name: str, attributes: str) -> _Element:
         max(level, parent.level),
         marked if marked and inherited in ("", *_WRAPPERS) else inherited,
         parent.in_link or name == "a",
+        *counts_before,
     )
 
 

@@ -19,25 +19,28 @@ from floodpulse.llm.frames import bounded_sample, whole_text
 from floodpulse.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, page_blocks
 
 # A token is described by its zone, by whether it is a word, a linked word or a tag, and by the kind
-# of its block or tag. The zone is "inside" or "outside" what the page marks as its content, or
-# "unmarked" on a page without such marks.
+# of its block or tag. The zone is "inside" or "outside" what the page marks as its content. On a
+# page without such marks it is the element that is "densest" in words, or "elsewhere".
 Feature = tuple[str, str, str]
 Weights = Mapping[Feature, float]
 
-# The share of each token that is taken for content before any labelled page is seen.
-_UNMARKED_SHARES = {
-    "word": {"paragraph": 0.98, "heading": 0.98, "item": 0.85, "loose": 0.85},
-    "link": {"paragraph": 0.7, "heading": 0.5, "item": 0.1, "loose": 0.1},
-    "tag": {
-        "paragraph": 0.95,
-        "heading": 0.95,
-        "item": 0.8,
-        "loose": 0.4,
-        "inline": 0.95,
-        "furniture": 0.4,
-    },
+_KINDS = ("paragraph", "heading", "item", "loose", "inline", "furniture")
+
+# The share of each kind of token, in that order, that is taken for content without any label.
+_PRIOR_SHARES = {
+    ("inside", "word"): (0.995, 0.995, 0.995, 0.995),
+    ("inside", "link"): (0.995, 0.995, 0.1, 0.1),
+    ("inside", "tag"): (0.995, 0.995, 0.995, 0.995, 0.995, 0.995),
+    ("outside", "word"): (0.05, 0.05, 0.05, 0.05),
+    ("outside", "link"): (0.05, 0.05, 0.05, 0.05),
+    ("outside", "tag"): (0.05, 0.05, 0.05, 0.05, 0.05, 0.05),
+    ("densest", "word"): (0.99, 0.99, 0.9, 0.9),
+    ("densest", "link"): (0.8, 0.6, 0.1, 0.1),
+    ("densest", "tag"): (0.98, 0.98, 0.95, 0.75, 0.98, 0.9),
+    ("elsewhere", "word"): (0.6, 0.6, 0.55, 0.55),
+    ("elsewhere", "link"): (0.4, 0.3, 0.05, 0.05),
+    ("elsewhere", "tag"): (0.9, 0.9, 0.7, 0.3, 0.9, 0.3),
 }
-_MARKED_SHARES = {"inside": 0.995, "outside": 0.05}
 # Those shares weigh as much as this many labelled tokens.
 _PRIOR_TOKENS = 200
 # The cost, in words, of a tag that never occurs in content.
@@ -73,7 +76,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
     """Learn the score of each kind of token from pages (``html``) and their main ``text``.
 
     Rows with a null are not used, and without any row the built-in shares decide. The tasks count,
-    and only the 42 features' totals are collected.
+    and only the 56 features' totals are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +106,12 @@ def fit_weights(labelled: DataFrame) -> Weights:
 def weights_from_counts(counts: Mapping[Feature, Sequence[int]]) -> Weights:
     """Score every feature, given how many of its tokens were content and how many there were."""
     weights = {}
-    for zone in ("unmarked", *_MARKED_SHARES):
-        for token, shares in _UNMARKED_SHARES.items():
-            for kind, unmarked_share in shares.items():
-                content, tokens = counts.get((zone, token, kind), (0, 0))
-                prior = _MARKED_SHARES.get(zone, unmarked_share)
-                if token == "link" and not _is_prose(kind):
-                    prior = min(prior, unmarked_share)
-                share = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
-                score = _TAG_COST * (share - 1) if token == "tag" else 2 * share - 1
-                weights[zone, token, kind] = score
+    for (zone, token), priors in _PRIOR_SHARES.items():
+        for kind, prior in zip(_KINDS, priors):
+            content, tokens = counts.get((zone, token, kind), (0, 0))
+            share = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
+            score = _TAG_COST * (share - 1) if token == "tag" else 2 * share - 1
+            weights[zone, token, kind] = score
     return weights
 
 
@@ -142,14 +141,16 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
 def _token_runs(blocks: Sequence[Block], content_level: int) -> Iterator[list[tuple[Feature, int]]]:
     """Yield in turn the counted tokens before a block and those within it."""
 
-    def zone(level: int) -> str:
+    def zone(level: int, in_densest: bool) -> str:
         if content_level == UNMARKED:
-            return "unmarked"
+            return "densest" if in_densest else "elsewhere"
         return "inside" if level >= content_level else "outside"
 
+    after_densest = False
     for block in blocks:
-        yield [((zone(level), "tag", kind), 1) for level, kind in block.tags_before]
-        own = zone(block.level)
+        between = after_densest and block.in_densest
+        yield [((zone(level, between), "tag", kind), 1) for level, kind in block.tags_before]
+        own, after_densest = zone(block.level, block.in_densest), block.in_densest
         yield [
             ((own, "word", block.kind), block.words),
             ((own, "link", block.kind), block.link_words),
@@ -167,29 +168,29 @@ def _content_level(blocks: Sequence[Block]) -> int:
 
 
 def _marked_text(page: str) -> str | None:
+    """The blocks that a page marks as content, without bare lists of links."""
     blocks = page_blocks(page)
     level = _content_level(blocks)
-    content = (b.text for b in blocks if b.level >= level and (b.words or _is_prose(b.kind)))
-    return None if level == UNMARKED else "\n\n".join(content)
-
-
-def _is_prose(kind: str) -> bool:
-    return kind in ("paragraph", "heading")
+    prose = (block for block in blocks if block.words or block.kind in ("paragraph", "heading"))
+    return None if level == UNMARKED else "\n\n".join(b.text for b in prose if b.level >= level)
 
 
 def _labelled_tokens(page: str, text: str) -> Iterator[tuple[Feature, bool, int]]:
-    """A block is content if the label has it. So are its own tags, and all between two of them."""
+    """A block is content if the label has it. So are its own tags, and all between two of them.
+
+    A page with marks is counted once more as if it had none, so that it teaches for those too.
+    """
     wanted = {" ".join(block.split()) for block in text.split("\n\n")}
     blocks = page_blocks(page)
-    runs = _token_runs(blocks, _content_level(blocks))
-    kind_before = None
-    for block in blocks:
-        kind = block.kind if block.text in wanted else None
-        for feature, count in next(runs):
-            yield feature, bool(kind and kind_before) or feature[2] in (kind, kind_before), count
-        for feature, count in next(runs):
-            yield feature, bool(kind), count
-        kind_before = kind
+    for level in {_content_level(blocks), UNMARKED}:
+        runs, before = _token_runs(blocks, level), None
+        for block in blocks:
+            kind = block.kind if block.text in wanted else None
+            for feature, count in next(runs):
+                yield feature, bool(kind and before) or feature[2] in (kind, before), count
+            for feature, count in next(runs):
+                yield feature, bool(kind), count
+            before = kind
 
 
 def _per_page(function: Callable[[str], str | None]) -> Column:

@@ -46,6 +46,7 @@ def test_sample_pages_give_their_articles(spark):
         "<article>{body}{links}<form><p>{noise}</p><button>Send</button></form></article>",
         "<main><article>{body}</article><div><h3>Readers say</h3><p>{noise}</p></div></main>",
         "<div><div>{links}</div><div>{body}</div><div>{links}</div><div>Our rights</div></div>",
+        "<div><p>{noise}</p></div><div>{body}</div><div><div>A reader</div><p>{noise}</p></div>",
         "<table><tr><td>{links}<td>{body}<tr><td><a href=/>Home</a> | <a href=/>Mail</a></table>",
         '<body class="has-sidebar"><form><nav>{links}<ARTICLE>{body}</ARTICLE></form>',
         "<div>{body}</div><div>{links}<article><p>A teaser</p></article></div>",
