@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,7 +106,7 @@ def judge_documents(
     )
     measures = materialize(measure_texts(rows).withColumn("base_failed", base_failed))
     usable = measures.where(~F.col("base_failed")).drop("doc_id").distinct()
-    quartiles = _group_quartiles(quantile_sketches(usable, rules), min_group_size)
+    quartiles = _group_quartiles(usable, rules, min_group_size)
     broken = F.array_compact(
         F.array(*(F.when(_is_outlier(rule, spreads), rule.name) for rule in rules))
     )
@@ -167,33 +167,21 @@ def quantile_sketches(measures: DataFrame, rules: Sequence[Rule] = RULES) -> Dat
     )
 
 
-def sketch_quartiles(sketches: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Read each group's number of ``texts`` and its map of ``quartiles`` by rule from sketches."""
-    sketch = Window.partitionBy(*groups, "rule")
-    ranked = sketches.withColumn(
-        "share", F.sum("texts").over(sketch.orderBy("bucket")) / F.sum("texts").over(sketch)
-    )
+def sketch_quartiles(groups: GroupedData, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Merge each group's sketches into its number of ``texts`` and its ``quartiles`` by rule."""
     value = (F.pow(F.lit(_BUCKET_GROWTH), "bucket") - 1) * _RESOLUTION
-    quartiles = F.array(*(F.min(F.when(F.col("share") >= q, value)) for q in (0.25, 0.5, 0.75)))
-    return (
-        ranked.groupBy(*groups, "rule")
-        .agg(F.sum("texts").alias("texts"), quartiles.alias("quartiles"))
-        .groupBy(*groups)
-        .agg(
-            F.max("texts").alias("texts"),
-            F.map_from_entries(F.collect_list(F.struct("rule", "quartiles"))).alias("quartiles"),
-        )
+    quartiles = (
+        F.percentile(F.when(F.col("rule") == rule.name, value), [0.25, 0.5, 0.75], F.col("texts"))
+        for rule in rules
     )
+    by_rule = F.struct(*(own.alias(rule.name) for rule, own in zip(rules, quartiles)))
+    return groups.agg((F.sum("texts") / len(rules)).alias("texts"), by_rule.alias("quartiles"))
 
 
-def _group_quartiles(sketches: DataFrame, min_group_size: int) -> DataFrame:
+def _group_quartiles(usable: DataFrame, rules: Sequence[Rule], min_group_size: int) -> DataFrame:
     """Give each language and source the quartiles of the narrowest group that is large enough."""
-    levels = [["lang", "source"], ["lang"], []]
-    merged = sketches.groupingSets(
-        [[*level, "rule", "bucket"] for level in levels], "lang", "source", "rule", "bucket"
-    ).agg(F.sum("texts").alias("texts"))
-    found = materialize(sketch_quartiles(merged, ["lang", "source"]))
-
+    levels = quantile_sketches(usable, rules).rollup("lang", "source")
+    found = materialize(sketch_quartiles(levels, rules))
     if_large = F.when(F.col("texts") >= min_group_size, F.col("quartiles"))
     of_corpus = found.where(F.col("lang").isNull()).select("quartiles").scalar()
     of_language = found.where(F.col("source").isNull()).select("lang", if_large.alias("wider"))

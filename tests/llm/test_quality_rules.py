@@ -61,8 +61,9 @@ def test_merged_sketches_give_the_quartiles_within_their_error(spark):
     chars = np.random.default_rng(0).lognormal(6, 1, 2000).astype(int).tolist()
     rows = [("en", f"source {n % 3}", own, 100) for n, own in enumerate(chars)]
     measures = frame(spark, "lang string, source string, word_chars long, n_words long", rows)
-    sketches = quality_rules.quantile_sketches(measures, quality_rules.RULES[:1])
-    merged = quality_rules.sketch_quartiles(sketches, ["lang"]).first()
+    word_length = quality_rules.RULES[:1]
+    sketches = quality_rules.quantile_sketches(measures, word_length)
+    merged = quality_rules.sketch_quartiles(sketches.groupBy("lang"), word_length).first()
     exact = np.percentile(chars, [25, 50, 75]) / 100
     assert merged.texts == 2000
     assert merged.quartiles["word_length"] == pytest.approx(exact, rel=0.015)
