@@ -16,6 +16,9 @@ from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.extracts import SNAPSHOT_GROUP_OF_TABLE, load_or_materialize
 from floodpulse.workspace import Workspace
 
+# Extracts arrive as files of one month each, so this needs no shuffle and makes few more files.
+_FACT_FOLDERS = ("extract_month",)
+
 
 def build_municipalities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -97,7 +100,7 @@ def build_admissions(
         for season in (labels.FLOOD, labels.LOW_WATER)
     }
     watched = counters.watch(fact, **by_season, mean_stay=F.avg("tempo_permanencia"))
-    stored = work.save(watched, workspace.ADMISSIONS)
+    stored = work.save(watched, workspace.ADMISSIONS, _FACT_FOLDERS)
     counters.report("admissions", commonest_codes=_commonest_codes(stored, "diag_princ"))
     return stored
 
@@ -114,7 +117,7 @@ def build_production(
     if filter_markers(work.raw("production"), "proc_id", settings.markers).isEmpty():
         log.warning("production has no marker procedure; nothing was written")
         return fact.limit(0)
-    stored = work.save(counters.watch(fact, rows=F.count("*")), workspace.PRODUCTION)
+    stored = work.save(counters.watch(fact, rows=F.count("*")), workspace.PRODUCTION, _FACT_FOLDERS)
     counters.report("production", commonest_codes=_commonest_codes(stored, "cidpri"))
     return stored
 

@@ -24,6 +24,7 @@ _LOCAL_OPTIONS = {
     "spark.driver.memory": "8g",
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.ui.showConsoleProgress": "false",
 }
 

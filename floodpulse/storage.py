@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse.errors import InputError
+from floodpulse.operators.shaping import quoted
 
 _SCRATCH_NAME = f"floodpulse-{uuid.uuid4().hex}"
 _BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
@@ -117,7 +118,7 @@ def save_table(
     """Do :func:`write_table`, and return a scan of what is stored, with the same columns."""
     write_table(table, path, partition_by, keep_other_partitions, bulky)
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
-    return stored.select(*table.columns) if partition_by else stored
+    return stored.select(*map(quoted, table.columns)) if partition_by else stored
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,9 +8,11 @@ from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from floodpulse import storage
 from floodpulse.errors import InputError, MissingInputError
+from floodpulse.operators.shaping import quoted
 from floodpulse.plans import dictionaries, dimensions, facts, monitoring, replies, rollups, scoring
 from floodpulse.reporting import Counters, log
 from floodpulse.session import side_by_side
@@ -42,6 +44,8 @@ REPLIES = "final/model_replies"
 MONITORING_STORE = "final/monitoring_store"
 ALERT_FEED = "final/alert_feed"
 
+_SCHEMA = "_schema.json"
+
 
 class Workspace:
     """The raw tables of a folder, the tables that follow from them, and the place for outputs.
@@ -145,7 +149,11 @@ class Workspace:
 
     def save(self, table: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a Parquet table below the output folder and return what is stored."""
-        return storage.save_table(table, self.path(location), partition_by)
+        stored = storage.save_table(table, self.path(location), partition_by)
+        if partition_by:
+            # Folder names keep neither the type of a column nor its place.
+            storage.write_note(self.spark, self.path(f"{location}/{_SCHEMA}"), table.schema.json())
+        return stored
 
     def set_aside(self, rows: DataFrame, name: str, **figures: Column) -> None:
         """Store rows that need someone's attention, and report how many there are."""
@@ -155,7 +163,11 @@ class Workspace:
 
     def stored(self, location: str) -> DataFrame:
         """Read a table that an earlier job wrote to its end."""
-        return self.spark.read.parquet(self._complete_path(location))
+        path = self._complete_path(location)
+        if noted := storage.read_record(self.spark, f"{path}/{_SCHEMA}"):
+            schema = StructType.fromJson(noted)
+            return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+        return self.spark.read.parquet(path)
 
     def _complete_path(self, location: str) -> str:
         if not storage.is_complete(self.spark, self.path(location)):
