@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach, measured
 from floodpulse.operators.shaping import drop_incomplete
-from floodpulse.reporting import Counters
 from floodpulse.storage import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -41,15 +40,13 @@ def attach_nearest(origins: DataFrame, sites: DataFrame, site_id: str) -> DataFr
     """
     details = [site_id, *(name for name in sites.columns if name not in (site_id, *POSITION))]
     located = drop_incomplete(sites, POSITION).select(*POSITION, F.struct(*details).alias("site"))
-    extent = Counters()
-    points = materialize(
-        extent.watch(
-            dedupe_by_key(located, POSITION, ["site"]).withColumn("point", _unit_vector()),
-            **{f"min_{name}": F.min(name) for name in POSITION},
-            **{f"max_{name}": F.max(name) for name in POSITION},
-        )
+    distinct = dedupe_by_key(located, POSITION, ["site"])
+    points = materialize(distinct.withColumn("point", _unit_vector()))
+    extent = points.agg(
+        *(F.min(name).alias(f"min_{name}") for name in POSITION),
+        *(F.max(name).alias(f"max_{name}") for name in POSITION),
     )
-    bounds = extent.values()
+    bounds = extent.fillna(0).first().asDict()
     frontier = (
         drop_incomplete(origins, POSITION)
         .select(*POSITION)
