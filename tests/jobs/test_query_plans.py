@@ -69,7 +69,7 @@ def test_prompts_are_ordered_by_the_shuffle_that_their_history_needs(sample):
 
 def test_rows_are_set_aside_without_a_shuffle(work):
     standing = frame(work.spark, "cnes string, standing string", [("0000001", "identified")])
-    fates = row_fates(work.raw("admissions"), work.raw("production"), standing)
+    fates = row_fates(work.raw("admissions"), work.raw("production"), standing, work.settings)
     assert shuffles(repairable_rows(fates)) == 0
 
 

@@ -20,6 +20,7 @@ from tests.support import (
     START,
     admission,
     assert_matches_sql,
+    frame,
     json_lines,
     procedure,
     prompt_line,
@@ -176,7 +177,13 @@ def test_a_file_without_a_required_column_is_refused_until_it_is_repaired(
         (streams.stream_prompt_turnaround, ["prompt_lines", "model_replies"]),
     ],
 )
-def test_a_batch_opens_no_file_of_a_distant_month(deliver, settings, job, inputs):
+def test_a_batch_opens_no_file_of_a_distant_month(
+    spark, deliver, settings, monkeypatch, job, inputs
+):
+    # The list of prompts to retry is no part of a batch, and covers all days.
+    nothing = frame(spark, "raw_line string", [])
+    monkeypatch.setattr(TurnaroundStream, "overdue_lines", lambda *_: nothing)
+
     def rows_in(*months: int) -> dict[str, list[dict]]:
         rows = {
             "admissions": [admission(diag_princ="A00", dt_inter=f"20250{n}01") for n in months],
