@@ -8,8 +8,9 @@ least number of words.
 Copied passages often sit inside a longer line. The finest unit therefore also ends with a sentence,
 and within a long sentence at words chosen by their hash, which fall alike in every copy.
 
-A task settles the repeats that it sees itself. So digests are shuffled once, and even one that a
-third of the corpus has is sent only a few times by each task.
+A task goes through its texts in rank order and settles the repeats that it sees itself. So digests
+are shuffled once, one that a third of the corpus has is sent about once per task, and a task that
+is run again sends the same rows.
 """
 
 from __future__ import annotations
@@ -42,9 +43,8 @@ _LONGEST_SENTENCE_PART = 12
 
 _ORDER = ("rank", "doc_id", "version")
 
-# A task remembers the digests that occur this often in one block, up to a fixed number of them.
-_HOT_OCCURRENCES = 4
-_HOT_DIGESTS = 20_000
+# From block to block, a task remembers this many of the digests that it has seen repeated.
+_HOT_DIGESTS = 50_000
 
 _OCCURRENCES = (
     "rank long, doc_id long, version int, digest long, is_repeat boolean, start int, size int"
@@ -62,8 +62,8 @@ def remove_repeats(
 
     ``unit`` is ``paragraph``, ``line`` or ``sentence``. Words are compared after Unicode NFKC and
     lower-casing, whatever white space lies between them. With the defaults, a copied passage of
-    over 50 words is always found, and at most 12 words stay at either end of it. With ``line`` and
-    ``min_words=1``, every repeated line goes.
+    over 50 words is always found, though a few words stay where it begins or ends within a
+    sentence. With ``line`` and ``min_words=1``, every repeated line goes.
 
     Earlier means a smaller value in the whole-number column ``rank``, then a smaller id, then a
     smaller offset. Repeated rows count as one document, and different texts under one id as two,
@@ -86,14 +86,17 @@ def remove_repeats(
     )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot: dict[int, tuple] = {}
-        for block in text_blocks(batches):
-            yield _occurrences(block, unit, min_words, hot)
+        hot = np.empty(0, np.int64)
+        for block in _distinct_rows(text_blocks(batches)):
+            found, repeated = _occurrences(block, unit, min_words, hot)
+            hot = np.append(hot, repeated)[-_HOT_DIGESTS:]
+            yield found
 
     is_later = F.rank().over(Window.partitionBy("digest").orderBy(*_ORDER)) > 1
     spans = (
         rows.dropna(subset=["doc_id", "rank"])
         .withColumn("text", whole_text())
+        .sortWithinPartitions(*_ORDER)
         .mapInArrow(digest, _OCCURRENCES)
         .withColumn("is_repeat", F.col("is_repeat") | is_later)
         .where("is_repeat")
@@ -124,13 +127,19 @@ def _cut(text: str | None, found: pa.StructArray | None) -> tuple[str | None, li
     return replace_spans(text, spans, ""), spans
 
 
+def _distinct_rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each ordered row that repeats the one before it."""
+    last = None
+    for block in blocks:
+        keys = list(zip(*block.select(_ORDER).to_pydict().values()))
+        yield block.filter([key != before for before, key in zip([last, *keys], keys)])
+        last = keys[-1]
+
+
 def _occurrences(
-    block: pa.RecordBatch, unit: str, min_words: int, hot: dict[int, tuple]
-) -> pa.RecordBatch:
-    """List a block's hashed passages, and mark those that this task has seen at an earlier rank."""
-    places = dict(zip(zip(*block.select(_ORDER).to_pydict().values()), range(block.num_rows)))
-    ranks = sorted(places)
-    block = block.take([places[own] for own in ranks])
+    block: pa.RecordBatch, unit: str, min_words: int, hot: np.ndarray
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """List a block's hashed passages, marking those seen before, and the digests of those."""
     words = split_words(block["text"])
     normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
     hashes = hash_strings(normalised)[words.codes]
@@ -138,24 +147,17 @@ def _occurrences(
     first, last = _passages(words, owner, hashes, unit, min_words)
     digests, text = hash_runs(hashes, first, last).view(np.int64), owner[first]
 
-    _, earliest, same, counts = np.unique_all(digests)
+    _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
     original = earliest[same]
     is_repeat = original != np.arange(len(first))
     # A repeat that overlaps its original must leave the original whole.
     first = np.where(is_repeat, np.maximum(first, last[original]), first)
-
-    is_hot = np.isin(digests[earliest], np.fromiter(hot, np.int64))
-    if len(hot) < _HOT_DIGESTS:
-        is_hot |= counts >= _HOT_OCCURRENCES
-    for place, own in zip(earliest[is_hot], digests[earliest[is_hot]].tolist()):
-        rank = ranks[text[place]]
-        hot[own] = min(hot.get(own, rank), rank)
-        is_repeat[place] = hot[own] < rank
+    is_repeat |= pc.is_in(digests, pa.array(hot)).to_numpy(zero_copy_only=False)
 
     # A known repeat needs no comparison, so it gets a digest of its own that spreads it.
-    spread = scramble(scramble(block["doc_id"].to_numpy())[text] ^ digests.view(np.uint64))
+    spread = scramble(scramble(block["doc_id"].to_numpy())[text] + first.astype(np.uint64))
     start, size = _offsets(words, text, first, last)
-    return (
+    found = (
         block.select(_ORDER)
         .take(text)
         .append_column("digest", pa.array(np.where(is_repeat, spread.view(np.int64), digests)))
@@ -163,6 +165,7 @@ def _occurrences(
         .append_column("start", pa.array(start, pa.int32()))
         .append_column("size", pa.array(size, pa.int32()))
     )
+    return found, pc.unique(digests[is_repeat]).to_numpy()
 
 
 def _offsets(
