@@ -18,7 +18,7 @@ from floodpulse.llm.near_dedup.linking import components
 from floodpulse.llm.near_dedup.shingles import Similarity
 from floodpulse.llm.near_dedup.verification import confirmed_links
 from floodpulse.operators.joins import attach
-from floodpulse.storage import materialize
+from floodpulse.storage import advance, materialize
 
 __all__ = ["Similarity", "drop_near_duplicates", "find_near_duplicates"]
 
@@ -39,6 +39,12 @@ def find_near_duplicates(
     """
     texts = identified_texts(documents)
     sketches = materialize(sketch_texts(texts, similarity))
+    return advance(sketches, lambda own: _group(texts, own, similarity, block_bytes))
+
+
+def _group(
+    texts: DataFrame, sketches: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
     worded = sketches.where(F.col("n_shingles") > 0)
     originals = materialize(
         worded.groupBy("fingerprint").agg(
