@@ -31,7 +31,6 @@ _WORD = r"[\p{L}\p{M}]+"
 
 # Every word is hashed into one of this many features, so none is ever left out.
 _FEATURES = 1 << 16
-_PENALTY_EXAMPLES = 4
 
 # An action opens with an infinitive and ends with a deadline. Neither says what is needed.
 _OPENING_VERB = r"(?U)\A\W*\w+[aeio]r\b"
@@ -83,8 +82,8 @@ def infer_alert_level(parsed: DataFrame, settings: Settings = DEFAULTS) -> Fit:
     levels, examples = training.agg(seen_levels, F.count("*")).first()
     if levels:
         label = F.array_position(F.lit(levels), F.col("stated_level")) - 1
-        # The penalty weighs as a few examples, however many there are, so rare words still count.
-        classifier = _level_classifier(levels, _PENALTY_EXAMPLES / examples)
+        # The penalty weighs as one example, however many there are, so rare words still count.
+        classifier = _level_classifier(levels, 1 / examples)
         model = classifier.fit(training.withColumn("label", label))
         # The training summary holds the session, which cannot be sent to tasks with the model.
         model.stages[-2]._java_obj.setSummary(texts.sparkSession._jvm.scala.Option.empty())
