@@ -70,9 +70,14 @@ def _group(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep, with all its columns, the document of the smallest id in each group.
 
-    Rows are told apart by their id alone: all rows of a kept id stay, and so do rows without one.
+    If that id has several rows, a hash of their values picks one. Rows without an id all stay.
     """
-    found = find_near_duplicates(documents, similarity)
-    surplus = found.where(~F.col("kept")).select("doc_id")
+    ids = find_near_duplicates(documents, similarity).groupBy("doc_id", "kept").count()
+    affected = materialize(ids.where(~F.col("kept") | (F.col("count") > 1)))
     own_id = F.col("doc_id").cast("long")
-    return beside_rows(documents, surplus, "anti", doc_id=own_id).select("row.*")
+    single = beside_rows(documents, affected, "anti", doc_id=own_id)
+    if affected.where("kept").isEmpty():
+        return single.select("row.*")
+    repeated = beside_rows(documents, affected.where("kept"), "semi", doc_id=own_id)
+    one_row = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return single.unionByName(repeated.groupBy("doc_id").agg(one_row)).select("row.*")

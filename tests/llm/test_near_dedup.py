@@ -94,14 +94,14 @@ def test_a_tile_equals_brute_force(sets, percent):
     assert dict(enumerate(roots)) == near_duplicate_groups(texts, 1, percent)
 
 
-def test_dropping_keeps_all_rows_of_the_first_id_and_those_without_one(spark):
+def test_dropping_keeps_one_row_of_the_first_id_and_those_without_one(spark):
     text = prose(200)
     rows = [(7, text), (7, text), (8, edited(text, 1, 0)), (8, prose(50, 1)), (9, prose(50, 1))]
     rows += [(None, text), (10, None), (11, None)]
     documents = with_clashing_columns(document_rows(spark, [(*row, None, None) for row in rows]))
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert rows_of(kept, "doc_id") == [(None,), (7,), (7,), (10,), (11,)]
+    assert rows_of(kept, "doc_id") == [(None,), (7,), (10,), (11,)]
 
 
 def test_tables_without_words(spark):
