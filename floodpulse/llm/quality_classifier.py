@@ -41,11 +41,13 @@ _CHUNKS_AT_ONCE = 24
 class Training:
     """How the network is fitted.
 
-    ``max_examples`` and ``max_bytes`` bound the labelled sample, which is held in one process.
+    ``max_examples`` and ``max_bytes`` bound the labelled sample, which is held in one process. Of a
+    text longer than ``stretch_bytes``, each step sees another random stretch of that length.
     """
 
     max_examples: int = 4096
     max_bytes: int = 32 << 20
+    stretch_bytes: int = 32 << 10
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.05
@@ -148,7 +150,7 @@ class ByteNetwork:
 def fit_network(
     documents: DataFrame, labels: DataFrame, label: str, training: Training = Training()
 ) -> ByteNetwork:
-    """Fit the network on the whole texts of a bounded sample of the labelled documents.
+    """Fit the network on a bounded sample of the labelled documents.
 
     ``labels`` holds ``doc_id`` and the 0/1 column ``label``. Rows with a null in either are not
     used, and several labels for one id are averaged. The sample is drawn by a hash of the id, so
@@ -187,6 +189,12 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     if not len(labels):
         return network
 
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+
+    def stretch(example: int) -> bytes:
+        start = random.integers(max(len(encoded[example]) - training.stretch_bytes, 0) + 1)
+        return encoded[example][start : start + training.stretch_bytes]
+
     _, kind, sizes = np.unique(labels.round(), return_inverse=True, return_counts=True)
     chances = 1 / (len(sizes) * sizes[kind])
     parameters = network.filters, network.echo_filters, network.weights, network.bias
@@ -194,7 +202,7 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     squares = [np.zeros(values.shape) for values in parameters]
     for step in range(1, training.steps + 1):
         batch = random.choice(len(labels), min(training.batch_size, len(labels)), p=chances)
-        gradients = network.gradients(texts.take(batch), labels[batch])
+        gradients = network.gradients(pa.array(map(stretch, batch), pa.binary()), labels[batch])
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         network.filters[:] *= 1 - rate * training.weight_decay
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):
