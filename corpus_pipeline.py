@@ -32,7 +32,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of texts that share 80% of their 5-word shingles.
 
-    Wordless texts and rows without an id belong to no group and stay, as do all rows of a kept id.
+    Wordless texts and rows without an id belong to no group and stay. A repeated id keeps one row.
     """
     return near_dedup.drop_near_duplicates(docs)
 
