@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.errors import InputError
-from floodpulse.llm.words import bounds_of
+from floodpulse.llm.words import bounds_of, ranges
+from floodpulse.operators.shaping import evaluate_once
 
 # Scores that a task holds at a time.
 _TILE_CELLS = 1 << 21
@@ -92,7 +93,8 @@ def exact_top_k(
 
 
 def _usable(table: DataFrame) -> DataFrame:
-    vectors = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    rows = table.select(F.col("vec_id").cast("long"), "vector")
+    vectors = evaluate_once(rows, "vector", F.col("vector").cast("array<long>"))
     return vectors.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
@@ -104,36 +106,32 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     left, right = _matrices(block["vector"], shard["vector"])
 
-    counts, losses, chosen = [], [], []
     step = max(1, _TILE_CELLS // len(ids))
-    for start in range(0, len(left), step):
-        scores = (left[start : start + step] @ right.T).astype(np.int64)
-        is_self = query_ids[start : start + step, None] == ids
-        scores[is_self] = np.iinfo(np.int64).min
-        best = _highest(scores, k) & ~is_self
-        counts.append(best.sum(axis=1))
-        losses.append(-scores[best])
-        chosen.append(ids[np.nonzero(best)[1]])
-
-    entries = pa.StructArray.from_arrays(
-        [np.concatenate(losses), np.concatenate(chosen)], ["loss", "vec_id"]
-    )
-    return pa.table(
-        {
-            "query_id": query_ids,
-            "shard": block["shard"],
-            "best": pa.ListArray.from_arrays(bounds_of(np.concatenate(counts)), entries),
-        }
+    tiles = (
+        _highest(left[start : start + step] @ right.T, query_ids[start : start + step], ids, k)
+        for start in range(0, len(left), step)
     )
+    counts, scores, chosen = map(np.concatenate, zip(*tiles))
+    entries = pa.StructArray.from_arrays([-scores.astype(np.int64), chosen], ["loss", "vec_id"])
+    best = pa.ListArray.from_arrays(bounds_of(counts), entries)
+    return pa.table({"query_id": query_ids, "shard": block["shard"], "best": best})
+
 
+def _highest(
+    scores: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Select each row's best ``k`` but for its own id: how many there are, their scores and ids.
 
-def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """Mark the ``k`` highest scores of each row, leftmost first among equals, without sorting."""
-    k = min(k, scores.shape[1])
+    Only the scores that reach a row's ``k``-th highest are sorted, stably, so ties go to the left.
+    """
+    never, k = np.iinfo(np.int64).min, min(k, len(ids))
+    scores[query_ids[:, None] == ids] = never
     lowest = np.partition(scores, -k, axis=1)[:, -k, None]
-    above, level = scores > lowest, scores == lowest
-    room = k - above.sum(axis=1, keepdims=True)
-    return above | (level & (level.cumsum(axis=1, dtype=np.int32) <= room))
+    rows, columns = np.nonzero((scores >= lowest) & (scores > never))
+    counts = np.bincount(rows, minlength=len(scores))
+    ranked = np.lexsort((-scores[rows, columns], rows))
+    best = ranked[ranges(bounds_of(counts)[:-1], np.minimum(counts, k))]
+    return np.minimum(counts, k), scores[rows[best], columns[best]], ids[columns[best]]
 
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
