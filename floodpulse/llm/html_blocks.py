@@ -54,17 +54,17 @@ _IMPLIED_ENDS = {
 _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form label menu nav object select svg template".split()
 )
-_COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+_FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply respond search
+    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+    widget""".split()
 )
 # Words that mark an element as the page's content, and those that only describe its layout.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
+_LAYOUT_WORDS = frozenset("category closed has layout no open tag with without".split())
 # Furniture that pages wrap around their article, or forget to close before it.
 _WRAPPERS = frozenset(["form", "header", "nav"])
 
@@ -225,12 +225,14 @@ def _enter(parent: _Element, name: str, attributes: str, *counts_before: int) ->
     """Work out what an element's name and attributes say about the text inside it."""
     level = {"article": ARTICLE, "main": MAIN}.get(name, UNMARKED)
     marked = name if name in _FURNITURE_TAGS or name == "header" else ""
-    if attributes and name not in ("html", "body") and parent.block != "pre":
+    # Within content, a heading's id only repeats its words, and classes in code only colour it.
+    is_headline = parent.level and _BLOCK_KINDS.get(name) == "heading"
+    if attributes and not (is_headline or name in ("html", "body") or parent.block == "pre"):
         level, marked = _read_hints(attributes, level, marked)
 
     inherited = parent.furniture
-    is_headline = inherited == "header" and parent.level and _BLOCK_KINDS.get(name) == "heading"
-    if name == "main" or is_headline or (level == ARTICLE and inherited in _WRAPPERS):
+    is_wrapped = level == ARTICLE and inherited in _WRAPPERS
+    if name == "main" or is_wrapped or (is_headline and inherited == "header"):
         inherited = ""
     return _Element(
         name,

@@ -60,7 +60,7 @@ def test_other_layouts_give_the_same_article(weights, layout):
 
 def test_furniture_inside_an_article_does_not_cut_it(weights):
     page = (
-        "<article><header><h1>Title</h1><p>By someone</p></header>"
+        '<article class="comments-open"><header><h1 id="side-effects">Title</h1><p>By me</header>'
         f'<div class="ad-slot"><p>{NOISE}</p></div><p>{FIRST} <span class="ad">Buy</span></p>'
         f"<aside>{LINKS}</aside><ul><li>one<li>two</ul><p>End.</article>"
     )
