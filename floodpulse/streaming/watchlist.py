@@ -44,11 +44,15 @@ class WatchlistAlertStream(StreamJob):
     def start(self, raw_admissions: DataFrame) -> StreamingQuery:
         """Start counting cases in a stream of raw admissions."""
         admitted = drop_incomplete(clean_admissions(raw_admissions, self.settings), ["cnes"])
-        records = (
-            watchlist_admissions(admitted, self.settings)
-            .withColumn("competencia", month_of_date("dt_inter"))
-            .select(*_ALERT_KEY, "disease", "n_aih", F.lit(1), "dt_inter", "extract_month")
-            .toDF(*_ALERT_KEY, "disease", "n_aih", "cases", *_FIRSTS)
+        records = watchlist_admissions(admitted, self.settings).select(
+            "cnes",
+            month_of_date("dt_inter").alias("competencia"),
+            "prefix",
+            "disease",
+            "n_aih",
+            F.lit(1).alias("cases"),
+            F.col("dt_inter").alias("first_admission"),
+            F.col("extract_month").alias("first_extract"),
         )
         return self._for_each_batch(records, "alerts", self._store)
 
