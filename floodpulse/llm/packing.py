@@ -141,6 +141,8 @@ def _encode(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
+            # The worker also holds the encoder's words, so Arrow should not hoard freed memory.
+            pa.default_memory_pool().release_unused()
             ids, bounds = encoder().encode(block["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             offsets = (bounds * TOKEN_ID.itemsize).astype(np.int32)

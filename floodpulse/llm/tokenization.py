@@ -29,7 +29,7 @@ _RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _LONGEST_RUN = 4096
 _LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
-_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORDS = 450_000
 _WORDS_PER_CALL = 1000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _CLOSING_MARKS = '.,;:!?)"%*#$&'
