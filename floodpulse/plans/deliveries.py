@@ -85,14 +85,14 @@ def code_archive_problems(members: DataFrame) -> DataFrame:
 def unpack_territory_files(archives: DataFrame) -> DataFrame:
     """Seek the municipality file, outside any folder, in every territorial archive and open it."""
     releases = segment(archives, archive_kind="territory").select("archive_id", "zip_bytes")
-    members = unpack_members(releases, [TERRITORY_FILE], match_suffix=False)
+    members = unpack_members(releases, [TERRITORY_FILE], match_suffix=False, has_header=True)
     return open_csv_texts(members, "text", _TERRITORY_SEPARATOR)
 
 
 def territory_archive_problems(files: DataFrame) -> DataFrame:
     """List archives that are unreadable, lack the municipality file, or lack one of its columns."""
     missing = _missing_columns(RAW_TABLES["municipalities"])
-    return files.where(F.size(missing) > 0).select(
+    return segment(files, lines_before=0).where(F.size(missing) > 0).select(
         "archive_id", "status", F.when(F.col("status") == FOUND, missing).alias("missing_columns")
     )
 

@@ -6,14 +6,15 @@ Only rolled-up facts are joined. A facility then has one row per month, however
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse import labels
 from floodpulse.functions import rules
-from floodpulse.operators.shaping import drop_incomplete, require_columns
+from floodpulse.operators.shaping import drop_incomplete, require_columns, union_extracts
 from floodpulse.plans.dimensions import FACILITY_COLUMNS, attach_municipality
 from floodpulse.plans.rollups import KEY
 from floodpulse.reporting import Counters
@@ -47,6 +48,16 @@ class Lookups:
     diagnoses: DataFrame | None
     procedures: DataFrame | None
 
+    @cached_property
+    def digest(self) -> str:
+        """A sum of hashes over all their rows, which tells whether any of them has changed."""
+        hashes = [
+            table.select(F.xxhash64(F.lit(field.name), F.to_json(F.struct("*"))).alias("hash"))
+            for field in fields(self)
+            if (table := getattr(self, field.name)) is not None
+        ]
+        return str(union_extracts(hashes).agg(F.sum(F.col("hash").cast("decimal(28)"))).first()[0])
+
 
 def align_facts(
     admission_months: DataFrame, production_months: DataFrame, key: Sequence[str] = KEY

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 log = logging.getLogger("floodpulse")
@@ -26,11 +25,9 @@ class Counters:
         """Return the figures. Call this after the action, since it waits for one."""
         values = {}
         for observation, names in self._watched:
-            try:
-                values |= observation.get
-            except Py4JJavaError:
-                # Spark drops a part of the plan that turns out empty, and its figures with it.
-                values |= dict.fromkeys(names, 0)
+            # Spark drops a part of the plan that turns out empty, and its figures with it.
+            was_dropped = observation._jo.getRow().size() == 0
+            values |= dict.fromkeys(names, 0) if was_dropped else observation.get
         return values
 
     def report(self, title: str, **more) -> dict:

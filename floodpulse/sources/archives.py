@@ -6,12 +6,14 @@ import io
 import lzma
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from floodpulse.sources.lines import LATIN_1, split_lines
 
@@ -23,10 +25,20 @@ _ARCHIVE_ERRORS = (
     OverflowError,
 )
 
-_MEMBER_COLUMNS = ("target", "status", "member", "text")
+_PIECE = pa.schema(
+    {
+        "target": pa.string(),
+        "status": pa.string(),
+        "member": pa.string(),
+        "lines_before": pa.int64(),
+        "text": pa.string(),
+    }
+)
 
+# A piece of a member ends with the line in which it reaches this size.
+PIECE_BYTES = 1 << 20
 # Unpacked text is handed to the JVM whenever this many characters have built up.
-_FLUSH_CHARACTERS = 16 * 1024 * 1024
+_FLUSH_CHARACTERS = 16 << 20
 
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -40,13 +52,21 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def unpack_members(
-    archives: DataFrame, targets: Sequence[str], match_suffix: bool, encoding: str = LATIN_1
+    archives: DataFrame,
+    targets: Sequence[str],
+    match_suffix: bool,
+    encoding: str = LATIN_1,
+    has_header: bool = False,
 ) -> DataFrame:
-    """Replace ``zip_bytes`` by one row per target: ``target``, ``status``, ``member`` and ``text``.
+    """Replace ``zip_bytes`` by ``target``, ``status``, ``member``, ``lines_before`` and ``text``.
 
     A member with exactly the target's name wins. Otherwise the first whose name equals it in any
     case does, or with ``match_suffix`` the first whose name ends with it, inside a folder or not.
     The status is ``found``, ``missing`` or ``unreadable``; one bad archive never stops the others.
+
+    A member is never held whole. It comes as one row for each piece of whole lines, and every
+    target has exactly one row whose ``lines_before`` is 0. With ``has_header``, the first line that
+    is not empty begins every piece, and only the lines after it are counted.
     """
     carried = [name for name in archives.columns if name != "zip_bytes"]
 
@@ -56,42 +76,60 @@ def unpack_members(
         similar = (member for member in members if is_like(member.filename.lower(), target.lower()))
         return next(exact, None) or next(similar, None)
 
-    def open_archive(content: bytes) -> list[tuple]:
+    def pieces(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
+        with archive.open(member) as stream:
+            filled = (line for line in stream if line not in (b"\n", b"\r\n"))
+            header, lines_before = next(filled, b"") if has_header else b"", 0
+            while True:
+                piece = stream.read(PIECE_BYTES) + stream.readline()
+                yield lines_before, (header + piece).decode(encoding)
+                lines_before += piece.count(b"\n")
+                if not stream.peek():
+                    return
+
+    def open_archive(content: bytes) -> Iterator[tuple]:
         try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                chosen = {target: choose(archive.infolist(), target) for target in targets}
-                return [
-                    (target, FOUND, member.filename, archive.read(member).decode(encoding))
-                    if member
-                    else (target, MISSING, None, None)
-                    for target, member in chosen.items()
-                ]
+            archive = zipfile.ZipFile(io.BytesIO(content))
+            chosen = {target: choose(archive.infolist(), target) for target in targets}
+            # Damage may only show at a member's end, so all are read through before any is sent.
+            for member in filter(None, chosen.values()):
+                deque(pieces(archive, member), maxlen=0)
         except _ARCHIVE_ERRORS:
-            return [(target, UNREADABLE, None, None) for target in targets]
+            yield from ((target, UNREADABLE, None, 0, None) for target in targets)
+            return
+        for target, member in chosen.items():
+            if member:
+                for piece in pieces(archive, member):
+                    yield target, FOUND, member.filename, *piece
+            else:
+                yield target, MISSING, None, 0, None
+
+    def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+        origins, *columns = zip(*rows)
+        kept = batch.select(carried).take(list(origins)).columns
+        added = [pa.array(values, field.type) for values, field in zip(columns, _PIECE)]
+        return pa.record_batch(kept + added, names=[*carried, *_PIECE.names])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origins, rows, characters = [], [], 0
+            rows, characters = [], 0
             for origin, content in enumerate(batch["zip_bytes"]):
                 for row in open_archive(content.as_py() or b""):
-                    origins.append(origin)
-                    rows.append(row)
+                    rows.append((origin, *row))
                     characters += len(row[-1] or "")
-                if characters >= _FLUSH_CHARACTERS or origin == batch.num_rows - 1:
-                    kept = batch.select(carried).take(origins).columns
-                    added = [pa.array(values, pa.string()) for values in zip(*rows)]
-                    yield pa.record_batch(kept + added, names=[*carried, *_MEMBER_COLUMNS])
-                    origins, rows, characters = [], [], 0
-
-    schema = T.StructType(
-        [archives.schema[name] for name in carried]
-        + [T.StructField(name, T.StringType()) for name in _MEMBER_COLUMNS]
-    )
+                    if characters >= _FLUSH_CHARACTERS:
+                        yield as_batch(batch, rows)
+                        rows, characters = [], 0
+            if rows:
+                yield as_batch(batch, rows)
+
+    schema = T.StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(_PIECE)])
     return archives.mapInArrow(unpack, schema)
 
 
 def member_lines(members: DataFrame) -> DataFrame:
     """Turn unpacked members into one row per line: ``line_no``, from 1, and ``raw_line``."""
-    carried = [name for name in members.columns if name not in ("status", "text")]
-    lines = members.select(*carried, F.posexplode(split_lines("text")).alias("place", "raw_line"))
-    return lines.select(*carried, (F.col("place") + 1).cast("long").alias("line_no"), "raw_line")
+    carried = [name for name in members.columns if name not in ("status", "lines_before", "text")]
+    numbered = F.posexplode(split_lines("text")).alias("place", "raw_line")
+    line_no = (F.col("lines_before") + F.col("place") + 1).alias("line_no")
+    return members.select(*carried, "lines_before", numbered).select(*carried, line_no, "raw_line")

@@ -3,7 +3,8 @@
 A late record can change a month's leading diagnosis, which a finished row does not hold enough to
 work out. So the store also keeps tallies: the summed measures of each facility, month and code, by
 the extract or batch that they came from. New records add tallies, a corrected extract replaces its
-own, and only the facility-months that either touches are rolled up again.
+own, and only the facility-months that either touches are rolled up again. When a dimension or
+dictionary has changed, all tallies are rolled up once, and the rows that then differ are replaced.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ class MonitoringStore:
         self.table = UpsertTable(spark, f"{folder}/table", KEY, "competencia")
         self._tallies = UpsertTable(spark, f"{folder}/tallies", _TALLY_KEY, "competencia")
         self._extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT)
+        self._digests = f"{folder}/lookups"
         self._settings = settings
 
     def add(self, measures: DataFrame, lookups: Lookups, version: int) -> None:
@@ -72,10 +74,10 @@ class MonitoringStore:
         lookups: Lookups,
         revisions: DataFrame | None = None,
     ) -> bool:
-        """Merge the whole extracts that are new or have changed, and tell whether there were any.
+        """Merge the whole extracts that are new or have changed, and tell whether anything was due.
 
         ``revisions`` lists corrected extracts, empty ones too, with their ``revision``. Such an
-        extract is displaced only by a higher revision.
+        extract is displaced only by a higher revision. Changed lookups are due without any extract.
         """
         version = self.table.next_version()
         delivered = corrections.extract_summaries(raw_admissions, raw_production, revisions)
@@ -86,7 +88,7 @@ class MonitoringStore:
             extracts = due.collect()
             if any(extract[name] is None for extract in extracts for name in EXTRACT_KEY):
                 raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
-            if version and not extracts:
+            if version and not extracts and not self._is_outdated(lookups, version):
                 return False
 
             origin = F.concat_ws(" ", *EXTRACT).alias("origin")
@@ -120,19 +122,37 @@ class MonitoringStore:
         self, added: DataFrame, lookups: Lookups, version: int, replaced: DataFrame | None = None
     ) -> None:
         """Store anew the facility-months that gained or lost tallies. Those left without any go."""
+        storage.write_note(self.table.spark, f"{self._digests}/{version}", lookups.digest)
+        if version and self._is_outdated(lookups, version):
+            self._roll_up_all(lookups, version)
+            return
         emptied = replaced and replaced.select(*KEY).distinct()
         keys = added.select(*KEY).union(emptied) if emptied else added.select(*KEY)
         touched = storage.materialize(self._tallies.matching(keys, version)) if version else added
-        admissions = facts.attach_diagnoses(segment(touched, source=ADMISSIONS), lookups.diagnoses)
-        production = segment(touched, source=PRODUCTION)
-        rows = monitoring_table(
+        self.table.commit(self._rows(touched, lookups), version, emptied)
+
+    def _is_outdated(self, lookups: Lookups, version: int) -> bool:
+        """Tell whether the table before a version was written with other lookups."""
+        noted = storage.read_note(self.table.spark, f"{self._digests}/{version - 1}")
+        return noted != lookups.digest
+
+    def _roll_up_all(self, lookups: Lookups, version: int) -> None:
+        rows = self._rows(storage.materialize(self._tallies.read(version)), lookups)
+        changes = corrections.monitoring_changes(self.table.read(version - 1), rows)
+        changed = storage.materialize(changes.where(F.col("change") != corrections.UNCHANGED))
+        is_gone = F.col("change") == corrections.REMOVED
+        self.table.commit(changed.where(~is_gone).drop("change"), version, changed.where(is_gone))
+
+    def _rows(self, tallies: DataFrame, lookups: Lookups) -> DataFrame:
+        admissions = facts.attach_diagnoses(segment(tallies, source=ADMISSIONS), lookups.diagnoses)
+        production = segment(tallies, source=PRODUCTION)
+        return monitoring_table(
             rollups.monthly_admissions(admissions, self._settings),
             rollups.monthly_production(production, lookups.procedures, self._settings),
             lookups.facilities,
             lookups.municipalities,
             self._settings,
         )
-        self.table.commit(rows, version, emptied)
 
 
 class MonitoringStream(StreamJob):

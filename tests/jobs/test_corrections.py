@@ -11,6 +11,7 @@ from tests.support import (
     admission,
     assert_same_rows,
     data_dir,
+    numbered,
     one_facility,
     procedure,
     rows_of,
@@ -92,6 +93,26 @@ def test_an_extract_that_comes_back_changed_replaces_itself(spark, raw_folder, s
     assert rows_of(merged, "competencia", "total_internacoes") == [("2025-03", 1)]
 
 
+def test_stored_rows_follow_changed_names_beds_and_dictionaries(spark, raw_folder, settings):
+    def merge(names: dict[str, str], **tables) -> list[str]:
+        listed = [{"cnes": cnes, "fantasia": name} for cnes, name in names.items()]
+        folder = raw_folder(facility_names=listed, **tables)
+        merged = monitoring.monitoring_upsert(spark, folder, settings)
+        assert_same_rows(merged.drop("change").collect(), stated_rows(folder, "build_monitoring"))
+        return [change for _, change in rows_of(merged, "cnes", "change")]
+
+    registry = [{"cnes": cnes, "codufmun": "130260", "tp_unid": "05"} for cnes in "123456"]
+    admissions = [admission(cnes="6", diag_princ="J45"), *(admission(cnes=n) for n in "12345")]
+    raw_folder(**one_facility() | {"facility_registry": registry})
+    names = {"1": "Um", "2": "Dois", "3": "Três", "6": "Seis"}
+    assert merge(names | {"4": "Quatro"}, admissions=admissions, production=[]) == ["inserted"] * 5
+    assert merge(
+        names | {"2": "Segundo", "5": "Cinco"},
+        beds=[{"cnes": "1", "qt_exist": "1", "qt_sus": "1"}],
+        diagnosis_lines=numbered(["J18 Pneumonia", "J45 Asma brônquica"]),
+    ) == ["revised", "revised", "untouched", "inserted", "revised"]
+
+
 def test_only_alerts_whose_prompts_changed_are_renewed(spark, raw_folder, settings, tmp_path):
     asked = tmp_path / "asked"
 
