@@ -34,10 +34,10 @@ def beside_rows(table: DataFrame, lookup: DataFrame, how: str, **keys: Column) -
 def bounded_sample(table: DataFrame, key: str, rows: int) -> DataFrame:
     """Keep the rows of the ``rows`` keys with the smallest hash: the same ones in any row order.
 
-    Only the key column is read to find them.
+    Only the key column is read to find them. A key counts once, however many rows it has.
     """
     draw = F.xxhash64(key)
-    lowest = table.select(draw.alias("draw")).orderBy("draw").limit(rows)
+    lowest = table.select(draw.alias("draw")).distinct().orderBy("draw").limit(rows)
     return table.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
 
 
