@@ -76,11 +76,13 @@ def candidate_groups(sketches: DataFrame) -> DataFrame:
     A table key can only be shared if both its halves are. So the halves that one document alone
     has are dropped first, and most documents make no table key at all.
     """
-    halves = sketches.select("doc_id", F.explode("half_keys").alias("half"))
+    # The version keeps apart the texts of a repeated id, whose halves would pile up in one row.
+    version = F.hash("fingerprint").alias("version")
+    halves = sketches.select("doc_id", version, F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1).drop("count")
     return groups_sharing_buckets(
         attach(halves, shared, ["half"], "semi")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(F.collect_set("half").alias("halves"))
         .mapInArrow(_table_keys, BUCKETS)
     )

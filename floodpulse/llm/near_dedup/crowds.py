@@ -24,10 +24,12 @@ from floodpulse.llm.words import bounds_of, owners, ranges, sums
 _COUNTED = "block long, shingles array<long>, counts array<long>"
 
 
-def split_crowds(texts: DataFrame, blocks: int, similarity: Similarity) -> DataFrame:
+def split_crowds(
+    texts: DataFrame, blocks: int, similarity: Similarity, key: str = "doc_id"
+) -> DataFrame:
     """Regroup texts, worked on in ``blocks`` parts, so that similar ones stay together.
 
-    A text that can be similar to no other gets no group.
+    The unique column ``key`` deals the rows. A text that can be similar to no other gets no group.
     """
 
     def count_block(block: pa.Table) -> pa.Table:
@@ -41,7 +43,7 @@ def split_crowds(texts: DataFrame, blocks: int, similarity: Similarity) -> DataF
     def rarest(block: pa.Table, totals: pa.Table) -> pa.Table:
         return pa.Table.from_batches([_prefix_buckets(block, totals, similarity)])
 
-    number = F.pmod(F.xxhash64("doc_id"), F.lit(blocks))
+    number = F.pmod(F.xxhash64(key), F.lit(blocks))
     dealt = texts.select("doc_id", "text", number.alias("block"))
     totals = (
         dealt.groupBy("block")

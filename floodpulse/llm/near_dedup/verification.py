@@ -35,14 +35,16 @@ def confirmed_links(
 ) -> DataFrame:
     """Return true links that connect whatever the similar pairs within the groups connect."""
     weighed = texts.withColumn("weight", (F.octet_length("text") + _DOCUMENT_BYTES) / block_bytes)
-    members = materialize(attach(weighed, groups, ["doc_id"], "inner"), bulky=True)
+    grouped = attach(weighed, groups, ["doc_id"], "inner")
+    # Blocks are dealt by a stored row number, which also parts the rows of a repeated id.
+    members = materialize(grouped.withColumn("row", F.monotonically_increasing_id()), bulky=True)
     crowds = _crowds(members)
     blocks = crowds.agg(F.sum("blocks")).first()[0]
     if not blocks:
         return _compare(members, F.array(F.lit(0)), similarity)
 
     crowded = attach(members, crowds, ["group"], "semi").drop("group")
-    narrower = split_crowds(crowded, blocks, similarity)
+    narrower = split_crowds(crowded, blocks, similarity, key="row")
     regrouped = materialize(attach(crowded, narrower, ["doc_id"], "inner"), bulky=True)
     large = _crowds(regrouped)
     members = attach(members, crowds, ["group"], "anti").unionByName(regrouped)
@@ -89,7 +91,7 @@ def _crowds(members: DataFrame) -> DataFrame:
 
 
 def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
+    return F.pmod(F.xxhash64("row"), blocks)
 
 
 def _compare_with_first_block(members: DataFrame, similarity: Similarity) -> DataFrame:

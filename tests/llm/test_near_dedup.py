@@ -7,7 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodpulse.llm import queries
-from floodpulse.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from floodpulse.llm.near_dedup import (
+    Similarity,
+    drop_near_duplicates,
+    find_near_duplicates,
+    verification,
+)
 from floodpulse.llm.near_dedup.banding import half_keys
 from floodpulse.llm.near_dedup.crowds import split_crowds
 from floodpulse.llm.near_dedup.shingles import shingle_sets
@@ -60,6 +65,21 @@ def test_crowded_groups_lose_no_link(spark):
     assert found == expected_rows(dict(enumerate(texts)), STRICT)
 
 
+def test_the_rows_of_one_id_are_spread_over_tiles(spark, monkeypatch):
+    def in_a_small_tile(sets, percent):
+        if len(sets) > 80:
+            raise MemoryError(f"{len(sets)} texts in one tile")
+        return similar_roots(sets, percent)
+
+    monkeypatch.setattr(verification, "similar_roots", in_a_small_tile)
+    text = prose(120)
+    rows = [(1, text)] * 150 + [(1, prose(120, seed)) for seed in range(1, 150)]
+    rows += [(2, edited(text, 1, 0)), (3, edited(prose(120, 77), 1, 0)), (4, prose(120, 500))]
+    documents = document_rows(spark, [(*row, None, None) for row in rows])
+    found = find_near_duplicates(documents, STRICT, block_bytes=60_000)
+    assert rows_of(found, "doc_id", "component_id") == [(1, 1)] * 299 + [(2, 1), (3, 1), (4, 4)]
+
+
 def test_a_shared_passage_holds_no_crowd_together(spark):
     texts = [f"{prose(70, 0)} {prose(25, 1 + n // 2)} {n}" for n in range(40)]
     texts += [f"{prose(70, 0)} {prose(25, 100 + n)}" for n in range(40)]
