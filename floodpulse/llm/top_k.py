@@ -66,7 +66,7 @@ def exact_top_k(
 
     def dealt(table: DataFrame, own: str, parts: int, other: str, other_parts: int):
         return (
-            table.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+            table.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))))
             .groupBy("block", "shard")
         )
@@ -76,7 +76,7 @@ def exact_top_k(
 
     lists = (
         dealt(queries, "block", blocks, "shard", shards)
-        .cogroup(dealt(candidates, "shard", shards, "block", blocks))
+        .cogroup(dealt(_rankable(candidates, k), "shard", shards, "block", blocks))
         .applyInArrow(search, _LISTS)
     )
     while shards > 1:
@@ -98,6 +98,13 @@ def _usable(table: DataFrame) -> DataFrame:
     return vectors.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _rankable(candidates: DataFrame, k: int) -> DataFrame:
+    """Keep ``k`` of any identical rows. No list has room for more, and no hash could part them."""
+    counted = candidates.groupBy("vec_id", "vector").count()
+    copies = F.array_repeat("vector", F.least("count", F.lit(k)).cast("int"))
+    return counted.select("vec_id", F.explode(copies).alias("vector"))
+
+
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """List each query's best candidates of one shard."""
     if not block.num_rows or not shard.num_rows:

@@ -4,7 +4,7 @@ from random import Random
 import pytest
 
 from floodpulse.errors import InputError
-from floodpulse.llm import queries
+from floodpulse.llm import queries, top_k
 from floodpulse.llm.top_k import exact_top_k, quantize
 from tests.llm.brute_force import best_matches
 from tests.llm.corpus import sample_rows, with_clashing_columns
@@ -43,6 +43,21 @@ def test_a_repeated_row_is_one_query_and_two_candidates(spark):
     assert rows_of(exact_top_k(table, table, 5)) == [(1, 1, 2, 32), (2, 1, 1, 32), (2, 2, 1, 32)]
 
 
+def test_the_rows_of_one_id_are_spread_over_shards(spark, monkeypatch):
+    search = top_k._search_shard
+
+    def in_a_small_shard(block, shard, k):
+        if shard.num_rows > 60:
+            raise MemoryError(f"{shard.num_rows} candidates in one shard")
+        return search(block, shard, k)
+
+    monkeypatch.setattr(top_k, "_search_shard", in_a_small_shard)
+    rows = [(1, [-1.0])] * 300 + [(1, [float(n)]) for n in range(300)]
+    asked = quantized(spark, [(2, [0.25]), (3, [-0.25])])
+    found = exact_top_k(asked, quantized(spark, rows), 3, shard_rows=20)
+    assert rows_of(found, "query_id", "score") == [(2, 1188), (2, 1192), (2, 1196)] + [(3, 4)] * 3
+
+
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     one, none = quantized(spark, [(1, [1.0])]), quantized(spark, [])
     assert all(exact_top_k(a, b, 3).isEmpty() for a, b in [(one, none), (none, one), (one, one)])
