@@ -18,18 +18,22 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from floodpulse.errors import MissingInputError
+from floodpulse.llm.word_memory import WordMemory
 from floodpulse.llm.words import bounds_of, ranges, split_words
 from floodpulse.operators.workers import once_per_worker
 
 TOKEN_ID = np.dtype("<u4")
 
+# The ids of several texts in one array, and how many of them each text has.
+_Encoded = tuple[np.ndarray, np.ndarray]
+
 # The split pattern that byte-level BPE rank files are made for.
 _RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A far longer run of one kind of character would overflow that pattern's matcher.
 _LONGEST_RUN = 4096
 _LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
-_REMEMBERED_WORDS = 450_000
+_REMEMBERED_WORDS = 2_000_000
 _WORDS_PER_CALL = 1000
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _CLOSING_MARKS = '.,;:!?)"%*#$&'
@@ -56,48 +60,46 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = {"": b""}
+        self._memory = WordMemory(max(self._tokenizer.get_vocab().values()), _REMEMBERED_WORDS)
         parts = _simple_parts(pa.array(_PROBE.split(), pa.large_string())).to_pylist()
-        self._by_word = b"".join(map(self._encode_text, parts)) == self._encode_text(_PROBE)
+        self._by_word = np.array_equal(self._encode_each(parts)[0], self._encode_each([_PROBE])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and the bounds of each text's."""
         if not self._by_word:
-            return _joined([self._encode_text(text) for text in texts.to_pylist()])
+            ids, counts = self._encode_each(texts.to_pylist())
+            return ids, bounds_of(counts)
         words = split_words(texts)
         parts = _simple_parts(words.vocabulary).dictionary_encode()
-        ids, bounds = _joined(self._recall(parts.dictionary.to_numpy(zero_copy_only=False)))
-        ids, bounds = _gather(ids, bounds, parts.indices.to_numpy())
+        ids, bounds, places = self._recall(parts.dictionary)
+        ids, bounds = _gather(ids, bounds, places[parts.indices.to_numpy()])
         ids, bounds = _gather(ids, bounds[::2], words.codes)
         return ids, bounds[words.bounds]
 
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_words(words[places].tolist())):
-                encoded[place] = self._known[words[place]] = ids
-        if len(self._known) > _REMEMBERED_WORDS:
-            # The words that were met last are likely the rarest.
-            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        return encoded
-
-    def _encode_text(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_ID).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _recall(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        """Return stretches of ids, their bounds, and which of them is each word's."""
+        is_known, *known = self._memory.recall(words)
+        new = words.filter(~is_known)
+        spelled = new.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        new_ids, new_counts = _joined([self._encode_words(own) for own in calls])
+        self._memory.learn(new, new_ids, bounds_of(new_counts))
+        ids, counts = _joined([(new_ids, new_counts), known])
+        places = np.where(is_known, len(new) + is_known.cumsum(), (~is_known).cumsum()) - 1
+        return ids, bounds_of(counts), places
+
+    def _encode_each(self, texts: list[str]) -> _Encoded:
+        encoded = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return _joined([(np.array(ids, TOKEN_ID), np.array([len(ids)])) for ids in encoded])
+
+    def _encode_words(self, words: list[str]) -> _Encoded:
         """Encode the words as one line, which is fastest, and part its ids by their offsets."""
         line = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         token_starts = np.array([start for start, _ in line.offsets])
         word_starts = bounds_of([len(word) + 1 for word in words])
         if not np.isin(word_starts[:-1], token_starts).all():
-            return [self._encode_text(word) for word in words]
-        ids = np.array(line.ids, TOKEN_ID).tobytes()
-        bounds = np.searchsorted(token_starts, word_starts) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+            return self._encode_each(words)
+        return np.array(line.ids, TOKEN_ID), np.diff(np.searchsorted(token_starts, word_starts))
 
 
 class ByteCodec:
@@ -159,6 +161,6 @@ def _gather(ids: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np
     return ids[ranges(bounds[chosen], lengths)], bounds_of(lengths)
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), TOKEN_ID), bounds_of(sizes // TOKEN_ID.itemsize)
+def _joined(encoded: list[_Encoded]) -> _Encoded:
+    nothing = np.empty(0, TOKEN_ID), np.empty(0, np.int64)
+    return tuple(map(np.concatenate, zip(nothing, *encoded)))
