@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floodpulse.functions import ColumnOrName
 from floodpulse.operators.joins import attach
 
+# A group's leaders are first sought in this many parts of it.
+_HEATS = 256
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column in which null is the empty text and a broken UTF-8 sequence is U+FFFD."""
@@ -41,6 +45,20 @@ def bounded_sample(table: DataFrame, key: str, rows: int) -> DataFrame:
     return table.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
 
 
+def leading_rows(
+    table: DataFrame, group: str, order: Sequence[ColumnOrName], limit: int
+) -> DataFrame:
+    """Keep each group's first ``limit`` rows, with their ``rank`` from 1.
+
+    No task gets a whole group: only the leaders of its parts meet in the end.
+    """
+    heat = F.pmod(F.xxhash64(*table.columns), F.lit(_HEATS))
+    for rivals in ([group, heat], [group]):
+        rank = F.row_number().over(Window.partitionBy(*rivals).orderBy(*order))
+        table = table.withColumn("rank", rank).where(F.col("rank") <= limit)
+    return table
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Order ``(start, end)`` spans and unite those that overlap or touch."""
     merged: list[tuple[int, int]] = []

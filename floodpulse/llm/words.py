@@ -1,6 +1,7 @@
 """Array views of a block of texts, so that tasks never loop over words in Python.
 
-A word is a run of characters other than the space and the ASCII controls 9 to 13.
+Unless other separators are named, a word is a run of characters other than the space and the ASCII
+controls 9 to 13.
 """
 
 from __future__ import annotations
@@ -30,6 +31,19 @@ def text_blocks(
                 yield batch.slice(start, end - start)
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Cut or gather batches into tables of whole texts that hold about ``size`` bytes."""
+    blocks, filled = [], 0
+    for block in text_blocks(batches, size=min(size, _BLOCK_BYTES)):
+        blocks.append(block)
+        filled += block.nbytes
+        if filled >= size:
+            yield pa.Table.from_batches(blocks)
+            blocks, filled = [], 0
+    if blocks:
+        yield pa.Table.from_batches(blocks)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of all texts, and the positions at which each begins and the last ends."""
     texts = texts.cast(pa.large_binary())
@@ -59,6 +73,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def as_one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
+    """Wrap values as the list of a single row."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """Hash each string to 64 bits."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
@@ -99,7 +118,50 @@ class Words:
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of which is null, into words."""
     data, byte_bounds = utf8_bytes(texts)
-    in_word = (data != 32) & (data - np.uint8(9) > 4)
+    return _words_where(data, byte_bounds, (data != 32) & (data - np.uint8(9) > 4))
+
+
+@dataclass(frozen=True)
+class CodedWords:
+    """Words without their places. Stretch ``i`` has the words ``bounds[i]:bounds[i + 1]``."""
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+
+def code_words(chunk: pa.Table, separators: bytes, breaks: bytes = b"") -> CodedWords:
+    """Split a table's texts at some ASCII characters, lower-case A to Z, and number the words.
+
+    Each text is one stretch. The characters in ``breaks`` end a stretch as well as a word. The
+    table, which must have a row, is read in small blocks, and only the codes are kept of each.
+    """
+    vocabularies, codes, lengths = [], [], []
+    for block in text_blocks(chunk.to_batches()):
+        data, byte_bounds = utf8_bytes(pc.ascii_lower(block["text"]))
+        words = _words_where(data, byte_bounds, ~_is_any_of(data, separators + breaks))
+        bounds = words.bounds
+        if breaks:
+            broken = np.searchsorted(words.starts, np.flatnonzero(_is_any_of(data, breaks)))
+            bounds = np.sort(np.append(bounds, broken))
+        vocabularies.append(words.vocabulary)
+        codes.append(words.codes)
+        lengths.append(np.diff(bounds))
+    shared = pa.concat_arrays(vocabularies).dictionary_encode()
+    recoded = np.split(shared.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+    return CodedWords(
+        shared.dictionary,
+        np.concatenate([new[own] for new, own in zip(recoded, codes)]),
+        bounds_of(np.concatenate(lengths)),
+    )
+
+
+def _is_any_of(data: np.ndarray, characters: bytes) -> np.ndarray:
+    table = bytes(byte in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
+
+
+def _words_where(data: np.ndarray, byte_bounds: np.ndarray, in_word: np.ndarray) -> Words:
     # Entry i tells whether bytes i - 1 and i belong to one word.
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]

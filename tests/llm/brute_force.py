@@ -101,3 +101,94 @@ def conversation_digests(turns: list[tuple]) -> dict[int, tuple]:
         whole = "".join(f"{role}\n{text}\n" for _, role, text in sorted(own))
         digests[conv_id] = (len(own), sha256(whole), len(learned), sha256(learned))
     return digests
+
+
+def best_matches(documents: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+    """Score every document for every query: query id, rank, document id and score."""
+
+    def terms_of(text: str | None) -> list[str]:
+        pattern = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+        return re.findall(pattern, (text or "").translate(_ASCII_LOWER))
+
+    bags = [(doc_id, Counter(terms_of(text))) for doc_id, text in documents if doc_id is not None]
+    bags = [(doc_id, bag, bag.total()) for doc_id, bag in bags if bag]
+    size, length = len(bags), sum(total for *_, total in bags)
+    holders = Counter(term for _, bag, _ in bags for term in bag)
+    asked = defaultdict(set)
+    for query_id, text in queries:
+        asked[query_id] |= set(terms_of(text))
+
+    def score(terms: set[str], bag: Counter, total: int) -> int:
+        m = 10 + 90 * total * size // length
+        return sum(
+            math.floor(1000 * math.log((2 * size + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + 8 * m))
+            for term in terms & bag.keys()
+        )
+
+    return [
+        (query_id, rank, doc_id, -loss)
+        for query_id in sorted(asked.keys() - {None})
+        for rank, (loss, doc_id) in enumerate(
+            sorted((-score(asked[query_id], *bag), doc_id) for doc_id, *bag in bags)[:k], 1
+        )
+        if loss
+    ]
+
+
+def without_common_lines(documents: list[tuple], min_chars: int, min_documents: int) -> list[tuple]:
+    """Give each row its id, remaining text, number of lines and the numbers of those dropped."""
+
+    def keys_of(text: str | None) -> list[str]:
+        lines = (text or "").split("\n")
+        return [line.strip(" \t\n\v\f\r").translate(_ASCII_LOWER) for line in lines]
+
+    holders = defaultdict(set)
+    for doc_id, text in documents:
+        for key in keys_of(text):
+            if len(key) >= min_chars and doc_id is not None:
+                holders[key].add(doc_id)
+    losers = {key: ids - {max(ids)} for key, ids in holders.items() if len(ids) >= min_documents}
+
+    results = []
+    for doc_id, text in documents:
+        lines = (text or "").split("\n")
+        dropped = {n for n, key in enumerate(keys_of(text)) if doc_id in losers.get(key, ())}
+        kept = "\n".join(line for n, line in enumerate(lines) if n not in dropped)
+        results.append((doc_id, kept, len(lines), sorted(dropped)))
+    return results
+
+
+def phrase_counts(documents: list[tuple], max_words: int) -> dict[str, Counter]:
+    """Count, per language, every run of words within a piece of a text."""
+    counts = defaultdict(Counter)
+    for lang, text in documents:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_ASCII_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, max_words + 1):
+                counts["und" if lang is None else lang].update(
+                    zip(*(words[skipped:] for skipped in range(size)))
+                )
+    return counts
+
+
+def collocations(documents: list[tuple], min_count: int, percent: int, limit: int) -> list[tuple]:
+    """List language, rank, phrase, its count, those of its parts, all words, and its score."""
+    rows = []
+    for lang, counts in sorted(phrase_counts(documents, 5).items()):
+        n = sum(count for phrase, count in counts.items() if len(phrase) == 1)
+        found = {own: a for own, a in counts.items() if len(own) > 1 and a >= min_count}
+        absorbed = {
+            longer[start:end]
+            for longer, count in found.items()
+            for start, end in combinations(range(len(longer) + 1), 2)
+            if end - start < len(longer) and 100 * count >= percent * counts[longer[start:end]]
+        }
+        scored = []
+        for own in found.keys() - absorbed:
+            parts = [(counts[own[:cut]], counts[own[cut:]]) for cut in range(1, len(own))]
+            cuts = [(*part, n, 1000 * found[own] * n // math.prod(part)) for part in parts]
+            scored.append((" ".join(own), found[own], *min(cuts, key=lambda cut: cut[-1])))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(scored[:limit], 1)]
+    return rows

@@ -71,3 +71,9 @@ def sample_rows(name: str, scale: str = "sf0.001") -> list[dict]:
 def sample_texts(scale: str = "sf0.001") -> dict[int, str]:
     """Return the sample documents' texts by id."""
     return {row["doc_id"]: row["text"] for row in sample_rows("documents", scale)}
+
+
+def skewed_text(words: int, seed: int, vocabulary: int = 400) -> str:
+    """Return random words of which a few are very common and most are rare."""
+    weights = [1 / rank for rank in range(1, vocabulary + 1)]
+    return " ".join(f"w{code}" for code in Random(seed).choices(range(vocabulary), weights, k=words))
