@@ -1,7 +1,7 @@
 """The corpus operators applied, with their production parameters, to a folder of tables.
 
-The folder holds ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``, each as
-``<name>.parquet``.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and
+``conversations``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from floodpulse.llm import (
     chat_format,
+    collocations,
     html_extraction,
+    lexical_search,
     line_dedup,
+    line_runs,
     mixing,
     near_dedup,
     packing,
@@ -155,3 +158,35 @@ def training_pieces(documents: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents, and give each piece's place and a checksum of its ids."""
     return training_pieces(read_corpus_table(spark, folder, "documents")).drop("ids")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best, where it may have leaked."""
+    index = lexical_search.build_index(read_corpus_table(spark, folder, "documents"))
+    items = read_corpus_table(spark, folder, "benchmark")
+    queries = items.select(F.col("item_id").alias("query_id"), "text")
+    return lexical_search.search(index, queries, k=10).withColumnRenamed("query_id", "item_id")
+
+
+def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the long lines that five documents share from all but one, and digest what stays."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return line_runs.remove_common_lines(documents, min_chars=40, min_documents=5).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's 2,000 strongest collocations of up to five words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    documents = read_corpus_table(spark, folder, "documents")
+    found = collocations.mine_collocations(documents, min_count=100, max_words=5, limit=2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "lang_words": "n"}
+    return found.withColumnsRenamed(short_names).select(
+        "lang", F.col("rank").cast("long"), "phrase", *short_names.values(), "score"
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements of the corpus queries whose whole result SQL can state.
 
-They compare all pairs, so they serve to check the operators on small tables only.
+They take no short cuts, so they serve to check the operators on small tables only.
 """
 
 NEAREST_EMBEDDINGS_SQL = """
@@ -52,3 +52,111 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets
 JOIN (SELECT doc_id, min(reachable) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, text FROM documents
+), terms AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf,
+        floor(1000 * ln(
+            (2 * count(DISTINCT id) OVER () + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)
+        ))::BIGINT AS w,
+        10 + 90 * sum(tf) OVER (PARTITION BY id) * count(DISTINCT id) OVER () // sum(tf) OVER () AS m
+    FROM terms
+    WHERE NOT is_item
+), scores AS (
+    SELECT id AS item_id, doc_id,
+        sum(w * (1000000000 * postings.tf // (1000 * postings.tf + 8 * m)))::BIGINT AS score
+    FROM terms JOIN postings USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id,
+    (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+TEXTS_WITHOUT_COMMON_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS line_no
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+), judged AS (
+    SELECT *, length(key) >= 40 AND count(DISTINCT doc_id) OVER alike >= 5
+        AND doc_id < max(doc_id) OVER alike AS is_dropped
+    FROM keyed
+    WINDOW alike AS (PARTITION BY key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT is_dropped), ''))
+        AS kept_sha256
+FROM judged
+GROUP BY doc_id
+"""
+
+STRONGEST_PHRASES_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS MATERIALIZED (
+    SELECT lang, ahead[1:size] AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 4])) AS ahead
+        FROM pieces
+    ), range(1, 6) AS sizes(size)
+    WHERE size <= len(ahead)
+    GROUP BY ALL
+    HAVING f >= 100
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM counts AS own
+    WHERE NOT EXISTS (
+        FROM counts AS longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.f >= own.f
+            AND contains(
+                ' ' || array_to_string(longer.words, ' ') || ' ',
+                ' ' || array_to_string(own.words, ' ') || ' '
+            )
+    )
+), scored AS (
+    SELECT cuts.lang, array_to_string(cuts.words, ' ') AS phrase, a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""

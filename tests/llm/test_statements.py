@@ -5,14 +5,20 @@ from tests.support import assert_matches_sql, data_dir
 
 
 @pytest.mark.parametrize(
-    ("query", "table", "statement"),
+    ("query", "statement"),
     [
-        (queries.nearest_embeddings, "embeddings", statements.NEAREST_EMBEDDINGS_SQL),
-        (queries.near_duplicates, "documents", statements.NEAR_DUPLICATES_SQL),
+        (queries.nearest_embeddings, statements.NEAREST_EMBEDDINGS_SQL),
+        (queries.near_duplicates, statements.NEAR_DUPLICATES_SQL),
+        (queries.benchmark_matches, statements.BENCHMARK_MATCHES_SQL),
+        (queries.texts_without_common_lines, statements.TEXTS_WITHOUT_COMMON_LINES_SQL),
+        (queries.strongest_phrases, statements.STRONGEST_PHRASES_SQL),
     ],
-    ids=["nearest_embeddings", "near_duplicates"],
+    ids=lambda case: getattr(case, "__name__", "sql"),
 )
-def test_query_matches_its_statement(spark, query, table, statement):
+def test_query_matches_its_statement(spark, query, statement):
     folder = data_dir("sf0.01")
-    view = f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet';"
-    assert_matches_sql(query(spark, folder), folder, view + statement)
+    views = "".join(
+        f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet';"
+        for table in ("documents", "embeddings", "benchmark")
+    )
+    assert_matches_sql(query(spark, folder), folder, views + statement)
