@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.llm.collocations.counting import count_phrases
-from floodpulse.llm.frames import leading_rows
 from floodpulse.operators.counting import dedupe_by_key
 from floodpulse.operators.joins import attach
+from floodpulse.operators.ordering import with_row_number
+from floodpulse.storage import materialize
 
 __all__ = ["count_phrases", "mine_collocations", "score_phrases"]
 
@@ -26,12 +27,15 @@ def mine_collocations(
 ) -> DataFrame:
     """List each language's ``limit`` strongest phrases, as :func:`score_phrases` with a ``rank``.
 
-    Ties go to the more frequent phrase, then to the first in UTF-8 order. :func:`count_phrases` says
-    what a phrase is, and what becomes of null, empty, long and repeated texts, and of other columns.
-    A language without a frequent phrase has no rows, and so an empty table gives an empty result.
+    Ties go to the more frequent phrase, then to the first in UTF-8 order. :func:`count_phrases`
+    says what a phrase is, and what becomes of null, empty, long and repeated texts, and of other
+    columns. A language without a frequent phrase has no rows, and so an empty table gives an empty
+    result.
     """
     scored = score_phrases(count_phrases(documents, min_count, max_words), absorbing_percent)
-    return leading_rows(scored, "lang", [F.desc("score"), F.desc("count"), "phrase"], limit)
+    order = [F.desc("score"), F.desc("count"), "phrase"]
+    ranked = with_row_number(materialize(scored), ["lang"], order, "rank")
+    return ranked.where(F.col("rank") <= limit)
 
 
 def score_phrases(counts: DataFrame, absorbing_percent: int = 100) -> DataFrame:
@@ -56,7 +60,8 @@ def score_phrases(counts: DataFrame, absorbing_percent: int = 100) -> DataFrame:
         .where(F.isnull("longer_count") | ~is_absorbed)
         .withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
     )
-    for name, words in (("left_count", F.col("cut")), ("right_count", F.col("cut") - F.col("words"))):
+    cut = F.col("cut")
+    for name, words in (("left_count", cut), ("right_count", cut - F.col("words"))):
         parts = counts.select("lang", F.col("phrase").alias("part"), F.col("count").alias(name))
         cuts = attach(cuts.withColumn("part", _part(words)), parts, ["lang", "part"], "inner")
 

@@ -5,8 +5,8 @@ its pairs of ranks in :mod:`.tiles`. The frequent pairs are ranked in turn and t
 words, so that the next pass counts pairs of a phrase and a word. A phrase is only counted where
 both phrases of one word less are frequent, so the blocks shrink quickly.
 
-The blocks stay in their buckets, and only counts and ranks move. No task needs a whole vocabulary:
-a block is told the ranks of its own phrases. However common a pair is, a block sends it once.
+The blocks stay in their buckets. Only counts and ranks move, through :mod:`.stripes`, and no task
+needs a whole vocabulary.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,11 @@ from pyspark.sql import functions as F
 from floodpulse import storage
 from floodpulse.errors import InputError
 from floodpulse.llm.buckets import save_bucketed, usual_buckets
+from floodpulse.llm.collocations.stripes import rank_frequent
 from floodpulse.llm.collocations.tiles import Tiling, count_addresses
 from floodpulse.llm.frames import whole_text
-from floodpulse.llm.words import as_one_list, code_words, text_chunks
-from floodpulse.operators.hashing import scramble
+from floodpulse.llm.words import as_one_list, code_words, each_row, text_chunks
 from floodpulse.operators.joins import attach
-from floodpulse.operators.ordering import with_row_number
 from floodpulse.operators.shaping import union_extracts
 
 UNKNOWN_LANGUAGE = "und"
@@ -41,11 +39,13 @@ _PHRASE_ENDS = b".,;:!?\n\v\f\r"
 # The code, and the address, of a place at which no frequent phrase stands. Ranks begin at 1.
 _GAP = 0
 
-_WORD_BLOCKS = "lang string, n_words long, words array<string>, counts array<long>, codes binary"
+# A key is a word, a space and the language. Code ``i`` stands for ``keys[i - 1]``.
+_WORD_BLOCKS = "lang string, n_words long, keys array<string>, counts array<long>, codes binary"
 # Code ``i`` stands for the phrase of rank ``ranks[i - 1]``, which ends in word ``lasts[i - 1]``.
 _PHRASE_BLOCKS = "block long, codes binary, ranks array<long>, lasts array<long>"
-_PAIR_COUNTS = "block long, stripe long, addresses array<long>, counts array<int>"
-_SIGHTINGS = "block long, address long, prefix long, last long, count long"
+
+# Finds a block's frequent keys, given with their ranks, in its text: new codes, and last words.
+_Locator = Callable[[pa.StructScalar, pa.Array, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def count_phrases(
@@ -53,17 +53,17 @@ def count_phrases(
     min_count: int,
     max_words: int,
     block_bytes: int = 16 << 20,
-    stripe_pairs: int = 2_000_000,
+    stripe_counts: int = 3_000_000,
 ) -> DataFrame:
     """Count, per ``lang``, the phrases of up to ``max_words`` words that occur ``min_count`` times.
 
     A to Z are lower-cased, words are parted by spaces and tabs, and no phrase reaches across a line
     break or any of ``.,;:!?``. Overlapping occurrences all count. Returns ``lang``, the ``phrase``
     with single spaces, its number of ``words``, its ``count``, and all words of the language as
-    ``lang_words``. A task holds about ``block_bytes`` of text or ``stripe_pairs`` counts at a time.
+    ``lang_words``. A task holds about ``block_bytes`` of text or ``stripe_counts`` counts at once.
 
-    A null language is ``und``, a null text is empty, and texts of any length are read whole. Repeated
-    rows count each time. Other columns are ignored, and an empty table gives an empty result.
+    A null language is ``und``, a null text is empty, and texts of any length are read whole.
+    Repeated rows count each time. Other columns are ignored, and an empty table gives no rows.
     """
     if min_count < 1 or max_words < 1:
         raise InputError("min_count and max_words must be at least 1")
@@ -71,7 +71,7 @@ def count_phrases(
     path = storage.scratch_path(spark, "phrases")
     with storage.scratch_scope(spark):
         blocks = _word_blocks(documents, block_bytes)
-        levels = _frequent_phrases(blocks, min_count, stripe_pairs)
+        levels = _frequent_phrases(blocks, min_count, stripe_counts)
         phrases = union_extracts(
             [
                 level.select("lang", "phrase", F.lit(words).alias("words"), "count")
@@ -82,32 +82,30 @@ def count_phrases(
         return storage.save_table(attach(phrases, totals, ["lang"], "inner"), path)
 
 
-def _frequent_phrases(blocks: DataFrame, min_count: int, stripe_pairs: int) -> Iterator[DataFrame]:
+def _frequent_phrases(blocks: DataFrame, min_count: int, stripe_counts: int) -> Iterator[DataFrame]:
     """Yield the ranked phrases of one word, of two, and so on, for as long as there are any."""
-    entries = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "block", "lang", F.col("col.words").alias("phrase"), "col.counts", "pos"
+    stripes = math.ceil((blocks.agg(F.sum("n_words")).first()[0] or 1) / stripe_counts)
+    vocabularies = blocks.drop("codes")
+    frequent, legends = rank_frequent(vocabularies, _word_counts, "string", stripes, min_count)
+    word, lang = (F.split("key", " ", 2)[part] for part in (0, 1))
+    phrases = words = storage.materialize(
+        frequent.select(lang.alias("lang"), word.alias("phrase"), "rank", "count")
     )
-    counted = entries.groupBy("lang", "phrase").agg(F.sum("counts").alias("count"))
-    phrases = words = _ranked(counted.where(F.col("count") >= min_count))
     yield words
 
-    tiling, addresses_in = Tiling(words.count()), _codes
-    legend = attach(entries, words.drop("count"), ["lang", "phrase"], "inner").withColumns(
-        {"address": F.col("pos") + 1, "last": F.col("rank")}
-    )
+    tiling, locate = None, _locate_words
     while True:
-        known, occurrences = phrases.agg(F.count("*"), F.sum("count")).first()
-        if not known:
+        last_rank, occurrences = phrases.agg(F.max("rank"), F.sum("count")).first()
+        if not occurrences:
             return
-        if not tiling.has_room_for(known):
-            raise InputError(f"{known} phrases occur {min_count} times; raise min_count")
-        blocks = _recoded(blocks, legend, addresses_in)
-        stripes = math.ceil(occurrences / stripe_pairs)
-        sightings = storage.materialize(_frequent_pairs(blocks, tiling, stripes, min_count))
-        phrases = _ranked(_spelled(sightings.drop("block").distinct(), phrases, words))
+        tiling = tiling or Tiling(last_rank)
+        if not tiling.has_room_for(last_rank):
+            raise InputError(f"too many phrases occur {min_count} times; raise min_count")
+        blocks, stripes = _recoded(blocks, legends, locate), math.ceil(occurrences / stripe_counts)
+        tally, locate = partial(_pair_counts, tiling), partial(_locate_pairs, tiling)
+        frequent, legends = rank_frequent(blocks, tally, "long", stripes, min_count)
+        phrases = storage.materialize(_spelled(frequent, tiling, phrases, words))
         yield phrases
-        legend = attach(sightings, phrases.select("address", "rank"), ["address"], "inner")
-        addresses_in = partial(_pair_addresses, tiling)
 
 
 def _word_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
@@ -115,18 +113,8 @@ def _word_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, block_bytes):
-            for lang in pc.unique(chunk["lang"]):
-                words = code_words(chunk.filter(pc.equal(chunk["lang"], lang)), _SPACES, _PHRASE_ENDS)
-                codes = np.insert(words.codes + 1, words.bounds, _GAP)
-                yield pa.record_batch(
-                    {
-                        "lang": [lang.as_py()],
-                        "n_words": [len(words.codes)],
-                        "words": as_one_list(words.vocabulary.cast(pa.string())),
-                        "counts": as_one_list(np.bincount(words.codes)),
-                        "codes": [_packed(codes)],
-                    }
-                )
+            for lang in pc.unique(chunk["lang"]).to_pylist():
+                yield _word_block(chunk.filter(pc.equal(chunk["lang"], lang)), lang)
 
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     blocks = documents.select(lang.alias("lang"), whole_text()).mapInArrow(encode, _WORD_BLOCKS)
@@ -134,35 +122,42 @@ def _word_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     return _stored(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _word_block(texts: pa.Table, lang: str) -> pa.RecordBatch:
+    words = code_words(texts, _SPACES, _PHRASE_ENDS)
+    keys = pc.binary_join_element_wise(words.vocabulary.cast(pa.string()), lang, " ")
+    return pa.record_batch(
+        {
+            "lang": [lang],
+            "n_words": [len(words.codes)],
+            "keys": as_one_list(keys),
+            "counts": as_one_list(np.bincount(words.codes)),
+            "codes": [_packed(np.insert(words.codes + 1, words.bounds, _GAP))],
+        }
+    )
+
+
 def _stored(blocks: DataFrame) -> DataFrame:
     spark = blocks.sparkSession
     path = storage.scratch_path(spark, "blocks")
     return save_bucketed(blocks, path, ["block"], usual_buckets(spark))
 
 
-def _ranked(phrases: DataFrame) -> DataFrame:
-    """Number phrases language by language, the commonest first."""
-    order = ["lang", F.desc("count"), "phrase"]
-    return storage.materialize(with_row_number(storage.materialize(phrases), [], order, "rank"))
-
-
-def _spelled(pairs: DataFrame, prefixes: DataFrame, words: DataFrame) -> DataFrame:
-    """Give pairs of ranks their language and text."""
+def _spelled(pairs: DataFrame, tiling: Tiling, prefixes: DataFrame, words: DataFrame) -> DataFrame:
+    """Give ranked addresses their language and text."""
     starts = prefixes.select(F.col("rank").alias("prefix"), "lang", F.col("phrase").alias("start"))
     ends = words.select(F.col("rank").alias("last"), F.col("phrase").alias("end"))
-    named = attach(attach(pairs, starts, ["prefix"], "inner"), ends, ["last"], "inner")
-    return named.select("lang", F.concat_ws(" ", "start", "end").alias("phrase"), "count", "address")
+    ranks = pairs.withColumns(dict(zip(("prefix", "last"), tiling.pair_at(F.col("key")))))
+    named = attach(attach(ranks, starts, ["prefix"], "inner"), ends, ["last"], "inner")
+    return named.select("lang", F.concat_ws(" ", "start", "end").alias("phrase"), "rank", "count")
 
 
-def _recoded(
-    blocks: DataFrame, legend: DataFrame, addresses_in: Callable[[pa.StructScalar], np.ndarray]
-) -> DataFrame:
-    """Rewrite blocks in terms of the phrases that ``legend`` lists for them, by their addresses."""
+def _recoded(blocks: DataFrame, legends: DataFrame, locate: _Locator) -> DataFrame:
+    """Rewrite blocks in terms of the frequent phrases in their legends."""
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            addresses, ranks, lasts = block["legend"].values.flatten()
-            codes = pc.index_in(addresses_in(block), addresses).fill_null(-1).to_numpy() + 1
+        for block in each_row(batches):
+            keys, ranks = block["legend"].values.flatten()
+            codes, lasts = locate(block, keys, ranks.to_numpy())
             yield pa.record_batch(
                 {
                     "block": [block["block"].as_py()],
@@ -172,60 +167,34 @@ def _recoded(
                 }
             )
 
-    entries = F.collect_list(F.struct("address", "rank", "last")).alias("legend")
-    legends = legend.groupBy("block").agg(entries).hint("merge")
-    return _stored(
-        blocks.select("block", "codes", *({"ranks", "lasts"} & set(blocks.columns)))
-        .join(legends, "block")
-        .mapInArrow(recode, _PHRASE_BLOCKS)
-    )
+    told = blocks.drop("counts").join(legends.hint("merge"), "block")
+    return _stored(told.mapInArrow(recode, _PHRASE_BLOCKS))
 
 
-def _frequent_pairs(blocks: DataFrame, tiling: Tiling, stripes: int, min_count: int) -> DataFrame:
-    """List each frequent pair, with its total ``count``, once for every block that has it.
+def _word_counts(block: pa.StructScalar) -> tuple[pa.Array, np.ndarray]:
+    return block["keys"].values, block["counts"].values.to_numpy()
 
-    Blocks deal their counts into stripes by a hash of the address, so crowded tiles are shared out.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
-            pairs = _pair_addresses(tiling, block)
-            addresses, counts = count_addresses(pairs[pairs != _GAP])
-            stripe_of = (scramble(addresses) % stripes).astype(np.min_scalar_type(stripes))
-            order = np.argsort(stripe_of, kind="stable")
-            filled, sizes = np.unique(stripe_of, return_counts=True)
-            bounds = np.append(0, np.cumsum(sizes))
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"], len(filled)),
-                    "stripe": filled.astype(np.int64),
-                    "addresses": pa.ListArray.from_arrays(bounds, addresses[order]),
-                    "counts": pa.ListArray.from_arrays(bounds, counts[order].astype(np.int32)),
-                }
-            )
+def _pair_counts(tiling: Tiling, block: pa.StructScalar) -> tuple[pa.Array, np.ndarray]:
+    pairs = _pair_addresses(tiling, block)
+    addresses, counts = count_addresses(pairs[pairs != _GAP])
+    return pa.array(addresses), counts
+
+
+def _locate_words(
+    block: pa.StructScalar, keys: pa.Array, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return np.append(_GAP, _codes_among(block["keys"].values, keys))[_codes(block)], ranks
 
-    def merge(stripe: pa.Table) -> pa.Table:
-        addresses = pc.list_flatten(stripe["addresses"]).to_numpy()
-        _, same = np.unique(addresses, return_inverse=True)
-        totals = np.bincount(same, pc.list_flatten(stripe["counts"]).to_numpy()).astype(np.int64)
-        frequent = np.flatnonzero((totals >= min_count)[same])
-        prefixes, lasts = tiling.pairs_at(addresses[frequent])
-        ends = np.cumsum(pc.list_value_length(stripe["addresses"]).to_numpy())
-        return pa.table(
-            {
-                "block": stripe["block"].take(np.searchsorted(ends, frequent, "right")),
-                "address": addresses[frequent],
-                "prefix": prefixes,
-                "last": lasts,
-                "count": totals[same[frequent]],
-            }
-        )
 
-    return blocks.mapInArrow(count, _PAIR_COUNTS).groupBy("stripe").applyInArrow(merge, _SIGHTINGS)
+def _locate_pairs(
+    tiling: Tiling, block: pa.StructScalar, keys: pa.Array, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    return _codes_among(_pair_addresses(tiling, block), keys), tiling.right_ids(keys.to_numpy())
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return chain.from_iterable(batch.to_struct_array() for batch in batches)
+def _codes_among(values: pa.Array | np.ndarray, keys: pa.Array) -> np.ndarray:
+    return pc.index_in(values, keys).fill_null(_GAP - 1).to_numpy() + 1
 
 
 def _codes(block: pa.StructScalar) -> np.ndarray:

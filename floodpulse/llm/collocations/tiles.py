@@ -1,8 +1,9 @@
 """Counting pairs of ids by direct addressing.
 
-The plane of all pairs is cut into square tiles. Ids are ranked by frequency, so a few tiles near the
-corner get a large share of all occurrences. Each of those is counted in an array with a cell for
-every pair. The many others are nearly empty, and are kept as sorted coordinates with their counts.
+The plane of all pairs is cut into square tiles. Ids are ranked by frequency, so a few tiles near
+the corner get a large share of all occurrences. Each of those is counted in an array with a cell
+for every pair. The many others are nearly empty, and are kept as sorted coordinates with their
+counts.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SIDE = 256
 _CELLS = _SIDE * _SIDE
@@ -36,11 +39,19 @@ class Tiling:
         """Return what a pair's right id adds to its address."""
         return ids // _SIDE * _CELLS + ids % _SIDE
 
-    def pairs_at(self, addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the left and the right ids of some addresses."""
-        down, rest = np.divmod(addresses, self._cells_across)
-        across, cell = np.divmod(rest, _CELLS)
-        return down * _SIDE + cell // _SIDE, across * _SIDE + cell % _SIDE
+    def right_ids(self, addresses: np.ndarray) -> np.ndarray:
+        """Return the right ids of some addresses."""
+        return addresses % self._cells_across // _CELLS * _SIDE + addresses % _SIDE
+
+    def pair_at(self, address: Column) -> tuple[Column, Column]:
+        """Return the left and the right id of a column of addresses."""
+
+        def whole(value: Column, unit: int) -> Column:
+            return F.call_function("div", value, F.lit(unit))
+
+        down = whole(address, self._cells_across)
+        across = whole(address % self._cells_across, _CELLS)
+        return down * _SIDE + whole(address % _CELLS, _SIDE), across * _SIDE + address % _SIDE
 
     @property
     def _cells_across(self) -> int:

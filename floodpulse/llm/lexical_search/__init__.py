@@ -1,9 +1,9 @@
 """Ranked search over words, with BM25 scores in whole numbers.
 
-:func:`build_index` turns each stretch of documents into an inverted index of its own, where it lies.
-:func:`search` brings the queries to those segments in blocks, with weights from the whole corpus,
-and merges each query's short lists. Neither texts nor postings are shuffled, unless the queries are
-too many for a broadcast. :mod:`.evaluation` describes how one query meets one segment.
+:func:`build_index` turns each stretch of documents into an inverted index of its own, where it
+lies. :func:`search` brings the queries to those segments in blocks, with weights from the whole
+corpus, and merges each query's short lists. Neither texts nor postings are shuffled, unless the
+queries are too many for a broadcast. :mod:`.evaluation` describes how one query meets one segment.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from floodpulse.errors import InputError
 from floodpulse.llm.frames import leading_rows, whole_text
 from floodpulse.llm.lexical_search.evaluation import Leaders, evaluate
 from floodpulse.llm.lexical_search.segments import TERM, Bm25, build_index, scored_lists
+from floodpulse.llm.words import each_row
 from floodpulse.operators.joins import attach
 from floodpulse.storage import materialize
 
@@ -37,10 +38,10 @@ def search(
 ) -> DataFrame:
     """Find the ``k`` best documents for each row of ``query_id`` and ``text``. The result is exact.
 
-    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``, for scores above 0 only. Ties go
-    to the smaller ``doc_id``. A query counts each of its terms once, whatever its length, and rows
-    that share an id are one query. One with a null id, or without a known term, gets no rows. Other
-    columns are ignored, and an empty index or query table gives an empty result.
+    Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``, for scores above 0 only. Ties
+    go to the smaller ``doc_id``. A query counts each of its terms once, whatever its length, and
+    rows that share an id are one query. One with a null id, or without a known term, gets no rows.
+    Other columns are ignored, and an empty index or query table gives an empty result.
     """
     if k < 1 or block_terms < 1:
         raise InputError("k and block_terms must be at least 1")
@@ -52,8 +53,7 @@ def search(
     blocks = weighted.groupBy(block).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
-        for _, segments in groupby(rows, lambda row: row["block"].as_py()):
+        for _, segments in groupby(each_row(batches), lambda row: row["block"].as_py()):
             yield _search_segments(segments, k, scoring, documents, terms)
 
     meetings = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last_block))))

@@ -20,8 +20,8 @@ from floodpulse.llm.words import as_one_list, bounds_of, code_words, owners, ran
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# Term ``i`` has ``holders[i]`` postings. ``places`` holds their documents, as ascending positions in
-# ``doc_ids``, and ``counts`` how often the term stands in each; both are packed 32-bit numbers.
+# Term ``i`` has ``holders[i]`` postings. ``places`` holds their documents, as ascending positions
+# in ``doc_ids``, and ``counts`` how often the term stands in each; both are packed 32-bit numbers.
 _SEGMENT = (
     "n_documents long, n_terms long, doc_ids array<long>, lengths array<long>,"
     " terms array<string>, holders array<long>, places binary, counts binary"
@@ -33,8 +33,8 @@ class Bm25:
     """BM25 in whole numbers, so that a score does not depend on the order of a sum.
 
     Of ``N`` documents with ``L`` terms in all, let ``df`` hold a term. If it stands ``tf`` times
-    among a document's ``n`` terms, it adds ``w * (10**9 * tf // (1000 * tf + k1_tenths * m))``, with
-    ``w = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))`` and
+    among a document's ``n`` terms, it adds ``w * (10**9 * tf // (1000 * tf + k1_tenths * m))``,
+    with ``w = floor(1000 * ln((2 * N + 2) / (2 * df + 1)))`` and
     ``m = 100 - b_percent + b_percent * n * N // L``.
     """
 

@@ -2,7 +2,8 @@
 
 The hash of every line seen so far lies in exactly one sorted run. A new batch is merge-anti-joined
 with the runs. What is left are its own lines, which become a new run; all its other lines are
-repeats, and are logged. Runs are compacted into levels of growing size, so a batch meets only a few.
+repeats, and are logged. Runs are compacted into levels of growing size, so a batch meets only a
+few.
 
 All runs have the same hash buckets, so a join moves the batch and never a run. The batch is reduced
 to one row per line before that, so a line that most documents hold weighs no more than any other.

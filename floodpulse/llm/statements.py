@@ -73,7 +73,8 @@ WITH texts AS (
         floor(1000 * ln(
             (2 * count(DISTINCT id) OVER () + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)
         ))::BIGINT AS w,
-        10 + 90 * sum(tf) OVER (PARTITION BY id) * count(DISTINCT id) OVER () // sum(tf) OVER () AS m
+        10 + 90 * sum(tf) OVER (PARTITION BY id) * count(DISTINCT id) OVER () // sum(tf) OVER ()
+            AS m
     FROM terms
     WHERE NOT is_item
 ), scores AS (
@@ -129,7 +130,8 @@ WITH pieces AS (
 ), counts AS MATERIALIZED (
     SELECT lang, ahead[1:size] AS words, count(*) AS f
     FROM (
-        SELECT lang, unnest(list_transform(words, lambda word, place: words[place:place + 4])) AS ahead
+        SELECT lang,
+            unnest(list_transform(words, lambda word, place: words[place:place + 4])) AS ahead
         FROM pieces
     ), range(1, 6) AS sizes(size)
     WHERE size <= len(ahead)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +73,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """Go through rows that each hold many values, without converting those to Python's."""
+    return chain.from_iterable(batch.to_struct_array() for batch in batches)
+
+
 def as_one_list(values: pa.Array | np.ndarray) -> pa.ListArray:
     """Wrap values as the list of a single row."""
     return pa.ListArray.from_arrays([0, len(values)], values)

@@ -103,7 +103,7 @@ def conversation_digests(turns: list[tuple]) -> dict[int, tuple]:
     return digests
 
 
-def best_matches(documents: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
+def ranked_documents(documents: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     """Score every document for every query: query id, rank, document id and score."""
 
     def terms_of(text: str | None) -> list[str]:

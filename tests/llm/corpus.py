@@ -76,4 +76,5 @@ def sample_texts(scale: str = "sf0.001") -> dict[int, str]:
 def skewed_text(words: int, seed: int, vocabulary: int = 400) -> str:
     """Return random words of which a few are very common and most are rare."""
     weights = [1 / rank for rank in range(1, vocabulary + 1)]
-    return " ".join(f"w{code}" for code in Random(seed).choices(range(vocabulary), weights, k=words))
+    codes = Random(seed).choices(range(vocabulary), weights, k=words)
+    return " ".join(f"w{code}" for code in codes)

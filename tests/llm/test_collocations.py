@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from floodpulse.errors import InputError
@@ -25,7 +26,7 @@ def odd_documents() -> list[tuple]:
 def test_counts_equal_brute_force_over_many_blocks_and_stripes(spark, no_broadcasts):
     documents = odd_documents()
     table = with_clashing_columns(frame(spark, DOCUMENTS, documents))
-    counted = count_phrases(table, 5, 5, block_bytes=5000, stripe_pairs=3000)
+    counted = count_phrases(table, 5, 5, block_bytes=5000, stripe_counts=3000)
     expected = [
         (lang, " ".join(phrase), len(phrase), count, total)
         for lang, counts in brute_force.phrase_counts(documents, 5).items()
@@ -59,13 +60,15 @@ def test_tables_without_frequent_phrases_give_no_rows(spark):
         mine_collocations(frame(spark, DOCUMENTS, []), min_count=0)
 
 
-@pytest.mark.parametrize("size", [0, 50, 400_000])
-def test_dense_and_sparse_tiles_count_every_pair(size):
+@pytest.mark.parametrize("size", [0, 50, 100_000])
+def test_dense_and_sparse_tiles_count_every_pair(spark, size):
     left, right = np.minimum(np.random.default_rng(0).zipf(1.2, (2, size)), 10**6)
     left[::2] += 10**10
     tiling = Tiling(10**6)
     addresses, counts = count_addresses(tiling.left_offsets(left) + tiling.right_offsets(right))
-    pairs = list(zip(*tiling.pairs_at(addresses)))
+    table = spark.createDataFrame(pa.table({"address": addresses}))
+    pairs = list(zip(*table.select(*tiling.pair_at(table.address)).toArrow().to_pydict().values()))
+    assert tiling.right_ids(addresses).tolist() == [own for _, own in pairs]
     assert len(set(pairs)) == len(pairs)
     assert dict(zip(pairs, counts)) == Counter(zip(left, right))
     assert tiling.has_room_for(10**12) and not tiling.has_room_for(10**13)

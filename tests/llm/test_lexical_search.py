@@ -41,7 +41,7 @@ def test_odd_rows_rank_as_by_brute_force(spark, request, spread):
     asked = with_clashing_columns(frame(spark, QUERIES, queries))
     found = search(index, asked, block_terms=20_000 if spread else 1 << 20)
     assert index.count() > 10 if spread else index.count() == 1
-    assert rows_of(found) == brute_force.best_matches(documents, queries, 10)
+    assert rows_of(found) == brute_force.ranked_documents(documents, queries, 10)
 
 
 def test_stored_indexes_are_searched_together(spark, tmp_path):
@@ -51,7 +51,7 @@ def test_stored_indexes_are_searched_together(spark, tmp_path):
     index = spark.read.parquet(str(tmp_path / "old"), str(tmp_path / "new"))
     queries = [(1, "w0 w17 w30")]
     found = search(index, frame(spark, QUERIES, queries), k=3)
-    assert rows_of(found) == brute_force.best_matches(documents, queries, 3)
+    assert rows_of(found) == brute_force.ranked_documents(documents, queries, 3)
 
 
 def test_a_term_of_nearly_all_documents_scores_nothing(spark):

@@ -17,7 +17,8 @@ def lines_of(spark, *documents: tuple):
 
 @pytest.mark.parametrize("batches", [1, 5])
 def test_odd_rows_lose_the_lines_that_brute_force_drops(spark, request, batches):
-    spellings = ["Água do Rio", " Água do rio\r", "\tÁGUA DO RIO\x0b\x0c", "água do rio", "Água do rio\xa0"]
+    spellings = ["Água do Rio", " Água do rio\r", "\tÁGUA DO RIO\x0b\x0c"]
+    spellings += ["água do rio", "Água do rio\xa0"]
     documents = [
         (n, f"own line {n}\n{spellings[n % 5]}\n\n🌊🌊🌊🌊🌊\nin a group {n // 3}\nin pair {n // 2}\n")
         for n in range(40)
