@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=description)
         command.set_defaults(job=job)
-        for option in list(inspect.signature(job).parameters.values())[3:]:
+        # Keyword-only arguments take tables, which only Python callers can pass.
+        options = list(inspect.signature(job).parameters.values())[3:]
+        for option in (option for option in options if option.kind != option.KEYWORD_ONLY):
             command.add_argument(
                 "--" + option.name.replace("_", "-"),
                 required=option.default is option.empty,

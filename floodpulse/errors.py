@@ -1,4 +1,4 @@
-"""Errors raised before a job starts any work, so that a bad input never yields half an output."""
+"""The library's errors. Those about inputs are raised early, so they never leave half an output."""
 
 
 class InputError(ValueError):
@@ -11,3 +11,11 @@ class MissingInputError(InputError):
 
 class MissingColumnError(InputError):
     """A table lacks a required column."""
+
+
+class SchemaConflictError(InputError):
+    """A delivery has a column whose type cannot be read together with earlier deliveries."""
+
+
+class ModelUnavailableError(RuntimeError):
+    """The model cannot answer any prompt. Raise it from a model to stop the run at once."""

@@ -6,8 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from floodpulse.errors import MissingColumnError
 from floodpulse.functions.text import strip
@@ -19,6 +20,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return a table without rows, which the planner knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def require_columns(table: DataFrame, columns: Iterable[str], table_name: str) -> None:
     """Raise :class:`MissingColumnError` unless the table has all the columns."""
     missing = [name for name in columns if name not in table.columns]

@@ -33,6 +33,15 @@ WATCHLIST = (
     ("A01", "Febre Tifoide"),
 )
 
+# ICD-10 prefixes, and ranges of them, of admissions that timely primary care could have prevented.
+PREVENTABLE_CONDITIONS = (
+    "A00-A09", "A15-A19", "A33-A37", "A46", "A50-A53", "A95", "B05-B06", "B16", "B26", "B50-B54",
+    "B77", "D50", "E10-E14", "E40-E46", "E50-E64", "E86", "G000", "G40-G41", "G45-G46", "H66",
+    "I00-I02", "I10-I11", "I20", "I50", "I63-I67", "I69", "J00-J03", "J06", "J13-J14", "J153-J154",
+    "J158-J159", "J181", "J20-J21", "J31", "J40-J47", "J81", "K25-K28", "K920-K922", "L01-L04",
+    "L08", "N10-N12", "N30", "N34", "N390", "N70-N73", "N75-N76", "O23", "P350",
+)
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -58,6 +67,13 @@ class Generation:
         prompts_per_task: Prompts in one Spark task, and so the most that a lost task can cost.
         concurrent_models: Tasks that answer at a time, each with a loaded model; by default one
             per core. Their replies are committed together.
+        reply_cost: What writing a reply costs, in characters of prompt. Tasks get equal costs.
+        max_failed_share: The run stops if the model fails on more of a slice's new prompts than
+            this and further slices wait, since the fault is then hardly the prompts'.
+        task_cpus: Cores that each answering task reserves, while other stages keep the session's.
+        task_gpus: GPUs that each answering task reserves.
+        executor_gpus: GPUs of executors that dynamic allocation starts for the answering alone.
+        gpu_discovery_script: How those executors find their GPUs.
     """
 
     model: str = "medical-chat-model"
@@ -68,6 +84,12 @@ class Generation:
     batch_size: int = 16
     prompts_per_task: int = 5000
     concurrent_models: int | None = None
+    reply_cost: int = 1000
+    max_failed_share: float = 0.5
+    task_cpus: int | None = None
+    task_gpus: float | None = None
+    executor_gpus: int | None = None
+    gpu_discovery_script: str = ""
 
 
 @dataclass(frozen=True)
@@ -94,6 +116,8 @@ class Settings:
             limited to those that ``extracts`` selects, and the registry too if one has landed.
         registry_snapshot: Month, as ``YYYY-MM``, of the landed registry to use; by default the
             newest that is complete.
+        dated_facilities: Give each month of the monitoring table the facility and beds of the
+            landed snapshot that held then, so that a new snapshot never rewrites the past.
         overlay_dir: Folder of raw tables that take the place of those in the input folder.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
@@ -102,6 +126,8 @@ class Settings:
         state_prefix: First digits of the municipality codes of the monitored state.
         capital_code: Municipality whose row is logged when the dimension is built.
         watchlist_column: Admission column that the watch list is matched against.
+        examples_per_prompt: Earlier cases that a few-shot prompt shows.
+        alert_buckets: Folders that a new store of alert details is hashed into.
         holdout_from: First month that predictive models are tested on and never learn from.
     """
 
@@ -110,6 +136,7 @@ class Settings:
     use_stored: bool = False
     use_landed: bool = False
     registry_snapshot: str | None = None
+    dated_facilities: bool = False
     overlay_dir: str | None = None
     inbox_dir: str | None = None
     files_per_batch: int | None = None
@@ -123,6 +150,9 @@ class Settings:
     waterborne_prefix: str = "A0"
     watchlist: tuple[tuple[str, str], ...] = WATCHLIST
     watchlist_column: str = "diag_princ"
+    preventable_conditions: tuple[str, ...] = PREVENTABLE_CONDITIONS
+    examples_per_prompt: int = 3
+    alert_buckets: int = 32
     holdout_from: str = "2025-07"
     thresholds: Thresholds = Thresholds()
     generation: Generation = Generation()

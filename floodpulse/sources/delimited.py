@@ -31,17 +31,18 @@ _EXACT_DIALECT = {
 
 def read_raw_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     separator: str = ",",
     encoding: str = UTF_8,
     multiline: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read CSV files that share a header, with every column as text.
 
     ``multiline`` allows line breaks inside quotes, at the price of one task per file. A file whose
     header differs fails the read; use :func:`read_csv_folder` for those.
     """
-    return spark.read.options(**_EXACT_DIALECT).csv(
+    return spark.read.options(**_EXACT_DIALECT, **options).csv(
         path, sep=separator, encoding=encoding, multiLine=multiline, enforceSchema=False
     )
 

@@ -42,6 +42,10 @@ class AppendTable:
         self._partition = partition
         self._merge_every = merge_every
 
+    def exists(self, through: int | None = None) -> bool:
+        """Tell whether any version is complete, up to a given one or else at all."""
+        return self._manifest(through) is not None
+
     def last_version(self) -> int | None:
         """Return the newest complete version; ``None`` if nothing is stored yet."""
         manifest = self._manifest(None)
@@ -66,9 +70,15 @@ class AppendTable:
             folders |= {part: [folder] for part, folder in merged.items()}
 
         manifest = {"version": version, "schema": stamped.schema.jsonValue(), "folders": folders}
-        storage.write_note(self.spark, f"{self.path}/{name}/_manifest.json", json.dumps(manifest))
+        storage.write_note(self.spark, self._manifest_path(version), json.dumps(manifest))
         return self._scan(list(changed.values()), rows.schema)
 
+    def skip(self, version: int) -> None:
+        """Let a version change nothing, whatever a stopped attempt at it has written."""
+        before = self._manifest(version - 1)
+        manifest = before and before | {"version": version}
+        storage.write_note(self.spark, self._manifest_path(version), json.dumps(manifest))
+
     def log(self, through: int | None = None, parts: Iterable | None = None) -> DataFrame:
         """Return the rows with their ``version``, up to one and in some partitions, or else all."""
         manifest = self._manifest(through)
@@ -95,6 +105,9 @@ class AppendTable:
     def _compact(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _parts_of(self, rows: DataFrame) -> list | None:
         return self._partition and rows.agg(F.collect_set(self._partition)).first()[0]
 
@@ -104,7 +117,7 @@ class AppendTable:
             storage.write_table(rows, f"{self.path}/{name}")
             return {_ONLY_PART: name}
         gathered = rows.withColumn(_PART, F.col(self._partition)).hint("rebalance", _PART)
-        storage.write_table(gathered, f"{self.path}/{name}", [_PART])
+        storage.write_table(self._ordered(gathered), f"{self.path}/{name}", [_PART])
         written = storage.glob(self.spark, f"{self.path}/{name}/{_PART}=*")
         parts = (folder.rpartition("=")[2] for folder in written)
         return {part: f"{name}/{_PART}={part}" for part in parts}
@@ -114,9 +127,12 @@ class AppendTable:
         if through is None:
             begun = storage.glob(self.spark, f"{self.path}/[0-9]*")
             through = int(begun[-1].rpartition("/")[2]) if begun else -1
-        paths = (f"{self.path}/{number:010d}/_manifest.json" for number in range(through, -1, -1))
+        paths = map(self._manifest_path, range(through, -1, -1))
         return next(filter(None, (storage.read_record(self.spark, path) for path in paths)), None)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/{version:010d}/_manifest.json"
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{own}" for own in folders))
 
@@ -158,7 +174,7 @@ class UpsertTable(AppendTable):
         return changed.drop("version", "is_live")
 
     def _with_change(self, rows: DataFrame, version: int, parts: list | None) -> DataFrame:
-        if self._manifest(version - 1) is None:
+        if not self.exists(version - 1):
             return rows.withColumn("change", F.lit(INSERTED))
         earlier = self.log(version - 1, parts).select(*self.key, "version", "is_live")
         known = self._compact(earlier).select(*self.key, F.lit(REVISED).alias("change"))
@@ -168,3 +184,7 @@ class UpsertTable(AppendTable):
 
     def _compact(self, rows: DataFrame) -> DataFrame:
         return dedupe_by_key(rows, self.key, ["version", "is_live"], keep="last").where("is_live")
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        """Sort by key, so that a search for one skips nearly all pages of a file."""
+        return rows.sortWithinPartitions(_PART, *self.key)

@@ -36,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """Return a path with its file system and from its root."""
     file_system, location = _locate(spark, path)

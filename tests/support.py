@@ -45,6 +45,14 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def spoil(*files: Path) -> None:
+    """Fill files with junk but keep their size and time, so that opening one would fail a test."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(b"?" * status.st_size)
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     """Build a DataFrame from tuples, without starting Python workers."""
     schema = StructType.fromDDL(columns)
