@@ -1,9 +1,15 @@
-"""The landing zone: raw monthly extracts in folders by group, state, year and month."""
+"""The landing zone: raw monthly extracts in folders by group, state, year and month.
+
+Each group has a schema record, which a landing widens first. So an extract whose types conflict
+with earlier ones is refused before it is written, and readers plan their scans without opening a
+file.
+"""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +19,12 @@ from floodpulse.errors import InputError, MissingInputError
 from floodpulse.functions.dates import month_start
 from floodpulse.functions.text import pad_id, state_code, strip
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import union_extracts
+from floodpulse.operators.shaping import empty_table, union_extracts
 from floodpulse.schemas import RAW_TABLES
 from floodpulse.settings import ExtractSelection
-from floodpulse.sources.tables import as_raw_table, read_parquet
+from floodpulse.sources.manifest import RawFiles
+from floodpulse.sources.schema_record import parquet_reader, widen_record
+from floodpulse.sources.tables import as_raw_table
 
 # The group under which each fact's extracts are published.
 GROUP_OF_TABLE = {"admissions": "RD", "production": "BI"}
@@ -28,6 +36,24 @@ _FOLDER_COLUMNS = ("landed_state", "landed_year", "landed_month")
 _LANDED_SNAPSHOT = re.compile(r"landed_year=(\d+)/landed_month=(\d+)/_SUCCESS\Z")
 
 
+@dataclass(frozen=True)
+class Snapshots:
+    """Raw registry and bed rows of many months, each with its ``snapshot`` as ``YYYY-MM``.
+
+    The months that were delivered are named too, since a delivery may have no rows.
+    """
+
+    registry: DataFrame
+    beds: DataFrame
+    registry_months: set[str]
+    bed_months: set[str]
+
+    @property
+    def complete_months(self) -> list[str]:
+        """The months that have both, oldest first."""
+        return sorted(self.registry_months & self.bed_months)
+
+
 def _check_groups(groups: Iterable[str], known: Mapping[str, str]) -> None:
     if unknown := sorted(set(groups) - set(known.values())):
         choices = " or ".join(known.values())
@@ -36,6 +62,7 @@ def _check_groups(groups: Iterable[str], known: Mapping[str, str]) -> None:
 
 def _land(rows: DataFrame, group_folder: str, state: Column, month: Column) -> None:
     """Rebalancing gathers an extract's rows into few files, and splits those too large for one."""
+    widen_record(rows.sparkSession, group_folder, rows.drop(*_FOLDER_COLUMNS).schema)
     folders = dict(zip(_FOLDER_COLUMNS, (state, F.year(month), F.month(month))))
     gathered = rows.withColumns(folders).hint("rebalance", *folders)
     storage.write_table(gathered, group_folder, _FOLDER_COLUMNS, keep_other_partitions=True)
@@ -91,13 +118,42 @@ def snapshot_folder(root: str, name: str, state: str, snapshot: str) -> str:
 
 def complete_snapshots(spark: SparkSession, root: str, state: str) -> list[str]:
     """List, oldest first, the months for which both of a state's registry groups have landed."""
+    landed = (_landed_months(spark, root, name, state) for name in SNAPSHOT_GROUP_OF_TABLE)
+    return sorted(set.intersection(*landed))
+
+
+def read_snapshot(spark: SparkSession, root: str, name: str, state: str, *months: str) -> DataFrame:
+    """Read a state's landed rows of one registry table, of one month or several."""
+    folders = (snapshot_folder(root, name, state, month) for month in months)
+    return parquet_reader(spark, f"{root}/{SNAPSHOT_GROUP_OF_TABLE[name]}").parquet(*folders)
+
+
+def read_snapshots(spark: SparkSession, root: str, state: str) -> Snapshots:
+    """Read all complete snapshots of a state, in one scan for each of the two tables."""
+    landed = [_landed_months(spark, root, name, state) for name in SNAPSHOT_GROUP_OF_TABLE]
+    if not (complete := set.intersection(*landed)):
+        raise MissingInputError(f"no complete registry snapshot of state {state} is at {root}")
+    year, month = (
+        F.regexp_extract("_metadata.file_path", rf"/{folder}=(\d+)/", 1).cast("int")
+        for folder in _FOLDER_COLUMNS[1:]
+    )
+    tables = (
+        as_raw_table(
+            read_snapshot(spark, root, name, state, *complete).withColumn(
+                "snapshot", F.format_string("%04d-%02d", year, month)
+            ),
+            name,
+        )
+        for name in SNAPSHOT_GROUP_OF_TABLE
+    )
+    return Snapshots(*tables, *landed)
 
-    def landed(group: str) -> set[str]:
-        markers = storage.glob(spark, f"{root}/{group}/landed_state={state}/*/*/_SUCCESS")
-        found = filter(None, map(_LANDED_SNAPSHOT.search, markers))
-        return {f"{int(year):04d}-{int(month):02d}" for year, month in map(re.Match.groups, found)}
 
-    return sorted(set.intersection(*map(landed, SNAPSHOT_GROUP_OF_TABLE.values())))
+def _landed_months(spark: SparkSession, root: str, name: str, state: str) -> set[str]:
+    folder = f"{root}/{SNAPSHOT_GROUP_OF_TABLE[name]}/landed_state={state}"
+    markers = storage.glob(spark, f"{folder}/*/*/_SUCCESS")
+    found = filter(None, map(_LANDED_SNAPSHOT.search, markers))
+    return {f"{int(year):04d}-{int(month):02d}" for year, month in map(re.Match.groups, found)}
 
 
 def _year_and_month(snapshot: str) -> tuple[int, int]:
@@ -106,13 +162,10 @@ def _year_and_month(snapshot: str) -> tuple[int, int]:
     return int(snapshot[:4]), int(snapshot[5:])
 
 
-def read_landed(
+def landed_files(
     spark: SparkSession, root: str, name: str, selection: ExtractSelection
-) -> DataFrame:
-    """Append one fact's extracts of the selected states, years and months, by column name.
-
-    Files outside the selection are neither listed nor opened.
-    """
+) -> RawFiles:
+    """Find one fact's extracts of the selected states, years and months. No other is listed."""
 
     def any_of(values: Iterable) -> str:
         return "{" + ",".join(map(str, values)) + "}"
@@ -125,9 +178,17 @@ def read_landed(
         f"{group}/landed_state={any_of(selection.states)}"
         f"/landed_year={any_of(selection.years)}/landed_month={any_of(selection.months)}",
     )
-    if not folders:
-        return spark.createDataFrame([], RAW_TABLES[name].schema)
-    return as_raw_table(read_parquet(spark, *folders), name)
+    return RawFiles(spark, name, folders, lambda some: parquet_reader(spark, group).parquet(*some))
+
+
+def read_landed(
+    spark: SparkSession, root: str, name: str, selection: ExtractSelection
+) -> DataFrame:
+    """Append the selected extracts of one fact by column name. A column that one lacks is null."""
+    files = landed_files(spark, root, name, selection)
+    if not files.paths:
+        return empty_table(spark, RAW_TABLES[name].schema)
+    return as_raw_table(files.reader(files.paths), name)
 
 
 def read_extracts(spark: SparkSession, root: str, selection: ExtractSelection) -> DataFrame:

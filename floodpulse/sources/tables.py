@@ -17,6 +17,7 @@ from floodpulse.schemas import RAW_TABLES
 from floodpulse.sources.archives import read_archive_folder
 from floodpulse.sources.delimited import read_raw_csv
 from floodpulse.sources.lines import LATIN_1, read_lines
+from floodpulse.sources.schema_record import parquet_reader
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
@@ -52,9 +53,9 @@ _DELIVERED_AS: dict[str, tuple[str, Reader]] = {
 }
 
 
-def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read Parquet files by column name. A column that some of them lack is null there."""
-    return spark.read.option("mergeSchema", True).parquet(*paths)
+    return parquet_reader(spark, path).parquet(path)
 
 
 def _forms(folder: str, name: str) -> dict[str, Reader]:
@@ -75,13 +76,18 @@ def as_raw_table(table: DataFrame, name: str) -> DataFrame:
     return conform(normalize_columns(table, COLUMN_PREFIX), RAW_TABLES[name], name)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table from a folder and check its columns."""
-    forms = _forms(folder, name)
+def require_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Return the path of a raw table in a folder, or say where it was sought."""
     path = find_table(spark, folder, name)
     if path is None:
-        raise MissingInputError(f"input {name} not found at {' or '.join(forms)}")
-    return as_raw_table(forms[path](spark, path), name)
+        raise MissingInputError(f"input {name} not found at {' or '.join(_forms(folder, name))}")
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a raw table from a folder and check its columns."""
+    path = require_table(spark, folder, name)
+    return as_raw_table(_forms(folder, name)[path](spark, path), name)
 
 
 def stream_table(
