@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodpulse import workspace
 from floodpulse.models.chat import load_transformers_model
-from floodpulse.operators.generation import ModelLoader
+from floodpulse.operators.generation import ModelLoader, answered, batch_generate, failed
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import scoring
 from floodpulse.reporting import Counters
@@ -18,6 +18,7 @@ from floodpulse.storage import is_complete, materialize
 from floodpulse.workspace import Workspace
 
 _COMMITTED_REPLIES = "final/committed_replies"
+_FAILED_PROMPTS = "failed_prompts"
 
 
 def read_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,10 +54,17 @@ def _checked_prompts(work: Workspace) -> DataFrame:
     return prompts
 
 
-def _publish(work: Workspace, answered: DataFrame) -> DataFrame:
-    """Parse the replies once, store them for the alert jobs, and write the results as JSON."""
-    results = work.save(scoring.as_stored_results(answered), workspace.REPLIES).select("result.*")
+def _publish(work: Workspace, outcomes: DataFrame) -> DataFrame:
+    """Parse the replies once and store them for the alert jobs. Failed prompts are set aside."""
+    work.save(scoring.as_stored_results(answered(outcomes)), workspace.REPLIES)
+    return _export(work, outcomes)
+
+
+def _export(work: Workspace, outcomes: DataFrame) -> DataFrame:
+    results = work.stored(workspace.REPLIES).select("result.*")
     write_results(results, work.path("final/results"))
+    failures = failed(outcomes).select(*scoring.PROMPT_COLUMNS, "error", "attempt", "failed_at")
+    work.set_aside(failures, _FAILED_PROMPTS)
     return results
 
 
@@ -70,7 +78,8 @@ def generate_model_advice(
     """Have a chat model answer every runnable prompt, and store the parsed results as JSON.
 
     ``limit`` stops after that many prompts, for a trial. Replies are committed slice by slice, so
-    after a stop neither this job nor :func:`resume_scoring` asks for those again.
+    after a stop neither this job nor :func:`resume_scoring` asks for those again. Prompts on which
+    the model raises are stored in ``set_aside/failed_prompts``, for :func:`retry_failed_prompts`.
     """
     work = Workspace(spark, data_dir, settings)
     prompts, folder = _checked_prompts(work), work.path(_COMMITTED_REPLIES)
@@ -97,3 +106,27 @@ def resume_scoring(
     wanted = scoring.first_line_per_id(_checked_prompts(work))
     folder = work.path(_COMMITTED_REPLIES)
     return _publish(work, scoring.complete_replies(wanted, stored, load_model, settings, folder))
+
+
+def retry_failed_prompts(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    load_model: ModelLoader = load_transformers_model,
+) -> DataFrame:
+    """Ask the model again about the prompts that were set aside, and about no others.
+
+    Those that it answers move to the results, which are returned. The others stay set aside, with
+    their new error. The queue is not read, and after a stop the job can simply be run again.
+    """
+    work = Workspace(spark, data_dir, settings)
+    published = work.stored(workspace.REPLIES)
+    waiting = work.stored(f"set_aside/{_FAILED_PROMPTS}").select(*scoring.PROMPT_COLUMNS)
+    folder = work.path(_COMMITTED_REPLIES)
+    outcomes = batch_generate(
+        materialize(waiting), "line_no", load_model, settings.generation, folder, retry_failed=True
+    )
+    unpublished = scoring.as_stored_results(answered(outcomes)).join(published, "reply_id", "anti")
+    added = published.limit(0).unionByName(unpublished, allowMissingColumns=True)
+    materialize(added).write.parquet(work.path(workspace.REPLIES), mode="append")
+    return _export(work, outcomes)

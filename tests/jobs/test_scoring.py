@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from floodpulse import Generation
+from floodpulse.errors import ModelUnavailableError
 from floodpulse.jobs import alerts, scoring
 from tests.support import START, json_lines, prompt_line, rows_of, stored_reply
 
@@ -85,7 +86,7 @@ def test_a_run_that_fails_midway_keeps_its_committed_replies(spark, raw_folder,
         def answer(batch):
             prompts = [turns[0]["content"] for turns in batch]
             if len(log.read_text().split()) + len(prompts) > limit:
-                raise RuntimeError("stopped")
+                raise ModelUnavailableError("stopped")
             log.write_text(" ".join([log.read_text(), *prompts]))
             return prompts
 
