@@ -11,7 +11,7 @@ from floodpulse.operators.shaping import segment, union_extracts
 from floodpulse.plans.dictionaries import CODE_FILES
 from floodpulse.plans.dimensions import clean_municipalities
 from floodpulse.schemas import PRODUCTION_FIELDS, RAW_TABLES, RawTable
-from floodpulse.sources.archives import FOUND, MISSING, UNREADABLE, unpack_members
+from floodpulse.sources.archives import FOUND, MISSING, UNREADABLE, content_column, unpack_members
 from floodpulse.sources.delimited import csv_records, open_csv_texts
 
 TERRITORY_FILE = "tb_municip.csv"
@@ -61,9 +61,8 @@ def unpack_code_files(archives: DataFrame) -> DataFrame:
     """Seek the diagnosis and the procedure file in every archive of codes."""
     releases = segment(archives, archive_kind="codes")
     targets = [layout.name for layout in CODE_FILES]
-    return unpack_members(
-        releases.select("archive_id", "release_month", "zip_bytes"), targets, match_suffix=True
-    )
+    contents = releases.select("archive_id", "release_month", content_column(archives))
+    return unpack_members(contents, targets, match_suffix=True)
 
 
 def code_archive_problems(members: DataFrame) -> DataFrame:
@@ -84,8 +83,9 @@ def code_archive_problems(members: DataFrame) -> DataFrame:
 
 def unpack_territory_files(archives: DataFrame) -> DataFrame:
     """Seek the municipality file, outside any folder, in every territorial archive and open it."""
-    releases = segment(archives, archive_kind="territory").select("archive_id", "zip_bytes")
-    members = unpack_members(releases, [TERRITORY_FILE], match_suffix=False, has_header=True)
+    releases = segment(archives, archive_kind="territory")
+    contents = releases.select("archive_id", content_column(archives))
+    members = unpack_members(contents, [TERRITORY_FILE], match_suffix=False, has_header=True)
     return open_csv_texts(members, "text", _TERRITORY_SEPARATOR)
 
 

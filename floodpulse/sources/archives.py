@@ -1,4 +1,9 @@
-"""Text members of ZIP archives, unpacked on the executors without touching their disks."""
+"""Text members of ZIP archives, unpacked on the executors without touching their disks.
+
+An archive in a table is a row, and is unpacked by the task that reads it. Of an archive in a
+folder, only the directory at its end is read at first. Its members are then dealt to tasks by their
+size, and each task reads just the bytes of its own.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +12,8 @@ import lzma
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from floodpulse.operators.balancing import deal_evenly
+from floodpulse.operators.joins import attach
 from floodpulse.sources.lines import LATIN_1, split_lines
+from floodpulse.sources.ranged import can_open, open_file, tasks_for
+from floodpulse.storage import materialize
 
 FOUND, MISSING, UNREADABLE = "found", "missing", "unreadable"
 
@@ -34,6 +44,10 @@ _PIECE = pa.schema(
         "text": pa.string(),
     }
 )
+_MEMBER = pa.schema({"_target": pa.string(), "_member_bytes": pa.int64()})
+
+# The columns that can stand for an archive's content: the bytes, or the URI of its file.
+_BYTES, _FILE = "zip_bytes", "_zip_file"
 
 # A piece of a member ends with the line in which it reaches this size.
 PIECE_BYTES = 1 << 20
@@ -44,6 +58,8 @@ _FLUSH_CHARACTERS = 16 << 20
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read ZIP files laid out as ``archive_kind=<kind>/release_month=<date>/<name>.zip``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
+    if all(map(can_open, files.inputFiles()[:1])):
+        files = files.withColumn(_FILE, F.col("_metadata.file_path"))
     return (
         files.withColumn("archive_id", F.xxhash64("path"))
         .withColumnRenamed("content", "zip_bytes")
@@ -51,6 +67,11 @@ def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def content_column(archives: DataFrame) -> str:
+    """Name the column through which a table's archives are best opened."""
+    return _FILE if _FILE in archives.columns else _BYTES
+
+
 def unpack_members(
     archives: DataFrame,
     targets: Sequence[str],
@@ -58,7 +79,7 @@ def unpack_members(
     encoding: str = LATIN_1,
     has_header: bool = False,
 ) -> DataFrame:
-    """Replace ``zip_bytes`` by ``target``, ``status``, ``member``, ``lines_before`` and ``text``.
+    """Replace the content by ``target``, ``status``, ``member``, ``lines_before`` and ``text``.
 
     A member with exactly the target's name wins. Otherwise the first whose name equals it in any
     case does, or with ``match_suffix`` the first whose name ends with it, inside a folder or not.
@@ -68,63 +89,118 @@ def unpack_members(
     target has exactly one row whose ``lines_before`` is 0. With ``has_header``, the first line that
     is not empty begins every piece, and only the lines after it are counted.
     """
-    carried = [name for name in archives.columns if name != "zip_bytes"]
+    unpacker = _Unpacker(tuple(targets), match_suffix, encoding, has_header)
+    if content_column(archives) == _BYTES:
+        return _expand(archives, [_BYTES], unpacker.archive_rows, _PIECE)
+
+    files = archives.drop(_BYTES).withColumn("_archive", F.col(_FILE))
+    members = materialize(_expand(files, [_FILE], unpacker.directory_rows, _MEMBER))
+    count, size = members.agg(F.count("*"), F.sum("_member_bytes")).fillna(0).first()
+    dealt = deal_evenly(
+        members.withColumn(_FILE, F.col("_archive")),
+        F.struct("_archive", "_target"),
+        F.col("_member_bytes") + 1,
+        tasks_for(archives.sparkSession, count, size),
+    )
+    pieces = materialize(_expand(dealt, [_FILE, "_target"], unpacker.member_rows, _PIECE))
+    # Damage may only show at a member's end, and makes the whole archive unreadable.
+    damaged = pieces.where(F.col("status") == UNREADABLE).select("_archive").distinct()
+    refusal = {"target": F.col("_target"), "status": F.lit(UNREADABLE), "lines_before": F.lit(0)}
+    refused = attach(members, damaged, ["_archive"], "semi").withColumns(refusal)
+    return (
+        attach(pieces, damaged, ["_archive"], "anti")
+        .unionByName(refused, allowMissingColumns=True)
+        .drop("_archive", *_MEMBER.names)
+    )
+
+
+@dataclass(frozen=True)
+class _Unpacker:
+    targets: tuple[str, ...]
+    match_suffix: bool
+    encoding: str
+    has_header: bool
+
+    def archive_rows(self, content: bytes | None) -> Iterator[tuple]:
+        """Unpack every target of an archive that is held in memory."""
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(content or b""))
+            # Damage may only show at a member's end, so all are read through before any is sent.
+            for target in self.targets:
+                deque(self._pieces(archive, target), maxlen=0)
+        except _ARCHIVE_ERRORS:
+            yield from ((target, UNREADABLE, None, 0, None) for target in self.targets)
+            return
+        for target in self.targets:
+            yield from self._pieces(archive, target)
 
-    def choose(members: list[zipfile.ZipInfo], target: str) -> zipfile.ZipInfo | None:
-        is_like = str.endswith if match_suffix else str.__eq__
+    def directory_rows(self, file: str) -> Iterator[tuple]:
+        """Give each target the packed size of its member; 0 if the directory shows none."""
+        try:
+            with open_file(file) as stream:
+                archive, size = zipfile.ZipFile(stream), stream.seek(0, io.SEEK_END)
+                members = [self._choose(archive, target) for target in self.targets]
+        except _ARCHIVE_ERRORS:
+            members = [None] * len(self.targets)
+        for target, member in zip(self.targets, members):
+            yield target, min(member.compress_size, size) if member else 0
+
+    def member_rows(self, file: str, target: str) -> Iterator[tuple]:
+        """Unpack one target from a file. If that fails at any point, a last row says so."""
+        try:
+            with open_file(file) as stream:
+                yield from self._pieces(zipfile.ZipFile(stream), target)
+        except _ARCHIVE_ERRORS:
+            yield target, UNREADABLE, None, 0, None
+
+    def _choose(self, archive: zipfile.ZipFile, target: str) -> zipfile.ZipInfo | None:
+        members, is_like = archive.infolist(), str.endswith if self.match_suffix else str.__eq__
         exact = (member for member in members if member.filename == target)
         similar = (member for member in members if is_like(member.filename.lower(), target.lower()))
         return next(exact, None) or next(similar, None)
 
-    def pieces(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple[int, str]]:
+    def _pieces(self, archive: zipfile.ZipFile, target: str) -> Iterator[tuple]:
+        if not (member := self._choose(archive, target)):
+            yield target, MISSING, None, 0, None
+            return
         with archive.open(member) as stream:
             filled = (line for line in stream if line not in (b"\n", b"\r\n"))
-            header, lines_before = next(filled, b"") if has_header else b"", 0
+            header, lines_before = next(filled, b"") if self.has_header else b"", 0
             while True:
                 piece = stream.read(PIECE_BYTES) + stream.readline()
-                yield lines_before, (header + piece).decode(encoding)
+                text = (header + piece).decode(self.encoding)
+                yield target, FOUND, member.filename, lines_before, text
                 lines_before += piece.count(b"\n")
                 if not stream.peek():
                     return
 
-    def open_archive(content: bytes) -> Iterator[tuple]:
-        try:
-            archive = zipfile.ZipFile(io.BytesIO(content))
-            chosen = {target: choose(archive.infolist(), target) for target in targets}
-            # Damage may only show at a member's end, so all are read through before any is sent.
-            for member in filter(None, chosen.values()):
-                deque(pieces(archive, member), maxlen=0)
-        except _ARCHIVE_ERRORS:
-            yield from ((target, UNREADABLE, None, 0, None) for target in targets)
-            return
-        for target, member in chosen.items():
-            if member:
-                for piece in pieces(archive, member):
-                    yield target, FOUND, member.filename, *piece
-            else:
-                yield target, MISSING, None, 0, None
+
+def _expand(
+    table: DataFrame, inputs: list[str], rows_of: Callable[..., Iterator[tuple]], added: pa.Schema
+) -> DataFrame:
+    """Replace the ``inputs`` of each row by the ``added`` columns of all that it yields."""
+    carried = table.drop(*inputs).schema
 
     def as_batch(batch: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
         origins, *columns = zip(*rows)
-        kept = batch.select(carried).take(list(origins)).columns
-        added = [pa.array(values, field.type) for values, field in zip(columns, _PIECE)]
-        return pa.record_batch(kept + added, names=[*carried, *_PIECE.names])
+        kept = batch.select(carried.names).take(list(origins)).columns
+        new = [pa.array(values, field.type) for values, field in zip(columns, added)]
+        return pa.record_batch(kept + new, names=[*carried.names, *added.names])
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, characters = [], 0
-            for origin, content in enumerate(batch["zip_bytes"]):
-                for row in open_archive(content.as_py() or b""):
+            for origin, values in enumerate(zip(*batch.select(inputs).columns)):
+                for row in rows_of(*(value.as_py() for value in values)):
                     rows.append((origin, *row))
-                    characters += len(row[-1] or "")
+                    characters += sum(len(value) for value in row if isinstance(value, str))
                     if characters >= _FLUSH_CHARACTERS:
                         yield as_batch(batch, rows)
                         rows, characters = [], 0
             if rows:
                 yield as_batch(batch, rows)
 
-    schema = T.StructType([*archives.drop("zip_bytes").schema, *from_arrow_schema(_PIECE)])
-    return archives.mapInArrow(unpack, schema)
+    return table.mapInArrow(expand, T.StructType([*carried, *from_arrow_schema(added)]))
 
 
 def member_lines(members: DataFrame) -> DataFrame:

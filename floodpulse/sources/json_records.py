@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse.schemas import META, PROMPT_CONFIG, RESULT_RECORD
+from floodpulse.sources.json_arrays import SPLIT_BYTES, array_elements
+from floodpulse.sources.ranged import can_open
+
+_COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
 
 def write_jsonl(table: DataFrame, path: str, keep_nulls: bool = True) -> None:
@@ -30,17 +34,27 @@ def write_results(parsed: DataFrame, path: str) -> None:
     write_jsonl(records, path, keep_nulls=False)
 
 
-def read_results(spark: SparkSession, path: str, array_files: str | None = None) -> DataFrame:
+def read_results(
+    spark: SparkSession, path: str, array_files: str | None = None, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """Read result records from JSON lines and from files that hold one JSON array.
 
-    ``array_files`` is a regular expression for the names of the latter. An array cannot be split,
-    so each such file is one task. One that spans lines and is not named fails the read.
+    ``array_files`` is a regular expression for the names of the latter. They are read in splits of
+    ``split_bytes``; only one that is compressed, or out of Arrow's reach, is a single task. An
+    array that spans lines and is not named fails the read.
     """
     lines = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST")
     if array_files is None:
         return lines
-    arrays = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST", multiLine=True)
     # Spark applies a filter on the name to its listing, so each file is opened by one scan only.
-    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    is_array = F.url_decode(encoded_name).rlike(array_files)
-    return lines.where(~is_array).unionByName(arrays.where(is_array))
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    is_array = name.rlike(array_files)
+    is_split = is_array & ~name.rlike(_COMPRESSED) & all(map(can_open, lines.inputFiles()[:1]))
+
+    whole = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST", multiLine=True)
+    listed = spark.read.load(path, format="binaryFile").where(is_split)
+    files = listed.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
+    record = F.from_json("value", RESULT_RECORD, {"mode": "FAILFAST"})
+    split = array_elements(files, split_bytes).select(F.inline(F.array(record)))
+    unsplit = lines.where(~is_array).unionByName(whole.where(is_array & ~is_split))
+    return unsplit.select(*RESULT_RECORD.names).unionByName(split)
