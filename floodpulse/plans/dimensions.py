@@ -62,10 +62,15 @@ def _one_entry_each(registry: DataFrame, key: list[str], settings: Settings) ->
     )
 
 
-def registered_facilities(registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the monitored state's registry rows, one per padded id, and flag the river units."""
+def registered_facilities(
+    registry: DataFrame, settings: Settings = DEFAULTS, *within: str
+) -> DataFrame:
+    """Keep the monitored state's registry rows, one per padded id, and flag the river units.
+
+    Here and below, ``within`` names columns that tell several snapshots in one table apart.
+    """
     local = filter_region(registry, "codufmun", settings.state_prefix)
-    return _one_entry_each(local, ["cnes"], settings)
+    return _one_entry_each(local, [*within, "cnes"], settings)
 
 
 def registered_facilities_by_state(registry: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,24 +92,25 @@ def attach_names(facilities: DataFrame, names: DataFrame | None) -> DataFrame:
     return facilities.join(chosen, "cnes", "left")
 
 
-def bed_totals(beds: DataFrame) -> DataFrame:
+def bed_totals(beds: DataFrame, *within: str) -> DataFrame:
     """Sum existing and public beds per facility, over all bed types."""
     totals = [F.sum(number_or_zero(name)).alias(name) for name in ("qt_exist", "qt_sus")]
-    return beds.groupBy(pad_id("cnes").alias("cnes")).agg(*totals)
+    return beds.groupBy(*within, pad_id("cnes").alias("cnes")).agg(*totals)
 
 
-def attach_beds(facilities: DataFrame, beds: DataFrame) -> DataFrame:
+def attach_beds(facilities: DataFrame, beds: DataFrame, *within: str) -> DataFrame:
     """Add bed totals, 0 for a facility without any, and the capacity open to public patients."""
     return (
-        facilities.join(bed_totals(beds), "cnes", "left")
+        facilities.join(bed_totals(beds, *within), [*within, "cnes"], "left")
         .fillna(0.0, ["qt_exist", "qt_sus"])
         .withColumn("capacidade_real_sus", effective_capacity("tpgestao", "qt_exist", "qt_sus"))
     )
 
 
 def facility_dimension(
-    registered: DataFrame, names: DataFrame | None, beds: DataFrame
+    registered: DataFrame, names: DataFrame | None, beds: DataFrame, *within: str
 ) -> DataFrame:
     """Complete registered facilities with their names and beds."""
     others = [name for name in registered.columns if name not in FACILITY_COLUMNS]
-    return attach_beds(attach_names(registered, names), beds).select(*others, *FACILITY_COLUMNS)
+    completed = attach_beds(attach_names(registered, names), beds, *within)
+    return completed.select(*others, *FACILITY_COLUMNS)
