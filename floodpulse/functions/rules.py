@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from floodpulse import labels
+from floodpulse.errors import InputError
 from floodpulse.functions import ColumnOrName, as_column
 from floodpulse.functions.dates import month_number
 from floodpulse.functions.text import as_flag, strip
@@ -81,6 +85,22 @@ def is_waterborne(diagnosis_code: ColumnOrName, prefix: str) -> Column:
     return as_flag(as_column(diagnosis_code).startswith(prefix))
 
 
+def has_condition(code: ColumnOrName, conditions: Sequence[str]) -> Column:
+    """Tell whether a code, without dots, begins with a prefix or lies in a range like A15-A19."""
+    by_length: dict[int, list[str]] = {}
+    for condition in conditions:
+        named = re.fullmatch(r"([A-Z])([0-9]+)(?:-\1([0-9]+))?", condition)
+        letter, first, last = named.groups(named[2]) if named else ("", "", "")
+        if not named or len(first) != len(last) or first > last:
+            raise InputError(f"{condition!r} is neither a code nor a range within one letter")
+        numbers = range(int(first), int(last) + 1)
+        prefixes = by_length.setdefault(len(first) + 1, [])
+        prefixes += [f"{letter}{number:0{len(first)}d}" for number in numbers]
+    plain = F.replace(as_column(code), F.lit("."))
+    matches = (F.substring(plain, 1, length).isin(own) for length, own in by_length.items())
+    return as_flag(reduce(or_, matches, F.lit(False)))
+
+
 def watchlist_entry(diagnosis: ColumnOrName, watchlist: Watchlist) -> Column:
     """Return the place, from 0, of the first watch-list prefix that matches; otherwise null."""
     diagnosis = as_column(diagnosis)

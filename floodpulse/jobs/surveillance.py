@@ -119,3 +119,14 @@ def approx_frequent_diagnoses(
 ) -> DataFrame:
     """Find the diagnosis codes that dominate each month's outpatient extracts, marker or not."""
     return estimates.frequent_diagnoses(Workspace(spark, data_dir, settings).raw("production"))
+
+
+def preventable_admissions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure the stays and days that timely primary care could have prevented, by home and month.
+
+    The conditions are those of ``settings.preventable_conditions``.
+    """
+    admissions = Workspace(spark, data_dir, settings).admissions()
+    return patients.preventable_admissions(admissions, settings)

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodpulse.functions.aggregates import sum_where
-from floodpulse.functions.dates import month_number
-from floodpulse.functions.rules import season_of_date
+from floodpulse.functions.dates import month_number, month_of_date
+from floodpulse.functions.rules import has_condition, season_of_date
 from floodpulse.functions.text import clean_code
 from floodpulse.operators.shaping import drop_incomplete, filter_region, union_extracts
 from floodpulse.settings import DEFAULTS, Settings
@@ -23,17 +23,40 @@ def patient_stays(admissions: DataFrame, patients: DataFrame) -> DataFrame:
     A discharge before the beginning is none. Of several pseudonyms the smallest counts, and a stay
     without any has a null one.
     """
-    last_day = F.max("dt_saida")
-    stays = (
-        drop_incomplete(admissions, ["n_aih"])
-        .groupBy("n_aih")
+    known = patients.where(_has_patient()).groupBy("n_aih").agg(F.min("cns_pac").alias("cns_pac"))
+    return _stays(admissions).join(known, "n_aih", "left")
+
+
+def _stays(admissions: DataFrame, *more: Column) -> DataFrame:
+    first_day, last_day = F.min("dt_inter"), F.max("dt_saida")
+    discharge = F.when(last_day >= first_day, last_day)
+    rows = drop_incomplete(admissions, ["n_aih"]).groupBy("n_aih")
+    return rows.agg(first_day.alias("begin"), discharge.alias("discharge"), *more)
+
+
+def preventable_admissions(admissions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count, by home municipality and month, the stays and days that primary care could prevent.
+
+    A stay counts once, however often it was billed, with the home and diagnosis of its first row.
+    """
+    first_row = F.min(F.struct("dt_inter", "munic_res", F.isnull("diag_princ"), "diag_princ"))
+    is_preventable = has_condition("first.diag_princ", settings.preventable_conditions)
+    return (
+        _stays(admissions, first_row.alias("first"))
+        .groupBy(
+            F.col("first.munic_res").alias("munic_res"),
+            month_of_date("begin").alias("competencia"),
+            season_of_date("begin", settings.low_water_months).alias("estacao_amazonica"),
+        )
         .agg(
-            F.min("dt_inter").alias("begin"),
-            F.when(last_day >= F.min("dt_inter"), last_day).alias("discharge"),
+            F.count("*").alias("stays"),
+            F.count_if(is_preventable).alias("preventable_stays"),
+            F.avg(is_preventable.cast("int")).alias("preventable_share"),
+            sum_where(is_preventable, F.zeroifnull(F.datediff("discharge", "begin"))).alias(
+                "preventable_days"
+            ),
         )
     )
-    known = patients.where(_has_patient()).groupBy("n_aih").agg(F.min("cns_pac").alias("cns_pac"))
-    return stays.join(known, "n_aih", "left")
 
 
 def readmissions(stays: DataFrame, settings: Settings = DEFAULTS, days: int = 30) -> DataFrame:
