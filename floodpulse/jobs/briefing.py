@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodpulse import workspace
-from floodpulse.plans import history, prompts
+from floodpulse.plans import examples, history, prompts
 from floodpulse.plans.rollups import KEY
 from floodpulse.schemas import META, PROMPT_CONFIG
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.json_records import write_prompt_records
+from floodpulse.storage import materialize
 from floodpulse.workspace import Workspace
 
 
@@ -54,3 +55,19 @@ def anomaly_triggered_prompts(
     queue = prompts.anomaly_prompts(work.stored_monitoring(), settings)
     write_prompt_records(queue.orderBy(*KEY), work.path("final/anomaly_prompts"))
     return queue.select(*KEY, "no_municipio", "z_prod", "abrupt_drop", "priority", "prompt")
+
+
+def few_shot_prompts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store prompts that open with similar earlier months and the valid answers that those got.
+
+    ``settings.examples_per_prompt`` says how many. The records have the form of ``build_prompts``,
+    and each one's usual text follows its examples unchanged.
+    """
+    work = Workspace(spark, data_dir, settings)
+    monitoring = work.stored_monitoring()
+    cases = materialize(examples.answered_cases(work.replies(), monitoring, settings))
+    records = examples.few_shot_prompts(monitoring, cases, settings)
+    write_prompt_records(records, work.path("final/few_shot_prompts"))
+    return records.select(*KEY, "example_reply_ids", "nearest_distance", "prompt")

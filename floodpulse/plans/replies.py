@@ -65,8 +65,8 @@ def flatten_results(records: DataFrame) -> DataFrame:
     )
 
 
-def shape_check(parsed: DataFrame) -> DataFrame:
-    """List how each reply departs from the demanded shape. Invalid ones keep their ``text``."""
+def shape_violations() -> Column:
+    """List how a parsed reply departs from the demanded shape."""
     actions = F.col("recomendacoes_prioritarias")
     demands = {
         "no_analysis": F.col("analise_situacional") != "",
@@ -75,13 +75,17 @@ def shape_check(parsed: DataFrame) -> DataFrame:
         "bad_strategy": F.col("estrategia_logistica").isin(*labels.STRATEGIES),
     }
     unmet = [F.when(~as_flag(is_met), name) for name, is_met in demands.items()]
-    violations = (
+    return (
         F.when(F.col("parse_status") == RAW, F.lit(["unparsed"]))
         .when(~F.col("response_json").startswith("{"), F.lit(["not_object"]))
         .otherwise(F.array_compact(F.array(*unmet)))
     )
+
+
+def shape_check(parsed: DataFrame) -> DataFrame:
+    """Give each reply its ``violations``. Invalid ones keep their ``text``."""
     is_valid = F.size("violations") == 0
-    return parsed.withColumn("violations", violations).select(
+    return parsed.withColumn("violations", shape_violations()).select(
         "reply_id",
         "prompt_id",
         is_valid.alias("is_valid"),
