@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floodpulse import workspace
+from floodpulse.errors import MissingInputError
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import alerts, replies
 from floodpulse.settings import DEFAULTS, Settings
@@ -12,8 +13,6 @@ from floodpulse.sources.json_records import read_results, write_results
 from floodpulse.storage import materialize
 from floodpulse.workspace import Workspace
 
-_DETAILS = "final/alert_details"
-
 
 def parse_replies(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recover the JSON in raw model replies and type its fields. Unparsed replies are kept."""
@@ -39,16 +38,27 @@ def alert_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def alert_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store each alert's analysis and recommended actions, for the dashboard to look up.
 
-    Each file is sorted by prompt id, so that :func:`find_alert` can skip nearly all of its pages.
+    They are kept in folders by a hash of the prompt id, and a later run writes only what differs.
     """
     work = Workspace(spark, data_dir, settings)
-    details = alerts.alert_details(work.raw("model_replies"))
-    return work.save(details.sortWithinPartitions("prompt_id"), _DETAILS)
+    store = work.alert_store(workspace.ALERT_DETAILS)
+    store.replace(alerts.alert_details(work.raw("model_replies")))
+    return store.read()
 
 
 def find_alert(spark: SparkSession, data_dir: str, settings: Settings, prompt_id: str) -> DataFrame:
-    """Look up one alert, with its actions, among the details stored in ``settings.output_dir``."""
-    return segment(Workspace(spark, data_dir, settings).stored(_DETAILS), prompt_id=prompt_id)
+    """Look up one alert, with its actions, in the one folder of a store that can hold it.
+
+    The alerts of ``alert_refresh`` are tried before those of ``alert_details``. An unknown or
+    withdrawn id gives no row.
+    """
+    work = Workspace(spark, data_dir, settings)
+    stores = map(work.alert_store, (workspace.REFRESHED_ALERTS, workspace.ALERT_DETAILS))
+    found = [store.find(prompt_id) for store in stores if store.exists()]
+    if not found:
+        raise MissingInputError("no alerts are stored; run alert_refresh or alert_details first")
+    first = next((rows for rows in found[:-1] if not rows.isEmpty()), found[-1])
+    return first.select(*alerts.DETAIL_COLUMNS)
 
 
 def recommended_actions(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import partial
 
@@ -86,6 +87,9 @@ def procedure_dictionary(
 
 
 def _commonest_codes(fact: DataFrame, column: str) -> dict[str, int]:
+    """Rank the stored codes for the report. That reads their column, so only if it is shown."""
+    if not log.isEnabledFor(logging.INFO):
+        return {}
     return {row.code: row.records for row in sorted(facts.commonest_codes(fact, column).collect())}
 
 

@@ -111,16 +111,16 @@ def monitoring_upsert(
 
     Older extracts that the store lacks are merged first, so ``change`` tells what the newest alone
     did to each row: ``inserted``, ``revised`` or ``untouched``. An extract that comes again
-    changes nothing if its rows are the same, and otherwise replaces its earlier delivery.
+    changes nothing if its rows are the same, and otherwise replaces its earlier delivery. Only the
+    files that are new or have changed since the last merge are opened.
     """
     work = Workspace(spark, data_dir, settings)
-    admissions, production = work.open("admissions", "production")
-    months = admissions.select("extract_month").union(production.select("extract_month"))
-    is_newest = F.col("extract_month").eqNullSafe(months.agg(F.max("extract_month")).first()[0])
+    lookups, offer = work.lookups(), work.delivered_extracts()
+    newest = offer.parts.agg(F.max("extract_month")).first()[0]
+    is_newest = F.col("extract_month").eqNullSafe(newest)
     store = MonitoringStore(spark, work.path(workspace.MONITORING_STORE), settings)
-    lookups = work.lookups()
     for is_due in (~is_newest, is_newest):
-        store.merge_extracts(admissions.where(is_due), production.where(is_due), lookups)
+        store.merge_extracts(offer.where(is_due), lookups)
     return store.table.read_with_changes()
 
 

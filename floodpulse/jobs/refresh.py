@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floodpulse import storage, workspace
 from floodpulse.errors import InputError, MissingInputError
-from floodpulse.jobs import briefing, cleaning, ingest, monitoring
+from floodpulse.jobs import briefing, cleaning, ingest, monitoring, registry
 from floodpulse.operators.joins import attach
 from floodpulse.plans import deliveries, dictionaries, prompts
 from floodpulse.reporting import report
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources.extracts import SNAPSHOT_GROUP_OF_TABLE
 from floodpulse.workspace import Workspace
 
 _DELIVERED = "raw/delivered"
@@ -36,6 +37,7 @@ class Stage:
         optional: Raw tables that it reads if they are there.
         stored: Outputs of earlier stages.
         settings: Names of the settings that shape its rows.
+        landed: Groups of the landing zone of which it reads every month.
     """
 
     job: Callable[[SparkSession, str, Settings], DataFrame]
@@ -44,6 +46,7 @@ class Stage:
     optional: tuple[str, ...] = ()
     stored: tuple[str, ...] = ()
     settings: tuple[str, ...] = ()
+    landed: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -102,6 +105,15 @@ STAGES = (
     ),
 )
 
+# With ``dated_facilities``, this stage comes first, and the monitoring table depends on it.
+_VERSIONS_STAGE = Stage(
+    registry.facility_versions,
+    workspace.FACILITY_VERSIONS,
+    required=("facility_names",),
+    settings=("state_prefix", "river_unit_types"),
+    landed=tuple(SNAPSHOT_GROUP_OF_TABLE.values()),
+)
+
 
 def full_refresh(
     spark: SparkSession,
@@ -115,7 +127,7 @@ def full_refresh(
     """
     output_dir = settings.output_dir or storage.scratch_path(spark, "output")
     work = Workspace(spark, data_dir, replace(settings, output_dir=output_dir, use_stored=True))
-    chosen = _choose(stages)
+    chosen = _choose(stages, settings)
     _check_inputs(work, chosen)
     run = _start_run(work)
     receipts = [(stage.name, _bring_up_to_date(work, stage, run)) for stage in chosen]
@@ -132,23 +144,52 @@ def refresh_from_deliveries(
 
     The archives update whatever dictionaries and municipalities the folder has, and the files take
     the place of ``production``. Both are stored under ``raw/delivered``, with copies of registry
-    and beds, and the stages work from there. Returns the monitoring table with each row's prompt.
+    and beds, and the stages work from there. Deliveries that have not changed are not taken in
+    again. Returns the monitoring table with each row's prompt.
     """
-    output_dir = settings.output_dir or storage.scratch_path(spark, "output")
-    work = Workspace(spark, data_dir, replace(settings, output_dir=output_dir, use_landed=False))
+    work = _delivery_workspace(spark, data_dir, settings)
     work.open("lookup_archives", "admissions", "facility_registry", "facility_names", "beds")
-
-    def store(take_in: Callable[[Workspace], dict[str, DataFrame]]) -> None:
-        for name, table in take_in(work).items():
-            work.save(table, f"{_DELIVERED}/{name}.parquet")
-
-    side_by_side(spark, store, (_code_files, _territory, _outpatient_records, _registry))
-    staged = replace(work.settings, overlay_dir=work.path(_DELIVERED))
+    staged = _take_in(work, _code_files, _territory, _outpatient_records, _registry)
     full_refresh(spark, data_dir, staged)
     table = work.stored(workspace.MONITORING)
     return prompts.all_prompts(table, settings).select(*table.columns, "prompt")
 
 
+def dictionary_release_refresh(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Update the stored dictionaries and municipality names from the ZIP releases, and no more.
+
+    ``dimension_change_refresh`` then carries the new wording into a stored monitoring table.
+    """
+    staged = _take_in(_delivery_workspace(spark, data_dir, settings), _code_files, _territory)
+    stages = ("build_municipalities", "diagnosis_dictionary", "procedure_dictionary")
+    return full_refresh(spark, data_dir, staged, stages)
+
+
+def _delivery_workspace(spark: SparkSession, data_dir: str, settings: Settings) -> Workspace:
+    output_dir = settings.output_dir or storage.scratch_path(spark, "output")
+    return Workspace(spark, data_dir, replace(settings, output_dir=output_dir, use_landed=False))
+
+
+def _take_in(work: Workspace, *steps: Callable[[Workspace], dict[str, DataFrame]]) -> Settings:
+    """Store the tables of the steps whose deliveries changed. Returns settings that use them."""
+
+    def run(step: Callable[[Workspace], dict[str, DataFrame]]) -> None:
+        paths = [work.find(name) or f"{work.data_dir}/{name}" for name in _DELIVERIES[step]]
+        present = [path for path in paths if storage.exists(work.spark, path)]
+        digest = str(storage.files_digest(work.spark, present))
+        receipt = work.path(f"{_DELIVERED}/{step.__name__}.receipt")
+        if storage.read_note(work.spark, receipt) != digest:
+            storage.write_note(work.spark, receipt, "")
+            for name, table in step(work).items():
+                work.save(table, f"{_DELIVERED}/{name}.parquet")
+            storage.write_note(work.spark, receipt, digest)
+
+    side_by_side(work.spark, run, steps)
+    return replace(work.settings, overlay_dir=work.path(_DELIVERED))
+
+
 def _code_files(work: Workspace) -> dict[str, DataFrame]:
     lines = ingest.extract_code_tables(work.spark, work.data_dir, work.settings)
     releases = work.raw("lookup_archives").select("archive_id", "release_month")
@@ -176,11 +217,25 @@ def _registry(work: Workspace) -> dict[str, DataFrame]:
     return {name: work.raw(name) for name in ("facility_registry", "beds")}
 
 
-def _choose(names: Sequence[str]) -> list[Stage]:
-    unknown = set(names) - {stage.name for stage in STAGES}
+_DELIVERIES = {
+    _code_files: ("lookup_archives", "diagnosis_lines", "procedure_lines"),
+    _territory: ("lookup_archives", "municipalities"),
+    _outpatient_records: ("production_files",),
+    _registry: ("facility_registry", "beds"),
+}
+
+
+def _choose(names: Sequence[str], settings: Settings) -> list[Stage]:
+    stages = list(STAGES)
+    if settings.dated_facilities:
+        place = [stage.output for stage in stages].index(workspace.MONITORING)
+        stored = (*stages[place].stored, _VERSIONS_STAGE.output)
+        stages[place] = replace(stages[place], stored=stored)
+        stages.insert(0, _VERSIONS_STAGE)
+    unknown = set(names) - {stage.name for stage in stages}
     if unknown:
         raise InputError(f"unknown stages: {', '.join(sorted(unknown))}")
-    return [stage for stage in STAGES if not names or stage.name in names]
+    return [stage for stage in stages if not names or stage.name in names]
 
 
 def _check_inputs(work: Workspace, stages: Sequence[Stage]) -> None:
@@ -211,9 +266,12 @@ def _receipt(work: Workspace, location: str) -> dict | None:
 
 
 def _fingerprint(work: Workspace, stage: Stage) -> str:
+    paths = [work.find(name) for name in _raw_inputs(work, stage)]
+    for group in stage.landed:
+        paths += storage.glob(work.spark, work.path(f"{workspace.LANDED_EXTRACTS}/{group}"))
     sources = (
         [getattr(work.settings, name) for name in stage.settings],
-        storage.files_digest(work.spark, [work.find(name) for name in _raw_inputs(work, stage)]),
+        storage.files_digest(work.spark, paths),
         [_receipt(work, location)["fingerprint"] for location in stage.stored],
     )
     return hashlib.sha256(repr(sources).encode()).hexdigest()

@@ -1,16 +1,15 @@
-"""Extracts that are delivered again: which delivery counts, and what it changed."""
+"""Extracts that are delivered again: which delivery counts, what must be read, and what changed."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import drop_incomplete, segment, union_extracts
-from floodpulse.plans.facts import ADMISSIONS, PRODUCTION
 from floodpulse.plans.rollups import KEY
 from floodpulse.schemas import EXTRACT_KEY, MONITORING, NUMBER, RAW_TABLES
 from floodpulse.sources.extracts import GROUP_OF_TABLE
@@ -19,11 +18,32 @@ from floodpulse.sources.versioned import INSERTED, REVISED
 REMOVED, UNCHANGED = "removed", "unchanged"
 
 EXTRACT = ("source", *EXTRACT_KEY)
+# A part is what one file holds of one extract.
+PART = (*EXTRACT, "file")
+# What a merge does with a part.
+COUNT, KEEP, DROP = "count", "keep", "drop"
 
 # Sums that differ by no more than this were only added up in another order.
 _ROUNDING = 1e-6
 
 
+@dataclass(frozen=True)
+class Offer:
+    """Whole extracts that could be merged, known by their manifest and not yet read.
+
+    Attributes:
+        parts: Each part's ``rows`` and ``digest``, and the ``revision`` of a corrected extract.
+        read: Returns one source's raw rows from some files, each row with its ``file``.
+    """
+
+    parts: DataFrame
+    read: Callable[[str, Collection[str]], DataFrame]
+
+    def where(self, condition: Column) -> Offer:
+        """Keep the extracts that meet a condition on their source, state or month."""
+        return Offer(self.parts.where(condition), self.read)
+
+
 def newest_deliveries(files: DataFrame) -> DataFrame:
     """Keep the files of each fact extract's highest ``revision``, with the fact as ``source``."""
     is_group = F.col("extract_group").eqNullSafe
@@ -38,74 +58,106 @@ def corrected_rows(records: DataFrame, deliveries: DataFrame, source: str) -> Da
     """Return the records of one fact's chosen files as raw rows of their extracts."""
     files = segment(deliveries, source=source).select("correction_id", *EXTRACT_KEY)
     named = attach(records.drop(*EXTRACT_KEY), files, ["correction_id"], "inner")
-    return named.select(*RAW_TABLES[source].schema.names)
-
+    return named.select(*RAW_TABLES[source].schema.names, "file")
 
-def extract_summaries(
-    raw_admissions: DataFrame, raw_production: DataFrame, revisions: DataFrame | None
-) -> DataFrame:
-    """Give each extract its ``revision``, if any, its ``rows`` and a ``digest`` of their values.
 
-    The digest does not depend on the order of the rows. Both are null for an empty extract.
-    """
-    summaries = union_extracts(
+def delivered_parts(manifests: Mapping[str, DataFrame]) -> DataFrame:
+    """Append the manifests of the sources, whose extracts have no revision."""
+    no_revision = F.lit(None).cast("long")
+    return union_extracts(
         [
-            rows.groupBy(F.lit(source).alias("source"), *EXTRACT_KEY).agg(
-                F.count("*").alias("rows"), F.sum(_row_hash(source)).alias("digest")
-            )
-            for source, rows in ((ADMISSIONS, raw_admissions), (PRODUCTION, raw_production))
+            manifest.withColumns({"source": F.lit(source), "revision": no_revision})
+            for source, manifest in manifests.items()
         ]
     )
-    if revisions is None:
-        return summaries.withColumn("revision", F.lit(None).cast("long"))
-    return summaries.join(revisions.select(*EXTRACT, "revision").distinct(), list(EXTRACT), "right")
 
 
-def extracts_due(delivered: DataFrame, merged: DataFrame | None) -> DataFrame:
-    """Keep the summaries that are new, of a higher revision, or without revision and changed.
+def corrected_parts(manifests: Mapping[str, DataFrame], deliveries: DataFrame) -> DataFrame:
+    """Turn manifests by ``correction_id`` into the parts of the chosen deliveries.
+
+    What has no rows becomes a part of no file, so that even an empty delivery is on offer.
+    """
+    held = delivered_parts(manifests).drop("revision")
+    listed = deliveries.join(held, ["source", "correction_id"], "left").fillna({"file": ""})
+    return _totals(listed, *PART)
+
+
+def parts_due(offered: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """List the old and new parts of each extract that is due, with the ``action`` to take.
 
-    Adds whether the content ``differs`` from what was merged, and the ``months`` that had rows in.
+    An extract is due if it is new, of a higher revision, or without any revision and changed. One
+    that is not on offer stays as it is, so merged files may be archived. A part is counted only if
+    both it and its extract differ from what was merged. ``months`` are those it had rows in.
     """
     if merged is None:
-        merged = delivered.limit(0).withColumn("months", F.lit(None).cast("array<string>"))
-    known = merged.select(*EXTRACT, F.struct("revision", "rows", "digest").alias("old"), "months")
-    is_same = F.col("old").isNotNull() & _all_equal("rows", "digest")
-    revision, old_revision = F.col("revision"), F.col("old.revision")
-    is_due = F.when(old_revision.isNull(), revision.isNotNull() | ~is_same)
+        merged = offered.limit(0).withColumn("months", F.lit(None).cast("array<string>"))
+    content, revision = F.struct("rows", "digest"), F.col("revision")
+    known = _totals(merged, *EXTRACT).select(*EXTRACT, content.alias("old"), revision.alias("held"))
+    differs = ~content.eqNullSafe(F.col("old"))
+    is_due = F.when(F.isnull("held"), revision.isNotNull() | differs)
+    due = (
+        _totals(offered, *EXTRACT)
+        .join(known, list(EXTRACT), "left")
+        .where(is_due.otherwise(revision > F.col("held")))
+        .select(*EXTRACT, "revision", differs.alias("differs"))
+    )
+
+    new, old = F.col("new"), F.col("old")
+    stays = ~F.col("differs") | (new == old)
+    action = F.when(stays, KEEP).when(new.isNull(), DROP).otherwise(COUNT)
     return (
-        delivered.join(known, list(EXTRACT), "left")
-        .where(is_due.otherwise(revision > old_revision))
-        .select(*delivered.columns, (~is_same).alias("differs"), "months")
+        offered.select(*PART, content.alias("new"))
+        .join(merged.select(*PART, content.alias("old"), "months"), list(PART), "full")
+        .join(due, list(EXTRACT), "right")
+        .where(F.col("differs") | old.isNotNull())
+        .withColumns({"action": action, "content": F.when(action == KEEP, old).otherwise(new)})
+        .select(*PART, "revision", "content.*", "months", "action")
     )
 
 
-def monitoring_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Give every row of either table its ``change``. A removed row shows its old values."""
-    names = [name for name in MONITORING.names if name not in KEY]
-    old = before.select(*KEY, F.struct(*names).alias("old"))
-    both = after.withColumn("is_stored", F.lit(True)).join(old, list(KEY), "full")
-    is_removed = F.isnull("is_stored")
+def compare_monitoring(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Pair the ``old`` and ``new`` row of each key, with its ``change`` and ``changed_columns``."""
+    old, new = (
+        table.select(*KEY, F.struct(*MONITORING.names).alias(side))
+        for side, table in (("old", before), ("new", after))
+    )
+    has_both = F.isnotnull("old") & F.isnotnull("new")
+    differing = (F.when(has_both & _differs(name), name) for name in sorted(MONITORING.names))
     change = (
-        F.when(is_removed, REMOVED)
+        F.when(F.isnull("new"), REMOVED)
         .when(F.isnull("old"), INSERTED)
-        .when(reduce(and_, map(_is_close, names)), UNCHANGED)
-        .otherwise(REVISED)
+        .when(F.size("changed_columns") > 0, REVISED)
+        .otherwise(UNCHANGED)
+    )
+    return (
+        old.join(new, list(KEY), "full")
+        .withColumn("changed_columns", F.array_compact(F.array(*differing)))
+        .withColumn("change", change)
     )
-    shown = {name: F.when(is_removed, F.col("old")[name]).otherwise(F.col(name)) for name in names}
-    return both.withColumns(shown | {"change": change}).select(*MONITORING.names, "change")
 
 
-def _all_equal(*names: str) -> Column:
-    return reduce(and_, (F.col(name).eqNullSafe(F.col("old")[name]) for name in names))
+def monitoring_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Give every row of either table its ``change``. A removed row shows its old values."""
+    compared = compare_monitoring(before, after).withColumn("shown", F.coalesce("new", "old"))
+    return compared.select("shown.*", "change")
 
 
-def _is_close(name: str) -> Column:
-    if MONITORING[name].dataType != NUMBER:
-        return _all_equal(name)
-    return _all_equal(name) | (F.abs(F.col(name) - F.col("old")[name]) <= _ROUNDING)
+def both_sides(compared: DataFrame, cause: str) -> DataFrame:
+    """Turn each compared pair into a row for each ``side``, ``old`` or ``new``, that it has."""
+    rows = compared.unpivot(["change", "changed_columns"], ["old", "new"], "side", "row")
+    return drop_incomplete(rows, ["row"]).select(
+        F.lit(cause).alias("cause"), "change", "side", "changed_columns", "row.*"
+    )
 
 
-def _row_hash(source: str) -> Column:
-    # The hash skips nulls, so it is told where they are.
-    names = RAW_TABLES[source].schema.names
-    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28, 0)")
+def _totals(parts: DataFrame, *key: str) -> DataFrame:
+    summed = parts.select("rows", "digest").dtypes
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in summed)
+    return parts.groupBy(*key).agg(F.max("revision").alias("revision"), *sums)
+
+
+def _differs(name: str) -> Column:
+    old, new = F.col("old")[name], F.col("new")[name]
+    if MONITORING[name].dataType != NUMBER:
+        return ~old.eqNullSafe(new)
+    return ~old.eqNullSafe(new) & F.coalesce(F.abs(new - old) > _ROUNDING, F.lit(True))

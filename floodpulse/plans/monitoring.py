@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from floodpulse import labels
 from floodpulse.functions import rules
+from floodpulse.functions.dates import month_start
+from floodpulse.operators.intervals import attach_valid
 from floodpulse.operators.shaping import drop_incomplete, require_columns, union_extracts
 from floodpulse.plans.dimensions import FACILITY_COLUMNS, attach_municipality
 from floodpulse.plans.rollups import KEY
@@ -49,14 +51,18 @@ class Lookups:
     procedures: DataFrame | None
 
     @cached_property
-    def digest(self) -> str:
-        """A sum of hashes over all their rows, which tells whether any of them has changed."""
+    def digests(self) -> dict[str, str]:
+        """Sums of row hashes, which tell if the ``registry`` or a ``dictionary`` has changed."""
         hashes = [
-            table.select(F.xxhash64(F.lit(field.name), F.to_json(F.struct("*"))).alias("hash"))
+            table.select(
+                F.lit("registry" if field.name == "facilities" else "dictionary").alias("cause"),
+                F.xxhash64(F.lit(field.name), F.to_json(F.struct("*"))).alias("hash"),
+            )
             for field in fields(self)
             if (table := getattr(self, field.name)) is not None
         ]
-        return str(union_extracts(hashes).agg(F.sum(F.col("hash").cast("decimal(28)"))).first()[0])
+        digest = F.sum(F.col("hash").cast("decimal(28)")).cast("string")
+        return dict(union_extracts(hashes).groupBy("cause").agg(digest).collect())
 
 
 def align_facts(
@@ -72,26 +78,36 @@ def align_facts(
     )
 
 
-def _identify_and_class(
+def identify_and_class(
     months: DataFrame,
     facilities: DataFrame,
     municipalities: DataFrame,
     settings: Settings,
     counters: Counters | None = None,
 ) -> DataFrame:
+    """Give aligned facility-months their facility and pressure, and drop those without a name.
+
+    Of a dimension with validity intervals, each month gets the version of its first day.
+    """
     require_columns(facilities, FACILITY_COLUMNS, "the facility dimension")
-    facility_key = [name for name in ("coduf", "cnes") if name in months.columns]
-    described = months.join(attach_municipality(facilities, municipalities), facility_key, "left")
+    placed = attach_municipality(facilities, municipalities)
+    if "valid_from" in facilities.columns:
+        described = attach_valid(months, placed, "cnes", month_start("competencia"))
+    else:
+        facility_key = [name for name in ("coduf", "cnes") if name in months.columns]
+        described = months.join(placed, facility_key, "left")
     if counters:
         is_unnamed = F.isnull("no_estabelecimento") | F.isnull("no_municipio")
         described = counters.watch(described, dropped_for_lack_of_names=F.count_if(is_unnamed))
+    named = drop_incomplete(described, ["no_estabelecimento", "no_municipio"])
+    return with_pressure(named, settings)
+
+
+def with_pressure(months: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the admissions per public bed, and the pressure class that follows."""
     rate = rules.occupancy("total_internacoes", "capacidade_real_sus")
-    return drop_incomplete(described, ["no_estabelecimento", "no_municipio"]).withColumns(
-        {
-            "taxa_ocupacao_estimada": rate,
-            "status_pressao": rules.pressure_status(rate, "total_producao_ap", settings.thresholds),
-        }
-    )
+    status = rules.pressure_status(rate, "total_producao_ap", settings.thresholds)
+    return months.withColumns({"taxa_ocupacao_estimada": rate, "status_pressao": status})
 
 
 def monitoring_table(
@@ -104,7 +120,7 @@ def monitoring_table(
 ) -> DataFrame:
     """Join the rollups to their facility, drop those without a name, and class the pressure."""
     months = align_facts(admission_months, production_months)
-    table = _identify_and_class(months, facilities, municipalities, settings, counters)
+    table = identify_and_class(months, facilities, municipalities, settings, counters)
     return table.select(*MONITORING.names)
 
 
@@ -122,5 +138,5 @@ def monitoring_by_state(
     """
     placed = production_months.join(facilities.select("coduf", "cnes"), "cnes")
     months = align_facts(admission_months, placed, ["coduf", *KEY])
-    table = _identify_and_class(months, facilities, municipalities, settings)
+    table = identify_and_class(months, facilities, municipalities, settings)
     return table.select("coduf", *MONITORING.names)

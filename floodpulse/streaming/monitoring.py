@@ -2,31 +2,34 @@
 
 A late record can change a month's leading diagnosis, which a finished row does not hold enough to
 work out. So the store also keeps tallies: the summed measures of each facility, month and code, by
-the extract or batch that they came from. New records add tallies, a corrected extract replaces its
-own, and only the facility-months that either touches are rolled up again. When a dimension or
-dictionary has changed, all tallies are rolled up once, and the rows that then differ are replaced.
+the batch, or the extract and file, that they came from. New records add tallies, a changed file
+replaces its own, and only the facility-months that either touches are rolled up again. When a
+dimension or dictionary has changed, all tallies are rolled up once, and the rows that then differ
+are replaced.
 """
 
 from __future__ import annotations
 
+import json
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodpulse import storage
 from floodpulse.errors import InputError
 from floodpulse.operators.joins import attach
-from floodpulse.operators.shaping import drop_incomplete, segment, union_extracts
+from floodpulse.operators.shaping import drop_incomplete, empty_table, segment, union_extracts
 from floodpulse.plans import corrections, facts, rollups
-from floodpulse.plans.corrections import EXTRACT
+from floodpulse.plans.corrections import COUNT, DROP, EXTRACT, KEEP, PART, Offer
 from floodpulse.plans.facts import ADMISSIONS, PRODUCTION
 from floodpulse.plans.monitoring import Lookups, monitoring_table
 from floodpulse.plans.rollups import KEY
-from floodpulse.schemas import EXTRACT_KEY
+from floodpulse.reporting import report
+from floodpulse.schemas import EXTRACT_KEY, MONITORING
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.sources.versioned import UpsertTable
+from floodpulse.sources.versioned import AppendTable, UpsertTable
 from floodpulse.streaming.base import StreamJob
 
 _TALLY_KEY = ("origin", "source", *KEY, "diag_princ", "proc_id")
@@ -39,7 +42,7 @@ def fact_measures(
     """Clean both facts, as tables or streams, into one set of measures with a ``source``."""
     admissions = rollups.admission_measures(facts.clean_admissions(raw_admissions, settings))
     production = rollups.production_measures(facts.clean_production(raw_production, settings))
-    wanted = {*EXTRACT_KEY, *_TALLY_KEY, *_MEASURES} - {"origin", "source"}
+    wanted = {*PART, *_TALLY_KEY, *_MEASURES} - {"origin", "source"}
     return union_extracts(
         [
             rows.select(F.lit(source).alias("source"), *(c for c in rows.columns if c in wanted))
@@ -58,7 +61,8 @@ class MonitoringStore:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.table = UpsertTable(spark, f"{folder}/table", KEY, "competencia")
         self._tallies = UpsertTable(spark, f"{folder}/tallies", _TALLY_KEY, "competencia")
-        self._extracts = UpsertTable(spark, f"{folder}/extracts", EXTRACT)
+        self._extracts = UpsertTable(spark, f"{folder}/extracts", PART)
+        self._changes = AppendTable(spark, f"{folder}/lookup_changes")
         self._digests = f"{folder}/lookups"
         self._settings = settings
 
@@ -67,49 +71,73 @@ class MonitoringStore:
         added = self._tally(measures.withColumn("origin", F.lit(f"batch {version}")), version)
         self._roll_up(added, lookups, version)
 
-    def merge_extracts(
-        self,
-        raw_admissions: DataFrame,
-        raw_production: DataFrame,
-        lookups: Lookups,
-        revisions: DataFrame | None = None,
-    ) -> bool:
-        """Merge the whole extracts that are new or have changed, and tell whether anything was due.
-
-        ``revisions`` lists corrected extracts, empty ones too, with their ``revision``. Such an
-        extract is displaced only by a higher revision. Changed lookups are due without any extract.
+    def merge_extracts(self, offer: Offer, lookups: Lookups) -> None:
+        """Merge the extracts that are new or have changed, opening only the files that differ.
+
+        A corrected extract is displaced only by a higher revision. Changed lookups are applied
+        first, as a version of their own.
         """
+        if self._cause(lookups, self.table.next_version()):
+            self.apply_lookups(lookups)
         version = self.table.next_version()
-        delivered = corrections.extract_summaries(raw_admissions, raw_production, revisions)
         with storage.scratch_scope(self.table.spark):
             merged = self._extracts.read(version - 1) if version else None
-            due = storage.materialize(corrections.extracts_due(delivered, merged))
-            # One row per system, state and month.
-            extracts = due.collect()
-            if any(extract[name] is None for extract in extracts for name in EXTRACT_KEY):
+            origin = F.concat_ws(" ", *EXTRACT, F.hex(F.xxhash64("file")))
+            due = corrections.parts_due(offer.parts, merged).withColumn("origin", origin)
+            due = storage.materialize(due)
+            # One row for each file of the extracts that are due.
+            parts = due.collect()
+            if any(part[name] is None for part in parts for name in EXTRACT_KEY):
                 raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
-            if version and not extracts and not self._is_outdated(lookups, version):
-                return False
-
-            origin = F.concat_ws(" ", *EXTRACT).alias("origin")
-            changed = due.where("differs").select(*EXTRACT, origin)
-            differing = [extract for extract in extracts if extract.differs]
-            is_due = F.col("extract_month").isin(list({row.extract_month for row in differing}))
-            measures = fact_measures(
-                raw_admissions.where(is_due), raw_production.where(is_due), self._settings
-            )
-            replaced = None
-            if old_months := {month for extract in differing for month in extract.months or ()}:
-                stale = self._tallies.matching(changed.select("origin"), version - 1, old_months)
-                replaced = storage.materialize(stale)
-            added = self._tally(attach(measures, changed, EXTRACT, "inner"), version, replaced)
-
-            tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("tallied"))
-            months = F.when(F.col("differs"), F.col("tallied")).otherwise(F.col("months"))
-            noted = due.select("*", origin).join(tallied, "origin", "left")
-            self._extracts.commit(noted.select(*delivered.columns, months.alias("months")), version)
+            if version and not parts:
+                return
+
+            replaced = self._stale_tallies(due, parts, version)
+            added = self._tally(self._measures(offer, due, parts), version, replaced)
+            tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
+            counted = segment(due, action=COUNT).drop("months").join(tallied, "origin", "left")
+            noted = segment(due, action=KEEP).unionByName(counted).drop("action", "origin")
+            self._extracts.commit(noted, version, removed=segment(due, action=DROP))
             self._roll_up(added, lookups, version, replaced)
-        return True
+
+    def apply_lookups(self, lookups: Lookups) -> DataFrame:
+        """Renew the rows that changed lookups affect, and return them before and after."""
+        version = self.table.next_version()
+        if not (cause := self._cause(lookups, version)):
+            nothing = empty_table(self.table.spark, MONITORING)
+            return corrections.both_sides(corrections.compare_monitoring(nothing, nothing), "")
+        self._tallies.skip(version)
+        self._extracts.skip(version)
+        self._note_digests(lookups, version)
+        with storage.scratch_scope(self.table.spark):
+            changed = self._changed_rows(lookups, version)
+            logged = self._changes.commit(corrections.both_sides(changed, cause), version)
+            self._commit_changed(changed, version)
+        return logged
+
+    def lookup_changes(self) -> DataFrame:
+        """Return the old and new rows of every update of the lookups, with its ``version``."""
+        return self._changes.log(self.table.last_version())
+
+    def _measures(self, offer: Offer, due: DataFrame, parts: list[Row]) -> DataFrame:
+        """Read the parts that are to be counted, each row with the ``origin`` of its part."""
+        counted = [part for part in parts if part.action == COUNT and part.rows]
+
+        def read(source: str) -> DataFrame:
+            own = [part for part in counted if part.source == source]
+            files, months = {part.file for part in own}, {part.extract_month for part in own}
+            report(f"merging {source}", files=len(files), extract_months=len(months))
+            return offer.read(source, files).where(F.col("extract_month").isin(list(months)))
+
+        measures = fact_measures(read(ADMISSIONS), read(PRODUCTION), self._settings)
+        return attach(measures, segment(due, action=COUNT).select(*PART, "origin"), PART, "inner")
+
+    def _stale_tallies(self, due: DataFrame, parts: list[Row], version: int) -> DataFrame | None:
+        months = {month for part in parts if part.action != KEEP for month in part.months or ()}
+        if not months:
+            return None
+        origins = due.where(F.col("action") != KEEP).select("origin")
+        return storage.materialize(self._tallies.matching(origins, version - 1, months))
 
     def _tally(
         self, measures: DataFrame, version: int, replaced: DataFrame | None = None
@@ -122,26 +150,38 @@ class MonitoringStore:
         self, added: DataFrame, lookups: Lookups, version: int, replaced: DataFrame | None = None
     ) -> None:
         """Store anew the facility-months that gained or lost tallies. Those left without any go."""
-        storage.write_note(self.table.spark, f"{self._digests}/{version}", lookups.digest)
-        if version and self._is_outdated(lookups, version):
-            self._roll_up_all(lookups, version)
+        self._note_digests(lookups, version)
+        if self._changes.exists():
+            self._changes.skip(version)
+        if self._cause(lookups, version):
+            self._commit_changed(self._changed_rows(lookups, version), version)
             return
         emptied = replaced and replaced.select(*KEY).distinct()
         keys = added.select(*KEY).union(emptied) if emptied else added.select(*KEY)
         touched = storage.materialize(self._tallies.matching(keys, version)) if version else added
         self.table.commit(self._rows(touched, lookups), version, emptied)
 
-    def _is_outdated(self, lookups: Lookups, version: int) -> bool:
-        """Tell whether the table before a version was written with other lookups."""
-        noted = storage.read_note(self.table.spark, f"{self._digests}/{version - 1}")
-        return noted != lookups.digest
+    def _note_digests(self, lookups: Lookups, version: int) -> None:
+        path = f"{self._digests}/{version}"
+        storage.write_note(self.table.spark, path, json.dumps(lookups.digests))
+
+    def _cause(self, lookups: Lookups, version: int) -> str | None:
+        """Tell which lookups differ from those that the table had before a version, if any do."""
+        if not version:
+            return None
+        noted = storage.read_record(self.table.spark, f"{self._digests}/{version - 1}")
+        causes = {cause for cause, _ in noted.items() ^ lookups.digests.items()}
+        return "both" if len(causes) > 1 else next(iter(causes), None)
 
-    def _roll_up_all(self, lookups: Lookups, version: int) -> None:
+    def _changed_rows(self, lookups: Lookups, version: int) -> DataFrame:
+        """Roll up all tallies, and pair the rows that differ with the stored ones."""
         rows = self._rows(storage.materialize(self._tallies.read(version)), lookups)
-        changes = corrections.monitoring_changes(self.table.read(version - 1), rows)
-        changed = storage.materialize(changes.where(F.col("change") != corrections.UNCHANGED))
-        is_gone = F.col("change") == corrections.REMOVED
-        self.table.commit(changed.where(~is_gone).drop("change"), version, changed.where(is_gone))
+        compared = corrections.compare_monitoring(self.table.read(version - 1), rows)
+        return storage.materialize(compared.where(F.col("change") != corrections.UNCHANGED))
+
+    def _commit_changed(self, changed: DataFrame, version: int) -> None:
+        rows = drop_incomplete(changed, ["new"]).select("new.*")
+        self.table.commit(rows, version, removed=changed.where(F.isnull("new")))
 
     def _rows(self, tallies: DataFrame, lookups: Lookups) -> DataFrame:
         admissions = facts.attach_diagnoses(segment(tallies, source=ADMISSIONS), lookups.diagnoses)

@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from floodpulse import storage
 from floodpulse.errors import InputError, MissingInputError
 from floodpulse.operators.shaping import quoted
-from floodpulse.plans import dictionaries, dimensions, facts, monitoring, replies, rollups, scoring
+from floodpulse.plans import (
+    corrections,
+    dictionaries,
+    dimensions,
+    facts,
+    monitoring,
+    replies,
+    rollups,
+    scoring,
+    versions,
+)
 from floodpulse.reporting import Counters, log
+from floodpulse.schemas import EXTRACT_KEY
 from floodpulse.session import side_by_side
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources import extracts
 from floodpulse.sources.delimited import open_csv_texts, read_csv_folder
 from floodpulse.sources.extracts import GROUP_OF_TABLE, SNAPSHOT_GROUP_OF_TABLE
+from floodpulse.sources.keyed import KeyedTable
 from floodpulse.sources.lines import read_lines
+from floodpulse.sources.manifest import RawFiles, refresh_manifest
+from floodpulse.sources.schema_record import record_schema, recorded_schema
 from floodpulse.sources.tables import (
     COLUMN_PREFIX,
     as_raw_table,
     find_table,
-    read_parquet,
     read_table,
+    require_table,
     stream_table,
 )
 
@@ -34,6 +47,7 @@ from floodpulse.sources.tables import (
 LANDED_EXTRACTS = "raw/extracts"
 MUNICIPALITIES = "cleaned/municipalities"
 FACILITIES = "cleaned/facilities"
+FACILITY_VERSIONS = "cleaned/facility_versions"
 DIAGNOSES = "cleaned/diagnoses"
 PROCEDURES = "cleaned/procedures"
 ADMISSIONS = "cleaned/admissions"
@@ -43,8 +57,8 @@ PROMPTS = "final/prompts"
 REPLIES = "final/model_replies"
 MONITORING_STORE = "final/monitoring_store"
 ALERT_FEED = "final/alert_feed"
-
-_SCHEMA = "_schema.json"
+ALERT_DETAILS = "final/alert_details"
+REFRESHED_ALERTS = "final/refreshed_alerts"
 
 
 class Workspace:
@@ -73,7 +87,9 @@ class Workspace:
             root = self.path(LANDED_EXTRACTS)
             return extracts.read_landed(self.spark, root, name, self.settings.extracts)
         if self._is_landed(name):
-            return as_raw_table(read_parquet(self.spark, self.find(name)), name)
+            root, state = self.path(LANDED_EXTRACTS), self.settings.state_prefix
+            rows = extracts.read_snapshot(self.spark, root, name, state, self.registry_snapshot())
+            return as_raw_table(rows, name)
         # Prompts and replies that no other system delivered are those of the earlier jobs.
         if self.settings.use_stored and not self.has(name):
             if name == "prompt_lines":
@@ -104,6 +120,45 @@ class Workspace:
             raise MissingInputError(f"no complete registry {wanted or 'snapshot'} of state {state}")
         return usable[-1]
 
+    def snapshots(self) -> extracts.Snapshots:
+        """Return all of the state's landed registry snapshots."""
+        root = self.path(LANDED_EXTRACTS)
+        return extracts.read_snapshots(self.spark, root, self.settings.state_prefix)
+
+    def raw_files(self, name: str) -> RawFiles:
+        """Return the files of a table of fact records, without opening any."""
+        if self._is_landed(name):
+            root = self.path(LANDED_EXTRACTS)
+            return extracts.landed_files(self.spark, root, name, self.settings.extracts)
+        return RawFiles.at(self.spark, name, require_table(self.spark, self._folder_of(name), name))
+
+    def delivered_extracts(self) -> corrections.Offer:
+        """Offer the extracts of both raw facts for a merge."""
+        files = {source: self.raw_files(source) for source in GROUP_OF_TABLE}
+        parts = corrections.delivered_parts(self._manifests(files, EXTRACT_KEY))
+        return corrections.Offer(
+            storage.materialize(parts), lambda source, chosen: files[source].read(chosen)
+        )
+
+    def corrected_extracts(self) -> corrections.Offer:
+        """Offer each corrected extract's highest revision for a merge."""
+        files = {source: self.raw_files(f"corrected_{source}") for source in GROUP_OF_TABLE}
+        listed = self.raw("correction_files")
+        deliveries = storage.materialize(corrections.newest_deliveries(listed))
+        parts = corrections.corrected_parts(self._manifests(files, ["correction_id"]), deliveries)
+
+        def read(source: str, chosen: Collection[str]) -> DataFrame:
+            return corrections.corrected_rows(files[source].read(chosen), deliveries, source)
+
+        return corrections.Offer(storage.materialize(parts), read)
+
+    def _manifests(self, files: Mapping[str, RawFiles], key: Sequence[str]) -> dict[str, DataFrame]:
+        def refresh(own: RawFiles) -> DataFrame:
+            return refresh_manifest(own, f"{folder}/{own.name}", key)
+
+        folder = self.path("raw/manifests")
+        return dict(zip(files, side_by_side(self.spark, refresh, files.values())))
+
     def open(self, *names: str) -> list[DataFrame]:
         """Return several raw tables. Their files are listed and inspected side by side."""
         return side_by_side(self.spark, self.raw, names)
@@ -150,9 +205,7 @@ class Workspace:
     def save(self, table: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Overwrite a Parquet table below the output folder and return what is stored."""
         stored = storage.save_table(table, self.path(location), partition_by)
-        if partition_by:
-            # Folder names keep neither the type of a column nor its place.
-            storage.write_note(self.spark, self.path(f"{location}/{_SCHEMA}"), table.schema.json())
+        record_schema(self.spark, self.path(location), table.schema)
         return stored
 
     def set_aside(self, rows: DataFrame, name: str, **figures: Column) -> None:
@@ -164,11 +217,14 @@ class Workspace:
     def stored(self, location: str) -> DataFrame:
         """Read a table that an earlier job wrote to its end."""
         path = self._complete_path(location)
-        if noted := storage.read_record(self.spark, f"{path}/{_SCHEMA}"):
-            schema = StructType.fromJson(noted)
+        if schema := recorded_schema(self.spark, path):
             return self.spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
         return self.spark.read.parquet(path)
 
+    def alert_store(self, location: str) -> KeyedTable:
+        """Return one of the tables in which the dashboard looks up alerts."""
+        return KeyedTable(self.spark, self.path(location), "prompt_id", self.settings.alert_buckets)
+
     def _complete_path(self, location: str) -> str:
         if not storage.is_complete(self.spark, self.path(location)):
             raise MissingInputError(f"no complete table at {self.path(location)}; build it first")
@@ -214,6 +270,19 @@ class Workspace:
             raise MissingInputError("the stored facilities were built without facility_names")
         return stored
 
+    def facility_versions(self) -> DataFrame:
+        """Return the facility dimension with validity intervals."""
+
+        def derive() -> DataFrame:
+            names = self.raw("facility_names")
+            return versions.facility_versions(self.snapshots(), names, self.settings)
+
+        return self._stored_or(FACILITY_VERSIONS, derive)
+
+    def monitored_facilities(self) -> DataFrame:
+        """Return the dimension that the monitoring table is joined to."""
+        return self.facility_versions() if self.settings.dated_facilities else self.facilities()
+
     def diagnoses(self) -> DataFrame | None:
         """Return the diagnosis dictionary; ``None`` if none was delivered."""
         return self._dictionary(DIAGNOSES, "diagnosis_lines", dictionaries.diagnosis_dictionary)
@@ -229,7 +298,7 @@ class Workspace:
     def lookups(self) -> monitoring.Lookups:
         """Return the dimensions and dictionaries, for a job that joins them batch after batch."""
         return monitoring.Lookups(
-            storage.materialize(self.facilities()),
+            storage.materialize(self.monitored_facilities()),
             self.municipalities(),
             self.diagnoses(),
             self.procedures(),
@@ -281,7 +350,7 @@ class Workspace:
         parts = (
             partial(self.admission_months, worded),
             partial(self.production_months, worded, production_measures),
-            self.facilities,
+            self.monitored_facilities,
             self.municipalities,
         )
         inputs = side_by_side(self.spark, operator.call, parts)

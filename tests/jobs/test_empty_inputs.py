@@ -17,10 +17,14 @@ def empty_folder(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     "name",
     [
+        "alert_details",
         "all_states_monitoring",
         "anomaly_triggered_prompts",
         "build_admissions",
+        "corrected_extract_merge",
+        "dimension_change_refresh",
         "extract_code_tables",
+        "few_shot_prompts",
         "iterated_low_outliers",
         "monitoring_upsert",
         "nearest_referral_facility",
