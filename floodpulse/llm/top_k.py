@@ -9,6 +9,7 @@ Nothing is broadcast, and both sides may be of any size.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,27 @@ from floodpulse.operators.shaping import evaluate_once
 _TILE_CELLS = 1 << 21
 # A loss is a negated score, so that the best entry sorts first.
 _LISTS = "query_id long, shard int, best array<struct<loss: long, vec_id: long>>"
+# A score beyond 64 bits is carried as this, or its negative, and is an error if it gets a rank.
+_OVERFLOW = 2**63 - 1
 
 
 def quantize(vector: str, scale: int) -> Column:
     """Turn each component ``x`` into the whole number ``floor(scale * x)``.
 
-    The result is null for a null vector, for one with a null or non-finite component, and for one
-    so long that an inner product might not fit in 64 bits.
+    The numbers stay doubles, which hold them exactly at any size. The result is null for a null
+    vector, and for one with a null or non-finite component.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
+
+    def floor(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return (
+            F.when(F.abs(scaled) < 2.0**52, F.floor(scaled))
+            .when(F.abs(scaled) < math.inf, scaled)
+            .otherwise(F.raise_error(f"a component of {vector} overflows when it is scaled"))
+        )
+
     # A null component makes this null, and NaN compares as larger than any number.
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(square < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
+    return F.when(F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, floor))
 
 
 def exact_top_k(
@@ -55,6 +65,7 @@ def exact_top_k(
     Rows with a null id, vector or component take no part. A shorter vector, the empty one too,
     counts as filled up with zeros. Repeated candidates count each time; of queries that share an id
     the smallest vector is used. Other columns are ignored, and an empty side gives no rows.
+    Vectors may be of any size; only a listed score that does not fit in 64 bits is an error.
     """
     if k < 1 or fan_in < 2:
         raise InputError("k must be at least 1 and fan_in at least 2")
@@ -79,22 +90,26 @@ def exact_top_k(
         .cogroup(dealt(_rankable(candidates, k), "shard", shards, "block", blocks))
         .applyInArrow(search, _LISTS)
     )
-    while shards > 1:
-        merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
-        parent = F.floor(F.col("shard") / fan_in).alias("shard")
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k)
+    parent = F.floor(F.col("shard") / fan_in).alias("shard")
+    last_shard = max(shards - 1, 1)
+    while last_shard:
         lists = lists.groupBy("query_id", parent).agg(merged.alias("best"))
-        shards = math.ceil(shards / fan_in)
-    return lists.select("query_id", F.posexplode(F.sort_array("best"))).select(
+        last_shard //= fan_in
+
+    score = -F.col("col.loss")
+    complaint = F.format_string("the score of %d for query %d overflows", "col.vec_id", "query_id")
+    return lists.select("query_id", F.posexplode("best")).select(
         "query_id",
         (F.col("pos") + 1).alias("rank"),
         "col.vec_id",
-        (-F.col("col.loss")).alias("score"),
+        F.when(F.abs(score) < _OVERFLOW, score).otherwise(F.raise_error(complaint)).alias("score"),
     )
 
 
 def _usable(table: DataFrame) -> DataFrame:
     rows = table.select(F.col("vec_id").cast("long"), "vector")
-    vectors = evaluate_once(rows, "vector", F.col("vector").cast("array<long>"))
+    vectors = evaluate_once(rows, "vector", F.col("vector"))
     return vectors.dropna().where(F.forall("vector", lambda x: x.isNotNull()))
 
 
@@ -109,7 +124,17 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """List each query's best candidates of one shard."""
     if not block.num_rows or not shard.num_rows:
         return pa.table({})
-    shard = shard.sort_by("vec_id")
+    pairs = product(_by_size(block), _by_size(shard.sort_by("vec_id")))
+    return pa.concat_tables(_search_alike(*pair, k) for pair in pairs)
+
+
+def _by_size(rows: pa.Table) -> list[pa.Table]:
+    """Part vectors by the arithmetic that they need, so that a few large ones slow no others."""
+    kinds = np.digitize(_norms(_stacked(rows["vector"])), [2**26, 2**31])
+    return [rows.filter(kinds == kind) for kind in np.unique(kinds)]
+
+
+def _search_alike(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
     left, right = _matrices(block["vector"], shard["vector"])
 
@@ -131,6 +156,8 @@ def _highest(
 
     Only the scores that reach a row's ``k``-th highest are sorted, stably, so ties go to the left.
     """
+    if scores.dtype == object:
+        scores = scores.clip(-_OVERFLOW, _OVERFLOW).astype(np.int64)
     never, k = np.iinfo(np.int64).min, min(k, len(ids))
     scores[query_ids[:, None] == ids] = never
     lowest = np.partition(scores, -k, axis=1)[:, -k, None]
@@ -142,13 +169,23 @@ def _highest(
 
 
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
-    """Stack vectors, as floats where their products stay exact, since those multiply far faster."""
-    lengths = [pc.list_value_length(side).to_numpy() for side in sides]
-    width = max(int(own.max()) for own in lengths)
-    matrices = []
-    for side, own in zip(sides, lengths):
-        matrix = np.zeros((len(own), width), np.int64)
-        matrix[np.arange(width) < own[:, None]] = pc.list_flatten(side).to_numpy()
-        matrices.append(matrix)
-    largest = width * math.prod(int(np.abs(matrix).max(initial=0)) for matrix in matrices)
-    return [matrix.astype(np.float64) for matrix in matrices] if largest < 2**53 else matrices
+    """Stack vectors in the fastest type in which their products stay exact."""
+    matrices = list(map(_stacked, sides))
+    largest = math.prod(max(float(_norms(matrix).max()), 1.0) for matrix in matrices)
+    width = min(matrix.shape[1] for matrix in matrices)
+    if largest >= 2**62:
+        return [np.frompyfunc(int, 1, 1)(matrix[:, :width]) for matrix in matrices]
+    kind = np.float64 if largest < 2**52 else np.int64
+    return [matrix[:, :width].astype(kind) for matrix in matrices]
+
+
+def _stacked(vectors: pa.ChunkedArray) -> np.ndarray:
+    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
+
+
+def _norms(matrix: np.ndarray) -> np.ndarray:
+    """Return each row's length, with components cut at 2**63 so that their squares stay finite."""
+    return np.linalg.norm(matrix.astype(np.float64).clip(-(2.0**63), 2.0**63), axis=1)

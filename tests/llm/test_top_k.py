@@ -34,10 +34,19 @@ def test_many_tiles_and_merge_levels_with_ties_and_odd_vectors(spark):
 
 def test_scores_beyond_a_double_stay_exact_and_few_candidates_are_all_returned(spark):
     vectors = {1: [2.0**28 + 0.25, 0.25], 2: [2.0**28 + 0.75, 0.5], 3: [2.0**28 + 0.75, 0.75]}
-    table = quantized(spark, [*vectors.items(), (4, [1e30])])
+    table = quantized(spark, list(vectors.items()))
     assert rows_of(exact_top_k(table, table, 5)) == best_matches(vectors, vectors, 5, 4)
 
 
+def test_vectors_of_any_size_take_part_and_only_a_listed_overflow_is_an_error(spark):
+    vectors = {1: [1.0, 1.0], 2: [0.5], 3: [2e15], 4: [1e30, -1e30], 5: [-1e30], 6: [-0.1]}
+    table = quantized(spark, list(vectors.items()))
+    asked = table.where("vec_id = 1")
+    assert rows_of(exact_top_k(asked, table, 4)) == best_matches(vectors, [1], 4, 4)
+    with pytest.raises(Exception, match="the score of 5 for query 1 overflows"):
+        exact_top_k(asked, table, 5).collect()
+
+
 def test_a_repeated_row_is_one_query_and_two_candidates(spark):
     table = quantized(spark, [(1, [1.0]), (1, [1.0]), (2, [2.0])])
     assert rows_of(exact_top_k(table, table, 5)) == [(1, 1, 2, 32), (2, 1, 1, 32), (2, 2, 1, 32)]
