@@ -97,10 +97,15 @@ class ChatCodec:
         """Undo :meth:`escape`."""
         return self._escaped.sub(lambda found: found[0][0], text)
 
-    def write(self, turns: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, str]:
-        """Return the ids, the loss mask and the rendered string of roles and their texts."""
+    def write(
+        self, turns: Iterable[tuple[str, str]], continues: bool = False
+    ) -> tuple[np.ndarray, np.ndarray, str]:
+        """Return the ids, the loss mask and the rendered string of roles and their texts.
+
+        With ``continues``, they follow earlier turns of their conversation, and do not begin it.
+        """
         template = self._template
-        segments, learned = [template.begin], []
+        segments, learned = [] if continues else [template.begin], []
         for role, text in turns:
             if role in template.roles:
                 opening, closing = template.roles[role]
@@ -146,7 +151,8 @@ def format_conversations(
     ``rank_file`` is a byte-level BPE vocabulary. Returns ``conv_id``, ``part``, ``input_ids``,
     ``loss_mask``, the rendered ``text`` and ``is_split``. A conversation is one row unless it
     exceeds ``part_bytes``. It is then cut between turns into parts of about that size, which are
-    numbered in rising order and assembled in different tasks. A long text stays whole.
+    numbered in rising order and assembled in different tasks. The parts are no examples of their
+    own: joined, they are exactly the ids, mask and text of the whole. A long text stays whole.
 
     Turns are ordered by ``turn`` with nulls last, and ties by role and text. Repeated rows are
     repeated turns. A null role or text is empty, and a row without ``conv_id`` is left out. Other
@@ -161,9 +167,10 @@ def format_conversations(
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         chat = None
         ordered = chain.from_iterable(block.to_pylist() for block in text_blocks(batches))
-        for key, own in groupby(ordered, key=lambda row: (row["conv_id"], row["part"])):
+        for (conv_id, part), own in groupby(ordered, lambda row: (row["conv_id"], row["part"])):
             chat = chat or ChatCodec(template, codec())
-            yield *key, *chat.write((row["role"], row["text"]) for row in own)
+            said = ((row["role"], row["text"]) for row in own)
+            yield conv_id, part, *chat.write(said, continues=part > 0)
 
     def assemble(parts: DataFrame, is_split: bool) -> DataFrame:
         ordered = (

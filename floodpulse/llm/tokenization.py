@@ -7,12 +7,13 @@ import os
 import re
 import string
 from collections.abc import Callable
-from itertools import pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -29,7 +30,7 @@ _Encoded = tuple[np.ndarray, np.ndarray]
 
 # The split pattern that byte-level BPE rank files are made for.
 _RANK_FILE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A far longer run of one kind of character would overflow that pattern's matcher.
+# A far longer run of one kind of character would overflow tiktoken's own matcher.
 _LONGEST_RUN = 4096
 _LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
 
@@ -107,23 +108,26 @@ class ByteCodec:
 
     def __init__(self, rank_file: bytes) -> None:
         lines = map(bytes.split, rank_file.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.size = max(ranks.values()) + 1
-        self._encoding = tiktoken.Encoding(
-            "ranks", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.size = max(self._ranks.values()) + 1
+        self._encoding = self._splitting_at(_RANK_FILE_PATTERN)
 
     def encode(self, text: str) -> list[int]:
         """Return the ids of a text, all below ``size``."""
-        if len(text) <= _LONGEST_RUN:
+        if len(text) <= _LONGEST_RUN or not _LONG_RUN.search(text):
             return self._encoding.encode_ordinary(text)
-        cuts = [
-            cut
-            for run in _LONG_RUN.finditer(text)
-            for cut in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)
-        ]
-        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
-        return [token for part in parts for token in self._encoding.encode_ordinary(part)]
+        # The same pattern cuts the text here, so the ids are the same.
+        pieces = regex.findall(_RANK_FILE_PATTERN, text)
+        return [token for piece in pieces for token in self._unsplit.encode_ordinary(piece)]
+
+    @cached_property
+    def _unsplit(self) -> tiktoken.Encoding:
+        return self._splitting_at(r"(?s).+")
+
+    def _splitting_at(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def decode(self, ids: np.ndarray) -> str:
         """Return the text of some ids."""

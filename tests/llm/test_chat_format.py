@@ -1,5 +1,7 @@
 """The conversations written out in this file are made up for the tests."""
 
+from functools import reduce
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +13,7 @@ from floodpulse.llm import chat_format, queries
 from floodpulse.llm.chat_format import ChatCodec, Template
 from floodpulse.llm.tokenization import ByteCodec, tokenizer_path
 from tests.llm.brute_force import conversation_digests
-from tests.llm.corpus import odd_texts, sample_rows, with_clashing_columns
+from tests.llm.corpus import odd_texts, prose, sample_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
 TURN_COLUMNS = "conv_id long, turn long, role string, text string"
@@ -66,6 +68,19 @@ def test_endless_runs_of_one_character_survive(codec):
     assert codec.decode(np.array(codec.encode(text))) == text
 
 
+def test_long_runs_get_the_ids_of_the_tokenizer(codec):
+    for seed in range(10):
+        letters = prose(2000, seed).replace(" ", "").replace(".", "")
+        text = f"It's {letters}{' ' * 5001}12\n\n{'=' * 4999} é"
+        assert codec.encode(text) == codec._encoding.encode_ordinary(text)
+
+
+def test_a_conversation_of_control_strings_is_read_back(spark):
+    turns = [(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(["user", "assistant"])]
+    audit = queries.chat_audit(frame(spark, TURN_COLUMNS, turns))
+    assert digests_of(audit) == conversation_digests(turns)
+
+
 def test_odd_rows_and_a_conversation_that_is_split(spark, set_option, vocabulary):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
     turns = [(1, n, "assistant", text) for n, text in enumerate(odd_texts())]
@@ -81,6 +96,11 @@ def test_odd_rows_and_a_conversation_that_is_split(spark, set_option, vocabulary
     assert [sum(part[0] == conv_id for part in parts) for conv_id in (2, 3, 4)] == [1, 12, 3]
     assert max(length for _, length in parts) < 1000
 
+    pieces = rows_of(formatted)
+    for whole in chat_format.format_conversations(table, vocabulary, part_bytes=1 << 30).collect():
+        own = [piece[2:5] for piece in pieces if piece[0] == whole.conv_id]
+        assert tuple(reduce(add, column) for column in zip(*own)) == whole[2:5]
+
 
 def test_an_empty_table_stays_empty(spark):
     assert queries.chat_audit(frame(spark, TURN_COLUMNS, [])).isEmpty()
