@@ -35,19 +35,20 @@ _SYMBOLS = _PADDING + 1
 _ECHO_REACH = 24
 # Chunks convolved at a time: their activations fit in a processor's cache.
 _CHUNKS_AT_ONCE = 24
+# Chunks cut out of the texts at a time.
+_CHUNKS_PER_GROUP = 4096
 
 
 @dataclass(frozen=True)
 class Training:
     """How the network is fitted.
 
-    ``max_examples`` and ``max_bytes`` bound the labelled sample, which is held in one process. Of a
-    text longer than ``stretch_bytes``, each step sees another random stretch of that length.
+    ``max_examples`` and ``max_bytes`` bound the labelled sample, which is held in one process. Each
+    of its texts is learned from whole.
     """
 
     max_examples: int = 4096
     max_bytes: int = 32 << 20
-    stretch_bytes: int = 32 << 10
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.05
@@ -57,13 +58,12 @@ class Training:
 
 @dataclass(frozen=True)
 class _Chunks:
-    """The chunks of some texts: their two channels, their ``text`` and their ``share`` of it."""
+    """Where the chunks of some texts lie in their bytes. Text ``i`` has ``counts[i]`` of them."""
 
-    symbols: np.ndarray
-    echoes: np.ndarray
-    text: np.ndarray
-    share: np.ndarray
-    bounds: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Chunks:
@@ -76,14 +76,24 @@ class _Chunks:
         # The last chunk moves back to end with its text, so only short texts are padded.
         last_start = np.maximum(windows - _WINDOWS_PER_CHUNK, 0)[text]
         starts = np.minimum((np.arange(len(text)) - bounds[text]) * _WINDOWS_PER_CHUNK, last_start)
+        return cls(data, byte_bounds[text] + starts, lengths[text], counts)
+
+    def groups(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Cut out a few chunks at a time: their numbers, their symbols and their echoes."""
         width = _WINDOWS_PER_CHUNK + _FILTER_BYTES - 1
-        stretches = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, width)), width)
-        symbols = stretches[byte_bounds[text] + starts].astype(np.uint16)
-        symbols[np.arange(width) >= lengths[text, None]] = _PADDING
-        return cls(symbols, _echoes(symbols), text, 1 / counts[text], bounds)
+        for first in range(0, len(self.starts), _CHUNKS_PER_GROUP):
+            own = slice(first, first + _CHUNKS_PER_GROUP)
+            starts = self.starts[own]
+            covered = np.pad(self.data[starts[0] : starts[-1] + width], (0, width))
+            stretches = np.lib.stride_tricks.sliding_window_view(covered, width)
+            symbols = stretches[starts - starts[0]].astype(np.uint16)
+            symbols[np.arange(width) >= self.lengths[own, None]] = _PADDING
+            yield own, symbols, _echoes(symbols)
 
     def average(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values * self.share[:, None], self.bounds[:-1])
+        """Average the rows of each text's chunks."""
+        by_text = np.split(values, np.cumsum(self.counts)[:-1])
+        return np.array([own.sum(axis=0, dtype=float) for own in by_text]) / self.counts[:, None]
 
 
 def _echoes(symbols: np.ndarray) -> np.ndarray:
@@ -111,31 +121,43 @@ class ByteNetwork:
     def score(self, texts: pa.Array) -> np.ndarray:
         """Return the probability of label 1 for each text."""
         chunks = _Chunks.of(texts)
-        pooled = np.concatenate([part.max(axis=0) for part in self._convolve(chunks)])
-        return self._probability(chunks.average(np.maximum(pooled, 0)))
-
-    def gradients(self, texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Return the gradients of the mean log loss for the four arrays, in their order."""
+        pooled = np.empty((len(chunks.starts), _FILTERS), self.filters.dtype)
+        for own, *channels in chunks.groups():
+            pooled[own] = np.vstack([part.max(0, initial=0) for part in self._convolve(*channels)])
+        return self._probability(chunks.average(pooled))
+
+    def gradients(
+        self, texts: pa.Array, labels: np.ndarray, copies: np.ndarray | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """Return the gradients of the mean log loss for the four arrays, in their order.
+
+        ``copies`` says how often each text counts in that mean.
+        """
         chunks = _Chunks.of(texts)
-        found = [(part.max(axis=0), part.argmax(axis=0)) for part in self._convolve(chunks)]
-        pooled, places = (np.concatenate(parts) for parts in zip(*found))
-        features = chunks.average(np.maximum(pooled, 0))
-        errors = (self._probability(features) - labels) / len(labels)
-
-        by_pool = np.outer(errors[chunks.text] * chunks.share, self.weights) * (pooled > 0)
+        groups = list(chunks.groups())
+        parts = (part for _, *channels in groups for part in self._convolve(*channels))
+        found = [(part.max(0, initial=0), part.argmax(0).astype(np.uint8)) for part in parts]
+        pooled, places = map(np.concatenate, zip(*found))
+        features = chunks.average(pooled)
+        shares = 1 / len(labels) if copies is None else copies / copies.sum()
+        errors = (self._probability(features) - labels) * shares
+
+        by_chunk = np.repeat(errors / chunks.counts, chunks.counts)
         by_filter, by_echo = np.zeros(self.filters.shape), np.zeros(self.echo_filters.shape)
-        for place in range(_FILTER_BYTES):
-            winners = np.take_along_axis(chunks.symbols, places + place, axis=1)
-            np.add.at(by_filter[place], (winners, np.arange(_FILTERS)), by_pool)
-            echoed = np.take_along_axis(chunks.echoes, places + place, axis=1)
-            by_echo[place] = (by_pool * echoed).sum(axis=0)
+        for own, symbols, echoes in groups:
+            by_pool = np.outer(by_chunk[own], self.weights) * (pooled[own] > 0)
+            for place in range(_FILTER_BYTES):
+                winners = np.take_along_axis(symbols, places[own] + place, axis=1)
+                np.add.at(by_filter[place], (winners, np.arange(_FILTERS)), by_pool)
+                echoed = np.take_along_axis(echoes, places[own] + place, axis=1)
+                by_echo[place] += (by_pool * echoed).sum(axis=0)
         return by_filter, by_echo, errors @ features, errors.sum(keepdims=True)
 
-    def _convolve(self, chunks: _Chunks) -> Iterator[np.ndarray]:
+    def _convolve(self, symbols: np.ndarray, echoes: np.ndarray) -> Iterator[np.ndarray]:
         """Yield activations by window, chunk and filter, for a few chunks at a time."""
         # One table for both channels needs one lookup per place.
         tables = np.concatenate([self.filters, self.filters + self.echo_filters[:, None]], axis=1)
-        inputs = chunks.symbols + chunks.echoes * np.uint16(_SYMBOLS)
+        inputs = symbols + echoes * np.uint16(_SYMBOLS)
         for start in range(0, len(inputs), _CHUNKS_AT_ONCE):
             rows = inputs[start : start + _CHUNKS_AT_ONCE].T.astype(np.intp, order="C")
             activations = tables[0].take(rows[:_WINDOWS_PER_CHUNK], axis=0)
@@ -189,12 +211,6 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     if not len(labels):
         return network
 
-    encoded = texts.cast(pa.large_binary()).to_pylist()
-
-    def stretch(example: int) -> bytes:
-        start = random.integers(max(len(encoded[example]) - training.stretch_bytes, 0) + 1)
-        return encoded[example][start : start + training.stretch_bytes]
-
     _, kind, sizes = np.unique(labels.round(), return_inverse=True, return_counts=True)
     chances = 1 / (len(sizes) * sizes[kind])
     parameters = network.filters, network.echo_filters, network.weights, network.bias
@@ -202,7 +218,8 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training = Training())
     squares = [np.zeros(values.shape) for values in parameters]
     for step in range(1, training.steps + 1):
         batch = random.choice(len(labels), min(training.batch_size, len(labels)), p=chances)
-        gradients = network.gradients(pa.array(map(stretch, batch), pa.binary()), labels[batch])
+        drawn, copies = np.unique(batch, return_counts=True)
+        gradients = network.gradients(texts.take(drawn), labels[drawn], copies)
         rate = training.learning_rate * (1 - (step - 1) / training.steps)
         network.filters[:] *= 1 - rate * training.weight_decay
         for values, gradient, mean, square in zip(parameters, gradients, means, squares):

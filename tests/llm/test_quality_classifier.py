@@ -59,6 +59,41 @@ def test_gradients_equal_finite_differences(network):
         assert (loss() - before) / 1e-7 == pytest.approx(gradient[steepest], rel=1e-3)
 
 
+def test_scores_equal_a_plain_forward_pass(network, monkeypatch):
+    def pooled(chunk: bytes) -> np.ndarray:
+        symbols = [*chunk, *[256] * 132][:132]
+        echoes = [
+            3 < at < len(chunk) and chunk[at - 3 : at + 1] in chunk[:at][-27:] for at in range(132)
+        ]
+        windows = (
+            sum(
+                network.filters[i, symbols[at + i]] + network.echo_filters[i] * echoes[at + i]
+                for i in range(5)
+            )
+            for at in range(128)
+        )
+        return np.maximum.reduce([np.zeros(32), *windows])
+
+    def score(data: bytes) -> float:
+        starts = [*range(0, len(data) - 132, 128), max(len(data) - 132, 0)]
+        features = np.mean([pooled(data[start : start + 132]) for start in starts], axis=0)
+        return 1 / (1 + np.exp(-features @ network.weights - network.bias[0]))
+
+    monkeypatch.setattr(quality_classifier, "_CHUNKS_PER_GROUP", 3)
+    texts = ["", "é", "ab " * 44, prose(30) + shouted(prose(25)), prose(150), "x" * 133]
+    expected = [score(text.encode()) for text in texts]
+    assert network.score(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
+def test_training_reads_a_long_text_from_end_to_end():
+    text = pa.array(["\x01" * 200 + "a" * 300_000 + "\x02" * 200])
+    first, second = (
+        quality_classifier.train(text, np.ones(1), Training(steps=steps, weight_decay=0))
+        for steps in (1, 2)
+    )
+    assert np.flatnonzero((first.filters != second.filters).any(axis=(0, 2))).tolist() == [1, 2, 97]
+
+
 def test_the_end_of_a_long_text_counts_and_its_neighbours_do_not(network):
     clean = prose(5000)
     texts = [clean, f"{clean} {shouted(prose(20))}", f"{clean} {shouted(prose(20_000))}"]
