@@ -1,14 +1,20 @@
 """Cut a web page into blocks of text, noting the tags around and within each.
 
 The scan is linear and forgiving: unclosed and stray tags are common on real pages.
+
+Only what a browser would not show is left out here. Elements and names that suggest page furniture
+become a *hint* on the text inside them, for the scoring to weigh.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import accumulate, compress, groupby
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -50,9 +56,9 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements, and words in a class, id or role, that mark what surrounds an article.
+# Elements, and words in a class, id or role, that suggest what surrounds an article.
 _FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form label menu nav object select svg template".split()
+    "aside button dialog footer form header label menu nav object select svg".split()
 )
 _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
@@ -64,29 +70,48 @@ _FURNITURE_WORDS = frozenset(
 )
 # Words that mark an element as the page's content, and those that only describe its layout.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-_LAYOUT_WORDS = frozenset("category closed has layout no open tag with without".split())
-# Furniture that pages wrap around their article, or forget to close before it.
-_WRAPPERS = frozenset(["form", "header", "nav"])
+_LAYOUT_WORDS = frozenset("category has layout no tag with without".split())
+# Words that add nothing to a name. An id with any further word is often just a section's title.
+_FILLER_WORDS = frozenset(
+    """area bar block bottom box container left links list panel posts right section site slot top
+    wrap wrapper""".split()
+)
 
 # In the search for the densest element, a page's main heading weighs as much as this many words.
 _HEADLINE_WORDS = 20
 
+# A hinted element wraps the article if its claim is this many times that of the text around it.
+# The claim grows slowly with its words, and by these factors with a headline and as marked content.
+_WRAPPER_LEAD, _HEADLINE_FACTOR, _CONTENT_FACTOR = 3, 3, 2
+_LEAST_UNMARKED_WORDS = 50
+
 UNMARKED, MAIN, ARTICLE = range(3)
 
+# The hints that do not name an element or a word: a doubtful id, and a heading within a header.
+DOUBTFUL, HEADLINE = "?", "headline"
+HINTS = (DOUBTFUL, HEADLINE, *_FURNITURE_WORDS, *(f"<{name}>" for name in _FURNITURE_TAGS))
+
+
+class Piece(NamedTuple):
+    """A stretch of a block's text under one ``hint``, which is empty where there is none."""
+
+    text: str
+    hint: str
+    words: int
+    link_words: int
+
 
 class Block(NamedTuple):
     """A block's text, and the ``(level, kind)`` of each tag since the block before it.
 
-    ``level`` tells how firmly the markup calls the place content. An element of page furniture,
-    such as a menu or an advert, is one tag of the kind ``furniture`` and has no blocks.
-    ``in_densest`` marks the blocks within the element whose own blocks hold the most words.
+    ``level`` tells how firmly the markup calls the place content. The tags of a hinted element
+    count as one, of the kind ``furniture``. ``in_densest`` marks the blocks within the element
+    whose own blocks hold the most words.
     """
 
-    text: str
+    pieces: list[Piece]
     kind: str
     level: int
-    words: int
-    link_words: int
     inline_tags: int
     tags_before: list[tuple[int, str]]
     in_densest: bool = False
@@ -97,10 +122,32 @@ class _Element(NamedTuple):
     block: str = ""
     kind: str = "loose"
     level: int = UNMARKED
-    furniture: str = ""
+    region: int = 0
+    is_hidden: bool = False
     in_link: bool = False
     blocks_before: int = 0
-    free_words_before: int = 0
+
+
+@dataclass
+class _Region:
+    """The page, or a hinted element, with what it holds outside the hinted elements within it."""
+
+    hint: str = ""
+    parent: int = 0
+    outer_level: int = UNMARKED
+    is_named: bool = False
+    level: int = UNMARKED
+    words: int = 0
+    has_headline: bool = False
+
+    def claim(self, page_has_marks: bool) -> float:
+        """Rate how much this looks like the place of the article."""
+        is_long = not page_has_marks and self.words >= _LEAST_UNMARKED_WORDS
+        holds_content = self.level > self.outer_level
+        if self.hint and not (holds_content or (self.is_named and (self.has_headline or is_long))):
+            return 0
+        factor = _HEADLINE_FACTOR**self.has_headline * _CONTENT_FACTOR ** (self.level > UNMARKED)
+        return math.sqrt(self.words) * factor
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -135,24 +182,22 @@ class _Reader:
     """Follows the open elements of a page and gathers its blocks."""
 
     def __init__(self) -> None:
-        self._blocks: list[Block] = []
         self._open = [_Element()]
         self._open_names: Counter[str] = Counter()
-        self._tags: list[tuple[int, str]] = []
-        self._texts: list[str] = []
-        self._link_words = self._inline_tags = 0
-        # Words count for the innermost element with several blocks, and are free until it ends.
-        self._free_words = self._most_words = 0
-        self._densest = range(0)
+        self._regions = [_Region()]
+        # Each block's element, texts and tags, and the blocks of each element as it is closed.
+        self._blocks: list[tuple[_Element, list, list]] = []
+        self._spans: list[range] = []
+        self._texts: list[tuple[int, str, bool]] = []
+        self._tags: list[tuple[_Element, _Element]] = []
 
     def add_text(self, text: str) -> None:
-        if self._open[-1].furniture:
+        where = self._open[-1]
+        if where.is_hidden:
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-        self._texts.append(text)
-        if self._open[-1].in_link:
-            self._link_words += len(text.split())
+        self._texts.append((where.region, text, where.in_link))
 
     def open(self, name: str, attributes: str) -> None:
         if name == "br":
@@ -161,8 +206,8 @@ class _Reader:
             self._end_block()
             while (block := self._open[-1].block) == "p" or block in _IMPLIED_ENDS.get(name, ()):
                 self.close(block)
-        element = _enter(self._open[-1], name, attributes, len(self._blocks), self._free_words)
-        self._count(element)
+        element = self._enter(name, attributes)
+        self._tags.append((self._open[-1], element))
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self._open.append(element)
             self._open_names[name] += 1
@@ -170,7 +215,7 @@ class _Reader:
     def close(self, name: str) -> None:
         if name in _BLOCK_KINDS:
             self._end_block()
-        ends_blocks = name in _BLOCK_KINDS or name in _FURNITURE_TAGS
+        ends_blocks = name in _BLOCK_KINDS or name in _FURNITURE_TAGS or name == "template"
         while self._open_names[name]:
             innermost = self._open[-1]
             if innermost.name in _BLOCK_KINDS and not ends_blocks:
@@ -179,87 +224,148 @@ class _Reader:
                 return
             self._leave()
             if innermost.name == name:
-                if not innermost.furniture:
-                    self._count(innermost)
+                self._tags.append((self._open[-1]._replace(region=innermost.region), innermost))
                 return
 
     def finish(self) -> list[Block]:
         self._end_block()
         while self._open:
             self._leave()
-        for place in self._densest:
-            self._blocks[place] = self._blocks[place]._replace(in_densest=True)
-        return self._blocks
+        hints = _hints(self._regions, not self._open_names.keys().isdisjoint(("article", "main")))
+        blocks = [_resolved(*block, hints) for block in self._blocks]
+        headlines = [where.block == "h1" for where, *_ in self._blocks]
+        for place in _densest(blocks, headlines, self._spans):
+            blocks[place] = blocks[place]._replace(in_densest=True)
+        return blocks
 
     def _end_block(self) -> None:
-        if words := "".join(self._texts).split():
-            where, links = self._open[-1], min(self._link_words, len(words))
-            counts = len(words) - links, links, self._inline_tags, self._tags
-            self._blocks.append(Block(" ".join(words), where.kind, where.level, *counts))
-            self._free_words += len(words) - links + _HEADLINE_WORDS * (where.block == "h1")
+        if any(text.strip() for _, text, _ in self._texts):
+            where = self._open[-1]
+            for number, text, in_link in self._texts:
+                region = self._regions[number]
+                region.words += 0 if in_link else len(text.split())
+                region.level = max(region.level, where.level)
+                region.has_headline |= where.block == "h1"
+            self._blocks.append((where, self._texts, self._tags))
             self._tags = []
-        self._texts, self._link_words, self._inline_tags = [], 0, 0
+        while self._tags and self._tags[-1][1].name not in _BLOCK_KINDS:
+            self._tags.pop()
+        self._texts = []
+
+    def _enter(self, name: str, attributes: str) -> _Element:
+        """Work out what an element's name and attributes say about the text inside it."""
+        parent, word, is_hidden = self._open[-1], "", False
+        level = {"article": ARTICLE, "main": MAIN}.get(name, UNMARKED)
+        # Within content, a heading's id only repeats its words, and classes in code only colour it.
+        is_headline = parent.level and _BLOCK_KINDS.get(name) == "heading"
+        if attributes and not (is_headline or name in ("html", "body") or parent.block == "pre"):
+            level, word, is_hidden = _read_attributes(attributes, level)
+
+        region = parent.region
+        if hint := f"<{name}>" if name in _FURNITURE_TAGS else word:
+            is_named = name == "form" or name not in _FURNITURE_TAGS
+            self._regions.append(_Region(hint, region, parent.level, is_named))
+            region = len(self._regions) - 1
+        return _Element(
+            name,
+            name if name in _BLOCK_KINDS else parent.block,
+            _BLOCK_KINDS.get(name, parent.kind),
+            max(level, parent.level),
+            region,
+            parent.is_hidden or is_hidden or name == "template",
+            parent.in_link or name == "a",
+            len(self._blocks),
+        )
 
     def _leave(self) -> None:
         element = self._open.pop()
         self._open_names[element.name] -= 1
-        own_blocks = range(element.blocks_before, len(self._blocks))
-        if len(own_blocks) > 1 or not self._open:
-            own_words = self._free_words - element.free_words_before
-            self._free_words = element.free_words_before
-            if own_words > self._most_words:
-                self._most_words, self._densest = own_words, own_blocks
-
-    def _count(self, element: _Element) -> None:
-        parent = self._open[-1]
-        if parent.furniture:
-            return
-        if element.name not in _BLOCK_KINDS:
-            self._inline_tags += 1
+        if len(self._blocks) > element.blocks_before + 1 or not self._open:
+            self._spans.append(range(element.blocks_before, len(self._blocks)))
+
+
+def _hints(regions: list[_Region], page_has_marks: bool) -> list[str]:
+    """Give each region its hint, or that of one around it. Those around the article get none."""
+    # Inner regions come later, so going backwards hands each one's best claim to its parent.
+    best = [(0.0, 0)] * len(regions)
+    for number, region in reversed(list(enumerate(regions))):
+        claim = region.claim(page_has_marks)
+        if best[number][0] <= _WRAPPER_LEAD * claim:
+            best[number] = claim, number
+        if best[number][0] >= best[region.parent][0]:
+            best[region.parent] = best[number]
+
+    hints, wrapper = [region.hint for region in regions], best[0][1]
+    while wrapper:
+        hints[wrapper], wrapper = "", regions[wrapper].parent
+    for number, region in enumerate(regions):
+        if hints[region.parent] not in ("", DOUBTFUL, "<header>"):
+            hints[number] = hints[region.parent]
+    return hints
+
+
+def _resolved(where: _Element, texts: list, tags: list, hints: list[str]) -> Block:
+    pieces = []
+    for hint, own in groupby(texts, lambda text: hints[text[0]]):
+        _, parts, in_links = zip(*own)
+        text = "".join(parts)
+        words = len(text.split())
+        links = min(words, sum(len(part.split()) for part in compress(parts, in_links)))
+        is_headline = hint == "<header>" and where.kind == "heading"
+        pieces.append(Piece(text, HEADLINE if is_headline else hint, words - links, links))
+
+    before, inline = [], 0
+    for outer, element in tags:
+        if hints[outer.region] or element.is_hidden:
+            continue
+        if kind := _BLOCK_KINDS.get(element.name):
+            before.append((outer.level, "furniture" if hints[element.region] else kind))
         else:
-            kind = "furniture" if element.furniture else _BLOCK_KINDS[element.name]
-            self._tags.append((parent.level, kind))
-
-
-def _enter(parent: _Element, name: str, attributes: str, *counts_before: int) -> _Element:
-    """Work out what an element's name and attributes say about the text inside it."""
-    level = {"article": ARTICLE, "main": MAIN}.get(name, UNMARKED)
-    marked = name if name in _FURNITURE_TAGS or name == "header" else ""
-    # Within content, a heading's id only repeats its words, and classes in code only colour it.
-    is_headline = parent.level and _BLOCK_KINDS.get(name) == "heading"
-    if attributes and not (is_headline or name in ("html", "body") or parent.block == "pre"):
-        level, marked = _read_hints(attributes, level, marked)
-
-    inherited = parent.furniture
-    is_wrapped = level == ARTICLE and inherited in _WRAPPERS
-    if name == "main" or is_wrapped or (is_headline and inherited == "header"):
-        inherited = ""
-    return _Element(
-        name,
-        name if name in _BLOCK_KINDS else parent.block,
-        _BLOCK_KINDS.get(name, parent.kind),
-        max(level, parent.level),
-        marked if marked and inherited in ("", *_WRAPPERS) else inherited,
-        parent.in_link or name == "a",
-        *counts_before,
-    )
-
-
-def _read_hints(attributes: str, level: int, marked: str) -> tuple[int, str]:
+            inline += 1
+    return Block(pieces, where.kind, where.level, inline, before)
+
+
+def _densest(blocks: list[Block], headlines: list[bool], spans: list[range]) -> range:
+    """Find the element with the most unhinted words outside its elements of several blocks."""
+    plain = [[piece.words for piece in block.pieces if not piece.hint] for block in blocks]
+    counts = [0, *accumulate(map(bool, plain))]
+    bonuses = (_HEADLINE_WORDS * bool(own and leads) for own, leads in zip(plain, headlines))
+    words = [0, *accumulate(map(sum, plain, bonuses))]
+    most, densest, closed = 0, range(0), []
+    for span in spans:
+        if counts[span.stop] - counts[span.start] > 1 or span is spans[-1]:
+            own = words[span.stop] - words[span.start]
+            while closed and closed[-1].start >= span.start:
+                inner = closed.pop()
+                own -= words[inner.stop] - words[inner.start]
+            closed.append(span)
+            if own > most:
+                most, densest = own, span
+    return densest
+
+
+def _read_attributes(attributes: str, level: int) -> tuple[int, str, bool]:
+    """Return an element's level, the hint in its names, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     style = "".join(values.get("style", "").lower().split())
     if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style:
-        return level, "hidden"
+        return level, "", True
     if values.get("itemprop") == "articleBody":
         level = ARTICLE
 
-    hints: set[str] = set()
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        words = {word.lower() for word in _NAME_PART.findall(name)}
-        if not words & _LAYOUT_WORDS:
-            hints |= words
-    if hints & _FURNITURE_WORDS and level != MAIN:
-        return level, "named"
-    if "header" in hints:
-        return level, "header"
-    return max(level, MAIN if hints & _CONTENT_WORDS else UNMARKED), marked
+    named = _name_words(f"{values.get('class', '')} {values.get('role', '')}")
+    in_id = _name_words(values.get("id", ""))
+    if not in_id - _FURNITURE_WORDS - _FILLER_WORDS - _CONTENT_WORDS:
+        named |= in_id
+    if named & _FURNITURE_WORDS:
+        return level, min(named & _FURNITURE_WORDS), False
+    if "header" in named | in_id:
+        return level, "<header>", False
+    if in_id & _FURNITURE_WORDS:
+        return level, DOUBTFUL, False
+    return max(level, MAIN if (named | in_id) & _CONTENT_WORDS else UNMARKED), "", False
+
+
+def _name_words(names: str) -> set[str]:
+    found = ({word.lower() for word in _NAME_PART.findall(name)} for name in names.split())
+    return set().union(*(words for words in found if not words & _LAYOUT_WORDS))

@@ -4,6 +4,9 @@ Every word and tag gets a score, and one linear scan finds the stretch with the
 (Pasternack and Roth, "Extracting Article Text from the Web with Maximum Subsequence Segmentation",
 2009). A token's score follows from how often tokens like it are content on labelled pages: a word
 scores up to 1, and a tag always costs, the more the rarer it is inside content.
+
+Text whose markup hints at page furniture has weights of its own, for each hint. The scan may step
+over such text where it scores below nothing, so an advert within an article does not cut it in two.
 """
 
 from __future__ import annotations
@@ -16,13 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodpulse.llm.frames import bounded_sample, whole_text
-from floodpulse.llm.html_blocks import ARTICLE, MAIN, UNMARKED, Block, page_blocks
+from floodpulse.llm.html_blocks import (
+    ARTICLE,
+    DOUBTFUL,
+    HEADLINE,
+    HINTS,
+    MAIN,
+    UNMARKED,
+    Block,
+    Piece,
+    page_blocks,
+)
 
 # A token is described by its zone, by whether it is a word, a linked word or a tag, and by the kind
-# of its block or tag. The zone is "inside" or "outside" what the page marks as its content. On a
-# page without such marks it is the element that is "densest" in words, or "elsewhere".
+# of its block or tag, or else by its hint. The zone is "inside" or "outside" what the page marks as
+# its content. On a page without such marks it is the element that is "densest" in words, or
+# "elsewhere".
 Feature = tuple[str, str, str]
 Weights = Mapping[Feature, float]
+_Tokens = list[tuple[Feature, int]]
 
 _KINDS = ("paragraph", "heading", "item", "loose", "inline", "furniture")
 
@@ -41,6 +56,9 @@ _PRIOR_SHARES = {
     ("elsewhere", "link"): (0.4, 0.3, 0.05, 0.05),
     ("elsewhere", "tag"): (0.9, 0.9, 0.7, 0.3, 0.9, 0.3),
 }
+# The same for hinted words, but for those that are likely to be content where the article is.
+_PRIOR_HINTED_SHARE = 0.02
+_LIKELY_HINTS, _PRIOR_LIKELY_SHARE = (DOUBTFUL, HEADLINE), 0.9
 # Those shares weigh as much as this many labelled tokens.
 _PRIOR_TOKENS = 200
 # The cost, in words, of a tag that never occurs in content.
@@ -52,9 +70,9 @@ _LEAST_MARKED_SHARE = 0.1
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Replace each row's ``html`` by its main ``text``.
 
-    That is the best-scoring run of blocks, joined by an empty line, without the page furniture
-    inside it. Of runs with equal scores the first is taken. The text is empty if the html is null,
-    empty or has no run with a positive score.
+    That is the best-scoring run of blocks, joined by an empty line, without the hinted text
+    that scores below nothing. Of runs with equal scores the first is taken. The text is empty if
+    the html is null, empty or has no run with a positive score.
 
     Pages of any length are read whole, and nothing is shuffled. All rows and other columns stay as
     they are, except that an existing ``text`` column is replaced.
@@ -76,7 +94,7 @@ def fit_weights(labelled: DataFrame) -> Weights:
     """Learn the score of each kind of token from pages (``html``) and their main ``text``.
 
     Rows with a null are not used, and without any row the built-in shares decide. The tasks count,
-    and only the 56 features' totals are collected.
+    and only the totals of a few hundred features are collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,25 +123,37 @@ def fit_weights(labelled: DataFrame) -> Weights:
 
 def weights_from_counts(counts: Mapping[Feature, Sequence[int]]) -> Weights:
     """Score every feature, given how many of its tokens were content and how many there were."""
+    priors = {}
+    for (zone, token), shares in _PRIOR_SHARES.items():
+        priors |= {(zone, token, kind): share for kind, share in zip(_KINDS, shares)}
+        if token != "tag":
+            priors |= {(zone, token, hint): _PRIOR_HINTED_SHARE for hint in HINTS}
+    for zone in ("inside", "densest"):
+        likely = [(zone, "link", HEADLINE), *((zone, "word", hint) for hint in _LIKELY_HINTS)]
+        priors |= dict.fromkeys(likely, _PRIOR_LIKELY_SHARE)
+
     weights = {}
-    for (zone, token), priors in _PRIOR_SHARES.items():
-        for kind, prior in zip(_KINDS, priors):
-            content, tokens = counts.get((zone, token, kind), (0, 0))
-            share = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
-            score = _TAG_COST * (share - 1) if token == "tag" else 2 * share - 1
-            weights[zone, token, kind] = score
+    for feature, prior in priors.items():
+        content, tokens = counts.get(feature, (0, 0))
+        share = (content + prior * _PRIOR_TOKENS) / (tokens + _PRIOR_TOKENS)
+        weights[feature] = _TAG_COST * (share - 1) if feature[1] == "tag" else 2 * share - 1
     return weights
 
 
 def main_text(page: str, weights: Weights) -> str:
     """Return the main text of one page."""
-    blocks = page_blocks(page)
-    scores = [
-        sum(weights[feature] * count for feature, count in tokens)
-        for tokens in _token_runs(blocks, _content_level(blocks))
-    ]
+
+    def score(tokens: _Tokens) -> float:
+        return sum(weights[feature] * count for feature, count in tokens)
+
+    blocks, scores, texts = page_blocks(page), [], []
+    for block, (before, inline, worded) in zip(blocks, _tokens(blocks, _content_level(blocks))):
+        scored = zip(block.pieces, map(score, worded))
+        taken = [(piece, own) for piece, own in scored if own > 0 or not piece.hint]
+        scores += [score(before), score(inline) + sum(own for _, own in taken)]
+        texts.append(_spaced(piece for piece, _ in taken))
     start, end = best_run(scores)
-    return "\n\n".join(block.text for block in blocks[start // 2 : end // 2])
+    return "\n\n".join(filter(None, texts[start // 2 : end // 2]))
 
 
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
@@ -138,8 +168,10 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
     return run
 
 
-def _token_runs(blocks: Sequence[Block], content_level: int) -> Iterator[list[tuple[Feature, int]]]:
-    """Yield in turn the counted tokens before a block and those within it."""
+def _tokens(
+    blocks: Sequence[Block], content_level: int
+) -> Iterator[tuple[_Tokens, _Tokens, list[_Tokens]]]:
+    """Yield, for each block, the tags before it, the tags within it, and each piece's words."""
 
     def zone(level: int, in_densest: bool) -> str:
         if content_level == UNMARKED:
@@ -149,48 +181,71 @@ def _token_runs(blocks: Sequence[Block], content_level: int) -> Iterator[list[tu
     after_densest = False
     for block in blocks:
         between = after_densest and block.in_densest
-        yield [((zone(level, between), "tag", kind), 1) for level, kind in block.tags_before]
+        before = [((zone(level, between), "tag", kind), 1) for level, kind in block.tags_before]
         own, after_densest = zone(block.level, block.in_densest), block.in_densest
-        yield [
-            ((own, "word", block.kind), block.words),
-            ((own, "link", block.kind), block.link_words),
-            ((own, "tag", "inline"), block.inline_tags),
+        worded = [
+            [((own, "word", hint or block.kind), words), ((own, "link", hint or block.kind), links)]
+            for _, hint, words, links in block.pieces
         ]
+        yield before, [((own, "tag", "inline"), block.inline_tags)], worded
+
+
+def _spaced(pieces: Iterable[Piece]) -> str:
+    return " ".join("".join(piece.text for piece in pieces).split())
+
+
+def _likely_pieces(block: Block) -> list[Piece]:
+    return [piece for piece in block.pieces if not piece.hint or piece.hint in _LIKELY_HINTS]
+
+
+def _likely_words(block: Block) -> int:
+    return sum(piece.words for piece in _likely_pieces(block))
 
 
 def _content_level(blocks: Sequence[Block]) -> int:
     """The firmest mark of content that covers a fair share of the page's words."""
-    least = _LEAST_MARKED_SHARE * sum(block.words for block in blocks)
-    for level in (ARTICLE, MAIN):
-        if sum(block.words for block in blocks if block.level >= level) > least:
-            return level
-    return UNMARKED
+    words = [0] * (ARTICLE + 1)
+    for block in blocks:
+        words[block.level] += _likely_words(block)
+    least = _LEAST_MARKED_SHARE * sum(words)
+    return next((level for level in (ARTICLE, MAIN) if sum(words[level:]) > least), UNMARKED)
 
 
 def _marked_text(page: str) -> str | None:
     """The blocks that a page marks as content, without bare lists of links."""
     blocks = page_blocks(page)
-    level = _content_level(blocks)
-    prose = (block for block in blocks if block.words or block.kind in ("paragraph", "heading"))
-    return None if level == UNMARKED else "\n\n".join(b.text for b in prose if b.level >= level)
+    if (level := _content_level(blocks)) == UNMARKED:
+        return None
+    prose = (own for own in blocks if _likely_words(own) or own.kind in ("paragraph", "heading"))
+    texts = (_spaced(_likely_pieces(block)) for block in prose if block.level >= level)
+    return "\n\n".join(filter(None, texts))
 
 
 def _labelled_tokens(page: str, text: str) -> Iterator[tuple[Feature, bool, int]]:
-    """A block is content if the label has it. So are its own tags, and all between two of them.
+    """A block is content if the label has it, whole or without its hinted pieces.
 
-    A page with marks is counted once more as if it had none, so that it teaches for those too.
+    So are its own tags, and all between two such blocks. A page with marks is counted once more as
+    if it had none, so that it teaches for those too.
     """
-    wanted = {" ".join(block.split()) for block in text.split("\n\n")}
+    wanted = {" ".join(block.split()) for block in text.split("\n\n")} - {""}
     blocks = page_blocks(page)
     for level in {_content_level(blocks), UNMARKED}:
-        runs, before = _token_runs(blocks, level), None
-        for block in blocks:
-            kind = block.kind if block.text in wanted else None
-            for feature, count in next(runs):
-                yield feature, bool(kind and before) or feature[2] in (kind, before), count
-            for feature, count in next(runs):
-                yield feature, bool(kind), count
-            before = kind
+        tags, last_kind = [], None
+        for block, (before, inline, worded) in zip(blocks, _tokens(blocks, level)):
+            plain = _spaced(piece for piece in block.pieces if not piece.hint)
+            is_whole = _spaced(block.pieces) in wanted
+            kind = block.kind if is_whole or plain in wanted else None
+            for piece, tokens in zip(block.pieces, worded):
+                is_content = is_whole or bool(kind and not piece.hint)
+                yield from ((feature, is_content, count) for feature, count in tokens)
+            tags += before
+            # Hinted text that is no content is stepped over, so its neighbours judge its tags.
+            if plain or kind:
+                yield from ((feature, bool(kind), count) for feature, count in inline)
+                for feature, count in tags:
+                    is_own = feature[2] in (kind, last_kind)
+                    yield feature, is_own or bool(kind and last_kind), count
+                tags, last_kind = [], kind
 
 
 def _per_page(function: Callable[[str], str | None]) -> Column:

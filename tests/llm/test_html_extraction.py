@@ -52,6 +52,12 @@ def test_sample_pages_give_their_articles(spark):
         "<div>{body}</div><div>{links}<article><p>A teaser</p></article></div>",
         "<title>{noise}</title><script>'</p>{noise}'</script><!--<p>{noise}-->{body}<style>p{{}}",
         '{body}<p hidden>{noise}</p><p style="display: none">{noise}</p><noscript>{noise}',
+        '<div class="container right-sidebar"><article>{body}</article><aside>{noise}</aside>',
+        '<div class="content-sidebar-wrap"><div>{body}</div><div class="sidebar">{noise}</div>',
+        '<main><article class="post topic-social-policy">{body}</article></main><p>{noise}',
+        '<form id="form1">{links}<div class="content">{body}</div><label>Mail</label></form>',
+        '<article>{body}<div class="comments-open"><p>{noise}</p></div></article>',
+        "<article>{body}</article><div id=comments>" + "<article><p>{noise}</article>" * 40,
     ],
 )
 def test_other_layouts_give_the_same_article(weights, layout):
@@ -67,6 +73,25 @@ def test_furniture_inside_an_article_does_not_cut_it(weights):
     assert main_text(page, weights) == f"Title\n\n{FIRST}\n\none\n\ntwo\n\nEnd."
 
 
+@pytest.mark.parametrize("name", ["side-effects", "related-work"])
+def test_a_section_named_after_its_title_stays(weights, name):
+    page = f'<article>{BODY}<section id="{name}"><h2>More</h2><p>{NOISE}</section></article>'
+    assert main_text(page, weights) == f"{TEXT}\n\nMore\n\n{NOISE}"
+
+
+def test_labels_overrule_hints_and_carry_over_to_other_layouts(spark):
+    def page(layout: str, seed: int) -> tuple[str, str]:
+        first, notice, last, signature = (prose(30, 4 * seed + part) for part in range(4))
+        body = f'<p>{first}<div class="notice">{notice}</div><p>{last}<div>{signature}</div>'
+        return layout.format(body), f"{first}\n\n{notice}\n\n{last}"
+
+    rows = [page(f"<nav>{LINKS}</nav><article>{{}}</article>", seed) for seed in range(40)]
+    learned = html_extraction.fit_weights(frame(spark, "html string, text string", rows))
+    for layout in ("<main>{}</main><p>Bye", f"<div>{LINKS}</div><div>{{}}</div>", "<td>{}<td>x"):
+        unseen, text = page(layout, 99)
+        assert main_text(unseen, learned) == text != main_text(unseen, weights_from_counts({}))
+
+
 def test_references_white_space_and_inline_markup(weights):
     page = (
         '<article><p title="a > b">\n fish &amp;amp; ch<b>ip</b>s&nbsp;&#x1F30A;<br>1 < 2 &lt;p&gt;'
