@@ -3,8 +3,8 @@
 A naive Bayes classifier, counted from a labelled table, gives each document its posterior over the
 domains. A document of ``n`` tokens that is sampled at rate ``r`` then adds ``n * r * posterior``
 expected tokens to each domain. Projected gradient descent fits one rate per document so that these
-totals meet the targets in the least-squares sense. Everything here is Spark SQL: only one number
-per domain ever leaves the executors. A token is a run of characters other than white space.
+totals meet the targets in the least-squares sense. Everything here is Spark SQL: only a few sums
+per domain ever leave the executors. A token is a run of characters other than white space.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +27,8 @@ _FEATURES = 1 << 16
 _SMOOTHING = 0.1
 # Words are far from independent, so a text weighs as much as this many of them at most.
 _EVIDENCE_WORDS = 20
-_STEPS_PER_CHECKPOINT = 10
+# The step lengths that one pass tries. The last takes every rate to a bound.
+_STEP_LENGTHS = np.array([1, 8, 64, 512, 1e18])
 
 
 def plan_mixture(
@@ -57,7 +59,7 @@ def plan_mixture(
         raise InputError("max_rate must be positive")
     classifier, domains = fit_domain_classifier(labelled, list(weights))
     members = materialize(domain_posteriors(documents, classifier, len(domains)))
-    natural = _expected_tokens(members, len(domains), F.lit(1.0))
+    natural = _expected_tokens(members, len(domains))
     targets = _token_targets([weights[name] for name in domains], natural, total_tokens, max_rate)
 
     names = F.lit(domains).cast("array<string>")
@@ -132,29 +134,82 @@ def fit_rates(
     targets: Sequence[float],
     max_rate: float,
     tolerance: float = 1e-4,
-    max_steps: int = 100,
+    max_steps: int = 300,
 ) -> DataFrame:
     """Add the ``rate`` between 0 and ``max_rate`` that best meets each domain's token target.
 
     The loss is the sum over domains of ``(expected - target)^2 / natural``, where ``natural`` is
-    the expected total at rate 1. With documents weighted by their tokens, its gradient has a
-    Lipschitz constant of 1, so full steps always descend. One step is one aggregation. The fit ends
-    when no domain's error moves by ``tolerance`` of its natural size, and logs what error is left.
+    the expected total at rate 1. A document's gradient is its posteriors times the domains' errors.
+    Steps of one length crawl where domains overlap, so each pass tries projected steps of several
+    lengths in one aggregation. The rates are then the best blend of all steps so far, which follows
+    from the steps' totals alone and never needs more of them than there are domains, plus one.
+
+    The fit ends when every domain is within ``tolerance`` of its target, or when the longest step
+    proves that no rates could lower the loss by ten times that share. It raises ``ArithmeticError``
+    if ``max_steps`` passes do not get it there.
     """
-    rated = members.withColumn("rate", F.lit(min(1.0, max_rate)))
-    before = [0.0] * len(targets)
-    for step in range(max_steps + 1):
-        expected = _expected_tokens(rated, len(targets), F.col("rate"))
-        errors = [(e - t) / n if n else 0.0 for e, t, n in zip(expected, targets, natural)]
-        if step == max_steps or all(abs(a - b) < tolerance for a, b in zip(errors, before)):
+    roots, wanted = np.sqrt(np.maximum(natural, 1.0)), np.array(targets)
+    moves = np.zeros((1, len(targets)))
+    # A step's misses are scaled so that the loss is their sum of squares.
+    misses = (np.array([natural]) * min(1.0, max_rate) - wanted) / roots
+    blend = np.ones(1)
+    for step in range(max_steps):
+        miss = blend @ misses
+        errors = miss / roots
+        if (np.abs(errors) < tolerance).all():
             break
-        gradient = sum(F.col("posteriors")[place] * error for place, error in enumerate(errors))
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(max_rate))
-        rated, before = rated.withColumn("rate", projected), errors
-        if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
-            rated = materialize(rated)
-    report("mixture", steps=step, largest_error=max(map(abs, errors), default=0.0))
-    return rated
+        tried = np.outer(_STEP_LENGTHS, errors)
+        reached = (_totals_after(members, tried, max_rate) - wanted) / roots
+        if 2 * miss @ (miss - reached[-1]) < 10 * tolerance * miss @ miss:
+            break
+        moves, misses = np.vstack([moves, tried]), np.vstack([misses, reached])
+        blend = _best_blend(misses)
+    else:
+        raise ArithmeticError(f"the mixture's rates did not converge in {max_steps} steps")
+    report("mixture", steps=step, largest_error=np.abs(errors).max(initial=0))
+    parts = [share * _rate(move, max_rate) for share, move in zip(blend.tolist(), moves) if share]
+    return members.withColumn("rate", F.least(sum(parts), F.lit(max_rate)))
+
+
+def _rate(move: np.ndarray, max_rate: float) -> Column:
+    """Step from the natural rate against a scaled gradient, and project onto the bounds."""
+    gradient = sum(F.col("posteriors")[place] * own for place, own in enumerate(move.tolist()))
+    return F.least(F.greatest(F.lit(min(1.0, max_rate)) - gradient, F.lit(0.0)), F.lit(max_rate))
+
+
+def _totals_after(members: DataFrame, moves: np.ndarray, max_rate: float) -> np.ndarray:
+    """Return each domain's expected tokens after each of some steps."""
+    rates = F.posexplode(F.array(*(_rate(move, max_rate) for move in moves))).alias("move", "rate")
+    tokens = F.col("n_tokens") * F.col("rate")
+    sums = (F.sum(tokens * F.col("posteriors")[place]) for place in range(moves.shape[1]))
+    totals = np.zeros(moves.shape)
+    for move, *own in members.select("*", rates).groupBy("move").agg(*sums).collect():
+        totals[move] = own
+    return totals
+
+
+def _best_blend(points: np.ndarray) -> np.ndarray:
+    """Return the shares of the blend of points that is nearest the origin (Wolfe, 1976)."""
+    shares = np.zeros(len(points))
+    shares[np.argmin((points**2).sum(axis=1))] = 1
+    while True:
+        nearest, trial = shares @ points, shares.copy()
+        used = np.union1d(np.flatnonzero(shares), np.argmin(points @ nearest))
+        while True:
+            first, *others = points[used]
+            spans = np.reshape(others, (-1, len(first))) - first
+            along = np.linalg.lstsq(spans.T, -first)[0]
+            ideal, own = np.append(1 - along.sum(), along), trial[used]
+            if (ideal >= 0).all():
+                trial[used] = ideal
+                break
+            # Go towards the best point of their plane until a share runs out, and drop that one.
+            room = np.divide(own, own - ideal, out=np.full(len(own), np.inf), where=ideal < 0)
+            trial[used] = own + room.min() * (ideal - own)
+            trial[used[room.argmin()]], used = 0, np.delete(used, room.argmin())
+        if np.sum((trial @ points) ** 2) >= np.sum(nearest**2):
+            return shares
+        shares = trial
 
 
 def _features(texts: DataFrame, carried: str) -> DataFrame:
@@ -164,8 +219,8 @@ def _features(texts: DataFrame, carried: str) -> DataFrame:
     return words.select(carried, feature.alias("feature"))
 
 
-def _expected_tokens(members: DataFrame, domains: int, rate: Column) -> list[float]:
-    tokens = (F.col("n_tokens") * rate * F.col("posteriors")[place] for place in range(domains))
+def _expected_tokens(members: DataFrame, domains: int) -> list[float]:
+    tokens = (F.col("n_tokens") * F.col("posteriors")[place] for place in range(domains))
     return [total or 0.0 for total in members.agg(*map(F.sum, tokens)).first()] if domains else []
 
 

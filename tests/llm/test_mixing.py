@@ -39,20 +39,45 @@ def test_the_sample_meets_the_language_weights(spark):
     assert np.mean(unseen) > 0.9
 
 
-def test_rates_equal_projected_gradient_descent_in_numpy(spark):
+def fitted_rates(spark, tokens, posteriors, targets, max_rate: float, **options) -> np.ndarray:
+    rows = list(zip(range(len(tokens)), tokens.tolist(), posteriors.tolist()))
+    members = frame(spark, "doc_id long, n_tokens long, posteriors array<double>", rows)
+    fitted = mixing.fit_rates(members, tokens @ posteriors, targets, max_rate, **options)
+    return np.array([rate for _, rate in rows_of(fitted, "doc_id", "rate")])
+
+
+def test_unreachable_targets_end_where_long_plain_descent_does(spark):
     random = np.random.default_rng(1)
     tokens, posteriors = random.integers(1, 99, 80), random.dirichlet([0.5] * 3, 80)
     natural, rates = tokens @ posteriors, np.ones(80)
     targets = tokens.sum() * np.array([0.75, 0.2, 0.05])
-    for _ in range(12):
+    for _ in range(50_000):
         errors = ((tokens * rates) @ posteriors - targets) / natural
         rates = np.clip(rates - posteriors @ errors, 0, 2)
 
-    rows = list(zip(range(80), tokens.tolist(), posteriors.tolist()))
-    members = frame(spark, "doc_id long, n_tokens long, posteriors array<double>", rows)
-    fitted = mixing.fit_rates(members, natural.tolist(), targets.tolist(), 2.0, 0, max_steps=12)
-    assert [rate for _, rate in rows_of(fitted, "doc_id", "rate")] == pytest.approx(rates)
-    assert (rates.min(), rates.max()) == (0, 2)
+    fitted = fitted_rates(spark, tokens, posteriors, targets, 2.0)
+    loss, least = ((tokens * [fitted, rates] @ posteriors - targets) ** 2 / natural).sum(axis=1)
+    assert loss == pytest.approx(least, rel=1e-3)
+    assert (fitted.min(), fitted.max()) == pytest.approx((0, 2))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fitted_rates(spark, tokens, posteriors, targets, 2.0, max_steps=1)
+
+
+def test_reachable_targets_are_met_although_the_domains_overlap(spark):
+    random = np.random.default_rng(2)
+    tokens, posteriors = random.integers(1, 99, 500), random.dirichlet([50] * 3, 500)
+    targets = (tokens * np.where(posteriors[:, 0] > 0.35, 3, 0.2)) @ posteriors
+    rates = fitted_rates(spark, tokens, posteriors, targets, 4.0)
+    assert (tokens * rates) @ posteriors == pytest.approx(targets, rel=1e-3)
+
+
+def test_posteriors_by_hand(spark):
+    labelled = frame(spark, "text string, domain string", [("a a a b", "north"), ("b", "south")])
+    classifier, _ = mixing.fit_domain_classifier(labelled, list(EVEN))
+    members = mixing.domain_posteriors(documents_of(spark, ["a b unknown"]), classifier, 2)
+    # A word's likelihood is 0.9 of its share in the domain and 0.1 of its mean share.
+    odds = np.array([(0.675 + 0.0375) * (0.225 + 0.0625), 0.0375 * (0.9 + 0.0625)])
+    assert members.first().posteriors == pytest.approx(odds / odds.sum())
 
 
 def test_copies_follow_the_rates_and_keep_all_columns(spark, labelled):
