@@ -3,7 +3,7 @@
 A text is cut into units, and each unit's normalised words are hashed. The digests of the whole
 corpus are grouped, the occurrence of the earliest rank stays, and all others are cut out. A short
 unit says nothing about copying, so it is hashed together with as many neighbours as bring it to a
-least number of words.
+least number of words. Whole lines, however short, can be hashed on their own as well.
 
 Copied passages often sit inside a longer line. The finest unit therefore also ends with a sentence,
 and within a long sentence at words chosen by their hash, which fall alike in every copy.
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ from floodpulse.llm.words import (
     Words,
     bounds_of,
     hash_runs,
-    hash_strings,
     owners,
     split_words,
     text_blocks,
@@ -47,8 +47,11 @@ _ORDER = ("rank", "doc_id", "version")
 _HOT_DIGESTS = 50_000
 
 _OCCURRENCES = (
-    "rank long, doc_id long, version int, digest long, is_repeat boolean, start int, size int"
+    "rank long, doc_id long, version int, high long, low long, is_repeat boolean, start int,"
+    " size int"
 )
+# A digest is two independent 64-bit hashes, since one would collide by chance in a large corpus.
+_DIGEST = pa.binary(16)
 _SPANS = "array<struct<start: long, end: long>>"
 _CUT = pa.struct(
     {"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
@@ -56,14 +59,18 @@ _CUT = pa.struct(
 
 
 def remove_repeats(
-    documents: DataFrame, unit: str = "sentence", min_words: int = 25, rank: str = "doc_id"
+    documents: DataFrame,
+    unit: str = "sentence",
+    min_words: int = 25,
+    rank: str = "doc_id",
+    whole_lines: bool = False,
 ) -> DataFrame:
     """Cut out every unit, or run of short units, of ``min_words`` words that occurred before.
 
     ``unit`` is ``paragraph``, ``line`` or ``sentence``. Words are compared after Unicode NFKC and
     lower-casing, whatever white space lies between them. With the defaults, a copied passage of
     over 50 words is always found, though a few words stay where it begins or ends within a
-    sentence. With ``line`` and ``min_words=1``, every repeated line goes.
+    sentence. With ``whole_lines``, every repeated line goes too, whatever its length.
 
     Earlier means a smaller value in the whole-number column ``rank``, then a smaller id, then a
     smaller offset. Repeated rows count as one document, and different texts under one id as two,
@@ -86,13 +93,13 @@ def remove_repeats(
     )
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot = np.empty(0, np.int64)
+        hot = pa.array([], _DIGEST)
         for block in _distinct_rows(text_blocks(batches)):
-            found, repeated = _occurrences(block, unit, min_words, hot)
-            hot = np.append(hot, repeated)[-_HOT_DIGESTS:]
+            found, repeated = _occurrences(block, unit, min_words, whole_lines, hot)
+            hot = pa.concat_arrays([hot, repeated])[-_HOT_DIGESTS:]
             yield found
 
-    is_later = F.rank().over(Window.partitionBy("digest").orderBy(*_ORDER)) > 1
+    is_later = F.rank().over(Window.partitionBy("high", "low").orderBy(*_ORDER)) > 1
     spans = (
         rows.dropna(subset=["doc_id", "rank"])
         .withColumn("text", whole_text())
@@ -137,35 +144,39 @@ def _distinct_rows(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _occurrences(
-    block: pa.RecordBatch, unit: str, min_words: int, hot: np.ndarray
-) -> tuple[pa.RecordBatch, np.ndarray]:
+    block: pa.RecordBatch, unit: str, min_words: int, whole_lines: bool, hot: pa.Array
+) -> tuple[pa.RecordBatch, pa.Array]:
     """List a block's hashed passages, marking those seen before, and the digests of those."""
     words = split_words(block["text"])
     normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
-    hashes = hash_strings(normalised)[words.codes]
+    wide = b"".join(map(xxhash.xxh3_128_digest, normalised.cast(pa.large_binary()).to_pylist()))
+    hashes = [half[words.codes] for half in np.frombuffer(wide, np.uint64).reshape(-1, 2).T]
     owner = owners(words.bounds)
-    first, last = _passages(words, owner, hashes, unit, min_words)
-    digests, text = hash_runs(hashes, first, last).view(np.int64), owner[first]
+    first, last = _passages(words, owner, hashes[0], unit, min_words, whole_lines)
+    halves, text = np.column_stack([hash_runs(own, first, last) for own in hashes]), owner[first]
+    digests = pa.Array.from_buffers(_DIGEST, len(halves), [None, pa.py_buffer(halves.tobytes())])
 
-    _, earliest, same = np.unique(digests, return_index=True, return_inverse=True)
-    original = earliest[same]
-    is_repeat = original != np.arange(len(first))
+    # Digests are numbered as they appear, so each is first seen where the numbers reach a new high.
+    same = digests.dictionary_encode().indices.to_numpy()
+    is_repeat = np.diff(np.maximum.accumulate(same), prepend=-1) == 0
     # A repeat that overlaps its original must leave the original whole.
-    first = np.where(is_repeat, np.maximum(first, last[original]), first)
-    is_repeat |= pc.is_in(digests, pa.array(hot)).to_numpy(zero_copy_only=False)
+    first = np.where(is_repeat, np.maximum(first, last[~is_repeat][same]), first)
+    is_repeat |= pc.is_in(digests, hot).to_numpy(zero_copy_only=False)
 
     # A known repeat needs no comparison, so it gets a digest of its own that spreads it.
     spread = scramble(scramble(block["doc_id"].to_numpy())[text] + first.astype(np.uint64))
+    high, low = halves.view(np.int64).T
     start, size = _offsets(words, text, first, last)
     found = (
         block.select(_ORDER)
         .take(text)
-        .append_column("digest", pa.array(np.where(is_repeat, spread.view(np.int64), digests)))
+        .append_column("high", pa.array(np.where(is_repeat, spread.view(np.int64), high)))
+        .append_column("low", pa.array(np.where(is_repeat, 0, low)))
         .append_column("is_repeat", pa.array(is_repeat))
         .append_column("start", pa.array(start, pa.int32()))
         .append_column("size", pa.array(size, pa.int32()))
     )
-    return found, pc.unique(digests[is_repeat]).to_numpy()
+    return found, pc.unique(digests.filter(is_repeat))
 
 
 def _offsets(
@@ -185,7 +196,12 @@ def _offsets(
 
 
 def _passages(
-    words: Words, owner: np.ndarray, hashes: np.ndarray, unit: str, min_words: int
+    words: Words,
+    owner: np.ndarray,
+    hashes: np.ndarray,
+    unit: str,
+    min_words: int,
+    whole_lines: bool,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the first and the exclusive last word of the shortest runs of units to hash, in order.
 
@@ -197,6 +213,9 @@ def _passages(
     ends = np.flatnonzero(natural[min_words:]) + min_words
     first = np.append(starts, borders[np.searchsorted(borders, ends - min_words, "right") - 1])
     last = np.append(borders[np.searchsorted(borders, starts + min_words)], ends)
+    if whole_lines:
+        lines = np.flatnonzero(_unit_borders(words, "line"))
+        first, last = np.append(first, lines[:-1]), np.append(last, lines[1:])
     in_one_text = owner[first] == owner[last - 1]
     runs = np.sort(first[in_one_text] << 32 | last[in_one_text])
     runs = runs[np.diff(runs, prepend=-1) > 0]

@@ -106,8 +106,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut from every document the passages that occurred before, and say where they stood."""
-    return line_dedup.remove_repeats(read_corpus_table(spark, folder, "documents"))
+    """Cut out the lines and passages that occurred before, and say where they stood."""
+    documents = read_corpus_table(spark, folder, "documents")
+    return line_dedup.remove_repeats(documents, whole_lines=True)
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

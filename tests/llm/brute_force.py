@@ -6,8 +6,12 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+
+import xxhash
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -192,3 +196,30 @@ def collocations(documents: list[tuple], min_count: int, percent: int, limit: in
         scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
         rows += [(lang, rank, *row) for rank, row in enumerate(scored[:limit], 1)]
     return rows
+
+
+def without_repeats(texts: list[str], min_words: int = 25) -> list[str]:
+    """Cut from each text the lines, and the runs of sentence parts, that stood somewhere before."""
+    seen, results = {}, []
+    for number, text in enumerate(texts):
+        spaced = re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text)
+        words = [unicodedata.normalize("NFKC", word).lower() for word, _ in spaced]
+        hashes = [xxhash.xxh3_128_digest(word.encode())[7::-1] for word in words]
+        lines = {0, len(words), *(n for n, (_, gap) in enumerate(spaced, 1) if "\n" in gap)}
+        ends = lines | {n for n, (word, _) in enumerate(spaced, 1) if word[-1] in ".!?"}
+        windows = filter(ends.isdisjoint, (range(n, n + 12) for n in range(len(words) - 11)))
+        cuts = sorted(ends | {min(window, key=hashes.__getitem__) for window in windows})
+
+        runs = set(pairwise(sorted(lines)))
+        for cut in cuts:
+            if cut + min_words <= len(words):
+                runs.add((cut, cuts[bisect_left(cuts, cut + min_words)]))
+            if cut in ends and cut >= min_words:
+                runs.add((cuts[bisect_right(cuts, cut - min_words) - 1], cut))
+        gone = set()
+        for first, last in sorted(runs):
+            holder, end = seen.setdefault(tuple(words[first:last]), (number, last))
+            gone.update(range(max(first, end if holder == number else 0), last))
+        kept = ("".join(pair) for n, pair in enumerate(spaced) if n not in gone)
+        results.append(re.match(r"[\x20\x09-\x0D]*", text)[0] + "".join(kept))
+    return results

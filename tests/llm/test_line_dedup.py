@@ -5,6 +5,7 @@ import pytest
 from floodpulse.errors import InputError
 from floodpulse.llm import queries
 from floodpulse.llm.line_dedup import remove_repeats
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpus import (
     document_rows,
     documents_of,
@@ -39,6 +40,12 @@ def test_in_the_sample_offsets_restore_the_text_and_only_copies_vanish(spark):
         seen.add(original)
 
 
+def test_the_sample_equals_brute_force(spark):
+    texts = [text for _, text in sorted(sample_texts("sf0.01").items())]
+    result = queries.texts_without_repeats(spark, data_dir("sf0.01"))
+    assert remaining(result) == without_repeats(texts)
+
+
 def test_lines_equal_brute_force(spark):
     random = Random(3)
     pool = ["Ação à vista", "ação  À VISTA", "🌊", "a b", "b a", *(prose(4, n) for n in range(60))]
