@@ -69,5 +69,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder):
     assert rows_of(pieces.where("start = 0"), "doc_id") == rows_of(kept[-1], "doc_id")
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES[1:]))
+def test_each_later_stage_takes_the_odd_rows_directly(spark, folder, name):
+    texts = odd_texts()
+    rows = [(n, text, "en" if n % 2 else None, None) for n, text in enumerate(texts)]
+    documents = with_clashing_columns(document_rows(spark, [*rows, rows[4], (None, *rows[4][1:])]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, folder)
+    if name == "packing":
+        assert rows_of(result.where("start = 0"), "doc_id") == rows_of(documents, "doc_id")
+        return
+    assert result.dtypes == documents.dtypes
+    given, kept = (rows_of(table, "doc_id", "text") for table in (documents, result))
+    if name == "near_dedup":
+        # The two spellings of "two words" are copies, and the repeated row stays once.
+        assert kept == [(None, texts[4]), *(row for row in enumerate(texts) if row[0] != 6)]
+    else:
+        # With one language there is nothing to balance, so only the row without an id goes.
+        assert kept == given[name == "mixing" :]
+
+
 def test_an_empty_table_passes_all_stages(spark, folder):
     assert all(table.isEmpty() for table in run_stages(spark, documents_of(spark, []), folder))
