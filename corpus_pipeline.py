@@ -46,7 +46,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Sample the largest corpus that meets the language weights without repeating a document.
 
     Languages are learned from the documents that ``labels`` calls good; without any, all stay.
-    Rows that share an id stay or go together, and rows without an id go.
+    Rows that share an id stay or go together, and rows without an id go. A null or empty text is of
+    all languages alike, and is drawn like any other.
     """
     labels = queries.read_corpus_table(spark, sf_dir, "labels")
     examples = queries.language_examples(docs, labels)
@@ -55,7 +56,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the tokens of every row into the pieces of 2,048-token sequences. Null text is empty."""
+    """Cut the tokens of every row into the pieces of 2,048-token sequences.
+
+    A null text is empty, and repeated rows are each packed. Texts that tie along the curve are
+    ordered as :func:`floodpulse.llm.packing.pack_documents` says.
+    """
     return queries.training_pieces(docs)
 
 
