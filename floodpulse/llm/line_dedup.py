@@ -67,7 +67,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Cut out every unit, or run of short units, of ``min_words`` words that occurred before.
 
-    ``unit`` is ``paragraph``, ``line`` or ``sentence``. Words are compared after Unicode NFKC and
+    ``unit`` is ``paragraph``, ``line`` or ``sentence``. Words are compared after Unicode NFKD and
     lower-casing, whatever white space lies between them. With the defaults, a copied passage of
     over 50 words is always found, though a few words stay where it begins or ends within a
     sentence. With ``whole_lines``, every repeated line goes too, whatever its length.
@@ -148,7 +148,7 @@ def _occurrences(
 ) -> tuple[pa.RecordBatch, pa.Array]:
     """List a block's hashed passages, marking those seen before, and the digests of those."""
     words = split_words(block["text"])
-    normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
+    normalised = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
     wide = b"".join(map(xxhash.xxh3_128_digest, normalised.cast(pa.large_binary()).to_pylist()))
     hashes = [half[words.codes] for half in np.frombuffer(wide, np.uint64).reshape(-1, 2).T]
     owner = owners(words.bounds)

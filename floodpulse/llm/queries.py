@@ -106,9 +106,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """Cut out the lines and passages that occurred before, and say where they stood."""
-    documents = read_corpus_table(spark, folder, "documents")
-    return line_dedup.remove_repeats(documents, whole_lines=True)
+    """Cut from every document the passages that occurred before, and say where they stood.
+
+    Short shared lines, which many sound documents have, are for :func:`texts_without_common_lines`.
+    """
+    return line_dedup.remove_repeats(read_corpus_table(spark, folder, "documents"))
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -198,19 +198,19 @@ def collocations(documents: list[tuple], min_count: int, percent: int, limit: in
     return rows
 
 
-def without_repeats(texts: list[str], min_words: int = 25) -> list[str]:
+def without_repeats(texts: list[str], whole_lines: bool, min_words: int = 25) -> list[str]:
     """Cut from each text the lines, and the runs of sentence parts, that stood somewhere before."""
     seen, results = {}, []
     for number, text in enumerate(texts):
         spaced = re.findall(r"([^\x20\x09-\x0D]+)([\x20\x09-\x0D]*)", text)
-        words = [unicodedata.normalize("NFKC", word).lower() for word, _ in spaced]
+        words = [unicodedata.normalize("NFKD", word).lower() for word, _ in spaced]
         hashes = [xxhash.xxh3_128_digest(word.encode())[7::-1] for word in words]
         lines = {0, len(words), *(n for n, (_, gap) in enumerate(spaced, 1) if "\n" in gap)}
         ends = lines | {n for n, (word, _) in enumerate(spaced, 1) if word[-1] in ".!?"}
         windows = filter(ends.isdisjoint, (range(n, n + 12) for n in range(len(words) - 11)))
         cuts = sorted(ends | {min(window, key=hashes.__getitem__) for window in windows})
 
-        runs = set(pairwise(sorted(lines)))
+        runs = set(pairwise(sorted(lines)) if whole_lines else ())
         for cut in cuts:
             if cut + min_words <= len(words):
                 runs.add((cut, cuts[bisect_left(cuts, cut + min_words)]))

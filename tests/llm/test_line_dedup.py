@@ -43,7 +43,9 @@ def test_in_the_sample_offsets_restore_the_text_and_only_copies_vanish(spark):
 def test_the_sample_equals_brute_force(spark):
     texts = [text for _, text in sorted(sample_texts("sf0.01").items())]
     result = queries.texts_without_repeats(spark, data_dir("sf0.01"))
-    assert remaining(result) == without_repeats(texts)
+    assert remaining(result) == without_repeats(texts, whole_lines=False)
+    with_lines = remove_repeats(documents_of(spark, texts), whole_lines=True)
+    assert remaining(with_lines) == without_repeats(texts, whole_lines=True)
 
 
 def test_lines_equal_brute_force(spark):
