@@ -9,7 +9,6 @@ elements that follow the array's own commas in it, and reads on to the end of th
 from __future__ import annotations
 
 import codecs
-import re
 from collections.abc import Iterator
 from itertools import chain, repeat
 from typing import BinaryIO
@@ -26,7 +25,6 @@ _READ_ON_BYTES = 1 << 16
 
 _SUMMARY = "file string, start long, quotes long, climb long, climb_if_in_string long"
 
-_ESCAPE = re.compile(rb"\\.", re.DOTALL)
 _IS_MARK = bytes(byte in b'"[]{},' for byte in range(256))
 
 
@@ -76,7 +74,7 @@ def _marks(stream: BinaryIO, start: int, size: int) -> tuple[bytes, np.ndarray,
     lead = b"\\" * _is_escaped(stream, start)
     stream.seek(start)
     data = stream.read(size)
-    plain = _ESCAPE.sub(b"__", lead + data)[len(lead) :]
+    plain = (lead + data).replace(rb"\\", b"__").replace(rb'\"', b"__")[len(lead) :]
     places = np.flatnonzero(np.frombuffer(plain.translate(_IS_MARK), bool))
     return data, places, np.frombuffer(plain, np.uint8)[places]
 
