@@ -66,18 +66,22 @@ def attach_nearest_earlier(
     )
     extent = F.array_max(F.transform("point", lambda value: F.abs(value)))
     grid = _Grid(len(axes), entries.agg(F.max(extent)).first()[0] or 1.0)
-    finalists = _descend(placed(rows).select("_spot").distinct(), entries, grid, k)
+    # A stored number stands for each spot, since it sorts far faster.
+    spots = placed(rows).select("_spot").distinct()
+    queries = materialize(spots.withColumn("query", F.monotonically_increasing_id()))
+    finalists = _descend(queries, entries, grid, k)
 
     cells = F.array(*map(grid.cell, range(1, len(finalists) + 1)))
     filed = entries.select(F.explode(cells).alias("cell"), "point", "time", "id")
     nearest = (
-        attach(reduce(DataFrame.union, finalists), filed, ["cell"], "inner")
+        attach(_by_query(reduce(DataFrame.union, finalists)), filed, ["cell"], "inner")
         .withColumn("distance", grid.distance("point", "point"))
         .where((F.col("time") < F.col("_spot.time")) & (F.col("distance") <= F.col("reach")))
         .withColumn("distance", F.round("distance", _DECIMALS))
-        .transform(_first, ["_spot"], ["distance", "id"], k)
-        .groupBy("_spot")
+        .transform(_first, ["query"], ["distance", "id"], k)
+        .groupBy("query", "_spot")
         .agg(F.sort_array(F.collect_list(F.struct("distance", "id"))).alias("nearest"))
+        .drop("query")
     )
     found = attach(rows.withColumn("_spot", spot), nearest, ["_spot"]).drop("_spot")
     return found.withColumn("nearest", F.coalesce("nearest", F.array()))
@@ -118,37 +122,42 @@ class _Grid:
         )
 
 
-def _descend(spots: DataFrame, entries: DataFrame, grid: _Grid, k: int) -> list[DataFrame]:
+def _descend(queries: DataFrame, entries: DataFrame, grid: _Grid, k: int) -> list[DataFrame]:
     """List, for each level, the cells of the queries that end there, with their ``reach``."""
     points = entries.groupBy("group", "point").agg(F.min("time").alias("time"))
-    cores = spots.sparkSession.sparkContext.defaultParallelism
-    frontier = spots.select("_spot", "_spot.group").select(
-        "_spot", grid.cell(0).alias("parent"), F.lit(float("inf")).alias("reach")
+    frontier = queries.select("*", "_spot.group").select(
+        "query", "_spot", grid.cell(0).alias("parent"), F.lit(float("inf")).alias("reach")
     )
     own_cells = (
-        Window.partitionBy("_spot")
+        Window.partitionBy("query")
         .orderBy("sure")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     is_coarse, finalists = F.max("points").over(own_cells) > _POINTS_PER_SMALL_CELL, []
+    is_in_reach = F.col("gap") <= F.col("reach")
     for level in range(1, _FINEST_LEVEL + 1):
         is_open, cells = is_coarse & (level < _FINEST_LEVEL), grid.cells(points, level)
-        # Left to itself, Spark would size the tasks by the frontier's few bytes, not by their work.
         kept = materialize(
-            attach(frontier.repartition(cores, "_spot"), cells, ["parent"], "inner")
-            .where(F.col("earliest.time") < F.col("_spot.time"))
+            attach(_by_query(frontier), cells, ["parent"], "inner")
+            .withColumn("gap", grid.distance("low", "high"))
+            .where((F.col("earliest.time") < F.col("_spot.time")) & is_in_reach)
             .withColumn("sure", grid.distance("earliest.point", "earliest.point") + _SLACK)
             .withColumn("reach", F.least("reach", F.nth_value("sure", k).over(own_cells)))
-            .where(grid.distance("low", "high") <= F.col("reach"))
-            .select("_spot", "cell", "reach", is_open.alias("is_open"))
+            .where(is_in_reach)
+            .select("query", "_spot", "cell", "reach", is_open.alias("is_open"))
         )
         finalists.append(kept.where(~F.col("is_open")))
-        frontier = kept.where("is_open").select("_spot", F.col("cell").alias("parent"), "reach")
+        frontier = kept.where("is_open").drop("is_open").withColumnRenamed("cell", "parent")
         if frontier.isEmpty():
             break
     return finalists
 
 
+def _by_query(cells: DataFrame) -> DataFrame:
+    """Use all cores. Spark would size the tasks by the rows' few bytes, not by their work."""
+    return cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, "query")
+
+
 def _first(table: DataFrame, keys: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return table.withColumn("place", place).where(F.col("place") <= k).drop("place")
