@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -14,12 +15,10 @@ from floodpulse.operators.shaping import filter_markers
 from floodpulse.plans import dictionaries, dimensions, facts
 from floodpulse.reporting import Counters, log, report
 from floodpulse.settings import DEFAULTS, Settings
+from floodpulse.sources import monthly
 from floodpulse.sources.extracts import SNAPSHOT_GROUP_OF_TABLE, load_or_materialize
 from floodpulse.workspace import Workspace
 
-# Extracts arrive as files of one month each, so this needs no shuffle and makes few more files.
-_FACT_FOLDERS = ("extract_month",)
-
 
 def build_municipalities(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -93,18 +92,42 @@ def _commonest_codes(fact: DataFrame, column: str) -> dict[str, int]:
     return {row.code: row.records for row in sorted(facts.commonest_codes(fact, column).collect())}
 
 
+def _store_fact(
+    work: Workspace,
+    name: str,
+    location: str,
+    dictionary: DataFrame | None,
+    build: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Store a fact by extract month. Extracts arrive by month, so that needs no shuffle."""
+    settings = work.settings
+    if not settings.incremental_facts:
+        return work.save(build(work.raw(name)), location, [monthly.MONTH])
+    files = work.raw_files(name)
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    wording = dictionary and dictionary.select(F.bit_xor(row_hash)).first()[0]
+    recipe = repr((wording, settings.state_prefix, settings.low_water_months, settings.markers))
+    manifest, path = work.manifest(files), work.path(location)
+    report(name, rewritten=monthly.rewrite_changed_months(files, manifest, build, recipe, path))
+    return work.stored(location)
+
+
 def build_admissions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the admissions of the state's residents, with diagnosis name, season and stay."""
     work, counters = Workspace(spark, data_dir, settings), Counters()
-    fact = facts.admission_fact(work.raw("admissions"), work.diagnoses(), settings, counters)
+    diagnoses = work.diagnoses()
     by_season = {
         season: F.count_if(F.col("estacao_amazonica") == season)
         for season in (labels.FLOOD, labels.LOW_WATER)
     }
-    watched = counters.watch(fact, **by_season, mean_stay=F.avg("tempo_permanencia"))
-    stored = work.save(watched, workspace.ADMISSIONS, _FACT_FOLDERS)
+
+    def build(raw: DataFrame) -> DataFrame:
+        fact = facts.admission_fact(raw, diagnoses, settings, counters)
+        return counters.watch(fact, **by_season, mean_stay=F.avg("tempo_permanencia"))
+
+    stored = _store_fact(work, "admissions", workspace.ADMISSIONS, diagnoses, build)
     counters.report("admissions", commonest_codes=_commonest_codes(stored, "diag_princ"))
     return stored
 
@@ -115,13 +138,22 @@ def build_production(
     """Store the outpatient records of the marker procedures, with name, season and month.
 
     A delivery without any marker is taken for a faulty one, and leaves the stored fact as it is.
+    With ``incremental_facts``, only the first delivery is checked for that.
     """
     work, counters = Workspace(spark, data_dir, settings), Counters()
-    fact = facts.production_fact(work.raw("production"), work.procedures(), settings)
-    if filter_markers(work.raw("production"), "proc_id", settings.markers).isEmpty():
-        log.warning("production has no marker procedure; nothing was written")
-        return fact.limit(0)
-    stored = work.save(counters.watch(fact, rows=F.count("*")), workspace.PRODUCTION, _FACT_FOLDERS)
+    procedures = work.procedures()
+    clean = partial(facts.production_fact, procedures=procedures, settings=settings)
+    months = monthly.stored_fingerprints(spark, work.path(workspace.PRODUCTION))
+    if not (settings.incremental_facts and months):
+        raw = work.raw("production")
+        if filter_markers(raw, "proc_id", settings.markers).isEmpty():
+            log.warning("production has no marker procedure; nothing was written")
+            return clean(raw).limit(0)
+
+    def build(raw: DataFrame) -> DataFrame:
+        return counters.watch(clean(raw), rows=F.count("*"))
+
+    stored = _store_fact(work, "production", workspace.PRODUCTION, procedures, build)
     counters.report("production", commonest_codes=_commonest_codes(stored, "cidpri"))
     return stored
 

@@ -118,6 +118,8 @@ class Settings:
             newest that is complete.
         dated_facilities: Give each month of the monitoring table the facility and beds of the
             landed snapshot that held then, so that a new snapshot never rewrites the past.
+        incremental_facts: Clean only the extract months whose files have changed, and leave the
+            other months of the stored facts as they are. Reports then cover those months.
         overlay_dir: Folder of raw tables that take the place of those in the input folder.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
@@ -137,6 +139,7 @@ class Settings:
     use_landed: bool = False
     registry_snapshot: str | None = None
     dated_facilities: bool = False
+    incremental_facts: bool = False
     overlay_dir: str | None = None
     inbox_dir: str | None = None
     files_per_batch: int | None = None

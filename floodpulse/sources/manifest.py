@@ -70,8 +70,9 @@ class RawFiles:
 def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFrame:
     """Bring the manifest in a folder up to date, and return one row per ``file`` and ``key``.
 
-    Each has the number of ``rows`` and a ``digest`` of their other columns. Both can be added up
-    over files, and depend neither on the order of the rows nor on how they are cut into files.
+    Each has the file's ``stamp``, its ``rows`` and a ``digest`` of their other columns. Those two
+    can be added up over files, and depend neither on the order of the rows nor on how they are cut
+    into files.
     """
     table = UpsertTable(files.spark, folder, ["file"])
     version = table.next_version()
@@ -88,7 +89,7 @@ def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFr
             entries = changed.where(~is_gone).join(contents, "file", "left")
             table.commit(entries, version, removed=changed.where(is_gone))
     report(f"files of {files.name}", new_or_changed=len(unread), gone=len(changes) - len(unread))
-    return table.read().select("file", F.inline("contents"))
+    return table.read().select("file", "stamp", F.inline("contents"))
 
 
 def _contents(rows: DataFrame, key: Sequence[str]) -> DataFrame:

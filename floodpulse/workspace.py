@@ -152,11 +152,12 @@ class Workspace:
 
         return corrections.Offer(storage.materialize(parts), read)
 
-    def _manifests(self, files: Mapping[str, RawFiles], key: Sequence[str]) -> dict[str, DataFrame]:
-        def refresh(own: RawFiles) -> DataFrame:
-            return refresh_manifest(own, f"{folder}/{own.name}", key)
+    def manifest(self, files: RawFiles, key: Sequence[str] = EXTRACT_KEY) -> DataFrame:
+        """Return what a raw table's files hold, opening only those that are new or changed."""
+        return refresh_manifest(files, self.path(f"raw/manifests/{files.name}"), key)
 
-        folder = self.path("raw/manifests")
+    def _manifests(self, files: Mapping[str, RawFiles], key: Sequence[str]) -> dict[str, DataFrame]:
+        refresh = partial(self.manifest, key=key)
         return dict(zip(files, side_by_side(self.spark, refresh, files.values())))
 
     def open(self, *names: str) -> list[DataFrame]:

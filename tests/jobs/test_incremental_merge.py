@@ -6,12 +6,13 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from floodpulse.jobs import corrections, ingest, monitoring
+from floodpulse.jobs import cleaning, corrections, ingest, monitoring
 from floodpulse.sources.manifest import RawFiles, refresh_manifest
 from floodpulse.sources.versioned import UpsertTable
 from tests.support import (
     admission,
     assert_same_rows,
+    numbered,
     one_facility,
     procedure,
     rows_of,
@@ -95,6 +96,34 @@ def test_landed_extracts_are_merged_as_they_land(spark, raw_folder, settings, tm
     assert land_and_merge(records(2, 1, cared_in=1)) == [("2025-01", 8)]
 
 
+def test_facts_are_rewritten_only_for_changed_months(spark, raw_folder, settings, tmp_path):
+    def build(**changes: list[dict] | None) -> set:
+        for name, rows in changes.items():
+            write_rows(files / name, "admissions", rows) if rows else (files / name).unlink()
+        held.update(changes)
+        everything = [row for rows in held.values() for row in rows or ()]
+        whole = write_tables(tmp_path / "whole", tables | {"admissions": everything})
+        stored = cleaning.build_admissions(spark, raw_folder(**tables), incremental)
+        assert_same_rows(stored.collect(), stated_rows(whole, "build_admissions"))
+        return set(stored.inputFiles())
+
+    incremental = replace(settings, incremental_facts=True)
+    tables, held, files = one_facility(), {}, tmp_path / "raw" / "admissions.parquet"
+    april, may = ({"extract_month": date(2025, month, 1)} for month in (4, 5))
+    build(march=[admission()], april=[admission(**april)], may=[admission(**may)])
+    tables["diagnosis_lines"] = numbered(["J18 Pneumonia aguda"])
+    reworded = build(undated=[admission(extract_month=None)])
+    spoil(*files.glob("*"))
+    assert build() == reworded
+    # April loses its only resident, and May its only file.
+    assert len(build(april=[admission(munic_res="150000", **april)], may=None) & reworded) == 2
+
+    folder = raw_folder(production=records(1, 7))
+    for _ in range(2):
+        assert cleaning.build_production(spark, folder, incremental).count() == 1
+        spoil(tmp_path / "raw" / "production.parquet")
+
+
 def test_a_manifest_follows_files_of_any_name_in_partition_folders(spark, tmp_path):
     def manifest() -> list[tuple]:
         files = RawFiles.at(spark, "production", str(tmp_path / "in"))
