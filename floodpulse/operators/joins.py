@@ -20,11 +20,15 @@ _KEY_SLOTS = 1 << 16
 _UNHASHABLE = re.compile("map<|variant")
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """Return the planner's size for a table, which for a plain scan is that of its files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Tell whether the planner's size for a table is within the broadcast limit."""
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_BROADCAST_LIMIT))
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= int(limit)
+    return planned_bytes(table) <= int(limit)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

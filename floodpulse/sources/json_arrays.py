@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from floodpulse.sources.ranged import open_file, tasks_for
+from floodpulse.sources.ranged import open_file
 
 SPLIT_BYTES = 16 << 20
 _READ_ON_BYTES = 1 << 16
@@ -28,17 +28,13 @@ _SUMMARY = "file string, start long, quotes long, climb long, climb_if_in_string
 _IS_MARK = bytes(byte in b'"[]{},' for byte in range(256))
 
 
-def array_elements(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def array_elements(files: DataFrame, tasks: int, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Give the JSON text of each element as ``value``, for rows of a ``file`` URI and its ``size``.
 
     The files are UTF-8. One that holds a single object gives that object. The read fails, naming
     the file, if an array is cut off or lacks an element, or if a file holds any other text.
     """
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(split_bytes))
-    splits = files.select("file", "size", F.explode(starts).alias("start"))
-    own_size = F.least(F.col("size") - F.col("start"), F.lit(split_bytes))
-    count, size = splits.agg(F.count("*"), F.sum(own_size)).fillna(0).first()
-    tasks = tasks_for(files.sparkSession, count, size)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -58,7 +54,7 @@ def array_elements(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFram
     earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     climb = F.when(F.col("in_string"), F.col("climb_if_in_string")).otherwise(F.col("climb"))
     return (
-        splits.select("file", "start")
+        files.select("file", F.explode(starts).alias("start"))
         .repartition(tasks)
         .mapInArrow(summarize, _SUMMARY)
         .withColumn("in_string", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodpulse.operators.joins import planned_bytes
 from floodpulse.schemas import META, PROMPT_CONFIG, RESULT_RECORD
 from floodpulse.sources.json_arrays import SPLIT_BYTES, array_elements
-from floodpulse.sources.ranged import can_open
+from floodpulse.sources.ranged import can_open, tasks_for
 
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
@@ -48,13 +49,14 @@ def read_results(
         return lines
     # Spark applies a filter on the name to its listing, so each file is opened by one scan only.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    is_array = name.rlike(array_files)
-    is_split = is_array & ~name.rlike(_COMPRESSED) & all(map(can_open, lines.inputFiles()[:1]))
+    is_array, all_files, size = name.rlike(array_files), lines.inputFiles(), planned_bytes(lines)
+    is_split = is_array & ~name.rlike(_COMPRESSED) & all(map(can_open, all_files[:1]))
+    tasks = tasks_for(spark, len(all_files) + size // split_bytes, size)
 
     whole = spark.read.schema(RESULT_RECORD).json(path, mode="FAILFAST", multiLine=True)
     listed = spark.read.load(path, format="binaryFile").where(is_split)
     files = listed.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("size"))
     record = F.from_json("value", RESULT_RECORD, {"mode": "FAILFAST"})
-    split = array_elements(files, split_bytes).select(F.inline(F.array(record)))
+    split = array_elements(files, tasks, split_bytes).select(F.inline(F.array(record)))
     unsplit = lines.where(~is_array).unionByName(whole.where(is_array & ~is_split))
     return unsplit.select(*RESULT_RECORD.names).unionByName(split)
