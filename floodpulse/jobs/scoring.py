@@ -117,7 +117,8 @@ def retry_failed_prompts(
     """Ask the model again about the prompts that were set aside, and about no others.
 
     Those that it answers move to the results, which are returned. The others stay set aside, with
-    their new error. The queue is not read, and after a stop the job can simply be run again.
+    their new error. The queue is not read. After a stop, run the job again; if the list of failures
+    itself was left unfinished, the scoring job restores it without asking anything.
     """
     work = Workspace(spark, data_dir, settings)
     published = work.stored(workspace.REPLIES)

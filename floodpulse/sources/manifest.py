@@ -59,12 +59,19 @@ class RawFiles:
 
     def read(self, files: Collection[str]) -> DataFrame:
         """Read the declared columns of some listed files, each row with its ``file``."""
-        schema = RAW_TABLES[self.name].schema
+        declared = RAW_TABLES[self.name].schema.names
+        return self._marked(files).select(*declared, F.col("_file").alias("file"))
+
+    def read_whole(self, files: Collection[str]) -> DataFrame:
+        """Read some listed files as a raw table, with all their columns."""
+        return self._marked(files).drop("_file")
+
+    def _marked(self, files: Collection[str]) -> DataFrame:
         if not files:
-            return empty_table(self.spark, schema).withColumn("file", F.lit(""))
+            nothing = empty_table(self.spark, RAW_TABLES[self.name].schema)
+            return nothing.withColumn("_file", F.lit(""))
         rows = self.reader([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files])
-        marked = as_raw_table(rows.withColumn("_file", F.col("_metadata.file_path")), self.name)
-        return marked.select(*schema.names, F.col("_file").alias("file"))
+        return as_raw_table(rows.withColumn("_file", F.col("_metadata.file_path")), self.name)
 
 
 def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFrame:
@@ -87,7 +94,7 @@ def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFr
         if changes or not version:
             is_gone, contents = F.isnull("stamp"), _contents(files.read(unread), key)
             entries = changed.where(~is_gone).join(contents, "file", "left")
-            table.commit(entries, version, removed=changed.where(is_gone))
+            table.commit(entries, version, changed.where(is_gone))
     report(f"files of {files.name}", new_or_changed=len(unread), gone=len(changes) - len(unread))
     return table.read().select("file", "stamp", F.inline("contents"))
 

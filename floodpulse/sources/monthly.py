@@ -46,7 +46,7 @@ def rewrite_changed_months(
     due = sorted({name for name, _ in wanted.items() ^ (stored or {}).items()})
 
     unread = {file for name, _, own in sources if name in due for file in own}
-    rows, counters = build(files.read(unread).where(month.isin(due))), Counters()
+    rows, counters = build(files.read_whole(unread).where(month.isin(due))), Counters()
     if stored is None:
         storage.write_table(rows, path, [MONTH])
         record_schema(spark, path, rows.schema)

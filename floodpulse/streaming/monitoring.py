@@ -97,7 +97,7 @@ class MonitoringStore:
             tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
             counted = segment(due, action=COUNT).drop("months").join(tallied, "origin", "left")
             noted = segment(due, action=KEEP).unionByName(counted).drop("action", "origin")
-            self._extracts.commit(noted, version, removed=segment(due, action=DROP))
+            self._extracts.commit(noted, version, segment(due, action=DROP))
             self._roll_up(added, lookups, version, replaced)
 
     def apply_lookups(self, lookups: Lookups) -> DataFrame:
