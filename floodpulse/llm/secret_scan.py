@@ -4,8 +4,13 @@ A long token is a candidate if its characters fit an encoding that keys are writ
 of tests asks whether it could have been drawn at random from that encoding's alphabet. Short tokens
 give weak evidence and long ones strong, so the Benjamini-Hochberg procedure runs apart for each
 encoding and band of lengths, over the distinct candidates of the whole corpus. It clears tokens as
-ordinary text such that the expected share of real keys among them is within a chosen rate. The
-candidates that it does not clear are reported.
+ordinary text such that the expected share of real keys among them is within a chosen rate.
+
+The battery has too little power to clear every short name. So the procedure runs a second time,
+against the hypothesis that a candidate is a name as :mod:`.spelling` describes them. The p-value is
+the ratio of its chance as a name to its chance as a key (Wang and Ramdas, "False discovery rate
+control with e-values", 2022). What is neither cleared nor likely as a name is reported, which keeps
+the expected share of such names among the reports within the same rate.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodpulse.llm.frames import replace_spans, whole_text
+from floodpulse.llm.spelling import Spelling, count_letter_pairs
 
 REDACTED = "[REDACTED]"
 RANDOM_KIND = "random"
@@ -64,7 +70,7 @@ _SMALLEST_P = 1e-20
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
-# For each encoding and length band, the least evidence that clears a token.
+# For each encoding and length band, the least evidence that rejects a hypothesis.
 Cutoffs = Mapping[tuple[str, int], int]
 
 
@@ -87,26 +93,41 @@ class Finding(NamedTuple):
     secret_start: int
 
 
+class Screen(NamedTuple):
+    """The evidence for ``clearing`` a token of randomness, and for ``alarming`` it as no name."""
+
+    spelling: Spelling
+    clearing: Cutoffs
+    alarming: Cutoffs
+
+    def reports(self, token: str, found: Candidate) -> bool:
+        """Tell whether a candidate counts as a key."""
+        family = found.encoding, found.band
+        if found.evidence >= self.clearing.get(family, math.inf):
+            return False
+        return oddness(token, found.encoding, self.spelling) >= self.alarming.get(family, math.inf)
+
+
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """Return ``doc_id`` and ``spans``, the secrets in each row's whole text.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. The kinds are
     ``assign`` (a password, secret, token or API key given a value of 6 or more characters, from
     its name on), ``access`` (``AKIA`` and 16 or more capitals or digits), ``hex`` (24 or more
-    lower-case hex digits) and ``random`` (a candidate that the battery does not clear and no other
-    span contains). Spans are ordered by start, and on a tie by kind as listed.
+    lower-case hex digits) and ``random`` (a candidate that passes the battery, is no likely name,
+    and lies in no other span). Spans are ordered by start, and on a tie by kind as listed.
 
     A null or empty text has no spans. Repeated rows and null ids are returned as they come, and a
     repeated token counts once towards the cutoffs. Texts of any length are read whole, other
     columns are ignored, and an empty table gives an empty result.
     """
-    cutoffs = fit_cutoffs(documents, false_discovery_rate)
+    screen = fit_screen(documents, false_discovery_rate)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def spans(texts: pa.Array) -> pa.Array:
         found = [[] for _ in range(len(texts))]
         for index, text in _suspect_texts(texts):
-            found[index] = [finding[:3] for finding in find_secrets(text, cutoffs)]
+            found[index] = [finding[:3] for finding in find_secrets(text, screen)]
         return pa.array(found, _SPANS)
 
     return documents.select("doc_id", spans(whole_text()).alias("spans"))
@@ -118,13 +139,13 @@ def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) ->
     The name in an assignment stays. All rows and other columns stay too, a null text stays null,
     and ``n_chars``, if the table has it, is renewed where the text changed.
     """
-    cutoffs = fit_cutoffs(documents, false_discovery_rate)
+    screen = fit_screen(documents, false_discovery_rate)
 
     @F.arrow_udf("string")
     def if_changed(texts: pa.Array) -> pa.Array:
         changed = [None] * len(texts)
         for index, text in _suspect_texts(texts):
-            if secrets := [(f.secret_start, f.end) for f in find_secrets(text, cutoffs)]:
+            if secrets := [(f.secret_start, f.end) for f in find_secrets(text, screen)]:
                 changed[index] = replace_spans(text, secrets, REDACTED)
         return pa.array(changed, pa.string())
 
@@ -136,42 +157,55 @@ def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.01) ->
     return beside.select(row.alias("row")).select("row.*")
 
 
-def fit_cutoffs(documents: DataFrame, false_discovery_rate: float) -> Cutoffs:
+def fit_screen(documents: DataFrame, false_discovery_rate: float) -> Screen:
     """Run Benjamini-Hochberg over the corpus's distinct candidates, by encoding and length band.
 
-    There are 8 encodings, at most 32 bands and 201 steps of evidence, which bounds both the window
-    and the result.
+    There are 8 encodings, at most 32 bands and 201 steps of either evidence, which bounds both the
+    windows and the result. Only hashes of the tokens leave their tasks.
     """
+    spelling = Spelling(count_letter_pairs(documents))
+    figures = ["encoding", "band", "evidence", "oddness"]
+
+    def judged(token: str, found: Candidate) -> tuple:
+        digest = xxhash.xxh3_64_digest(token.encode())
+        return digest, *found[2:], oddness(token, found.encoding, spelling)
 
     def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {
-                (xxhash.xxh3_64_digest(text[found.start : found.end].encode()), *found[2:])
+                judged(text[found.start : found.end], found)
                 for _, text in _suspect_texts(batch["text"])
                 for found in find_candidates(text)
             }
             if rows:
-                columns = [pa.array(column) for column in zip(*rows)]
-                yield pa.record_batch(columns, ["token", "encoding", "band", "evidence"])
+                yield pa.record_batch([pa.array(own) for own in zip(*rows)], ["token", *figures])
+
+    schema = "token binary, encoding string, band long, evidence long, oddness long"
+    tokens = documents.select(whole_text()).mapInArrow(tested, schema).distinct()
+    counts = tokens.groupBy(*figures).count()
+    counts = _with_cutoff(counts, "evidence", "clearing", false_discovery_rate)
+    # A cleared token is still among those tested, but can raise no alarm.
+    is_cleared = F.col("evidence") >= F.col("clearing")
+    counts = counts.withColumn("oddness", F.when(is_cleared, 0).otherwise(F.col("oddness")))
+    counts = _with_cutoff(counts, "oddness", "alarming", false_discovery_rate)
+    families = counts.select("encoding", "band", "clearing", "alarming").distinct().collect()
+    clearing, alarming = (
+        {(row.encoding, row.band): row[name] for row in families if row[name] is not None}
+        for name in ("clearing", "alarming")
+    )
+    return Screen(spelling, clearing, alarming)
+
 
+def _with_cutoff(counts: DataFrame, evidence: str, name: str, rate: float) -> DataFrame:
+    """Add the least evidence that Benjamini-Hochberg rejects in each family; null if none."""
     family = Window.partitionBy("encoding", "band")
-    rank = F.sum("count").over(family.orderBy(F.desc("evidence")))
-    p_value = F.pow(F.lit(10), -F.col("evidence") / _STEPS_PER_DECADE)
-    cutoffs = (
-        documents.select(whole_text())
-        .mapInArrow(tested, "token binary, encoding string, band long, evidence long")
-        .distinct()
-        .groupBy("encoding", "band", "evidence")
-        .count()
-        .withColumn("allowed", false_discovery_rate * rank / F.sum("count").over(family))
-        .where(p_value <= F.col("allowed"))
-        .groupBy("encoding", "band")
-        .agg(F.min("evidence"))
-    )
-    return {(encoding, band): least for encoding, band, least in cutoffs.collect()}
+    rank = F.sum("count").over(family.orderBy(F.desc(evidence)))
+    p_value = F.pow(F.lit(10), -F.col(evidence) / _STEPS_PER_DECADE)
+    if_rejected = F.when(p_value <= rate * rank / F.sum("count").over(family), F.col(evidence))
+    return counts.withColumn(name, if_rejected).withColumn(name, F.min(name).over(family))
 
 
-def find_secrets(text: str, cutoffs: Cutoffs) -> list[Finding]:
+def find_secrets(text: str, screen: Screen) -> list[Finding]:
     """List the secrets of one text in the order that :func:`scan_secrets` states."""
     known = [
         Finding(kind, match.start(), match.end(), match.start(1))
@@ -182,7 +216,7 @@ def find_secrets(text: str, cutoffs: Cutoffs) -> list[Finding]:
     uncleared = [
         Finding(RANDOM_KIND, found.start, found.end, found.start)
         for found in find_candidates(text)
-        if found.evidence < cutoffs.get((found.encoding, found.band), math.inf)
+        if screen.reports(text[found.start : found.end], found)
     ]
     findings, covered = [], 0
     for finding in sorted(known + uncleared, key=lambda finding: finding.start):
@@ -203,6 +237,13 @@ def find_candidates(text: str) -> Iterator[Candidate]:
                 yield Candidate(start, end, encoding, (end - start).bit_length(), evidence)
 
 
+def oddness(token: str, encoding: str, spelling: Spelling) -> int:
+    """Return the evidence that a token is no name: how much likelier it is as a key, in steps."""
+    as_key = -len(token) * math.log(sum(map(len, _ENCODINGS[encoding])))
+    decades = (as_key - spelling.log_chance(token)) / math.log(10)
+    return int(min(max(decades, 0), -math.log10(_SMALLEST_P)) * _STEPS_PER_DECADE)
+
+
 def infer_encoding(token: str) -> str | None:
     """Name the narrowest alphabet that holds a token; ``None`` for a word, number or mixture."""
     if len(_CLASS_CHANGE.findall(token)) < _MIN_CLASS_CHANGES:

@@ -1,11 +1,18 @@
 """All keys and passwords in this file are made up for the tests."""
 
+import re
 import string
+from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyspark
 import pytest
 
 from floodpulse.llm import queries, secret_scan
+from floodpulse.llm.spelling import Spelling, count_letter_pairs
 from tests.llm.brute_force import known_secrets, sha256
 from tests.llm.corpus import (
     document_rows,
@@ -69,23 +76,55 @@ def test_a_key_is_found_behind_a_long_ordinary_prefix():
     prefix, key = "our_service_live_production_access_", made_up_key(BASE62, 30, 1)
     whole, part = secret_scan.find_candidates(prefix + key)
     cutoffs = {(found.encoding, found.band): 20 for found in (whole, part)}
-    assert secret_scan.find_secrets(prefix + key, cutoffs) == [("random", 35, 65, 35)]
+    screen = secret_scan.Screen(Spelling(), clearing=cutoffs, alarming=cutoffs)
+    assert secret_scan.find_secrets(prefix + key, screen) == [("random", 35, 65, 35)]
+
+
+def test_false_alarms_on_real_identifiers_stay_within_the_rate(spark):
+    files = sorted(Path(pyspark.__file__).parent.rglob("*.py"))
+    code = "\n".join(file.read_text(encoding="utf-8") for file in files)
+    names = sorted(set(re.findall(r"(?:def |class |\.)([A-Za-z_]\w{19,})[(:]", code)))
+    keys = [made_up_key(BASE62, 20 + n % 25, n) for n in range(300)]
+    tokens = [*names, *keys]
+    found = secret_scan.scan_secrets(documents_of(spark, [*tokens, prose(20_000)]), 0.01)
+    reported = {tokens[doc_id] for doc_id, spans in rows_of(found) if spans}
+    assert len(names) > 500
+    assert len(reported.intersection(names)) <= 0.01 * len(reported)
+    assert len(reported.intersection(keys)) >= 0.97 * len(keys)
+
+
+def test_letter_pairs_equal_brute_force(spark):
+    def code(character: str) -> int:
+        return string.ascii_letters.find(character) % 26 + 1 if character in letters else 0
+
+    letters, texts = set(string.ascii_letters), odd_texts()
+    expected = Counter(pairwise(map(code, " ".join(["", *filter(None, texts), ""]))))
+    counted = Counter(dict(np.ndenumerate(count_letter_pairs(documents_of(spark, texts)))))
+    del expected[0, 0], counted[0, 0]
+    assert counted == expected
 
 
 def test_cutoffs_equal_benjamini_hochberg_over_distinct_tokens(spark):
+    def cutoffs(evidence_of) -> dict:
+        families = {}
+        for token in tokens:
+            for found in secret_scan.find_candidates(token):
+                families.setdefault(found[2:4], []).append(evidence_of(token, found))
+        return {
+            family: evidence
+            for family, own in families.items()
+            for rank, evidence in enumerate(sorted(own, reverse=True), 1)
+            if 10 ** (-evidence / 10) <= 0.05 * rank / len(own)
+        }
+
+    def unless_cleared(token, found) -> int:
+        is_cleared = found.evidence >= screen.clearing.get(found[2:4], np.inf)
+        return 0 if is_cleared else secret_scan.oddness(token, found.encoding, screen.spelling)
+
     tokens = [made_up_key(BASE62[: 62 - n % 25], 40 + 60 * (n % 2), n) for n in range(300)]
-    families = {}
-    for token in tokens:
-        for found in secret_scan.find_candidates(token):
-            families.setdefault((found.encoding, found.band), []).append(found.evidence)
-    expected = {
-        family: evidence
-        for family, own in families.items()
-        for rank, evidence in enumerate(sorted(own, reverse=True), 1)
-        if 10 ** (-evidence / 10) <= 0.05 * rank / len(own)
-    }
-    documents = documents_of(spark, tokens + tokens[:1] * 500)
-    assert secret_scan.fit_cutoffs(documents, 0.05) == expected != {}
+    screen = secret_scan.fit_screen(documents_of(spark, tokens + tokens[:1] * 500), 0.05)
+    assert screen.clearing == cutoffs(lambda token, found: found.evidence) != {}
+    assert screen.alarming == cutoffs(unless_cleared) != {}
 
 
 @pytest.mark.parametrize("length", [20, 40, 200])
