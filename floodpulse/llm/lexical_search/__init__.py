@@ -4,6 +4,7 @@
 lies. :func:`search` brings the queries to those segments in blocks, with weights from the whole
 corpus, and merges each query's short lists. Neither texts nor postings are shuffled, unless the
 queries are too many for a broadcast. :mod:`.evaluation` describes how one query meets one segment.
+An :class:`IndexStore` keeps the segments current while the corpus changes.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from floodpulse.errors import InputError
 from floodpulse.llm.frames import leading_rows, whole_text
 from floodpulse.llm.lexical_search.evaluation import Leaders, evaluate
 from floodpulse.llm.lexical_search.segments import TERM, Bm25, build_index, scored_lists
+from floodpulse.llm.lexical_search.store import IndexStore
 from floodpulse.llm.words import each_row
 from floodpulse.operators.joins import attach
 from floodpulse.storage import materialize
 
-__all__ = ["Bm25", "build_index", "search"]
+__all__ = ["Bm25", "IndexStore", "build_index", "search"]
 
 
 def search(

@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from floodpulse import storage
 from floodpulse.llm.frames import identified_texts
 from floodpulse.llm.lexical_search.evaluation import ScoredList
-from floodpulse.llm.words import as_one_list, bounds_of, code_words, owners, ranges, text_chunks
+from floodpulse.llm.words import (
+    as_one_list,
+    bounds_of,
+    code_words,
+    owners,
+    ranges,
+    sums,
+    text_chunks,
+)
 
 # A term is a run of ASCII letters and digits, and of any characters outside ASCII.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -22,7 +30,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Term ``i`` has ``holders[i]`` postings. ``places`` holds their documents, as ascending positions
 # in ``doc_ids``, and ``counts`` how often the term stands in each; both are packed 32-bit numbers.
-_SEGMENT = (
+SEGMENT = (
     "n_documents long, n_terms long, doc_ids array<long>, lengths array<long>,"
     " terms array<string>, holders array<long>, places binary, counts binary"
 )
@@ -58,34 +66,73 @@ def build_index(
     A row with a null id, or a null or empty text or one without terms, takes no part. Repeated rows
     count as documents of their own. Other columns are ignored, and an empty table gives no rows.
     """
+    path = path or storage.scratch_path(documents.sparkSession, "index")
+    return storage.save_table(invert_texts(documents, segment_bytes), path, bulky=True)
+
+
+def invert_texts(documents: DataFrame, segment_bytes: int) -> DataFrame:
+    """Turn each stretch of about ``segment_bytes`` of text into a segment, where it lies."""
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_segment, text_chunks(batches, segment_bytes))
 
-    segments = identified_texts(documents).mapInArrow(invert, _SEGMENT).where("n_terms > 0")
-    path = path or storage.scratch_path(documents.sparkSession, "index")
-    return storage.save_table(segments, path, bulky=True)
+    return identified_texts(documents).mapInArrow(invert, SEGMENT).where("n_terms > 0")
+
+
+def without_documents(segment: pa.StructScalar, gone: np.ndarray) -> pa.RecordBatch:
+    """Return a segment as it would be if the documents with some ids had never been in it."""
+    doc_ids, lengths, holders = (
+        segment[name].values.to_numpy() for name in ("doc_ids", "lengths", "holders")
+    )
+    places, counts = _postings(segment)
+    stays = ~np.isin(doc_ids, gone)
+    is_posted = stays[places]
+    holders = sums(is_posted, bounds_of(holders))
+    return _as_row(
+        doc_ids[stays],
+        lengths[stays],
+        segment["terms"].values.filter(holders > 0),
+        holders[holders > 0],
+        bounds_of(stays)[places[is_posted]],
+        counts[is_posted],
+    )
 
 
 def _segment(chunk: pa.Table) -> pa.RecordBatch:
     words = code_words(chunk, _SEPARATORS)
-    lengths = np.diff(words.bounds)
     occurrences = words.codes.astype(np.int64) << 32 | owners(words.bounds)
     postings, counts = np.unique(occurrences, return_counts=True)
+    doc_ids, lengths = chunk["doc_id"].to_numpy(), np.diff(words.bounds)
+    holders, places = np.bincount(postings >> 32), postings & 0xFFFFFFFF
+    return _as_row(doc_ids, lengths, words.vocabulary, holders, places, counts)
+
+
+def _as_row(
+    doc_ids: np.ndarray,
+    lengths: np.ndarray,
+    terms: pa.Array,
+    holders: np.ndarray,
+    places: np.ndarray,
+    counts: np.ndarray,
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "n_documents": [np.count_nonzero(lengths)],
-            "n_terms": [len(words.codes)],
-            "doc_ids": as_one_list(chunk["doc_id"].to_numpy()),
+            "n_terms": [lengths.sum()],
+            "doc_ids": as_one_list(doc_ids),
             "lengths": as_one_list(lengths),
-            "terms": as_one_list(words.vocabulary.cast(pa.string())),
-            "holders": as_one_list(np.bincount(postings >> 32)),
-            "places": [(postings & 0xFFFFFFFF).astype("<i4").tobytes()],
+            "terms": as_one_list(terms.cast(pa.string())),
+            "holders": as_one_list(holders),
+            "places": [places.astype("<i4").tobytes()],
             "counts": [counts.astype("<i4").tobytes()],
         }
     )
 
 
+def _postings(segment: pa.StructScalar) -> list[np.ndarray]:
+    return [np.frombuffer(segment[name].as_buffer(), "<i4") for name in ("places", "counts")]
+
+
 def scored_lists(
     segment: pa.StructScalar,
     asked: pa.Array,
@@ -99,10 +146,7 @@ def scored_lists(
     known, first = np.unique(codes[codes >= 0], return_index=True)
     holders = segment["holders"].values.to_numpy()
     wanted, bounds = ranges(bounds_of(holders)[known], holders[known]), bounds_of(holders[known])
-    places, counts = (
-        np.frombuffer(segment[name].as_buffer(), "<i4")[wanted].astype(np.int64)
-        for name in ("places", "counts")
-    )
+    places, counts = (own[wanted].astype(np.int64) for own in _postings(segment))
     damping = scoring.damping(segment["lengths"].values.to_numpy(), documents, terms)
     scores = 10**9 * counts // (1000 * counts + damping[places])
     scores *= np.repeat(weights[codes >= 0][first], holders[known])

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from floodpulse.errors import InputError
-from floodpulse.llm.lexical_search import Bm25, build_index, search
+from floodpulse.llm.lexical_search import Bm25, IndexStore, build_index, search
 from floodpulse.llm.lexical_search.evaluation import Leaders, ScoredList, evaluate
 from tests.llm import brute_force
 from tests.llm.corpus import odd_texts, skewed_text, with_clashing_columns
@@ -54,6 +54,26 @@ def test_stored_indexes_are_searched_together(spark, tmp_path):
     assert rows_of(found) == brute_force.ranked_documents(documents, queries, 3)
 
 
+def test_an_updated_index_ranks_like_the_corpus_that_is_left(spark, tmp_path):
+    def update(documents: list[tuple], withdrawn: list, batch: int) -> set[tuple]:
+        store = IndexStore(spark, str(tmp_path), segment_bytes=1000)
+        arriving = with_clashing_columns(frame(spark, DOCUMENTS, documents)).coalesce(1)
+        store.update(arriving, frame(spark, "doc_id long", [(n,) for n in withdrawn]), batch)
+        return set(rows_of(store.read(), "segment"))
+
+    first = [(n, skewed_text(30, n)) for n in range(60)] + [(20, "twice w1"), (61, None)]
+    again, withdrawn = [(20, "renewed w0"), (21, None), (None, "w0"), (70, "w17")], range(15)
+    before = update(first, [], batch=0)
+    after = update(again, [*withdrawn, 20, 999, None], batch=1)
+    assert 0 < len(before - after) < len(before)
+    assert update(first, [], batch=1) == after
+
+    left = [row for row in first if row[0] not in (*withdrawn, 20, 21)] + again
+    queries = [(1, "w0 w17 w30"), (2, "twice renewed"), (3, first[3][1]), (4, first[22][1])]
+    found = search(IndexStore(spark, str(tmp_path)).read(), frame(spark, QUERIES, queries))
+    assert rows_of(found) == brute_force.ranked_documents(left, queries, 10)
+
+
 def test_a_term_of_nearly_all_documents_scores_nothing(spark):
     index = build_index(spark.range(600).selectExpr("id AS doc_id", "'always' AS text"))
     assert search(index, frame(spark, QUERIES, [(1, "always")])).isEmpty()
