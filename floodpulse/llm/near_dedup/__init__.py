@@ -4,6 +4,7 @@
    table form candidate groups. No pairs are made.
 2. :mod:`.crowds` splits the groups that are too large for one task, without losing a link.
 3. :mod:`.verification` compares full sets within each group, a bounded tile at a time.
+   :mod:`.traits` keeps that from growing with the square of a group of templated texts.
 4. :mod:`.linking` turns buckets and links into connected components.
 """
 

@@ -11,6 +11,8 @@ arrays, so a shingle that every document has is sent once per block.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 from floodpulse.llm.near_dedup.linking import BUCKETS, combined_buckets, groups_sharing_buckets
 from floodpulse.llm.near_dedup.shingles import Similarity, rows_with_sets
 from floodpulse.llm.words import bounds_of, owners, ranges, sums
+from floodpulse.operators.hashing import scramble
 
-_COUNTED = "block long, shingles array<long>, counts array<long>"
+# Equally long arrays of 64-bit numbers: ``shingles``, their ``counts``, and perhaps ``marks``.
+Figures = dict[str, np.ndarray]
 
 
 def split_crowds(
@@ -32,53 +36,86 @@ def split_crowds(
     The unique column ``key`` deals the rows. A text that can be similar to no other gets no group.
     """
 
+    def rarest(block: pa.Table, bounds: np.ndarray, held: Figures) -> pa.Table:
+        holder, sizes = owners(bounds), np.diff(bounds)
+        # The sort is stable and sets are in hash order, so all texts break ties alike.
+        rarest_first = np.lexsort((held["counts"], holder))
+        prefix_sizes = sizes * (100 - similarity.percent) // 100 + (sizes > 0)
+        prefix = rarest_first[ranges(bounds[:-1], prefix_sizes)]
+        prefix = prefix[held["counts"][prefix] > 1]
+        ids = block["doc_id"].to_numpy()
+        return pa.table(combined_buckets(ids, holder[prefix], held["shingles"][prefix]))
+
+    needed = texts.select(*dict.fromkeys(["doc_id", key, "text"]))
+    return groups_sharing_buckets(map_with_totals(needed, blocks, similarity, key, rarest, BUCKETS))
+
+
+def map_with_totals(
+    texts: DataFrame,
+    blocks: int,
+    similarity: Similarity,
+    key: str,
+    finish: Callable[[pa.Table, np.ndarray, Figures], pa.Table],
+    schema: str,
+    marked: bool = False,
+) -> DataFrame:
+    """Call ``finish`` with each block, the bounds of its sets, and the totals of their shingles.
+
+    ``counts`` says how many texts hold a shingle. With ``marked``, ``marks`` is a hash of which
+    texts do. Both are 0 for a shingle of one text alone.
+    """
+    names = ["shingles", "counts", "marks"] if marked else ["shingles", "counts"]
+    packet = "block long, " + ", ".join(f"{name} array<long>" for name in names)
+
     def count_block(block: pa.Table) -> pa.Table:
-        shingles, counts = np.unique(_sets(block, similarity)[0], return_counts=True)
+        held, bounds = _sets(block, similarity)
+        shingles, counts = np.unique(held, return_counts=True)
+        figures = {"shingles": shingles, "counts": counts}
+        if marked:
+            by_shingle = scramble(block[key].to_numpy())[owners(bounds)[np.argsort(held)]]
+            figures["marks"] = np.add.reduceat(by_shingle, bounds_of(counts)[:-1])
         # The hashes are in order, so each shard takes one stretch of them.
         shards, starts = np.unique((shingles >> 32) * blocks >> 32, return_index=True)
         numbers = pa.repeat(block["block"][0], len(shards))
-        packets = _packets(numbers, np.append(starts, len(shingles)), shingles, counts)
+        packets = _packets(numbers, np.append(starts, len(shingles)), figures)
         return packets.append_column("shard", pa.array(shards.view(np.int64)))
 
-    def rarest(block: pa.Table, totals: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_prefix_buckets(block, totals, similarity)])
+    def answer(block: pa.Table, packets: pa.Table) -> pa.Table:
+        shingles, bounds = _sets(block, similarity)
+        return finish(block, bounds, _totals_of(shingles, _unpack(packets)))
 
-    number = F.pmod(F.xxhash64(key), F.lit(blocks))
-    dealt = texts.select("doc_id", "text", number.alias("block"))
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
     totals = (
         dealt.groupBy("block")
-        .applyInArrow(count_block, f"{_COUNTED}, shard long")
+        .applyInArrow(count_block, f"{packet}, shard long")
         .groupBy("shard")
-        .applyInArrow(_add_up, _COUNTED)
+        .applyInArrow(_add_up, packet)
     )
-    prefixes = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(rarest, BUCKETS)
-    return groups_sharing_buckets(prefixes)
+    return dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(answer, schema)
 
 
 def _add_up(packets: pa.Table) -> pa.Table:
     """Answer each block with the totals of those of its shingles that several texts have."""
-    shingles, counts = _unpack(packets)
-    _, same = np.unique(shingles, return_inverse=True)
-    totals = np.bincount(same, counts).astype(np.int64)[same]
-    shared = totals > 1
+    figures = _unpack(packets)
+    distinct, same = np.unique(figures["shingles"], return_inverse=True)
+    for name in figures.keys() - {"shingles"}:
+        totals = np.zeros(len(distinct), np.int64)
+        np.add.at(totals, same, figures[name])
+        figures[name] = totals[same]
+    shared = figures["counts"] > 1
     bounds = bounds_of(sums(shared, bounds_of(pc.list_value_length(packets["shingles"]))))
-    return _packets(packets["block"], bounds, shingles[shared], totals[shared])
+    return _packets(packets["block"], bounds, {name: own[shared] for name, own in figures.items()})
 
 
-def _prefix_buckets(block: pa.Table, totals: pa.Table, similarity: Similarity) -> pa.RecordBatch:
-    shingles, bounds = _sets(block, similarity)
+def _totals_of(shingles: np.ndarray, shared: Figures) -> Figures:
     distinct, same = np.unique(shingles, return_inverse=True)
-    shared, counts = _unpack(totals)
-    frequency = np.ones(len(distinct), np.int64)
-    frequency[np.searchsorted(distinct, shared)] = counts
-    frequency, holder, sizes = frequency[same], owners(bounds), np.diff(bounds)
-
-    # The sort is stable and sets are in hash order, so all texts break ties alike.
-    rarest_first = np.lexsort((frequency, holder))
-    prefix_sizes = sizes * (100 - similarity.percent) // 100 + (sizes > 0)
-    prefix = rarest_first[ranges(bounds[:-1], prefix_sizes)]
-    prefix = prefix[frequency[prefix] > 1]
-    return combined_buckets(block["doc_id"].to_numpy(), holder[prefix], shingles[prefix])
+    places = np.searchsorted(distinct, shared["shingles"].view(np.uint64))
+    held = {"shingles": shingles}
+    for name in shared.keys() - {"shingles"}:
+        totals = np.zeros(len(distinct), np.int64)
+        totals[places] = shared[name]
+        held[name] = totals[same]
+    return held
 
 
 def _sets(block: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
@@ -86,16 +123,11 @@ def _sets(block: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(sets), bounds_of([len(own) for own in sets])
 
 
-def _packets(blocks, bounds: np.ndarray, shingles: np.ndarray, counts: np.ndarray) -> pa.Table:
-    return pa.table(
-        {
-            "block": blocks,
-            "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
-            "counts": pa.ListArray.from_arrays(bounds, counts),
-        }
-    )
+def _packets(blocks, bounds: np.ndarray, figures: Figures) -> pa.Table:
+    lists = (pa.ListArray.from_arrays(bounds, own.view(np.int64)) for own in figures.values())
+    return pa.table([blocks, *lists], ["block", *figures])
 
 
-def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    shingles, counts = (pc.list_flatten(packets[name]) for name in ("shingles", "counts"))
-    return shingles.to_numpy().view(np.uint64), counts.to_numpy()
+def _unpack(packets: pa.Table) -> Figures:
+    names = (name for name in packets.column_names if name not in ("block", "shard"))
+    return {name: pc.list_flatten(packets[name]).to_numpy() for name in names}

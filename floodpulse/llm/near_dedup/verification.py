@@ -3,12 +3,13 @@
 A tile's intersections are one matrix product, and it returns at most one link per document. Most
 groups are a single tile. A larger one is dealt into blocks, and each block is compared with the
 first, which connects the bulk of a group of copies in linear time. Only documents that are then
-still outside the group's largest component are compared with all the other blocks.
+still outside the group's largest component are compared with all the other blocks. If those are
+many, :mod:`.traits` first parts them into small groups, and signatures travel instead of texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, islice
 
 import numpy as np
@@ -19,13 +20,19 @@ from pyspark.sql import functions as F
 from floodpulse.llm.near_dedup.crowds import split_crowds
 from floodpulse.llm.near_dedup.linking import LINKS, components, local_roots
 from floodpulse.llm.near_dedup.shingles import Similarity, rows_with_sets
+from floodpulse.llm.near_dedup.tiles import (
+    BLOCKS_PER_TILE,
+    block_of,
+    is_tangled,
+    own_tiles,
+    plan_tiles,
+    weight_of,
+)
+from floodpulse.llm.near_dedup.traits import SIGNATURE, narrow_groups, rows_with_traits, sign_texts
 from floodpulse.operators.hashing import scramble
 from floodpulse.operators.joins import attach
 from floodpulse.storage import materialize
 
-# A document weighs this many bytes more than its text, which bounds the documents in a block.
-_DOCUMENT_BYTES = 4096
-_BLOCKS_PER_TILE = 2
 _COLUMNS_AT_ONCE = 2048
 _LINKS_PER_BATCH = 10_000
 
@@ -34,7 +41,7 @@ def confirmed_links(
     texts: DataFrame, groups: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
     """Return true links that connect whatever the similar pairs within the groups connect."""
-    weighed = texts.withColumn("weight", (F.octet_length("text") + _DOCUMENT_BYTES) / block_bytes)
+    weighed = texts.withColumn("weight", weight_of(F.octet_length("text"), block_bytes))
     grouped = attach(weighed, groups, ["doc_id"], "inner")
     # Blocks are dealt by a stored row number, which also parts the rows of a repeated id.
     members = materialize(grouped.withColumn("row", F.monotonically_increasing_id()), bulky=True)
@@ -55,19 +62,30 @@ def confirmed_links(
     found = components(links).withColumnRenamed("group", "to")
     placed = attach(attach(regrouped, large, ["group"], "semi"), found, ["doc_id"])
     placed = placed.withColumn("component", F.coalesce("to", "doc_id"))
-    return found.unionByName(_compare_outsiders(placed, similarity))
+    return found.unionByName(_compare_outsiders(placed, similarity, block_bytes))
 
 
-def similar_roots(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
-    """Give each set the first of the sets that it is connected to by similar pairs."""
-    sizes = np.array([len(own) for own in sets])
-    holder = np.repeat(np.arange(len(sets)), sizes)
+def similar_roots(
+    sets: Sequence[np.ndarray],
+    percent: int,
+    sizes: Sequence[int] | None = None,
+    stands_for: np.ndarray | int = 1,
+) -> np.ndarray:
+    """Give each set the first of the sets that it is connected to by similar pairs.
+
+    Sets of traits come with their ``sizes`` in shingles, and with what each trait ``stands_for``.
+    """
+    lengths = [len(own) for own in sets]
+    sizes, holder = np.array(sizes or lengths), np.repeat(np.arange(len(sets)), lengths)
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # Shingles that the same sets hold become one weighted column of the matrix.
     held_by = np.zeros(len(holders), np.uint64)
     np.add.at(held_by, shingle, scramble(holder))
     shared = np.flatnonzero(holders > 1)
-    _, examples, weights = np.unique(held_by[shared], return_index=True, return_counts=True)
+    _, examples, same = np.unique(held_by[shared], return_index=True, return_inverse=True)
+    worth = np.empty(len(holders))
+    worth[shingle] = stands_for
+    weights = np.bincount(same, worth[shared])
     column = np.full(len(holders), -1)
     column[shared[examples]] = np.arange(len(weights))
     column = column[shingle]
@@ -87,48 +105,58 @@ def similar_roots(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
 def _crowds(members: DataFrame) -> DataFrame:
     """List the groups that exceed one tile, with the number of ``blocks`` that they fill."""
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight")).alias("blocks"))
-    return materialize(sizes.where(F.col("blocks") > _BLOCKS_PER_TILE))
+    return materialize(sizes.where(F.col("blocks") > BLOCKS_PER_TILE))
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("row"), blocks)
+def _compare_with_first_block(members: DataFrame, similarity: Similarity) -> DataFrame:
+    blocks = F.coalesce("blocks", F.lit(BLOCKS_PER_TILE))
+    tiles = F.when(block_of(blocks) == 0, F.sequence(F.lit(1), blocks - 1))
+    return _compare(members, tiles.otherwise(F.array(block_of(blocks))), similarity)
 
 
-def _compare_with_first_block(members: DataFrame, similarity: Similarity) -> DataFrame:
-    blocks = F.coalesce("blocks", F.lit(_BLOCKS_PER_TILE))
-    tiles = F.when(_block(blocks) == 0, F.sequence(F.lit(1), blocks - 1))
-    return _compare(members, tiles.otherwise(F.array(_block(blocks))), similarity)
-
-
-def _compare_outsiders(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare what lies outside each group's largest ``component`` with all of the group."""
-    parts = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    layout = (
-        parts.groupBy("group")
-        .agg(
-            F.count("*").alias("components"),
-            F.max(F.struct("weight", "component")).getField("component").alias("core"),
-            F.ceil(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
-            F.ceil(F.max("weight")).alias("core_blocks"),
-        )
-        .where(F.col("components") > 1)
-    )
-    outer, core = F.col("outer_blocks"), F.col("core_blocks")
-    in_core = F.col("component") == F.col("core")
-    own = F.when(in_core, outer + _block(core)).otherwise(_block(outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + core) - 1)
-    tiles = F.transform(partners, lambda its: F.least(own, its) + F.greatest(own, its) * outer)
-    return _compare(attach(members, materialize(layout), ["group"], "inner"), tiles, similarity)
+def _compare_outsiders(members: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    """Compare what lies outside each group's largest ``component`` with all that it may match."""
+    any_size = F.lit(0)
+    layout = plan_tiles(members, ["group"], any_size)
+    plain = attach(members, layout.where(~is_tangled()), ["group"], "inner")
+    links = _compare(plain, own_tiles(any_size), similarity)
+
+    tangled = layout.where(is_tangled())
+    blocks = tangled.agg(F.sum(F.col("outer_blocks") + F.col("core_blocks"))).first()[0]
+    if not blocks:
+        return links
+    texts = attach(members, tangled.select("group"), ["group"], "semi")
+    signed = sign_texts(texts, blocks, similarity, block_bytes)
+    return links.unionByName(_compare_signatures(signed, similarity.percent))
 
 
 def _compare(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFrame:
     """Send each text to the numbered tiles of its group, and link the similar texts of each."""
+    return _link_in_tiles(
+        members.select("group", F.explode(tiles).alias("tile"), "doc_id", "text"),
+        lambda batches: rows_with_sets(batches, similarity.shingle_words),
+        lambda rows, sets: similar_roots(sets, similarity.percent),
+    )
+
+
+def _compare_signatures(signed: DataFrame, percent: int) -> DataFrame:
+    def roots(rows: Sequence[dict], traits: Sequence[np.ndarray]) -> np.ndarray:
+        weights = np.concatenate([row["weights"] for row in rows])
+        return similar_roots(traits, percent, [row["size"] for row in rows], weights)
+
+    tile = F.explode("tiles").alias("tile")
+    dealt = narrow_groups(signed, percent).select("group", tile, "doc_id", *SIGNATURE)
+    return _link_in_tiles(dealt, rows_with_traits, roots)
+
+
+def _link_in_tiles(dealt: DataFrame, read: Callable, roots: Callable) -> DataFrame:
+    """Gather each ``tile`` of each ``group``, ``read`` its sets, and link them to their roots."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = rows_with_sets(batches, similarity.shingle_words)
-        for _, tile in groupby(rows, key=lambda item: (item[0]["group"], item[0]["tile"])):
-            ids, sets = zip(*((row["doc_id"], own) for row, own in tile))
-            for own, root in zip(ids, similar_roots(sets, similarity.percent)):
+        for _, tile in groupby(read(batches), lambda item: (item[0]["group"], item[0]["tile"])):
+            rows, sets = zip(*tile)
+            ids = [row["doc_id"] for row in rows]
+            for own, root in zip(ids, roots(rows, sets)):
                 if own != ids[root]:
                     yield {"doc_id": own, "to": ids[root]}
 
@@ -137,9 +165,5 @@ def _compare(members: DataFrame, tiles: Column, similarity: Similarity) -> DataF
         while rows := list(islice(found, _LINKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(rows)
 
-    return (
-        members.select("group", F.explode(tiles).alias("tile"), "doc_id", "text")
-        .repartition("group", "tile")
-        .sortWithinPartitions("group", "tile")
-        .mapInArrow(compare, LINKS)
-    )
+    gathered = dealt.repartition("group", "tile").sortWithinPartitions("group", "tile")
+    return gathered.mapInArrow(compare, LINKS)

@@ -37,6 +37,15 @@ def edited(text: str, changes: int, seed: int) -> str:
     return " ".join(words)
 
 
+def form_letter(template: str, fields: int, values: int, seed: int) -> str:
+    """Fill evenly spaced fields of a template, each with one of some values."""
+    words, random = template.split(" "), Random(seed)
+    for field in range(fields):
+        place = (2 * field + 1) * len(words) // (2 * fields)
+        words[place] = f"field{field}value{random.randrange(values)}"
+    return " ".join(words)
+
+
 def odd_texts() -> list[str | None]:
     """Return missing, blank, tiny, unusual and very long texts."""
     return [
