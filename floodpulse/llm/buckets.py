@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from floodpulse.storage import full_path
 
 
+def most_buckets(spark: SparkSession) -> int:
+    """Return the most buckets that the session allows."""
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
+
 def usual_buckets(spark: SparkSession) -> int:
     """Return the session's shuffle partitions, or the most buckets that it allows."""
-    options = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    return min(int(spark.conf.get(option)) for option in options)
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), most_buckets(spark))
 
 
 def save_bucketed(table: DataFrame, path: str, keys: Sequence[str], buckets: int) -> DataFrame:

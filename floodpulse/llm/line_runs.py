@@ -7,12 +7,13 @@ few.
 
 All runs have the same hash buckets, so a join moves the batch and never a run. The batch is reduced
 to one row per line before that, so a line that most documents hold weighs no more than any other.
-Everything here is Spark SQL.
+The buckets become more as the runs grow, so no task grows with them. Everything here is Spark SQL.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import string
 import uuid
 from collections.abc import Iterator
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 
 from floodpulse import storage
 from floodpulse.errors import InputError
-from floodpulse.llm.buckets import read_bucketed, save_bucketed, usual_buckets
+from floodpulse.llm.buckets import most_buckets, read_bucketed, save_bucketed, usual_buckets
 from floodpulse.llm.frames import identified_texts, whole_text
-from floodpulse.operators.joins import attach
+from floodpulse.operators.joins import attach, planned_bytes
 from floodpulse.operators.shaping import evaluate_once, segment
 from floodpulse.sources.versioned import AppendTable
 
@@ -120,11 +121,13 @@ def _with_text_hash(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Run:
-    """A folder of sorted line hashes, its level, and how many batches they came from."""
+    """A folder of sorted line hashes, its level, the batches in it, its buckets and bytes."""
 
     name: str
     level: int
     batches: int
+    buckets: int
+    size: int
 
 
 class LineRuns:
@@ -133,17 +136,20 @@ class LineRuns:
     Level 0 takes the runs of new batches. When it has ``ratio`` of them, they are merged into the
     levels below, each of which holds one run and ``ratio`` times as many batches as the one before.
     A batch counts once its repeats are logged, so one that was stopped leaves no trace. Runs that
-    :meth:`runs` no longer lists may be archived.
+    :meth:`runs` no longer lists may be archived. Once a bucket holds over ``bucket_bytes``, all
+    runs are merged into one with at least twice the buckets, up to the most that Spark allows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ratio: int = 3) -> None:
-        if ratio < 2:
-            raise InputError("the ratio between levels must be at least 2")
+    def __init__(
+        self, spark: SparkSession, folder: str, ratio: int = 3, bucket_bytes: int = 128 << 20
+    ) -> None:
+        if ratio < 2 or bucket_bytes < 1:
+            raise InputError("the ratio between levels must be at least 2, and bucket_bytes 1")
         self._spark = spark
         self._folder = folder
         self._ratio = ratio
         self._repeats = AppendTable(spark, f"{folder}/repeats")
-        self._buckets = self._state().get("buckets") or usual_buckets(spark)
+        self._bucket_bytes = bucket_bytes
 
     def runs(self) -> list[Run]:
         """List the runs that together hold every line so far."""
@@ -160,14 +166,15 @@ class LineRuns:
             return segment(self._repeats.log(), version=batch).drop("version")
         number = batch or number
 
-        runs = self._compacted(self.runs())
+        runs = self._compacted(self._spread_out(self.runs()))
+        buckets = runs[0].buckets if runs else usual_buckets(self._spark)
         holders = lines.groupBy(*_HASH).agg(F.max("doc_id").alias("doc_id"))
-        unseen = holders.repartition(self._buckets, *_HASH)
+        unseen = holders.repartition(buckets, *_HASH)
         for run in runs:
             unseen = unseen.join(self._read(run).hint("merge"), _HASH, "anti")
-        own = self._write(unseen, level=0, batches=1)
+        own = self._write(unseen, level=0, batches=1, buckets=buckets)
 
-        state = {"buckets": self._buckets, "runs": [asdict(run) for run in (*runs, own)]}
+        state = {"runs": [asdict(run) for run in (*runs, own)]}
         storage.write_note(self._spark, f"{self._folder}/states/{number}.json", json.dumps(state))
         # With the id among its keys, this join spreads a common line over all tasks.
         repeats = lines.join(self._read(own).hint("merge"), [*_HASH, "doc_id"], "anti")
@@ -196,18 +203,30 @@ class LineRuns:
             batches = sum(run.batches for run in merging)
             if batches < self._ratio ** (level + 1):
                 break
-        rows = reduce(DataFrame.union, map(self._read, merging))
-        merged = self._write(rows.repartition(self._buckets, *_HASH), level, batches)
+        merged = self._merged(merging, level, runs[0].buckets)
         return [*(run for run in runs if run.level > level), merged]
 
-    def _write(self, rows: DataFrame, level: int, batches: int) -> Run:
-        run = Run(f"level{level}-{uuid.uuid4().hex}", level, batches)
-        save_bucketed(rows, f"{self._folder}/runs/{run.name}", _HASH, self._buckets)
-        return run
+    def _spread_out(self, runs: list[Run]) -> list[Run]:
+        """Deal all lines into more buckets if they have outgrown theirs."""
+        needed = math.ceil(sum(run.size for run in runs) / self._bucket_bytes)
+        most = most_buckets(self._spark)
+        if not runs or min(needed, most) <= runs[0].buckets:
+            return runs
+        level = max(1, *(run.level for run in runs))
+        return [self._merged(runs, level, min(2 * needed, most))]
+
+    def _merged(self, runs: list[Run], level: int, buckets: int) -> Run:
+        rows = reduce(DataFrame.union, map(self._read, runs)).repartition(buckets, *_HASH)
+        return self._write(rows, level, sum(run.batches for run in runs), buckets)
+
+    def _write(self, rows: DataFrame, level: int, batches: int, buckets: int) -> Run:
+        name = f"level{level}-{uuid.uuid4().hex}"
+        stored = save_bucketed(rows, f"{self._folder}/runs/{name}", _HASH, buckets)
+        return Run(name, level, batches, buckets, planned_bytes(stored))
 
     def _read(self, run: Run) -> DataFrame:
         path = f"{self._folder}/runs/{run.name}"
-        return read_bucketed(self._spark, path, _RUN_COLUMNS, _HASH, self._buckets)
+        return read_bucketed(self._spark, path, _RUN_COLUMNS, _HASH, run.buckets)
 
     def _state(self) -> dict:
         last = self._repeats.last_version()

@@ -60,6 +60,18 @@ def test_runs_are_compacted_into_levels_and_reopened(spark, tmp_path):
     assert spark.catalog.listTables() == []
 
 
+def test_buckets_become_more_as_the_runs_grow(spark, tmp_path):
+    many = "\n".join(f"line {n}" for n in range(5000))
+    runs, buckets = LineRuns(spark, str(tmp_path), bucket_bytes=16_000), []
+    for doc_id, text, repeats in ((1, many, 0), (2, f"new\n{many}", 5000), (3, "new\nline 7", 2)):
+        assert runs.add(lines_of(spark, (doc_id, text))).count() == repeats
+        (shared,) = {run.buckets for run in runs.runs()}
+        buckets.append(shared)
+    assert 2 * buckets[0] <= buckets[1] == buckets[2]
+    largest = max(file.stat().st_size for file in tmp_path.glob(f"runs/{runs.runs()[0].name}/*"))
+    assert 4000 < largest <= 16_000
+
+
 def test_a_stopped_or_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
     def stop(*arguments):
         raise OSError("stopped")
