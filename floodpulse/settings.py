@@ -66,10 +66,12 @@ class Generation:
         batch_size: Prompts that the model answers in one call.
         prompts_per_task: Prompts in one Spark task, and so the most that a lost task can cost.
         concurrent_models: Tasks that answer at a time, each with a loaded model; by default one
-            per core. Their replies are committed together.
+            per core.
+        lanes: Groups of those tasks that each answer and commit a slice of their own, so that a
+            slow task keeps only its group waiting.
         reply_cost: What writing a reply costs, in characters of prompt. Tasks get equal costs.
         max_failed_share: The run stops if the model fails on more of a slice's new prompts than
-            this and further slices wait, since the fault is then hardly the prompts'.
+            this, and on more than one, while further slices wait. The fault is then the model's.
         task_cpus: Cores that each answering task reserves, while other stages keep the session's.
         task_gpus: GPUs that each answering task reserves.
         executor_gpus: GPUs of executors that dynamic allocation starts for the answering alone.
@@ -84,6 +86,7 @@ class Generation:
     batch_size: int = 16
     prompts_per_task: int = 5000
     concurrent_models: int | None = None
+    lanes: int = 4
     reply_cost: int = 1000
     max_failed_share: float = 0.5
     task_cpus: int | None = None
@@ -120,6 +123,8 @@ class Settings:
             landed snapshot that held then, so that a new snapshot never rewrites the past.
         incremental_facts: Clean only the extract months whose files have changed, and leave the
             other months of the stored facts as they are. Reports then cover those months.
+        verify_files: Open every input file in a merge, to find those whose rows have changed
+            although their size and time have not, as after a restore from a backup.
         overlay_dir: Folder of raw tables that take the place of those in the input folder.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
@@ -140,6 +145,7 @@ class Settings:
     registry_snapshot: str | None = None
     dated_facilities: bool = False
     incremental_facts: bool = False
+    verify_files: bool = False
     overlay_dir: str | None = None
     inbox_dir: str | None = None
     files_per_batch: int | None = None
