@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from floodpulse import labels, schemas, storage, workspace
 from floodpulse.errors import InputError
 from floodpulse.functions.text import state_code
+from floodpulse.jobs.corrections import open_monitoring_store
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import dimensions, facts, monitoring, rollups
@@ -19,7 +20,6 @@ from floodpulse.plans.rollups import KEY
 from floodpulse.reporting import Counters
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.delimited import read_typed_csv, write_csv
-from floodpulse.streaming.monitoring import MonitoringStore
 from floodpulse.workspace import Workspace
 
 
@@ -118,7 +118,7 @@ def monitoring_upsert(
     lookups, offer = work.lookups(), work.delivered_extracts()
     newest = offer.parts.agg(F.max("extract_month")).first()[0]
     is_newest = F.col("extract_month").eqNullSafe(newest)
-    store = MonitoringStore(spark, work.path(workspace.MONITORING_STORE), settings)
+    store = open_monitoring_store(work, offer, lookups)
     for is_due in (~is_newest, is_newest):
         store.merge_extracts(offer.where(is_due), lookups)
     return store.table.read_with_changes()

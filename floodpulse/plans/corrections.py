@@ -115,6 +115,13 @@ def parts_due(offered: DataFrame, merged: DataFrame | None) -> DataFrame:
     )
 
 
+def same_deliveries(parts: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
+    """Keep the parts whose extract and revision ``others`` has too, or with ``anti`` the rest."""
+    delivery = F.struct(*EXTRACT, "revision")
+    known = others.select(delivery.alias("delivery"))
+    return parts.withColumn("delivery", delivery).join(known, "delivery", how).drop("delivery")
+
+
 def compare_monitoring(before: DataFrame, after: DataFrame) -> DataFrame:
     """Pair the ``old`` and ``new`` row of each key, with its ``change`` and ``changed_columns``."""
     old, new = (

@@ -74,12 +74,14 @@ class RawFiles:
         return as_raw_table(rows.withColumn("_file", F.col("_metadata.file_path")), self.name)
 
 
-def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFrame:
+def refresh_manifest(
+    files: RawFiles, folder: str, key: Sequence[str], verify: bool = False
+) -> DataFrame:
     """Bring the manifest in a folder up to date, and return one row per ``file`` and ``key``.
 
     Each has the file's ``stamp``, its ``rows`` and a ``digest`` of their other columns. Those two
     can be added up over files, and depend neither on the order of the rows nor on how they are cut
-    into files.
+    into files. With ``verify``, no stamp is trusted and every file is opened.
     """
     table = UpsertTable(files.spark, folder, ["file"])
     version = table.next_version()
@@ -87,7 +89,7 @@ def refresh_manifest(files: RawFiles, folder: str, key: Sequence[str]) -> DataFr
         listed = files.listing()
         known = table.read() if version else listed.limit(0)
         both = listed.join(known.select("file", F.col("stamp").alias("noted")), "file", "full")
-        changed = materialize(both.where(~F.equal_null("stamp", "noted")).drop("noted"))
+        changed = materialize(both.where(~F.equal_null("stamp", "noted") | verify).drop("noted"))
         # Names only, which Spark's planner holds for every scan anyway.
         changes = changed.collect()
         unread = [change.file for change in changes if change.stamp]

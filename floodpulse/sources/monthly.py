@@ -39,7 +39,7 @@ def rewrite_changed_months(
     unknown until it is written, so a stopped run is made good by the next.
     """
     spark, month = files.spark, F.coalesce(F.col(MONTH).cast("string"), F.lit(_NO_MONTH))
-    own_hash = F.xxhash64(F.lit(recipe), "file", "stamp").cast("decimal(28)")
+    own_hash = F.xxhash64(F.lit(recipe), "file", "stamp", "digest").cast("decimal(28)")
     sources = manifest.groupBy(month).agg(F.sum(own_hash), F.collect_set("file")).collect()
     wanted = {name: str(fingerprint) for name, fingerprint, _ in sources}
     stored = stored_fingerprints(spark, path)

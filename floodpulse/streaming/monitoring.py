@@ -4,13 +4,14 @@ A late record can change a month's leading diagnosis, which a finished row does
 work out. So the store also keeps tallies: the summed measures of each facility, month and code, by
 the batch, or the extract and file, that they came from. New records add tallies, a changed file
 replaces its own, and only the facility-months that either touches are rolled up again. When a
-dimension or dictionary has changed, all tallies are rolled up once, and the rows that then differ
-are replaced.
+dimension, dictionary or rule has changed, all tallies are rolled up once, and the rows that then
+differ are replaced. Only a setting that selects other records has a fact counted again.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -36,6 +37,18 @@ _TALLY_KEY = ("origin", "source", *KEY, "diag_princ", "proc_id")
 _MEASURES = ("records", "numbered", "stay_days", "quantity")
 
 
+def _selection(settings: Settings) -> dict[str, object]:
+    """The settings that decide which records of each fact are tallied."""
+    return {ADMISSIONS: settings.state_prefix, PRODUCTION: sorted(set(settings.markers))}
+
+
+def _rules(settings: Settings) -> str:
+    """The settings that turn tallies into rows."""
+    rates = [float(settings.thresholds.critical_rate), float(settings.thresholds.high_rate)]
+    seasons = sorted(settings.low_water_months)
+    return json.dumps([rates, seasons, settings.waterborne_prefix, settings.watchlist])
+
+
 def fact_measures(
     raw_admissions: DataFrame, raw_production: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -68,6 +81,7 @@ class MonitoringStore:
 
     def add(self, measures: DataFrame, lookups: Lookups, version: int) -> None:
         """Count rows of :func:`fact_measures` as one version of the table."""
+        self._require_same_selection(version)
         added = self._tally(measures.withColumn("origin", F.lit(f"batch {version}")), version)
         self._roll_up(added, lookups, version)
 
@@ -77,32 +91,56 @@ class MonitoringStore:
         A corrected extract is displaced only by a higher revision. Changed lookups are applied
         first, as a version of their own.
         """
+        self._require_same_selection(self.table.next_version())
         if self._cause(lookups, self.table.next_version()):
             self.apply_lookups(lookups)
         version = self.table.next_version()
         with storage.scratch_scope(self.table.spark):
             merged = self._extracts.read(version - 1) if version else None
-            origin = F.concat_ws(" ", *EXTRACT, F.hex(F.xxhash64("file")))
-            due = corrections.parts_due(offer.parts, merged).withColumn("origin", origin)
-            due = storage.materialize(due)
-            # One row for each file of the extracts that are due.
-            parts = due.collect()
-            if any(part[name] is None for part in parts for name in EXTRACT_KEY):
-                raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
+            due, parts = _listed(corrections.parts_due(offer.parts, merged))
             if version and not parts:
                 return
-
             replaced = self._stale_tallies(due, parts, version)
             added = self._tally(self._measures(offer, due, parts), version, replaced)
-            tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
-            counted = segment(due, action=COUNT).drop("months").join(tallied, "origin", "left")
-            noted = segment(due, action=KEEP).unionByName(counted).drop("action", "origin")
-            self._extracts.commit(noted, version, segment(due, action=DROP))
+            self._note_parts(due, added, segment(due, action=DROP), version)
+            self._roll_up(added, lookups, version, replaced)
+
+    def reselected_sources(self) -> list[str]:
+        """List the facts of which the settings now select other records than were tallied."""
+        return self._reselected(self.table.next_version())
+
+    def recount(self, offers: Sequence[Offer], lookups: Lookups) -> None:
+        """Tally the :meth:`reselected_sources` anew, in one version. Other facts are not read.
+
+        Every merged extract must be among the offers, in its merged revision. If one has been
+        archived, an :class:`InputError` names it and the table stays as it is.
+        """
+        version = self.table.next_version()
+        if not (sources := self._reselected(version)):
+            return
+        is_reselected = F.col("source").isin(sources)
+        with storage.scratch_scope(self.table.spark):
+            merged = storage.materialize(self._extracts.read(version - 1).where(is_reselected))
+            listed, measures = [], []
+            for offer in offers:
+                again = corrections.same_deliveries(offer.parts, merged)
+                own, parts = _listed(corrections.parts_due(again, None))
+                listed.append(own)
+                measures.append(self._measures(offer, own, parts))
+            due = union_extracts(listed)
+            if gone := corrections.same_deliveries(merged, due, "anti").orderBy(*EXTRACT).first():
+                extract = " ".join(str(gone[name]) for name in EXTRACT)
+                raise InputError(f"the new settings need the extract {extract}, which is gone")
+
+            replaced = storage.materialize(self._tallies.read(version - 1).where(is_reselected))
+            added = self._tally(union_extracts(measures), version, replaced)
+            self._note_parts(due, added, merged, version)
             self._roll_up(added, lookups, version, replaced)
 
     def apply_lookups(self, lookups: Lookups) -> DataFrame:
-        """Renew the rows that changed lookups affect, and return them before and after."""
+        """Renew the rows that changed lookups or rules affect; return them before and after."""
         version = self.table.next_version()
+        self._require_same_selection(version)
         if not (cause := self._cause(lookups, version)):
             nothing = empty_table(self.table.spark, MONITORING)
             return corrections.both_sides(corrections.compare_monitoring(nothing, nothing), "")
@@ -132,6 +170,13 @@ class MonitoringStore:
         measures = fact_measures(read(ADMISSIONS), read(PRODUCTION), self._settings)
         return attach(measures, segment(due, action=COUNT).select(*PART, "origin"), PART, "inner")
 
+    def _note_parts(self, due: DataFrame, added: DataFrame, gone: DataFrame, version: int) -> None:
+        """Store which parts are now merged, each with the months that it has tallies in."""
+        tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
+        counted = segment(due, action=COUNT).drop("months").join(tallied, "origin", "left")
+        noted = segment(due, action=KEEP).unionByName(counted).drop("action", "origin")
+        self._extracts.commit(noted, version, gone)
+
     def _stale_tallies(self, due: DataFrame, parts: list[Row], version: int) -> DataFrame | None:
         months = {month for part in parts if part.action != KEEP for month in part.months or ()}
         if not months:
@@ -162,17 +207,32 @@ class MonitoringStore:
         self.table.commit(self._rows(touched, lookups), version, emptied)
 
     def _note_digests(self, lookups: Lookups, version: int) -> None:
-        path = f"{self._digests}/{version}"
-        storage.write_note(self.table.spark, path, json.dumps(lookups.digests))
+        noted = self._basis(lookups) | {"selection": _selection(self._settings)}
+        storage.write_note(self.table.spark, f"{self._digests}/{version}", json.dumps(noted))
+
+    def _basis(self, lookups: Lookups) -> dict:
+        return lookups.digests | {"rules": _rules(self._settings)}
+
+    def _noted_before(self, version: int) -> dict:
+        path = f"{self._digests}/{version - 1}"
+        return storage.read_record(self.table.spark, path) if version else {}
 
     def _cause(self, lookups: Lookups, version: int) -> str | None:
-        """Tell which lookups differ from those that the table had before a version, if any do."""
-        if not version:
-            return None
-        noted = storage.read_record(self.table.spark, f"{self._digests}/{version - 1}")
-        causes = {cause for cause, _ in noted.items() ^ lookups.digests.items()}
+        """Tell which lookups or rules differ from those before a version, if any do."""
+        causes = _differing(self._basis(lookups), self._noted_before(version))
         return "both" if len(causes) > 1 else next(iter(causes), None)
 
+    def _reselected(self, version: int) -> list[str]:
+        noted = self._noted_before(version).get("selection", {})
+        return _differing(_selection(self._settings), noted)
+
+    def _require_same_selection(self, version: int) -> None:
+        if sources := self._reselected(version):
+            raise InputError(
+                f"the stored tallies of {' and '.join(sources)} follow another state_prefix or "
+                "other markers; merge the extracts first, or start a stream in a new folder"
+            )
+
     def _changed_rows(self, lookups: Lookups, version: int) -> DataFrame:
         """Roll up all tallies, and pair the rows that differ with the stored ones."""
         rows = self._rows(storage.materialize(self._tallies.read(version)), lookups)
@@ -195,6 +255,21 @@ class MonitoringStore:
         )
 
 
+def _listed(due: DataFrame) -> tuple[DataFrame, list[Row]]:
+    """Give due parts the ``origin`` of their tallies, and fetch them: a row for each file."""
+    origin = F.concat_ws(" ", *EXTRACT, F.hex(F.xxhash64("file")))
+    due = storage.materialize(due.withColumn("origin", origin))
+    parts = due.collect()
+    if any(part[name] is None for part in parts for name in EXTRACT_KEY):
+        raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")
+    return due, parts
+
+
+def _differing(current: dict, noted: dict) -> list[str]:
+    """Name the entries that were noted with another value."""
+    return [name for name, value in current.items() if noted.get(name, value) != value]
+
+
 class MonitoringStream(StreamJob):
     """Keeps a :class:`MonitoringStore` up to date from streams of admissions and production."""
 

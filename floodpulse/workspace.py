@@ -154,7 +154,8 @@ class Workspace:
 
     def manifest(self, files: RawFiles, key: Sequence[str] = EXTRACT_KEY) -> DataFrame:
         """Return what a raw table's files hold, opening only those that are new or changed."""
-        return refresh_manifest(files, self.path(f"raw/manifests/{files.name}"), key)
+        folder = self.path(f"raw/manifests/{files.name}")
+        return refresh_manifest(files, folder, key, self.settings.verify_files)
 
     def _manifests(self, files: Mapping[str, RawFiles], key: Sequence[str]) -> dict[str, DataFrame]:
         refresh = partial(self.manifest, key=key)
