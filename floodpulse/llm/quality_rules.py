@@ -1,24 +1,24 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-Every text is measured once. The measures are counted in logarithmic buckets, which is a quantile
-sketch with a fixed relative error that merges by addition (Masson et al., "DDSketch", 2019). A
-group's quartiles give its fences, and these are joined back to the documents. Fences reject only
-outliers, so a clean source loses nothing, as it would under a cut at a fixed percentile.
+Every text is measured once, and the measures are counted in mergeable quantile sketches.
+:mod:`.fences` turns each group's sketches into its fences, which are joined back to the documents.
+Fences reject only outliers, so a clean source does not lose a fixed share of its texts, as it would
+under a cut at a percentile.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floodpulse.llm.fences import bucket_of, fit_fences
 from floodpulse.llm.frames import beside_rows, whole_text
 from floodpulse.llm.words import Words, owners, split_words, sums, text_blocks
 from floodpulse.operators.joins import attach
@@ -39,23 +39,14 @@ _COUNTS = (
     "n_letterless_words",
 )
 
-# Each bucket of a sketch is this much wider than the one before, from about this value on.
-_BUCKET_GROWTH = 1.02
-_RESOLUTION = 1e-3
-
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two counts that must stay near what is usual for a document's group.
-
-    ``least_spread`` stands in for the interquartile range where that is smaller, as it is for
-    ratios that are 0 in most texts.
-    """
+    """A ratio of two counts that must stay near what is usual for a document's group."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     @property
@@ -63,14 +54,19 @@ class Rule:
         """The ratio, or 0 for a text without words."""
         return F.col(self.count) / F.greatest(self.per, F.lit(1))
 
+    @property
+    def step(self) -> Column:
+        """What one more count would add to the ratio."""
+        return 1 / F.greatest(self.per, F.lit(1))
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.5, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.03),
-    Rule("capitals", "n_capital_words", "n_words", 0.08),
-    Rule("letterless_words", "n_letterless_words", "n_words", 0.06),
-    Rule("repeated_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.09),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capital_words", "n_words"),
+    Rule("letterless_words", "n_letterless_words", "n_words"),
+    Rule("repeated_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words"),
 )
 
 
@@ -78,14 +74,15 @@ def judge_documents(
     documents: DataFrame,
     rules: Sequence[Rule] = RULES,
     spreads: float = 4.0,
-    min_group_size: int = 30,
+    prior_texts: float = 30,
 ) -> DataFrame:
     """Measure every document and decide whether it stays.
 
     A text is ``base_failed`` if it has under 50 words, or over half of them lie in repeated
     3-word windows. Any other text is ``kept`` unless one of its ratios is more than ``spreads``
-    interquartile ranges from the median of its ``lang`` and ``source``. A group with fewer than
-    ``min_group_size`` texts uses the merged sketch of its language, or else of the whole corpus.
+    spreads from the median of its ``lang`` and ``source``. A spread is that of the group's sketch
+    plus one count in this text, as short texts have coarse ratios. Each source leans on its
+    language, and that on the corpus, with the weight of ``prior_texts`` texts.
 
     Returns per input row ``doc_id``, the counts of :func:`measure_texts`, ``base_failed``,
     ``kept``, the names of the ``broken_rules``, and a ``digest`` of text, language and source.
@@ -106,12 +103,12 @@ def judge_documents(
     )
     measures = materialize(measure_texts(rows).withColumn("base_failed", base_failed))
     usable = measures.where(~F.col("base_failed")).drop("doc_id").distinct()
-    quartiles = _group_quartiles(usable, rules, min_group_size)
+    fences = fit_fences(quantile_sketches(usable, rules), spreads, prior_texts)
     broken = F.array_compact(
         F.array(*(F.when(_is_outlier(rule, spreads), rule.name) for rule in rules))
     )
     return (
-        attach(measures, quartiles, ["lang", "source"])
+        attach(measures, fences, ["lang", "source"])
         .withColumn("broken_rules", broken)
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
         .select("doc_id", *_COUNTS, "base_failed", "kept", "broken_rules", "digest")
@@ -149,52 +146,29 @@ def measure_texts(rows: DataFrame) -> DataFrame:
 def quantile_sketches(measures: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Count texts by ``lang``, ``source``, ``rule`` and the ``bucket`` of the rule's value.
 
-    Sketches of several groups or corpora merge by adding the ``texts`` of equal buckets.
+    Rows with ``is_step`` count the rule's step instead. Sketches of several groups or corpora merge
+    by adding the ``texts`` of equal buckets.
     """
     buckets = (
         F.struct(
             F.lit(rule.name).alias("rule"),
-            F.round(F.log1p(rule.value / _RESOLUTION) / math.log(_BUCKET_GROWTH))
-            .cast("int")
-            .alias("bucket"),
+            F.lit(is_step).alias("is_step"),
+            bucket_of(rule.step if is_step else rule.value).alias("bucket"),
         )
         for rule in rules
+        for is_step in (False, True)
     )
     return (
         measures.select("lang", "source", F.inline(F.array(*buckets)))
-        .groupBy("lang", "source", "rule", "bucket")
+        .groupBy("lang", "source", "rule", "is_step", "bucket")
         .agg(F.count("*").alias("texts"))
     )
 
 
-def sketch_quartiles(groups: GroupedData, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Merge each group's sketches into its number of ``texts`` and its ``quartiles`` by rule."""
-    value = (F.pow(F.lit(_BUCKET_GROWTH), "bucket") - 1) * _RESOLUTION
-    quartiles = (
-        F.percentile(F.when(F.col("rule") == rule.name, value), [0.25, 0.5, 0.75], F.col("texts"))
-        for rule in rules
-    )
-    by_rule = F.struct(*(own.alias(rule.name) for rule, own in zip(rules, quartiles)))
-    return groups.agg((F.sum("texts") / len(rules)).alias("texts"), by_rule.alias("quartiles"))
-
-
-def _group_quartiles(usable: DataFrame, rules: Sequence[Rule], min_group_size: int) -> DataFrame:
-    """Give each language and source the quartiles of the narrowest group that is large enough."""
-    levels = quantile_sketches(usable, rules).rollup("lang", "source")
-    found = materialize(sketch_quartiles(levels, rules))
-    if_large = F.when(F.col("texts") >= min_group_size, F.col("quartiles"))
-    of_corpus = found.where(F.col("lang").isNull()).select("quartiles").scalar()
-    of_language = found.where(F.col("source").isNull()).select("lang", if_large.alias("wider"))
-    return attach(found.where(F.col("source").isNotNull()), of_language, ["lang"]).select(
-        "lang", "source", F.coalesce(if_large, "wider", of_corpus).alias("quartiles")
-    )
-
-
 def _is_outlier(rule: Rule, spreads: float) -> Column:
-    lower, median, upper = (F.col("quartiles")[rule.name][index] for index in range(3))
-    excess = rule.value - median
-    allowed = spreads * F.greatest(upper - lower, F.lit(rule.least_spread))
-    return (F.abs(excess) if rule.two_sided else excess) > allowed
+    fence = F.col("fences")[rule.name]
+    excess = rule.value - fence["median"]
+    return (F.abs(excess) if rule.two_sided else excess) > spreads * (fence["spread"] + rule.step)
 
 
 def _group_key(name: str) -> Column:

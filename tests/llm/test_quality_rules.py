@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from floodpulse.llm import quality_rules, queries
+from floodpulse.llm import fences, quality_rules, queries
 from tests.llm.brute_force import text_counts
 from tests.llm.corpus import (
     document_rows,
@@ -63,10 +63,59 @@ def test_merged_sketches_give_the_quartiles_within_their_error(spark):
     measures = frame(spark, "lang string, source string, word_chars long, n_words long", rows)
     word_length = quality_rules.RULES[:1]
     sketches = quality_rules.quantile_sketches(measures, word_length)
-    merged = quality_rules.sketch_quartiles(sketches.groupBy("lang"), word_length).first()
+    of_language = fences.merge_sketches(sketches).where("lang = 'en' AND source IS NULL")
+    merged = fences.Sketch.of(of_language.first().ratios)
     exact = np.percentile(chars, [25, 50, 75]) / 100
-    assert merged.texts == 2000
-    assert merged.quartiles["word_length"] == pytest.approx(exact, rel=0.015)
+    assert merged.texts.sum() == 2000
+    assert list(map(merged.quantile, (0.25, 0.5, 0.75))) == pytest.approx(exact, rel=0.015)
+
+
+def symbol_spreads(spark, counts: dict[str, list[int]], prior_texts: float) -> dict[str, float]:
+    rows = [("en", source, own, 100) for source, listed in counts.items() for own in listed]
+    measures = frame(spark, "lang string, source string, n_symbols long, n_words long", rows)
+    sketches = quality_rules.quantile_sketches(measures, quality_rules.RULES[1:2])
+    fitted = fences.fit_fences(sketches, 4, prior_texts).collect()
+    return {row.source: row.fences["symbols"].spread for row in fitted}
+
+
+def test_spreads_equal_a_plain_forward_search_over_exact_values(spark):
+    def plain_spread(counts: list[int]) -> float:
+        lower, median, upper = np.quantile(counts, [0.25, 0.5, 0.75], method="inverted_cdf")
+        tail = 0
+        for _ in range(50):
+            inside = [own for own in counts if own <= median + 4 * max(upper - lower, tail, 1)]
+            tail = np.quantile(inside, 0.99, method="inverted_cdf") - median
+        return max(upper - lower, tail, 1) / 100
+
+    random, junk = np.random.default_rng(3), [900] * 100
+    counts = {
+        f"tail of {scale}": [0] * 1600 + random.geometric(1 / scale, 300).tolist() + junk
+        for scale in (2, 5, 10)
+    } | {"wide": random.poisson(20, 2000).tolist()}
+    expected = {source: plain_spread(own) for source, own in counts.items()}
+    assert symbol_spreads(spark, counts, prior_texts=0) == pytest.approx(expected, rel=0.05)
+    assert expected["tail of 2"] < expected["tail of 5"] < expected["tail of 10"] < 1
+
+
+def test_equal_medians_with_different_tails_give_different_verdicts(spark):
+    def text(symbols: int, seed: int) -> str:
+        return prose(100, seed).replace(" ", "# ", symbols)
+
+    rows = [(n, text(int(n % 10 == 0), n), "en", "news") for n in range(1500)]
+    rows += [(2000 + n, text(max(n - 80, 0), n), "en", "forum") for n in range(100)]
+    rows += [(3000 + n, text(max(n % 100 - 80, 0), n), "de", "forum") for n in range(1500)]
+    rows += [(-1, text(50, 1), "en", "news"), (-2, text(50, 1), "de", "forum")]
+    verdicts = quality_rules.judge_documents(document_rows(spark, rows))
+    assert rows_of(verdicts.where("NOT kept"), "doc_id", "broken_rules") == [(-1, ["symbols"])]
+
+
+def test_strays_between_clean_texts_and_junk_widen_no_fence():
+    def spread(*more: tuple[int, int]) -> float:
+        level = {"ratios": [(0, 9 * 10**8), (350, 10**8), *more], "steps": [(120, 10**9)]}
+        return fences.fit_fence([level], 4, 30)[1]
+
+    assert spread(*((bucket, 1000) for bucket in range(1, 350))) == spread()
+    assert spread() == pytest.approx(0.01, rel=0.03)
 
 
 def test_an_empty_table_stays_empty(spark):
