@@ -21,7 +21,7 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodpulse import storage
@@ -119,6 +119,15 @@ def _with_text_hash(texts: DataFrame) -> DataFrame:
     return texts.withColumn("text_hash", F.xxhash64("text"))
 
 
+def _common_lines(repeats: DataFrame, min_documents: int) -> DataFrame:
+    others = repeats.groupBy(*_HASH).agg(F.count_distinct("doc_id").alias("others"))
+    return others.where(F.col("others") + 1 >= min_documents).select(*_HASH)
+
+
+def _dropped_lines() -> Column:
+    return F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
+
+
 @dataclass(frozen=True)
 class Run:
     """A folder of sorted line hashes, its level, the batches in it, its buckets and bytes."""
@@ -186,12 +195,24 @@ class LineRuns:
         A batch can make a line common that was not before, so this may name earlier documents anew.
         """
         repeats = self._repeats.read()
-        others = repeats.groupBy(*_HASH).agg(F.count_distinct("doc_id").alias("others"))
-        common = others.where(F.col("others") + 1 >= min_documents).select(*_HASH)
+        dropped = attach(repeats, _common_lines(repeats, min_documents), _HASH, "semi")
+        return dropped.groupBy("doc_id", "text_hash").agg(_dropped_lines())
+
+    def changed_since(self, batch: int, min_documents: int) -> DataFrame:
+        """Return those rows of :meth:`common_repeats` that a batch or a later one made or changed.
+
+        They name the only texts that a cleaned copy of the corpus has to write again: new ones with
+        a common line, and earlier ones with a line that has become common since.
+        """
+        repeats, is_new = self._repeats.log(), F.col("version") >= batch
+        dropped = attach(repeats, _common_lines(repeats, min_documents), _HASH, "semi")
+        before = _common_lines(repeats.where(~is_new), min_documents)
         return (
-            attach(repeats, common, _HASH, "semi")
+            attach(dropped, before.withColumn("was_common", F.lit(True)), _HASH)
             .groupBy("doc_id", "text_hash")
-            .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
+            .agg(_dropped_lines(), F.bool_or(is_new | F.isnull("was_common")).alias("changed"))
+            .where("changed")
+            .drop("changed")
         )
 
     def _compacted(self, runs: list[Run]) -> list[Run]:

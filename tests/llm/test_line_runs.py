@@ -99,3 +99,14 @@ def test_a_batch_meets_the_runs_in_merge_joins_that_shuffle_no_run(spark, tmp_pa
         runs.add(lines_of(spark, (number, f"line {number}")))
     assert plans[2].count("SortMergeJoin") == plans[2].count("LeftAnti") == 2
     assert plans[2].count("Exchange") == plans[0].count("Exchange")
+
+
+def test_a_batch_names_only_the_texts_that_it_changes(spark, tmp_path):
+    runs = LineRuns(spark, str(tmp_path))
+    runs.add(lines_of(spark, (1, "menu"), (2, "menu\nfooter"), (3, "menu\nfooter\nrare")))
+    before = rows_of(runs.common_repeats(3))
+    runs.add(lines_of(spark, (4, "rare\nfooter"), (5, "menu"), (6, None)))
+    changed = rows_of(runs.changed_since(1, min_documents=3))
+    assert changed == [row for row in rows_of(runs.common_repeats(3)) if row not in before]
+    assert [(row[0], row[2]) for row in changed] == [(2, [0, 1]), (4, [1]), (5, [0])]
+    assert runs.changed_since(2, min_documents=3).isEmpty()
