@@ -125,6 +125,8 @@ class Settings:
             other months of the stored facts as they are. Reports then cover those months.
         verify_files: Open every input file in a merge, to find those whose rows have changed
             although their size and time have not, as after a restore from a backup.
+        remember_schemas: Note the columns of each Parquet input in ``output_dir``, so that later
+            jobs open only the footers of files that have been added since.
         overlay_dir: Folder of raw tables that take the place of those in the input folder.
         inbox_dir: Folder that streaming jobs watch; by default ``inbox`` among the raw tables.
         files_per_batch: How many new files a streaming job takes at a time; by default all.
@@ -146,6 +148,7 @@ class Settings:
     dated_facilities: bool = False
     incremental_facts: bool = False
     verify_files: bool = False
+    remember_schemas: bool = False
     overlay_dir: str | None = None
     inbox_dir: str | None = None
     files_per_batch: int | None = None

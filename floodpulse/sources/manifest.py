@@ -6,10 +6,8 @@ about files and nothing about what was done with them, so refreshing it is alway
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +20,9 @@ from floodpulse.sources.delimited import read_raw_csv
 from floodpulse.sources.schema_record import parquet_reader
 from floodpulse.sources.tables import as_raw_table
 from floodpulse.sources.versioned import UpsertTable
-from floodpulse.storage import is_folder, materialize, scratch_scope
+from floodpulse.storage import is_folder, literal_path, materialize, scratch_scope
 
 _LISTING = "file string, stamp struct<file_size: long, file_modification_time: timestamp>"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 @dataclass(frozen=True)
@@ -70,7 +67,7 @@ class RawFiles:
         if not files:
             nothing = empty_table(self.spark, RAW_TABLES[self.name].schema)
             return nothing.withColumn("_file", F.lit(""))
-        rows = self.reader([_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file)) for file in files])
+        rows = self.reader([literal_path(file) for file in files])
         return as_raw_table(rows.withColumn("_file", F.col("_metadata.file_path")), self.name)
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from floodpulse import storage
@@ -61,6 +64,41 @@ def parquet_reader(spark: SparkSession, folder: str) -> DataFrameReader:
     return spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
 
 
+def remembered_schema(spark: SparkSession, path: str, note_path: str) -> StructType:
+    """Return the columns of a Parquet table that others write, and keep a note of them elsewhere.
+
+    The note holds the time of the newest file and a digest of the listing. While the files up to
+    that time give the same digest, only the footers of later ones are opened, and they may widen
+    the columns but not conflict with them. If an earlier file has changed or gone, or one arrives
+    with an old date, all footers are merged again.
+    """
+    if recorded := recorded_schema(spark, path):
+        return recorded
+    note = storage.read_record(spark, note_path) or {}
+    time = F.unix_micros("_metadata.file_modification_time")
+    stamp = F.xxhash64("_metadata.file_path", "_metadata.file_size", time)
+    is_added = time > F.lit(note.get("newest"))
+    listing = spark.read.load(path, format="binaryFile").agg(
+        F.bit_xor(stamp),
+        F.max(time),
+        F.bit_xor(F.when(~is_added, stamp)),
+        # Names only, which Spark's planner holds for every scan anyway.
+        F.collect_list(F.when(is_added, F.col("_metadata.file_path"))),
+    )
+    digest, newest, earlier, added = listing.first()
+    footers = spark.read.option("mergeSchema", True)
+    if not note or earlier != note["digest"]:
+        schema = footers.parquet(path).schema
+    elif added:
+        arriving = footers.option("basePath", path).parquet(*map(storage.literal_path, added)).schema
+        schema = widened(StructType.fromJson(note["schema"]), arriving, path)
+    else:
+        return StructType.fromJson(note["schema"])
+    renewed = {"digest": digest, "newest": newest, "schema": schema.jsonValue()}
+    storage.write_note(spark, note_path, json.dumps(renewed))
+    return schema
+
+
 def _common_type(first: DataType, second: DataType) -> DataType | None:
     kinds = {kind.simpleString(): kind for kind in (second, first)}
     if len(kinds) == 1:

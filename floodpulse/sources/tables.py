@@ -17,7 +17,7 @@ from floodpulse.schemas import RAW_TABLES
 from floodpulse.sources.archives import read_archive_folder
 from floodpulse.sources.delimited import read_raw_csv
 from floodpulse.sources.lines import LATIN_1, read_lines
-from floodpulse.sources.schema_record import parquet_reader
+from floodpulse.sources.schema_record import parquet_reader, remembered_schema
 
 Reader = Callable[[SparkSession, str], DataFrame]
 
@@ -84,10 +84,17 @@ def require_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a raw table from a folder and check its columns."""
+def read_table(spark: SparkSession, folder: str, name: str, notes: str | None = None) -> DataFrame:
+    """Read a raw table from a folder and check its columns.
+
+    ``notes`` is a folder in which the columns of Parquet tables are remembered between runs.
+    """
     path = require_table(spark, folder, name)
-    return as_raw_table(_forms(folder, name)[path](spark, path), name)
+    read = _forms(folder, name)[path]
+    if notes and read is read_parquet:
+        schema = remembered_schema(spark, path, f"{notes}/{name}.json")
+        return as_raw_table(spark.read.schema(schema).parquet(path), name)
+    return as_raw_table(read(spark, path), name)
 
 
 def stream_table(

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from floodpulse.errors import InputError
 from floodpulse.operators.shaping import quoted
 
 _SCRATCH_NAME = f"floodpulse-{uuid.uuid4().hex}"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _BULKY_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 # The scratch paths handed out in the innermost scope, and the path of each materialized table.
@@ -48,6 +50,11 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_path(uri: str) -> str:
+    """Turn the URI of a listed file into a path that no reader takes for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in order."""
     file_system, location = _locate(spark, pattern)
