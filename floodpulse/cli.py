@@ -28,6 +28,7 @@ _JOB_OPTIONS = {
     "load_model": {"type": pkgutil.resolve_name, "help": "a model loader, as module:function"},
     "prompt_id": {"help": "the id of the prompt"},
     "snapshot": {"help": "the month of the registry, as YYYY-MM"},
+    "known_in": {"help": "the last extract month that counts, as YYYY-MM"},
     "groups": {"nargs": "+", "help": "land only these groups: ST, LT"},
     "ignore_corrections": {"action": "store_true", "help": "merge no corrected delivery"},
 }

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from floodpulse import labels, schemas, storage, workspace
 from floodpulse.errors import InputError
 from floodpulse.functions.text import state_code
-from floodpulse.jobs.corrections import open_monitoring_store
 from floodpulse.operators.joins import attach
 from floodpulse.operators.shaping import segment
 from floodpulse.plans import dimensions, facts, monitoring, rollups
@@ -114,13 +113,7 @@ def monitoring_upsert(
     changes nothing if its rows are the same, and otherwise replaces its earlier delivery. Only the
     files that are new or have changed since the last merge are opened.
     """
-    work = Workspace(spark, data_dir, settings)
-    lookups, offer = work.lookups(), work.delivered_extracts()
-    newest = offer.parts.agg(F.max("extract_month")).first()[0]
-    is_newest = F.col("extract_month").eqNullSafe(newest)
-    store = open_monitoring_store(work, offer, lookups)
-    for is_due in (~is_newest, is_newest):
-        store.merge_extracts(offer.where(is_due), lookups)
+    store, _ = Workspace(spark, data_dir, settings).merge_deliveries()
     return store.table.read_with_changes()
 
 

@@ -14,7 +14,7 @@ import json
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -157,6 +157,28 @@ class MonitoringStore:
         """Return the old and new rows of every update of the lookups, with its ``version``."""
         return self._changes.log(self.table.last_version())
 
+    def extracts(self) -> DataFrame:
+        """Return the merged parts of all extracts, each with its ``revision``."""
+        return self._extracts.read(self.table.last_version())
+
+    def extract_tallies(self) -> DataFrame:
+        """Return the tallies of the merged extracts, each with its extract and ``revision``."""
+        origins = self.extracts().select(_origin(), *EXTRACT_KEY, "revision")
+        tallies = self._tallies.read(self.table.last_version())
+        return attach(tallies, storage.materialize(origins), ["origin"], "inner")
+
+    def rows_of(self, tallies: DataFrame, lookups: Lookups) -> DataFrame:
+        """Roll any choice of tallies up into monitoring rows."""
+        admissions = facts.attach_diagnoses(segment(tallies, source=ADMISSIONS), lookups.diagnoses)
+        production = segment(tallies, source=PRODUCTION)
+        return monitoring_table(
+            rollups.monthly_admissions(admissions, self._settings),
+            rollups.monthly_production(production, lookups.procedures, self._settings),
+            lookups.facilities,
+            lookups.municipalities,
+            self._settings,
+        )
+
     def _measures(self, offer: Offer, due: DataFrame, parts: list[Row]) -> DataFrame:
         """Read the parts that are to be counted, each row with the ``origin`` of its part."""
         counted = [part for part in parts if part.action == COUNT and part.rows]
@@ -204,7 +226,7 @@ class MonitoringStore:
         emptied = replaced and replaced.select(*KEY).distinct()
         keys = added.select(*KEY).union(emptied) if emptied else added.select(*KEY)
         touched = storage.materialize(self._tallies.matching(keys, version)) if version else added
-        self.table.commit(self._rows(touched, lookups), version, emptied)
+        self.table.commit(self.rows_of(touched, lookups), version, emptied)
 
     def _note_digests(self, lookups: Lookups, version: int) -> None:
         noted = self._basis(lookups) | {"selection": _selection(self._settings)}
@@ -235,7 +257,7 @@ class MonitoringStore:
 
     def _changed_rows(self, lookups: Lookups, version: int) -> DataFrame:
         """Roll up all tallies, and pair the rows that differ with the stored ones."""
-        rows = self._rows(storage.materialize(self._tallies.read(version)), lookups)
+        rows = self.rows_of(storage.materialize(self._tallies.read(version)), lookups)
         compared = corrections.compare_monitoring(self.table.read(version - 1), rows)
         return storage.materialize(compared.where(F.col("change") != corrections.UNCHANGED))
 
@@ -243,22 +265,14 @@ class MonitoringStore:
         rows = drop_incomplete(changed, ["new"]).select("new.*")
         self.table.commit(rows, version, removed=changed.where(F.isnull("new")))
 
-    def _rows(self, tallies: DataFrame, lookups: Lookups) -> DataFrame:
-        admissions = facts.attach_diagnoses(segment(tallies, source=ADMISSIONS), lookups.diagnoses)
-        production = segment(tallies, source=PRODUCTION)
-        return monitoring_table(
-            rollups.monthly_admissions(admissions, self._settings),
-            rollups.monthly_production(production, lookups.procedures, self._settings),
-            lookups.facilities,
-            lookups.municipalities,
-            self._settings,
-        )
+
+def _origin() -> Column:
+    return F.concat_ws(" ", *EXTRACT, F.hex(F.xxhash64("file"))).alias("origin")
 
 
 def _listed(due: DataFrame) -> tuple[DataFrame, list[Row]]:
     """Give due parts the ``origin`` of their tallies, and fetch them: a row for each file."""
-    origin = F.concat_ws(" ", *EXTRACT, F.hex(F.xxhash64("file")))
-    due = storage.materialize(due.withColumn("origin", origin))
+    due = storage.materialize(due.select("*", _origin()))
     parts = due.collect()
     if any(part[name] is None for part in parts for name in EXTRACT_KEY):
         raise InputError(f"merging needs {' and '.join(EXTRACT_KEY)} on every row")

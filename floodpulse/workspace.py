@@ -42,6 +42,7 @@ from floodpulse.sources.tables import (
     require_table,
     stream_table,
 )
+from floodpulse.streaming.monitoring import MonitoringStore
 
 # Where the tables that later jobs build on are stored, below the output folder.
 LANDED_EXTRACTS = "raw/extracts"
@@ -96,7 +97,8 @@ class Workspace:
                 return read_lines(self.spark, self._complete_path(PROMPTS))
             if name == "model_replies":
                 return self.stored(REPLIES)
-        return read_table(self.spark, self._folder_of(name), name)
+        notes = self.path("raw/schemas") if self.settings.remember_schemas else None
+        return read_table(self.spark, self._folder_of(name), name, notes)
 
     def _is_landed(self, name: str) -> bool:
         if self.settings.use_landed and name in SNAPSHOT_GROUP_OF_TABLE:
@@ -152,6 +154,26 @@ class Workspace:
 
         return corrections.Offer(storage.materialize(parts), read)
 
+    def monitoring_store(
+        self, delivered: corrections.Offer, lookups: monitoring.Lookups
+    ) -> MonitoringStore:
+        """Return the stored table, counted anew if the settings now select other records."""
+        store = MonitoringStore(self.spark, self.path(MONITORING_STORE), self.settings)
+        if store.reselected_sources():
+            corrected = [self.corrected_extracts()] if self.has("correction_files") else []
+            store.recount([delivered, *corrected], lookups)
+        return store
+
+    def merge_deliveries(self) -> tuple[MonitoringStore, monitoring.Lookups]:
+        """Merge new and changed extracts into the stored table, the newest month's last."""
+        lookups, offer = self.lookups(), self.delivered_extracts()
+        newest = offer.parts.agg(F.max("extract_month")).first()[0]
+        is_newest = F.col("extract_month").eqNullSafe(newest)
+        store = self.monitoring_store(offer, lookups)
+        for is_due in (~is_newest, is_newest):
+            store.merge_extracts(offer.where(is_due), lookups)
+        return store, lookups
+
     def manifest(self, files: RawFiles, key: Sequence[str] = EXTRACT_KEY) -> DataFrame:
         """Return what a raw table's files hold, opening only those that are new or changed."""
         folder = self.path(f"raw/manifests/{files.name}")

@@ -8,14 +8,16 @@ import pytest
 from floodpulse.cli import available_jobs
 from floodpulse.jobs import sql
 from floodpulse.jobs.refresh import STAGES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, data_dir
 
 JOBS = available_jobs()
 STATED = [name for name in JOBS if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 
 # A stage replaces a stored table that other jobs read, so it cannot run beside them.
 BUILDERS = [stage.name for stage in STAGES if stage.name in STATED]
-READERS = [name for name in STATED if name not in BUILDERS]
+# These merge into the store of ``monitoring_upsert``, which takes one writer at a time.
+TRACERS = ["monitoring_lineage", "monitoring_revisions"]
+READERS = [name for name in STATED if name not in BUILDERS + TRACERS]
 
 
 def check_from_stored(tables, name: str) -> None:
@@ -72,3 +74,12 @@ def test_in_another_time_zone_without_ansi_mode(
     set_option("spark.sql.session.timeZone", "America/Asuncion")
     set_option("spark.sql.ansi.enabled", False)
     check_concurrently(partial(check_from_raw, spark, awkward_folder))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", None])
+@pytest.mark.parametrize("name", TRACERS)
+def test_with_a_store_of_its_own(spark, awkward_folder, check_concurrently, name, scale):
+    def check(name: str, scale: str | None) -> None:
+        check_from_raw(spark, data_dir(scale) if scale else awkward_folder, name)
+
+    check_concurrently(check)

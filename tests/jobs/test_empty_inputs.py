@@ -26,6 +26,7 @@ def empty_folder(tmp_path_factory) -> str:
         "extract_code_tables",
         "few_shot_prompts",
         "iterated_low_outliers",
+        "monitoring_as_known",
         "monitoring_upsert",
         "nearest_referral_facility",
         "next_month_outlook",
