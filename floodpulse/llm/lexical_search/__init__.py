@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Iterator
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +85,12 @@ def _search_segments(
     segments: Iterator[pa.StructScalar], k: int, scoring: Bm25, documents: int, terms: int
 ) -> pa.RecordBatch:
     """Run one block of queries over some segments. What each finds raises the bar for the next."""
-    first = next(segments)
-    query_ids, asked, weights = first["entries"].values.flatten()
-    ids, starts = np.unique(query_ids.to_numpy(), return_index=True)
-    leaders = [Leaders(k) for _ in ids]
-    for segment in chain([first], segments):
+    leaders: list[Leaders] = []
+    for segment in segments:
+        # Every row brings the same queries. Keeping the first row's would keep its whole batch.
+        query_ids, asked, weights = segment["entries"].values.flatten()
+        ids, starts = np.unique(query_ids.to_numpy(), return_index=True)
+        leaders = leaders or [Leaders(k) for _ in ids]
         lists = scored_lists(segment, asked, weights.to_numpy(), scoring, documents, terms)
         doc_ids = segment["doc_ids"].values.to_numpy()
         for own, (start, end) in zip(leaders, pairwise([*starts, len(asked)])):

@@ -29,7 +29,8 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Term ``i`` has ``holders[i]`` postings. ``places`` holds their documents, as ascending positions
-# in ``doc_ids``, and ``counts`` how often the term stands in each; both are packed 32-bit numbers.
+# in ``doc_ids``, and ``counts`` how often the term stands in each. Both are packed unsigned
+# numbers, of as few bytes as the segment's largest one needs.
 SEGMENT = (
     "n_documents long, n_terms long, doc_ids array<long>, lengths array<long>,"
     " terms array<string>, holders array<long>, places binary, counts binary"
@@ -61,13 +62,15 @@ def build_index(
     """Index every term of every whole text in one pass, and store the index in ``path`` or scratch.
 
     Only A to Z are lower-cased. Segments hold nothing that depends on other segments, so the union
-    of two indexes is the index of all their documents.
+    of two indexes is the index of all their documents. Each gets a file of its own, so a task
+    decodes one at a time, however many it is given.
 
     A row with a null id, or a null or empty text or one without terms, takes no part. Repeated rows
     count as documents of their own. Other columns are ignored, and an empty table gives no rows.
     """
     path = path or storage.scratch_path(documents.sparkSession, "index")
-    return storage.save_table(invert_texts(documents, segment_bytes), path, bulky=True)
+    segments = invert_texts(documents, segment_bytes)
+    return storage.save_table(segments, path, bulky=True, rows_per_file=1)
 
 
 def invert_texts(documents: DataFrame, segment_bytes: int) -> DataFrame:
@@ -123,14 +126,21 @@ def _as_row(
             "lengths": as_one_list(lengths),
             "terms": as_one_list(terms.cast(pa.string())),
             "holders": as_one_list(holders),
-            "places": [places.astype("<i4").tobytes()],
-            "counts": [counts.astype("<i4").tobytes()],
+            "places": [_packed(places)],
+            "counts": [_packed(counts)],
         }
     )
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return numbers.astype(f"<u{width}").tobytes()
+
+
 def _postings(segment: pa.StructScalar) -> list[np.ndarray]:
-    return [np.frombuffer(segment[name].as_buffer(), "<i4") for name in ("places", "counts")]
+    size = int(segment["holders"].values.to_numpy().sum())
+    buffers = (segment[name].as_buffer() for name in ("places", "counts"))
+    return [np.frombuffer(own, f"<u{own.size // size if size else 1}") for own in buffers]
 
 
 def scored_lists(

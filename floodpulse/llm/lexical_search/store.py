@@ -24,7 +24,7 @@ class IndexStore:
     """The segments of a changing corpus, in a folder that outlives the session."""
 
     def __init__(self, spark: SparkSession, folder: str, segment_bytes: int = 16 << 20) -> None:
-        self._segments = AppendTable(spark, folder)
+        self._segments = AppendTable(spark, folder, rows_per_file=1)
         self._segment_bytes = segment_bytes
 
     def update(

@@ -74,6 +74,23 @@ def test_an_updated_index_ranks_like_the_corpus_that_is_left(spark, tmp_path):
     assert rows_of(found) == brute_force.ranked_documents(left, queries, 10)
 
 
+def test_no_file_makes_a_task_decode_several_segments_at_once(spark, tmp_path):
+    documents = frame(spark, DOCUMENTS, [(n, skewed_text(30, n)) for n in range(60)]).coalesce(1)
+    store = IndexStore(spark, str(tmp_path), segment_bytes=1000)
+    store.update(documents)
+    for index in (build_index(documents, segment_bytes=1000), store.read()):
+        assert len(index.inputFiles()) >= index.count() > 3
+
+
+def test_postings_are_no_wider_than_their_largest_number_needs(spark):
+    documents = [(1, "rio " * 70_000), (2, "rio " * 300 + "seco"), (3, "cheio")]
+    index = build_index(frame(spark, DOCUMENTS, documents).coalesce(1))
+    assert rows_of(index.selectExpr("length(places)", "length(counts)")) == [(4, 16)]
+    queries = [(1, "rio seco")]
+    found = search(index, frame(spark, QUERIES, queries))
+    assert rows_of(found) == brute_force.ranked_documents(documents, queries, 10)
+
+
 def test_a_term_of_nearly_all_documents_scores_nothing(spark):
     index = build_index(spark.range(600).selectExpr("id AS doc_id", "'always' AS text"))
     assert search(index, frame(spark, QUERIES, [(1, "always")])).isEmpty()
