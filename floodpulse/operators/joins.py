@@ -14,6 +14,11 @@ from floodpulse.storage import materialize
 BROADCAST_LIMIT_OPTION = "spark.floodpulse.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 
+# A file packs an ordered key into less than a byte, but a hash table needs dozens for it. So a row
+# counts as this many bytes at least. Only tables under this share of the limit are not counted.
+_LEAST_ROW_BYTES = 8
+_UNCOUNTED_SHARE = 1 / 32
+
 # Keys are counted in this many hash slots, which bounds the search for hot ones.
 _KEY_SLOTS = 1 << 16
 
@@ -26,9 +31,15 @@ def planned_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Tell whether the planner's size for a table is within the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_BROADCAST_LIMIT))
-    return planned_bytes(table) <= int(limit)
+    """Tell whether a table is within the broadcast limit, by its planned size and by its rows."""
+    size, limit = planned_bytes(table), _broadcast_limit(table)
+    if size > limit:
+        return False
+    return size <= limit * _UNCOUNTED_SHARE or table.count() * _LEAST_ROW_BYTES <= limit
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -36,7 +47,7 @@ def measured(lookup: DataFrame) -> DataFrame:
 
     The planner overrates aggregates and joins, often by orders of magnitude.
     """
-    return lookup if fits_broadcast(lookup) else materialize(lookup)
+    return lookup if planned_bytes(lookup) <= _broadcast_limit(lookup) else materialize(lookup)
 
 
 def attach(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from floodpulse import storage
 from floodpulse.errors import MissingInputError
 from floodpulse.operators.counting import dedupe_by_key
-from floodpulse.operators.joins import attach
+from floodpulse.operators.joins import fits_broadcast
 
 INSERTED, REVISED, UNTOUCHED = "inserted", "revised", "untouched"
 
@@ -106,8 +106,7 @@ class AppendTable:
         Only the partitions in ``parts`` are opened, or without it those that ``keys`` names.
         """
         rows = self.log(version, self._parts_of(keys) if parts is None else parts)
-        found = attach(rows, keys.distinct(), keys.columns, "semi").select(*rows.columns)
-        return self._compact(found).drop("is_live")
+        return self._compact(_among(rows, keys)).drop("is_live")
 
     def _compact(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -195,3 +194,9 @@ class UpsertTable(AppendTable):
     def _ordered(self, rows: DataFrame) -> DataFrame:
         """Sort by key, so that a search for one skips nearly all pages of a file."""
         return rows.sortWithinPartitions(_PART, *self.key)
+
+
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows of some keys. Many keys are shuffled, however small their files are."""
+    wanted = F.broadcast(keys.distinct()) if fits_broadcast(keys) else keys.distinct().hint("merge")
+    return rows.join(wanted, keys.columns, "semi").select(*rows.columns)

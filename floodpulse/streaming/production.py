@@ -49,13 +49,26 @@ class DropAlertStream(StreamJob):
     def start(self, raw_production: DataFrame) -> StreamingQuery:
         """Start summing a stream of raw records per facility and month."""
         fact = facts.clean_production(raw_production, self.settings)
-        months = rollups.monthly_production(rollups.production_measures(fact), None, self.settings)
+        measures = rollups.production_measures(fact).select(*KEY, "proc_id", "records", "quantity")
+        return self._for_each_batch(measures, "totals", self._retest)
+
+    def _add_up(self, measures: DataFrame, version: int) -> DataFrame:
+        """Add a batch to the stored totals, and return those that it changes.
+
+        No record is too late, so totals never expire. They stay in files, not in executors' memory.
+        """
+        months = rollups.monthly_production(measures, None, self.settings)
         totals = months.select(*KEY, "total_producao_ap")
-        return self._for_each_batch(totals, "totals", self._retest)
+        if version:
+            added = materialize(totals)
+            earlier = self._totals.matching(added.select(*KEY), version - 1)
+            both = earlier.select(*added.columns).union(added)
+            totals = both.groupBy(*KEY).agg(F.sum("total_producao_ap").alias("total_producao_ap"))
+        return self._totals.commit(totals, version)
 
-    def _retest(self, changed_totals: DataFrame, version: int) -> None:
+    def _retest(self, measures: DataFrame, version: int) -> None:
         """Test again each changed month, and the later months whose history it is part of."""
-        changed = self._totals.commit(changed_totals, version)
+        changed = self._add_up(measures, version)
         known = changed.select(*KEY)
         if version:
             earlier = self._calendars.matching(changed.select("cnes"), version - 1)
@@ -63,10 +76,12 @@ class DropAlertStream(StreamJob):
         calendars = known.groupBy("cnes").agg(F.collect_set("competencia").alias("months"))
 
         depth, timeline = self.settings.thresholds.history_rows, history.facility_timeline()
+        # Millions of facility-months make files so small that Spark would broadcast them.
+        marked = changed.select(*KEY, F.lit(True).alias("changed")).hint("merge")
         nearby = materialize(
             self._calendars.commit(calendars, version)
             .select("cnes", F.explode("months").alias("competencia"))
-            .join(changed.select(*KEY, F.lit(True).alias("changed")), list(KEY), "left")
+            .join(marked, list(KEY), "left")
             .select(
                 *KEY,
                 F.max("changed").over(timeline.rowsBetween(-depth, 0)).alias("is_affected"),
@@ -74,7 +89,8 @@ class DropAlertStream(StreamJob):
             )
             .where("is_needed")
         )
-        months = self._totals.matching(nearby.select(*KEY), version).join(nearby, list(KEY))
+        totals = self._totals.matching(nearby.select(*KEY), version)
+        months = totals.join(nearby.hint("merge"), list(KEY))
         verdicts = history.with_drops(months, self.settings).where("is_affected")
         figures = ("total_producao_ap", "mean_production", "abrupt_drop")
         self._verdicts.commit(verdicts.select(*KEY, *figures), version)

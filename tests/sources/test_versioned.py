@@ -3,8 +3,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from floodpulse.errors import MissingInputError
+from floodpulse.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, planned_bytes
 from floodpulse.sources.versioned import AppendTable, UpsertTable
-from tests.support import frame, rows_of
+from floodpulse.storage import materialize
+from tests.support import frame, physical_plan, rows_of
 
 
 def entries(spark, **values):
@@ -67,3 +69,15 @@ def test_removed_keys_go_unless_the_same_version_writes_them(spark, tmp_path):
     table.commit(entries(spark, a=4), 2, removed=entries(spark, a=0, b=0))
     assert rows_of(table.read()) == [("a", 4), ("c", 3)]
     assert rows_of(table.read(through=1)) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_many_keys_in_a_small_file_are_not_broadcast(spark, tmp_path, set_option):
+    pairs = spark.range(0, 50_000, 1, 1).selectExpr("id div 200 AS unit", "id % 200 AS month")
+    keys = materialize(pairs)
+    set_option(BROADCAST_LIMIT_OPTION, 2 * planned_bytes(keys))
+    table = UpsertTable(spark, str(tmp_path), keys.columns)
+    table.commit(frame(spark, "unit long, month long", [(1, 2), (1, 200)]), 0)
+    found = table.matching(keys, 0)
+    assert not fits_broadcast(keys)
+    assert "Broadcast" not in physical_plan(found)
+    assert rows_of(found) == [(1, 2, 0)]

@@ -102,6 +102,14 @@ def test_late_records_withdraw_and_create_drops(deliver):
     assert drops(january=100) == [("2025-06", 60, 150)]
 
 
+def test_drops_need_neither_a_broadcast_nor_totals_in_memory(deliver, settings, no_broadcasts):
+    january = procedure(dt_atend="202501", qt_aprov="40")
+    deliver(streams.stream_drop_alerts, production=[january, procedure()])
+    stored = deliver(streams.stream_drop_alerts, production=[january])
+    assert rows_of(stored) == [("0000001", "2025-03", 1, 80)]
+    assert not list(Path(settings.output_dir).glob("live/*/checkpoints/*/state/*"))
+
+
 def test_a_late_reply_never_displaces_a_newer_month(spark, deliver, settings):
     deliver(
         streams.stream_current_alerts,

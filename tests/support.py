@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,13 @@ def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
+def physical_plan(table: DataFrame) -> str:
+    """Return what ``explain`` prints for a table, with every operator's columns."""
+    with redirect_stdout(StringIO()) as printed:
+        table.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_cases(spark: SparkSession, expression: Column, columns: str, cases: list[tuple]) -> None:
     """Check an expression on cases that hold its inputs and, last, the expected value."""
     inputs = frame(spark, columns, [case[:-1] for case in cases])
