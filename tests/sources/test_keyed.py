@@ -1,7 +1,7 @@
 from pathlib import PurePath
 
 from floodpulse.sources.keyed import KeyedTable
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 COLUMNS = "id string, value int"
 
@@ -21,3 +21,17 @@ def test_a_lookup_opens_one_folder_and_a_replacement_writes_only_changes(spark,
         assert rows_of(found) == expected
         assert len({PurePath(file).parent.name for file in found.inputFiles()}) == 1
     assert rows_of(table.matching(frame(spark, COLUMNS, rows[:3]))) == renewed[:2]
+
+
+def test_long_texts_are_not_read_for_a_lookup_that_does_not_show_them(spark, tmp_path):
+    columns = "id string, level int, long_text string"
+    table = KeyedTable(spark, str(tmp_path), "id", buckets=2)
+    table.upsert(frame(spark, columns, [("a", 1, "x"), ("b", 2, "y"), ("c", 3, "z")]))
+    assert "Exchange" not in physical_plan(table.read())
+
+    keys = frame(spark, "id string", [("a",), ("b",), ("c",)])
+    table.upsert(frame(spark, columns, [("a", 0, "w")]), removed=keys.where("id < 'c'"))
+    for rows in (table.read(), table.matching(keys)):
+        levels = rows.select("id", "level")
+        assert "long_text#" not in physical_plan(levels)
+        assert rows_of(levels) == [("a", 0), ("c", 3)]
