@@ -7,11 +7,12 @@ import pytest
 from floodpulse.jobs import alerts, briefing, quality, seasonal, surveillance, territory
 from floodpulse.jobs.monitoring import all_states_monitoring
 from floodpulse.plans import facts, prompts, rollups
+from floodpulse.plans.alerts import with_outcome
 from floodpulse.plans.monitoring import monitoring_by_state
 from floodpulse.plans.quality import repairable_rows, row_fates
 from floodpulse.sources.json_records import read_results
 from floodpulse.workspace import Workspace
-from tests.support import data_dir, frame
+from tests.support import data_dir, frame, rows_of
 
 # The JVM only interprets a method with more bytecodes than this, at a third of the speed.
 JIT_METHOD_LIMIT = 8000
@@ -67,6 +68,20 @@ def test_prompts_are_ordered_by_the_shuffle_that_their_history_needs(sample):
     assert shuffles(prompts.all_prompts(monitoring)) == 1
 
 
+def test_first_prompts_are_not_shuffled_and_kept_ones_are_not_held_twice(spark):
+    columns = "id string, cnes string, competencia string, prompt string"
+    meta = ("'' AS municipality", "'' AS competence", "'' AS season", "true AS is_fluvial")
+    earlier, records = (
+        frame(spark, columns, [(n, n, "2025-01", text) for n, text in texts]).selectExpr("*", *meta)
+        for texts in (["1a", "2b", "3c"], ["1a", "2x", "4d"])
+    )
+    assert shuffles(with_outcome(records, None)) == 0
+    compared = with_outcome(records, earlier)
+    assert rows_of(compared, "outcome", *(n for n in compared.columns if "prompt" in n)) == [
+        ("kept", "a", None), ("new", "d", None), ("rescored", "x", "b"), ("withdrawn", None, "c"),
+    ]
+
+
 def test_rows_are_set_aside_without_a_shuffle(work):
     standing = frame(work.spark, "cnes string, standing string", [("0000001", "identified")])
     fates = row_fates(work.raw("admissions"), work.raw("production"), standing, work.settings)
