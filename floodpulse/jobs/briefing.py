@@ -10,7 +10,7 @@ from floodpulse.plans.rollups import KEY
 from floodpulse.schemas import META, PROMPT_CONFIG
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.json_records import write_prompt_records
-from floodpulse.storage import materialize
+from floodpulse.storage import materialize, reusing_shuffles
 from floodpulse.workspace import Workspace
 
 
@@ -68,6 +68,13 @@ def few_shot_prompts(
     work = Workspace(spark, data_dir, settings)
     monitoring = work.stored_monitoring()
     cases = materialize(examples.answered_cases(work.replies(), monitoring, settings))
-    records = examples.few_shot_prompts(monitoring, cases, settings)
-    write_prompt_records(records, work.path("final/few_shot_prompts"))
+    records = reusing_shuffles(examples.few_shot_prompts(monitoring, cases, settings))
+    folder = work.path("final/few_shot_prompts")
+    write_prompt_records(records, folder, _needs_gzip(monitoring, settings))
     return records.select(*KEY, "example_reply_ids", "nearest_distance", "prompt")
+
+
+def _needs_gzip(monitoring: DataFrame, settings: Settings) -> bool:
+    """Prompts repeat most of their words, so many of them are far smaller compressed."""
+    most = settings.max_plain_prompts
+    return most is not None and monitoring.count() > most

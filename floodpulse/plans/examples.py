@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodpulse.functions.text import fill_template
@@ -50,19 +50,27 @@ def few_shot_prompts(
     found = attach_nearest_earlier(
         asked, offered, "reply_id", _KIND, list(axes), "competencia", count or 1
     )
-    chosen = (
-        attach(found.select(*KEY, F.inline("nearest")), _worded(cases), ["id"], "inner")
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "id", "text"))).alias("chosen"))
-    )
+    chosen = materialize(found.select(*KEY, F.inline("nearest")), bulky=True)
+    example = F.struct("distance", "id", "text").alias("example")
+    shown = attach(chosen, _worded(cases), ["id"], "inner").select(*KEY, example)
     section = fill_template(wording.EXAMPLES, examples=F.array_join("chosen.text", ""))
-    briefed = monitoring.join(chosen, list(KEY), "left").select(
+    briefed = _with_chosen(monitoring, shown).select(
         *monitoring.columns,
-        F.coalesce("chosen.id", F.array()).alias("example_reply_ids"),
+        F.col("chosen.id").alias("example_reply_ids"),
         F.get("chosen.distance", 0).alias("nearest_distance"),
-        F.when(F.isnull("chosen"), "").otherwise(section).alias("examples"),
+        F.when(F.size("chosen") == 0, "").otherwise(section).alias("examples"),
     )
-    return prompts.all_prompts(materialize(briefed), settings, "{examples}" + wording.PROMPT)
+    return prompts.ranged_prompts(briefed, settings, "{examples}" + wording.PROMPT)
+
+
+def _with_chosen(monitoring: DataFrame, shown: DataFrame) -> DataFrame:
+    """Give each row the list of its examples, in ranges of facilities.
+
+    The long texts meet their rows in the one shuffle that the history and the order need anyway.
+    """
+    both = monitoring.unionByName(shown, allowMissingColumns=True).repartitionByRange("cnes")
+    gathered = both.withColumn("chosen", F.collect_list("example").over(Window.partitionBy(*KEY)))
+    return gathered.where(F.isnull("example")).withColumn("chosen", F.sort_array("chosen"))
 
 
 def _worded(cases: DataFrame) -> DataFrame:

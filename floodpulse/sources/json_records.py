@@ -12,16 +12,21 @@ from floodpulse.sources.ranged import can_open, tasks_for
 
 _COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst|zstd)\z"
 
+# A gzip file cannot be split, so none may be more than one task should read.
+_GZIP_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": 50_000}
 
-def write_jsonl(table: DataFrame, path: str, keep_nulls: bool = True) -> None:
+
+def write_jsonl(table: DataFrame, path: str, keep_nulls: bool = True, gzip: bool = False) -> None:
     """Overwrite a folder of JSON lines. Characters outside ASCII are written as they are."""
-    table.write.mode("overwrite").json(path, ignoreNullFields=not keep_nulls)
+    writer = table.write.mode("overwrite").options(**(_GZIP_OPTIONS if gzip else {}))
+    writer.json(path, ignoreNullFields=not keep_nulls)
 
 
-def write_prompt_records(prompts: DataFrame, path: str) -> None:
+def write_prompt_records(prompts: DataFrame, path: str, gzip: bool = False) -> None:
     """Write flat prompt rows as records of ``id``, ``meta``, ``prompt`` and ``config``."""
     meta, config = F.struct(*META.names), F.struct(*PROMPT_CONFIG.names)
-    write_jsonl(prompts.select("id", meta.alias("meta"), "prompt", config.alias("config")), path)
+    records = prompts.select("id", meta.alias("meta"), "prompt", config.alias("config"))
+    write_jsonl(records, path, gzip=gzip)
 
 
 def write_results(parsed: DataFrame, path: str) -> None:

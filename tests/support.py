@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import math
 import os
@@ -135,6 +136,12 @@ def json_lines(folder: str) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
+def gzipped_json_lines(folder: str) -> list[dict]:
+    """Do :func:`json_lines` for a folder in which every file is compressed."""
+    texts = [gzip.decompress(file.read_bytes()) for file in sorted(Path(folder).glob("part-*"))]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a folder."""
     with duckdb.connect() as connection:
