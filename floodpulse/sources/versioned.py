@@ -167,10 +167,7 @@ class UpsertTable(AppendTable):
 
     def commit(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
         """Store a version's rows and return a scan of them. Other keys in ``removed`` go."""
-        changes = rows.withColumn("is_live", F.lit(True))
-        if removed is not None:
-            gone = removed.select(*self.key, F.lit(False).alias("is_live"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+        changes = _with_removals(rows, removed and removed.select(*self.key))
         return super().commit(changes, version).where("is_live").drop("is_live")
 
     def read(self, through: int | None = None, parts: Iterable | None = None) -> DataFrame:
@@ -213,6 +210,48 @@ class UpsertTable(AppendTable):
         return rows.sortWithinPartitions(_PART, *self.key)
 
 
+class GroupedTable(AppendTable):
+    """A table to which each version adds rows, after removing whole groups of earlier ones.
+
+    Groups are few and large, such as the rows from one file. Each lies in one partition, and the
+    columns that name it are never null. Reading needs neither a sort nor a shuffle of the rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        group: Sequence[str],
+        partition: str | None = None,
+        merge_every: int = 32,
+    ) -> None:
+        super().__init__(spark, path, partition, merge_every)
+        self.group = list(group)
+
+    def commit(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> DataFrame:
+        """Store a version's rows and return a scan of them. The groups in ``removed`` go first."""
+        changes = _with_removals(rows, removed and removed.select(*self.group).distinct())
+        return super().commit(changes, version).where("is_live").drop("is_live")
+
+    def matching(self, keys: DataFrame, version: int, parts: Iterable | None = None) -> DataFrame:
+        """Return, as of a version, the rows that equal a row of ``keys`` in all its columns."""
+        rows = self.log(version, self._parts_of(keys) if parts is None else parts)
+        return _among(self._compact(rows), keys).drop("is_live")
+
+    def _compact(self, rows: DataFrame) -> DataFrame:
+        removals = rows.where(~F.col("is_live")).groupBy(*self.group)
+        last = F.broadcast(removals.agg(F.max("version").alias("_removed_in")))
+        live = rows.where("is_live").join(last, self.group, "left")
+        return live.where(F.col("version") >= F.zeroifnull("_removed_in")).select(*rows.columns)
+
+
+def _with_removals(rows: DataFrame, removed: DataFrame | None) -> DataFrame:
+    live = rows.withColumn("is_live", F.lit(True))
+    if removed is None:
+        return live
+    return live.unionByName(removed.withColumn("is_live", F.lit(False)), allowMissingColumns=True)
+
+
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep the rows of some keys. Many keys are shuffled, however small their files are."""
     wanted = F.broadcast(keys.distinct()) if fits_broadcast(keys) else keys.distinct().hint("merge")

@@ -30,10 +30,12 @@ from floodpulse.plans.rollups import KEY
 from floodpulse.reporting import report
 from floodpulse.schemas import EXTRACT_KEY, MONITORING
 from floodpulse.settings import DEFAULTS, Settings
-from floodpulse.sources.versioned import AppendTable, UpsertTable
+from floodpulse.sources.versioned import AppendTable, GroupedTable, UpsertTable
 from floodpulse.streaming.base import StreamJob
 
 _TALLY_KEY = ("origin", "source", *KEY, "diag_princ", "proc_id")
+# Tallies that agree in these columns are only ever replaced together.
+_TALLY_GROUP = ("origin", "source", "competencia")
 _MEASURES = ("records", "numbered", "stay_days", "quantity")
 
 
@@ -72,8 +74,8 @@ class MonitoringStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.table = UpsertTable(spark, f"{folder}/table", KEY, "competencia")
-        self._tallies = UpsertTable(spark, f"{folder}/tallies", _TALLY_KEY, "competencia")
+        self.table = UpsertTable(spark, f"{folder}/table", KEY, "competencia", unique=True)
+        self._tallies = GroupedTable(spark, f"{folder}/tallies", _TALLY_GROUP, "competencia")
         self._extracts = UpsertTable(spark, f"{folder}/extracts", PART)
         self._changes = AppendTable(spark, f"{folder}/lookup_changes")
         self._digests = f"{folder}/lookups"
@@ -194,7 +196,8 @@ class MonitoringStore:
 
     def _note_parts(self, due: DataFrame, added: DataFrame, gone: DataFrame, version: int) -> None:
         """Store which parts are now merged, each with the months that it has tallies in."""
-        tallied = added.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
+        months = added.select("origin", "competencia").distinct()
+        tallied = months.groupBy("origin").agg(F.collect_set("competencia").alias("months"))
         counted = segment(due, action=COUNT).drop("months").join(tallied, "origin", "left")
         noted = segment(due, action=KEEP).unionByName(counted).drop("action", "origin")
         self._extracts.commit(noted, version, gone)
@@ -204,14 +207,18 @@ class MonitoringStore:
         if not months:
             return None
         origins = due.where(F.col("action") != KEEP).select("origin")
-        return storage.materialize(self._tallies.matching(origins, version - 1, months))
+        stale = self._tallies.matching(origins, version - 1, months)
+        return storage.materialize(stale.select(*_TALLY_GROUP, "cnes"))
 
     def _tally(
         self, measures: DataFrame, version: int, replaced: DataFrame | None = None
     ) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in _MEASURES)
-        tallies = drop_incomplete(measures, KEY).groupBy(*_TALLY_KEY).agg(*sums)
-        return self._tallies.commit(tallies, version, replaced)
+        # A filter on the key would be moved below the cleaning and repeat it, in a method too long
+        # for the JVM to compile. One on an aggregate stays where it is.
+        is_placed = F.bool_and(F.isnotnull("cnes") & F.isnotnull("competencia")).alias("is_placed")
+        tallies = measures.groupBy(*_TALLY_KEY).agg(*sums, is_placed).where("is_placed")
+        return self._tallies.commit(tallies.drop("is_placed"), version, replaced)
 
     def _roll_up(
         self, added: DataFrame, lookups: Lookups, version: int, replaced: DataFrame | None = None

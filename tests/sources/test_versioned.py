@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from floodpulse.errors import MissingInputError
 from floodpulse.operators.joins import BROADCAST_LIMIT_OPTION, fits_broadcast, planned_bytes
-from floodpulse.sources.versioned import AppendTable, UpsertTable
+from floodpulse.sources.versioned import AppendTable, GroupedTable, UpsertTable
 from floodpulse.storage import materialize
 from tests.support import frame, physical_plan, rows_of
 
@@ -81,3 +81,15 @@ def test_many_keys_in_a_small_file_are_not_broadcast(spark, tmp_path, set_option
     assert not fits_broadcast(keys)
     assert "Broadcast" not in physical_plan(found)
     assert rows_of(found) == [(1, 2, 0)]
+
+
+@pytest.mark.parametrize("merge_every", [2, 32])
+def test_groups_are_replaced_whole_and_read_without_a_sort(spark, tmp_path, merge_every):
+    table = GroupedTable(spark, str(tmp_path), ["key"], "key", merge_every)
+    table.commit(entries(spark, a=1, b=2, c=3).union(entries(spark, a=2)), 0)
+    table.commit(entries(spark, a=4, c=2), 1, removed=entries(spark, a=0, b=0))
+    table.commit(entries(spark, b=5), 2)
+    assert "Sort" not in physical_plan(table.read())
+    assert rows_of(table.read()) == [("a", 4), ("b", 5), ("c", 2), ("c", 3)]
+    assert rows_of(table.read(through=0)) == [("a", 1), ("a", 2), ("b", 2), ("c", 3)]
+    assert rows_of(table.matching(entries(spark, a=2, b=2, c=2), 2)) == [("c", 2, 1)]
