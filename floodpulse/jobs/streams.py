@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from floodpulse.session import using_options
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.streaming.base import await_all
 from floodpulse.streaming.monitoring import MonitoringStream
@@ -19,6 +20,10 @@ from floodpulse.streaming.replies import CurrentAlertStream, ReplyHealthStream,
 from floodpulse.streaming.watchlist import WatchlistAlertStream
 from floodpulse.workspace import Workspace
 
+# A task holds few extract months. With a file open for each, its rows need not be sorted. A file
+# sink reads this from the caller's session for every batch, not from the stream's copy.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 def stream_production_fact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -26,7 +31,8 @@ def stream_production_fact(
     """Clean outpatient records as extracts land, and append them to the fact exactly once."""
     work = Workspace(spark, data_dir, settings)
     stream = ProductionFactStream(spark, work.path("live/production_fact"), settings)
-    await_all(stream.start(work.arriving("production"), work.procedures()))
+    with using_options(spark, _UNSORTED_WRITES):
+        await_all(stream.start(work.arriving("production"), work.procedures()))
     return stream.read()
 
 

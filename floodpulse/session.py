@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,6 +41,19 @@ def get_session(local_cores: int | None = None, options: dict | None = None) ->
     return SparkSession.builder.appName("floodpulse").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def using_options(spark: SparkSession, options: Mapping[str, str | int]) -> Iterator[None]:
+    """Give a session other options until the block ends."""
+    usual = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run an action for several items at once, when each alone would leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from floodpulse.errors import MissingColumnError
+from floodpulse.session import using_options
 from floodpulse.settings import DEFAULTS, Settings
 from floodpulse.sources.tables import LACKS_COLUMNS
 from floodpulse.storage import scratch_scope
@@ -19,6 +21,11 @@ CATCH_UP = {"availableNow": True}
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# The JVM never compiles a longer method. With the checks on landed files, cleaning would be
+# generated as one, so Spark is told to give each step its own instead.
+_STREAM_OPTIONS = {"spark.sql.codegen.hugeMethodLimit": 8000}
+_starting = Lock()
+
 _REFUSED_FILE = re.compile(rf"\w+:/\S+{LACKS_COLUMNS}\w+((, | or )\w+)*")
 
 
@@ -55,13 +62,15 @@ class StreamJob:
                 handle(batch, number)
 
         writer = self._writer(stream, name).outputMode("update").foreachBatch(handle_and_tidy)
-        # A query copies the session's options as it starts, and has no option of its own for this.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, self.settings.stream_partitions or usual)
-        try:
+        return self._start(writer)
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's options as it starts, and has none of its own for these."""
+        options = dict(_STREAM_OPTIONS)
+        if self.settings.stream_partitions:
+            options[_SHUFFLE_PARTITIONS] = self.settings.stream_partitions
+        with _starting, using_options(self.spark, options):
             return writer.start()
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def await_all(*queries: StreamingQuery) -> None:

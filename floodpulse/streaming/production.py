@@ -23,7 +23,7 @@ class ProductionFactStream(StreamJob):
         """Start appending a stream of raw records, in folders by extract month."""
         fact = facts.production_fact(raw_production, procedures, self.settings)
         writer = self._writer(fact, "fact").partitionBy("extract_month")
-        return writer.start(f"{self.folder}/fact", format="parquet")
+        return self._start(writer.format("parquet").option("path", f"{self.folder}/fact"))
 
     def read(self) -> DataFrame:
         """Return the rows of all committed batches."""

@@ -13,6 +13,7 @@ import pytest
 from floodpulse.errors import MissingColumnError, MissingInputError
 from floodpulse.jobs import streams
 from floodpulse.jobs.sql import statement
+from floodpulse.streaming.base import await_all
 from floodpulse.streaming.replies import CurrentAlertStream, TurnaroundStream
 from floodpulse.streaming.watchlist import WatchlistAlertStream
 from tests.awkward_tables import awkward_tables
@@ -138,6 +139,24 @@ def test_only_prompts_unanswered_for_an_hour_are_queued_again(spark, deliver, se
     assert rows_of(stream.overdue_lines(START + timedelta(minutes=100)), "line_no") == [(2,)]
 
 
+def test_the_fact_is_written_in_short_methods_and_to_open_files(spark, deliver, monkeypatch):
+    names = ("spark.sql.codegen.hugeMethodLimit", "spark.sql.maxConcurrentOutputFileWriters")
+    usual, in_force = [spark.conf.get(name) for name in names], []
+
+    def watched(query):
+        await_all(query)
+        own = query._jsq.streamingQuery().lastExecution().sparkSession().conf()
+        in_force.extend([own.get(names[0]), spark.conf.get(names[1])])
+
+    monkeypatch.setattr(streams, "await_all", watched)
+    months = [date(2023 + n // 12, n % 12 + 1, 1) for n in range(20)] * 2
+    rows = [procedure(extract_month=month) for month in months]
+    fact = deliver(streams.stream_production_fact, production=rows)
+    assert in_force == ["8000", "16"]
+    assert [spark.conf.get(name) for name in names] == usual
+    assert rows_of(fact, "extract_month") == [(month,) for month in sorted(months)]
+
+
 def test_a_missing_inbox_is_named(deliver):
     with pytest.raises(MissingInputError, match="no inbox for model_replies"):
         deliver(streams.stream_reply_health)
