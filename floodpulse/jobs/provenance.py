@@ -61,4 +61,4 @@ def monitoring_as_known(
     store, lookups = Workspace(spark, data_dir, settings).merge_deliveries()
     month = F.col("extract_month")
     is_known = month <= last if last else month < store.extracts().agg(F.max(month)).first()[0]
-    return store.rows_of(materialize(store.extract_tallies().where(is_known)), lookups)
+    return store.rows_of(store.extract_tallies().where(is_known), lookups)

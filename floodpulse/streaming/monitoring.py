@@ -171,7 +171,9 @@ class MonitoringStore:
 
     def rows_of(self, tallies: DataFrame, lookups: Lookups) -> DataFrame:
         """Roll any choice of tallies up into monitoring rows."""
-        admissions = facts.attach_diagnoses(segment(tallies, source=ADMISSIONS), lookups.diagnoses)
+        # Tallies are summed already, so one shuffle can serve every step of the admissions' rollup.
+        admitted = segment(tallies, source=ADMISSIONS).repartition(*KEY)
+        admissions = facts.attach_diagnoses(admitted, lookups.diagnoses)
         production = segment(tallies, source=PRODUCTION)
         return monitoring_table(
             rollups.monthly_admissions(admissions, self._settings),

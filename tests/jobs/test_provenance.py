@@ -68,3 +68,8 @@ def test_an_earlier_state_equals_a_rebuild_from_its_extracts(run, raw_folder):
     assert rows_of(before_may, "total_internacoes", "total_producao_ap") == [(8, 35)]
     with pytest.raises(InputError, match="YYYY-MM"):
         run(provenance.monitoring_as_known, known_in="March")
+
+
+def test_an_earlier_state_is_rolled_up_without_a_copy_of_the_tallies(run):
+    files = run(provenance.monitoring_as_known).inputFiles()
+    assert any("/monitoring_store/tallies/" in file for file in files)
