@@ -234,7 +234,7 @@ class MonitoringStore:
             return
         emptied = replaced and replaced.select(*KEY).distinct()
         keys = added.select(*KEY).union(emptied) if emptied else added.select(*KEY)
-        touched = storage.materialize(self._tallies.matching(keys, version)) if version else added
+        touched = self._tallies.matching(keys, version) if version else added
         self.table.commit(self.rows_of(touched, lookups), version, emptied)
 
     def _note_digests(self, lookups: Lookups, version: int) -> None:
