@@ -39,10 +39,10 @@ def monitoring_revisions(
     who acted on the first release saw another pressure class than today's.
     """
     store, lookups = Workspace(spark, data_dir, settings).merge_deliveries()
-    tallies = materialize(store.extract_tallies())
+    tallies = store.extract_tallies()
     is_revised = F.col("first_extract") < F.col("last_extract")
     spans = materialize(provenance.delivery_spans(tallies).where(is_revised))
-    first_release = store.rows_of(materialize(provenance.first_tallies(tallies, spans)), lookups)
+    first_release = store.rows_of(provenance.first_tallies(tallies, spans), lookups)
     return provenance.revisions(spans, first_release, store.table.read())
 
 

@@ -32,8 +32,10 @@ def delivery_spans(tallies: DataFrame) -> DataFrame:
 
 def first_tallies(tallies: DataFrame, spans: DataFrame) -> DataFrame:
     """Keep what was known of each listed facility-month when it first appeared."""
-    first = spans.select(*KEY, F.col("first_extract").alias("extract_month"))
-    return tallies.join(first, first.columns, "semi")
+    # No tally is older than its first extract. An equality would become a third key of the join,
+    # and the rollup could not reuse the shuffle.
+    listed = tallies.join(spans.hint("merge"), list(KEY))
+    return listed.where(F.col("extract_month") <= F.col("first_extract")).select(*tallies.columns)
 
 
 def revisions(spans: DataFrame, first_release: DataFrame, monitoring: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def revisions(spans: DataFrame, first_release: DataFrame, monitoring: DataFrame)
     key = [*KEY, "estacao_amazonica"]
     first = first_release.select(*key, *(F.col(name).alias(f"first_{name}") for name in _RELEASED))
     return (
-        spans.join(first, list(KEY))
-        .join(monitoring.select(*key, *_RELEASED), key)
+        spans.join(first.hint("merge"), list(KEY))
+        .join(monitoring.select(*key, *_RELEASED).hint("merge"), key)
         .withColumn("reclassified", F.col("first_status_pressao") != F.col("status_pressao"))
     )

@@ -73,3 +73,8 @@ def test_an_earlier_state_equals_a_rebuild_from_its_extracts(run, raw_folder):
 def test_an_earlier_state_is_rolled_up_without_a_copy_of_the_tallies(run):
     files = run(provenance.monitoring_as_known).inputFiles()
     assert any("/monitoring_store/tallies/" in file for file in files)
+
+
+def test_first_releases_are_rolled_up_without_a_copy_of_the_tallies(run):
+    files = run(provenance.monitoring_revisions).inputFiles()
+    assert any("/monitoring_store/tallies/" in file for file in files)
