@@ -266,7 +266,7 @@ class MonitoringStore:
 
     def _changed_rows(self, lookups: Lookups, version: int) -> DataFrame:
         """Roll up all tallies, and pair the rows that differ with the stored ones."""
-        rows = self.rows_of(storage.materialize(self._tallies.read(version)), lookups)
+        rows = self.rows_of(self._tallies.read(version), lookups)
         compared = corrections.compare_monitoring(self.table.read(version - 1), rows)
         return storage.materialize(compared.where(F.col("change") != corrections.UNCHANGED))
 

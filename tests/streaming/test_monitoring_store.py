@@ -1,8 +1,10 @@
 """Tallies are the store's largest table, so they are rolled up from where they lie."""
 
+from dataclasses import replace
+
 import pytest
 
-from floodpulse import storage
+from floodpulse import labels, storage
 from floodpulse.streaming.monitoring import MonitoringStore, fact_measures
 from floodpulse.workspace import Workspace
 from tests.support import admission, one_facility, procedure, rows_of
@@ -34,3 +36,13 @@ def test_a_later_batch_copies_no_tallies(work, tmp_path, copied_columns):
         store.add(fact_measures(*work.open("admissions", "production")), lookups, version)
     assert rows_of(store.table.read(), "total_internacoes", "total_producao_ap") == [(2, 10)]
     assert "quantity" not in copied_columns
+
+
+def test_changed_lookups_copy_no_tallies(work, tmp_path, copied_columns):
+    store, lookups = MonitoringStore(work.spark, str(tmp_path / "store")), work.lookups()
+    store.add(fact_measures(*work.open("admissions", "production")), lookups, 0)
+    changes = store.apply_lookups(replace(lookups, diagnoses=None))
+    assert rows_of(changes, "side", "diagnostico_predominante") == [
+        ("new", labels.UNKNOWN_DIAGNOSIS), ("old", "Pneumonia"),
+    ]
+    assert "quantity" not in copied_columns
