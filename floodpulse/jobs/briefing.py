@@ -42,8 +42,9 @@ def context_notes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def build_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store one prompt record per monitoring row as JSON lines, ordered by facility and month."""
     work = Workspace(spark, data_dir, settings)
-    records = prompts.all_prompts(work.stored_monitoring(), settings)
-    write_prompt_records(records, work.path(workspace.PROMPTS))
+    monitoring = work.stored_monitoring()
+    records = prompts.all_prompts(monitoring, settings)
+    write_prompt_records(records, work.path(workspace.PROMPTS), _needs_gzip(monitoring, settings))
     return records.select("id", *META.names, "prompt", *PROMPT_CONFIG.names)
 
 
