@@ -15,12 +15,16 @@ _RELEASED = ("total_internacoes", "total_producao_ap", "status_pressao")
 
 
 def lineage(tallies: DataFrame, monitoring: DataFrame) -> DataFrame:
-    """Split each facility-month's two volumes by the extract and revision that brought them."""
-    volumes = tallies.groupBy(*KEY, *EXTRACT, "revision").agg(
+    """Split each facility-month's two volumes by the extract and revision that brought them.
+
+    Nearly every tally is a group of its own. They are summed only after the shuffle that the join
+    needs anyway, so that no task holds the groups of a whole split.
+    """
+    volumes = tallies.repartition(*KEY).groupBy(*KEY, *EXTRACT, "revision").agg(
         F.coalesce(F.sum("numbered"), F.lit(0)).alias("total_internacoes"),
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total_producao_ap"),
     )
-    return monitoring.select(*KEY, "estacao_amazonica").join(volumes, list(KEY))
+    return monitoring.select(*KEY, "estacao_amazonica").join(volumes.hint("merge"), list(KEY))
 
 
 def delivery_spans(tallies: DataFrame) -> DataFrame:

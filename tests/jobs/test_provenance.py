@@ -8,10 +8,13 @@ import pytest
 from floodpulse import Settings
 from floodpulse.errors import InputError
 from floodpulse.jobs import corrections, provenance
+from floodpulse.plans.provenance import lineage
 from tests.support import (
     admission,
     assert_same_rows,
+    frame,
     one_facility,
+    physical_plan,
     procedure,
     rows_of,
     spoil,
@@ -78,3 +81,15 @@ def test_an_earlier_state_is_rolled_up_without_a_copy_of_the_tallies(run):
 def test_first_releases_are_rolled_up_without_a_copy_of_the_tallies(run):
     files = run(provenance.monitoring_revisions).inputFiles()
     assert any("/monitoring_store/tallies/" in file for file in files)
+
+
+def test_lineage_holds_neither_a_split_nor_the_table_in_one_task(spark):
+    key = "cnes string, competencia string"
+    extract = "source string, extract_uf string, extract_month date, revision long"
+    tally = ("1", "2025-03", "production", "AM", MARCH, None, None, 2.0)
+    tallies = frame(spark, f"{key}, {extract}, numbered long, quantity double", [tally] * 2)
+    traced = lineage(tallies, frame(spark, f"{key}, estacao_amazonica string", [(*tally[:2], "")]))
+    plan = physical_plan(traced)
+    assert "Broadcast" not in plan
+    assert plan.rindex(") Exchange") < plan.index(") HashAggregate")
+    assert rows_of(traced, "total_internacoes", "total_producao_ap") == [(0, 4)]
