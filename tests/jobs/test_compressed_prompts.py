@@ -2,8 +2,15 @@
 
 from dataclasses import replace
 
-from floodpulse.jobs import refresh, scoring
-from tests.support import admission, gzipped_json_lines, one_facility, procedure, rows_of
+from floodpulse.jobs import briefing, refresh, scoring
+from tests.support import (
+    admission,
+    gzipped_json_lines,
+    json_lines,
+    one_facility,
+    procedure,
+    rows_of,
+)
 
 
 def test_a_refresh_compresses_many_prompts_and_scoring_reads_them(spark, raw_folder, settings):
@@ -14,3 +21,10 @@ def test_a_refresh_compresses_many_prompts_and_scoring_reads_them(spark, raw_fol
     stored = gzipped_json_lines(f"{settings.output_dir}/final/prompts")
     queued = rows_of(scoring.read_prompts(spark, folder, settings), "line_no", "prompt")
     assert queued == [(1, stored[0]["prompt"]), (2, stored[1]["prompt"])]
+
+
+def test_compressed_prompts_are_the_plain_ones_in_the_same_order(sample, settings, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    briefing.build_prompts(sample.spark, sample.folder, replace(settings, max_plain_prompts=0))
+    plain = json_lines(f"{sample.settings.output_dir}/final/prompts")
+    assert gzipped_json_lines(f"{settings.output_dir}/final/prompts") == plain
