@@ -54,7 +54,8 @@ def anomaly_triggered_prompts(
     """Store prompts only for facility-months whose production is low for their municipality."""
     work = Workspace(spark, data_dir, settings)
     queue = prompts.anomaly_prompts(work.stored_monitoring(), settings)
-    write_prompt_records(queue.orderBy(*KEY), work.path("final/anomaly_prompts"))
+    folder = work.path("final/anomaly_prompts")
+    write_prompt_records(queue.orderBy(*KEY), folder, _needs_gzip(queue, settings))
     return queue.select(*KEY, "no_municipio", "z_prod", "abrupt_drop", "priority", "prompt")
 
 
@@ -75,7 +76,7 @@ def few_shot_prompts(
     return records.select(*KEY, "example_reply_ids", "nearest_distance", "prompt")
 
 
-def _needs_gzip(monitoring: DataFrame, settings: Settings) -> bool:
+def _needs_gzip(months: DataFrame, settings: Settings) -> bool:
     """Prompts repeat most of their words, so many of them are far smaller compressed."""
     most = settings.max_plain_prompts
-    return most is not None and monitoring.count() > most
+    return most is not None and months.count() > most

@@ -28,3 +28,19 @@ def test_compressed_prompts_are_the_plain_ones_in_the_same_order(sample, setting
     briefing.build_prompts(sample.spark, sample.folder, replace(settings, max_plain_prompts=0))
     plain = json_lines(f"{sample.settings.output_dir}/final/prompts")
     assert gzipped_json_lines(f"{settings.output_dir}/final/prompts") == plain
+
+
+def test_a_queue_of_anomalies_is_compressed_by_its_own_length(spark, raw_folder, settings):
+    production = [
+        procedure(dt_atend=f"2025{month:02}", qt_aprov="1" if month in (8, 9) else "100")
+        for month in range(1, 13)
+    ]
+    folder = raw_folder(**one_facility(), admissions=[admission()], production=production)
+    queue = f"{settings.output_dir}/final/anomaly_prompts"
+
+    briefing.anomaly_triggered_prompts(spark, folder, replace(settings, max_plain_prompts=2))
+    plain = json_lines(queue)
+    assert [record["meta"]["competence"] for record in plain] == ["2025-08", "2025-09"]
+
+    briefing.anomaly_triggered_prompts(spark, folder, replace(settings, max_plain_prompts=1))
+    assert gzipped_json_lines(queue) == plain
